@@ -8,19 +8,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive throughout, so matching takes linear time and constant stack on lines of any length.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_PLAIN_TEXT = r'[^",]*+'
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields, still quoted; null if the line breaks the quoting rules."""
+    """The line's fields without their outer quotes; null if the line breaks the quoting rules."""
     terminated = F.concat(line, F.lit(","))
     return F.when(
-        terminated.rlike(rf"\A(?:(?:{_FIELD}),)++\z"),
-        F.regexp_extract_all(terminated, F.lit(rf"\G({_FIELD}),"), 1),
+        terminated.rlike(rf'\A(?:(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT}),)++\z'),
+        F.regexp_extract_all(terminated, F.lit(rf'\G"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?+,'), 1),
     )
 
 
 def field_value(field: Column) -> Column:
-    """A field without its quoting; null if it is empty."""
-    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), unquoted).otherwise(field))
+    """One of ``split_fields`` with its doubled quotes made single; null if it is empty."""
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))

@@ -21,7 +21,8 @@ def _parse_number(text: Column, symbols: str, sql_type: str) -> Column:
         digits = F.replace(digits, F.lit(symbol))
     # The cast judges the number's shape and range, but alone would also take exponents, tabs and
     # digits of other scripts.
-    return F.when(text.rlike(rf"\A[-+0-9. {symbols}]*+\z"), digits.try_cast(sql_type))
+    is_plain = text.rlike(rf"\A[-+. {symbols}]*+[0-9][0-9. {symbols}]*+\z")
+    return F.when(is_plain, digits.try_cast(sql_type))
 
 
 def parse_currency(text: Column) -> Column:

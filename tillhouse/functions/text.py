@@ -1,8 +1,5 @@
 """Keys under which different spellings of a name meet."""
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,20 +7,13 @@ from pyspark.sql import functions as F
 def fold_spelling(text: Column) -> Column:
     """The text without outer spaces and accents, in lower case.
 
-    Spark has no Unicode decomposition, so text beyond ASCII, and only that, goes through Python.
+    Spark SQL has no function for Unicode decomposition, so text beyond ASCII is handed to the ICU library
+    that Spark ships for its collations.
     """
-
-    @F.pandas_udf("string")
-    def fold_accented(texts: pd.Series) -> pd.Series:
-        def fold(value: str) -> str:
-            parts = unicodedata.normalize("NFD", value)
-            return "".join(part for part in parts if unicodedata.category(part) != "Mn").lower()
-
-        return texts.map(fold, na_action="ignore")
-
     trimmed = F.trim(text)
-    beyond_ascii = F.when(F.octet_length(text) > F.length(text), trimmed)
-    return F.coalesce(fold_accented(beyond_ascii), F.lower(trimmed))
+    decomposed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), trimmed, F.lit(False))
+    is_beyond_ascii = F.octet_length(text) > F.length(text)
+    return F.lower(F.when(is_beyond_ascii, F.regexp_replace(decomposed, r"\p{Mn}", "")).otherwise(trimmed))
 
 
 def typo_keys(text: Column) -> Column:

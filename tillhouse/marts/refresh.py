@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from tillhouse.marts.daily import DAILY_SALES, daily_sales
 from tillhouse.marts.market import MARKET_PERFORMANCE, market_performance
 from tillhouse.marts.product import PRODUCT_ANALYTICS, product_analytics
-from tillhouse.marts.views import MARKET_PENETRATION, PRODUCT_LIFECYCLE_PROFITABILITY, VIEWS, publish_view
+from tillhouse.marts.upkeep import LIFECYCLE_WATCH
+from tillhouse.marts.views import (
+    MARKET_PENETRATION,
+    PRODUCT_LIFECYCLE_PROFITABILITY,
+    publish_view,
+    publish_views,
+)
 from tillhouse.runtime import concurrently
 from tillhouse.schemas import FACTS, LOCATION, MONEY, PRODUCT
 from tillhouse.sources.warehouse import Change, Warehouse
@@ -44,16 +50,21 @@ def control_totals(outputs: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, totals)
 
 
+def write_marts(change: Change) -> None:
+    """Replace both marts and the daily summary. A lifecycle watch, if one is kept, starts over from here."""
+    steps = [refresh_product_analytics, refresh_market_performance, refresh_daily_sales]
+    if change.has(LIFECYCLE_WATCH.table):
+        steps.append(LIFECYCLE_WATCH.build)
+    concurrently(change.spark, *[partial(step, change) for step in steps])
+
+
 def refresh_marts(warehouse: Warehouse, database: str | None = None) -> DataFrame:
-    """Replace both marts and the daily summary at once, publish both views, and return control totals."""
+    """Rebuild the analytical layer in one change, publish both views, and return control totals."""
     with warehouse.change() as change:
-        steps = (refresh_product_analytics, refresh_market_performance, refresh_daily_sales)
-        concurrently(warehouse.spark, *[partial(step, change) for step in steps])
+        write_marts(change)
     tables = (PRODUCT_ANALYTICS, MARKET_PERFORMANCE, DAILY_SALES, FACTS)
-    return control_totals(
-        {table.name: warehouse.read(table) for table in tables}
-        | {view.name: publish_view(warehouse, view, database) for view in VIEWS}
-    )
+    stored = {table.name: warehouse.read(table) for table in tables}
+    return control_totals(stored | publish_views(warehouse, database))
 
 
 def run_refresh_all_marts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ holds in the same change. Facts and summaries thus never disagree, and the fact
 has been counted: a redelivered or replayed insert finds its id there and changes nothing.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +14,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import MONEY_SUM, PER_UNIT_SUM
 from tillhouse.functions.sales import lifecycle_stage
-from tillhouse.marts.daily import DAILY_SALES, merge_daily_sales, update_known_dates
+from tillhouse.marts.daily import DAILY_SALES, daily_sales, merge_daily_sales, update_known_dates
 from tillhouse.marts.product import PRODUCT_ANALYTICS, product_mart, product_totals
-from tillhouse.marts.refresh import refresh_daily_sales
 from tillhouse.operators.facts import unseen_inserts
 from tillhouse.runtime import checkpointed, concurrently
 from tillhouse.schemas import FACTS, INSERTS, PRODUCT, TRACED_FACTS, Table
@@ -45,6 +46,19 @@ STAGE_MOVES = Table(
 )
 
 
+@dataclass(frozen=True)
+class Summary:
+    """A stored result that can follow the facts. It does so from the moment its ``table`` exists."""
+
+    table: Table
+    build: Callable[[Change], None]
+    merge: Callable[[Change, DataFrame], None]
+
+
+def _build_daily_summary(change: Change) -> None:
+    change.replace(DAILY_SALES, daily_sales(change.read(FACTS)))
+
+
 def _merge_daily_summary(change: Change, new_facts: DataFrame) -> None:
     change.replace(DAILY_SALES, merge_daily_sales(change.read(DAILY_SALES), new_facts))
 
@@ -54,10 +68,8 @@ def _store_product_mart(change: Change, totals: DataFrame) -> None:
     change.replace(PRODUCT_ANALYTICS, product_mart(stored, change.read(PRODUCT)))
 
 
-def start_product_upkeep(warehouse: Warehouse) -> None:
-    """Build the product mart together with its unrounded sums, so that new facts can be merged into it."""
-    with warehouse.change() as change:
-        _store_product_mart(change, product_totals(change.read(FACTS)).withColumn("new_facts", F.lit(0)))
+def _build_product_mart(change: Change) -> None:
+    _store_product_mart(change, product_totals(change.read(FACTS)).withColumn("new_facts", F.lit(0)))
 
 
 def _merge_product_mart(change: Change, new_facts: DataFrame) -> None:
@@ -68,13 +80,11 @@ def _merge_product_mart(change: Change, new_facts: DataFrame) -> None:
     _store_product_mart(change, both.groupBy("product_id").agg(first_sold, *sums))
 
 
-def start_lifecycle_watch(warehouse: Warehouse) -> None:
-    """Note each product's units so far, and from now on list the products that leave their stage."""
-    with warehouse.change() as change:
-        units = change.read(FACTS).groupBy("product_id").agg(F.sum("units_sold").alias("previous_units"))
-        change.replace(BASELINE_UNITS, units)
-        change.declare(ADDED_UNITS)
-        change.declare(STAGE_MOVES)
+def _build_lifecycle_watch(change: Change) -> None:
+    units = change.read(FACTS).groupBy("product_id").agg(F.sum("units_sold").alias("previous_units"))
+    change.replace(BASELINE_UNITS, units)
+    change.declare(ADDED_UNITS)
+    change.declare(STAGE_MOVES)
 
 
 def stage_moves(baseline: DataFrame, added: DataFrame, products: DataFrame) -> DataFrame:
@@ -97,19 +107,30 @@ def _merge_lifecycle_watch(change: Change, new_facts: DataFrame) -> None:
     change.replace(STAGE_MOVES, stage_moves(change.read(BASELINE_UNITS), added, change.read(PRODUCT)))
 
 
-# A summary is kept current from the moment its table exists.
-_MERGES = {
-    DAILY_SALES: _merge_daily_summary,
-    PRODUCT_TOTALS: _merge_product_mart,
-    STAGE_MOVES: _merge_lifecycle_watch,
-}
+DAILY_SUMMARY = Summary(DAILY_SALES, _build_daily_summary, _merge_daily_summary)
+
+# The product mart, derived from unrounded sums that are stored beside it.
+PRODUCT_MART = Summary(PRODUCT_TOTALS, _build_product_mart, _merge_product_mart)
+
+# The list of products whose lifecycle stage has moved since the marts were last refreshed.
+LIFECYCLE_WATCH = Summary(STAGE_MOVES, _build_lifecycle_watch, _merge_lifecycle_watch)
+
+
+def kept_summaries(change: Change) -> list[Summary]:
+    return [summary for summary in (DAILY_SUMMARY, PRODUCT_MART, LIFECYCLE_WATCH) if change.has(summary.table)]
+
+
+def start_upkeep(warehouse: Warehouse, summary: Summary) -> None:
+    """Build the summary from all stored facts. From then on, every append keeps it current."""
+    with warehouse.change() as change:
+        summary.build(change)
 
 
-def append_facts(change: Change, facts: DataFrame, leave: Table | None = None) -> DataFrame:
-    """Append facts with new ids, merge them into every stored summary but ``leave``, and return them."""
+def append_facts(change: Change, facts: DataFrame, leave: Summary | None = None) -> DataFrame:
+    """Append facts with new ids, merge them into every kept summary but ``leave``, and return them."""
     written = change.append(TRACED_FACTS if "row_seq" in facts.columns else FACTS, facts)
-    merges = [merge for table, merge in _MERGES.items() if change.has(table) and table is not leave]
-    concurrently(change.spark, *[partial(merge, change, written) for merge in merges])
+    summaries = [summary for summary in kept_summaries(change) if summary is not leave]
+    concurrently(change.spark, *[partial(summary.merge, change, written) for summary in summaries])
     return written
 
 
@@ -123,7 +144,7 @@ def update_known_daily_sales(warehouse: Warehouse, inserts: DataFrame) -> DataFr
     """Take in a batch of the insert log without adding a date to the daily summary; report each date."""
     with warehouse.change() as change:
         summary = change.read(DAILY_SALES)
-        new_facts = append_facts(change, unseen_inserts(inserts, change.read(FACTS)), leave=DAILY_SALES)
+        new_facts = append_facts(change, unseen_inserts(inserts, change.read(FACTS)), leave=DAILY_SUMMARY)
         report = checkpointed(update_known_dates(summary, new_facts))
         change.replace(DAILY_SALES, report)
     return report
@@ -132,7 +153,7 @@ def update_known_daily_sales(warehouse: Warehouse, inserts: DataFrame) -> DataFr
 def run_update_known_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the insert log to the days that the daily summary already has, and to no others."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    refresh_daily_sales(warehouse)
+    start_upkeep(warehouse, DAILY_SUMMARY)
     return update_known_daily_sales(warehouse, read_input(spark, data_dir, INSERTS))
 
 
@@ -141,7 +162,7 @@ def run_merge_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, data_dir)
     _, batches = concurrently(
         spark,
-        partial(refresh_daily_sales, warehouse),
+        partial(start_upkeep, warehouse, DAILY_SUMMARY),
         partial(split_into_batches, read_input(spark, data_dir, INSERTS), batches=2),
     )
     for folder in batches:
@@ -152,7 +173,7 @@ def run_merge_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_merge_product_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the insert log into the product mart, and show how many facts each product gained."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    start_product_upkeep(warehouse)
+    start_upkeep(warehouse, PRODUCT_MART)
     apply_inserts(warehouse, read_input(spark, data_dir, INSERTS))
     gains = warehouse.read(PRODUCT_TOTALS).select("product_id", "new_facts")
     return warehouse.read(PRODUCT_ANALYTICS).join(gains, "product_id")

@@ -60,3 +60,8 @@ def publish_view(warehouse: Warehouse, view: View, database: str | None = None)
     subqueries = {table.name: _as_subquery(warehouse, table) for table in view.tables}
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {view.query.format(**subqueries)}")
     return spark.table(name)
+
+
+def publish_views(warehouse: Warehouse, database: str | None = None) -> dict[str, DataFrame]:
+    """Publish both views, and return them by name."""
+    return {view.name: publish_view(warehouse, view, database) for view in VIEWS}

@@ -94,7 +94,8 @@ def impute_sales_method(facts: DataFrame, train_before: date) -> DataFrame:
         for method, tally in tallies.items():
             weights[method] *= F.coalesce(f"{feature}_{tally}", F.lit(1.0))
 
-    best = F.greatest(*[F.struct(weight.alias("weight"), F.lit(method).alias("method")) for method, weight in weights.items()])
+    choices = [F.struct(weight.alias("weight"), F.lit(method).alias("method")) for method, weight in weights.items()]
+    best = F.greatest(*choices)
     return others.select(
         "transaction_id",
         "sales_method",

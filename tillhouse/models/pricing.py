@@ -132,7 +132,7 @@ def state_price_levels(facts: DataFrame, locations: DataFrame, tolerance: float
     effects = _conjugate_gradients(multiply, known[:, 1], known[:, 2], tolerance) if len(used) else known[:, 1]
     price_index = 100 * F.exp(by_slot(effects)[F.col("slot")])
     named = slots.select(*_STATE, "slot").distinct()
-    return moments.withColumn("price_index", price_index).join(named, "slot").select(*_STATE, "fact_count", "price_index")
+    return moments.join(named, "slot").select(*_STATE, "fact_count", price_index.alias("price_index"))
 
 
 def run_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:

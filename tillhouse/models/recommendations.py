@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dimensions import with_latest_id
+from tillhouse.operators.groups import number_within
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordering import number_within
 from tillhouse.runtime import checkpointed
 from tillhouse.schemas import FACTS, PRODUCT, RETAILER
 from tillhouse.sources.inputs import read_inputs

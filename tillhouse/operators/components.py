@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import draw
 from tillhouse.operators.joins import lookup
-from tillhouse.runtime import checkpointed
+from tillhouse.runtime import checkpointed, staged
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
@@ -34,10 +34,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     logarithmically many passes, each on a smaller table. A hub's links are aggregated, never gathered.
     """
     levels = []
-    links = checkpointed(links.select("left", "right"))
+    links = staged(links.select("left", "right"))
     for seed in count():
         levels.append(checkpointed(_choose_leaders(links, seed)))
-        links = checkpointed(_contract(links, levels[-1]))
+        # A checkpoint would hand on Spark's size estimate, which every further join multiplies.
+        links = staged(_contract(links, levels[-1]))
         if links.isEmpty():
             break
 

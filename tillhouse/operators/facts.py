@@ -43,19 +43,17 @@ def with_places(rows: DataFrame, locations: DataFrame, *levels: str) -> DataFram
     return rows.join(locations.select("location_id", *levels).dropna(), "location_id")
 
 
-def build_facts(
-    sales: DataFrame, dimensions: Dimensions, order: Sequence[str] = FEED_ORDER, first_id: int = 1
-) -> DataFrame:
-    """A fact for each sale with a product and a location, numbered along ``order`` without gaps.
-
-    The sales' members must be in the dimensions already.
-    """
+def number_sales(sales: DataFrame, order: Sequence[str] = FEED_ORDER, first_id: int = 1) -> DataFrame:
+    """The sales with a product and a location, each with a ``transaction_id`` along ``order``, without gaps."""
     loadable = drop_null_keys(sales, FACT_KEYS).drop("price_per_unit")
     if tuple(order) == FEED_ORDER:
-        numbered = number_by_sequence(loadable, "row_seq", "transaction_id", first_id)
-    else:
-        numbered = number_rows(loadable, order, "transaction_id", first_id)
-    return conform_to_schema(resolve_keys(numbered, dimensions), TRACED_FACTS)
+        return number_by_sequence(loadable, "row_seq", "transaction_id", first_id)
+    return number_rows(loadable, order, "transaction_id", first_id)
+
+
+def build_facts(numbered_sales: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The facts for ``number_sales``, whose members must be in the dimensions already."""
+    return conform_to_schema(resolve_keys(numbered_sales, dimensions), TRACED_FACTS)
 
 
 def distinct_inserts(inserts: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Primary and foreign key checks, which Parquet does not enforce."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -46,8 +47,8 @@ def check_facts(facts: DataFrame, table_name: str, dimensions: Dimensions) -> Da
     return reduce(DataFrame.unionByName, foreign_keys, check_primary_key(facts, table_name, "transaction_id"))
 
 
-def check_integrity(dimensions: Dimensions, **fact_tables: DataFrame) -> DataFrame:
-    """A verdict on every key of the dimensions and of the fact tables, which are passed by name."""
+def check_integrity(dimensions: Dimensions, fact_tables: Mapping[str, DataFrame]) -> DataFrame:
+    """A verdict on every key of the dimensions and of the named fact tables."""
     checks = [
         check_primary_key(entries, dimension.name, dimension.id_column)
         for dimension, entries in dimensions.items()

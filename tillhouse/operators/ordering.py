@@ -1,4 +1,4 @@
-"""Positions, running totals, ranks and medians that never send a whole table or group to one task."""
+"""Positions, running totals and ranks along one order, without sending the table to one task."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,13 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.runtime import checkpointed, staged
+from tillhouse.runtime import checkpointed
 
 Order = Sequence[str | Column]
 
-# The largest group that one task is given to sort. Larger ones are cut into ranges.
-MAX_WINDOW_ROWS = 100_000
-
 # A block of a sequence spans 2**14 consecutive values.
 _BLOCK_BITS = 14
 
@@ -22,9 +19,12 @@ def _with_carry(ranged: DataFrame, values: Mapping[str, Column]) -> DataFrame:
 
     The table of carries has one row per shuffle partition, which bounds its window and its broadcast.
     """
+    nothing = F.lit(0).cast("bigint")
+    if ranged.rdd.getNumPartitions() <= 1:
+        return ranged.withColumns(dict.fromkeys(values, nothing))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     sums = ranged.groupBy("_range").agg(*[F.sum(value).alias(name) for name, value in values.items()])
-    carries = [F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in values]
+    carries = [F.coalesce(F.sum(name).over(earlier), nothing).alias(name) for name in values]
     return ranged.join(F.broadcast(sums.select("_range", *carries)), "_range")
 
 
@@ -60,9 +60,9 @@ def number_by_sequence(rows: DataFrame, sequence: str, name: str, start: int = 1
     blocked = rows.withColumn("_block", F.shiftright(sequence, _BLOCK_BITS))
     blocks = running_totals(blocked.groupBy("_block").count(), ["_block"], {"_through": F.col("count")})
     offsets = blocks.select("_block", (F.col("_through") - F.col("count")).alias("_before"))
-    place = F.row_number().over(Window.partitionBy("_block").orderBy(sequence))
-    number = F.col("_before") + place + (start - 1)
-    return blocked.join(offsets.hint("shuffle_hash"), "_block").select(*rows.columns, number.alias(name))
+    placed = blocked.withColumn("_place", F.row_number().over(Window.partitionBy("_block").orderBy(sequence)))
+    number = F.col("_before") + F.col("_place") + (start - 1)
+    return placed.join(offsets, "_block", "left").select(*rows.columns, number.alias(name))
 
 
 def rank_descending(rows: DataFrame, value: str, name: str) -> DataFrame:
@@ -71,56 +71,3 @@ def rank_descending(rows: DataFrame, value: str, name: str) -> DataFrame:
         rows.groupBy(value).count(), [F.desc_nulls_last(value)], {"_through": F.col("count")}
     )
     return lookup(rows, levels.select(value, (F.col("_through") - F.col("count") + 1).alias(name)), [value])
-
-
-def _split_off_large_groups(
-    rows: DataFrame, groups: Sequence[str], max_rows: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups with at most ``max_rows`` rows, and the others if there are any."""
-    keyed = rows.withColumn("_group", F.xxhash64(*groups))
-    large = checkpointed(keyed.groupBy("_group").count().where(F.col("count") > max_rows).select("_group"))
-    if large.isEmpty():
-        return rows, None
-    large = staged(large)
-    return (
-        keyed.join(large, "_group", "left_anti").drop("_group"),
-        keyed.join(large, "_group", "left_semi").drop("_group"),
-    )
-
-
-def number_within(
-    rows: DataFrame, groups: Sequence[str], order: Order, name: str, max_window_rows: int = MAX_WINDOW_ROWS
-) -> DataFrame:
-    """Number each group's rows from 1 along ``order``, which must have no ties within a group."""
-    small, large = _split_off_large_groups(rows, groups, max_window_rows)
-    place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-    numbered = small.withColumn(name, place.cast("bigint"))
-    if large is None:
-        return numbered
-    in_line = number_rows(large, [*groups, *order], name)
-    starts = staged(in_line.groupBy(*groups).agg(F.min(name).alias("_start")))
-    restarted = lookup(in_line, starts, groups).withColumn(name, F.col(name) - F.col("_start") + 1)
-    return numbered.unionByName(restarted.drop("_start"))
-
-
-def _medians_by_ranges(rows: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
-    """Each group's median, read off the running count of all groups' distinct values."""
-    levels = running_totals(
-        rows.dropna(subset=[value]).groupBy(*groups, value).count(),
-        [*groups, value],
-        {"_last": F.col("count")},
-    ).withColumn("_first", F.col("_last") - F.col("count") + 1)
-    middles = levels.groupBy(*groups).agg(((F.min("_first") + F.max("_last")) / 2).alias("_middle"))
-    at_middle = F.col("_middle").between(F.col("_first") - 0.5, F.col("_last") + 0.5)
-    return lookup(levels, middles, groups).where(at_middle).groupBy(*groups).agg(F.avg(value).alias(name))
-
-
-def with_median(
-    rows: DataFrame, groups: Sequence[str], value: str, name: str, max_window_rows: int = MAX_WINDOW_ROWS
-) -> DataFrame:
-    """Add the exact median of the double column ``value`` over each row's group."""
-    small, large = _split_off_large_groups(rows, groups, max_window_rows)
-    result = small.withColumn(name, F.median(value).over(Window.partitionBy(*groups)))
-    if large is None:
-        return result
-    return result.unionByName(lookup(large, staged(_medians_by_ranges(large, groups, value, name)), groups))

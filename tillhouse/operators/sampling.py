@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import draw
 from tillhouse.operators.cleaning import drop_null_keys
+from tillhouse.operators.groups import number_within
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordering import number_rows, number_within
+from tillhouse.operators.ordering import number_rows
 from tillhouse.runtime import checkpointed
 
 # Below this many rows per group, Spark trims each task's rows to the limit before it shuffles them.

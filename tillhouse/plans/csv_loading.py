@@ -7,18 +7,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.marts.refresh import refresh_marts
-from tillhouse.marts.views import PRODUCT_LIFECYCLE_PROFITABILITY
+from tillhouse.marts.refresh import write_marts
+from tillhouse.marts.views import PRODUCT_LIFECYCLE_PROFITABILITY, publish_views
 from tillhouse.plans.loading import (
     SAMPLED,
     LoadOptions,
     LoadReport,
     MalformedFeedError,
-    load_audit,
     prepare_load,
     sale_details,
-    write_dimensions,
-    write_facts,
+    write_load,
 )
 from tillhouse.runtime import concurrently, staged
 from tillhouse.schemas import SALE_COLUMNS, Table
@@ -28,9 +26,9 @@ from tillhouse.sources.csv_files import (
     parse_lines,
     read_csv_folder,
     read_csv_lines,
-    sales_records,
+    read_records,
 )
-from tillhouse.sources.warehouse import BatchMark, Warehouse
+from tillhouse.sources.warehouse import BatchMark, Change, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -81,29 +79,30 @@ def _accepted_feed(parsed_lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def load_csv_lines(
-    lines: DataFrame, warehouse: Warehouse, options: LoadOptions = SAMPLED, mark: BatchMark | None = None
-) -> CsvLoadReport:
-    """Load the good files among the lines, and record every verdict and every bad line.
+def write_files(change: Change, lines: DataFrame, options: LoadOptions) -> CsvLoadReport:
+    """Write the good files among the lines, and record every verdict and every bad line.
 
     The result is that of loading file after file, with ``options`` applied to each alone. The work is one
     load, however many files there are.
     """
     parsed_lines = staged(parse_lines(lines))
-    files = staged(file_verdicts(parsed_lines))
+    files = change.append(FILE_LEDGER, file_verdicts(parsed_lines))
     _report_refusals(files, options.strict)
 
-    load = prepare_load(_accepted_feed(parsed_lines, files), options, per=["source_file"])
-    with warehouse.change() as change:
-        new_members = write_dimensions(change, load)
+    def load_accepted() -> LoadReport:
+        return write_load(change, prepare_load(_accepted_feed(parsed_lines, files), options, ["source_file"]))
+
+    note_problems = partial(change.append, LINE_PROBLEMS, line_problems(parsed_lines))
+    report, _ = concurrently(change.spark, load_accepted, note_problems)
+    return CsvLoadReport(report.facts, report.audit, files)
+
+
+def load_csv_lines(
+    lines: DataFrame, warehouse: Warehouse, options: LoadOptions = SAMPLED, mark: BatchMark | None = None
+) -> CsvLoadReport:
+    """``write_files`` as a change of its own."""
     with warehouse.change(mark) as change:
-        facts, *_ = concurrently(
-            warehouse.spark,
-            partial(write_facts, change, load),
-            partial(change.append, FILE_LEDGER, files),
-            partial(change.append, LINE_PROBLEMS, line_problems(parsed_lines)),
-        )
-    return CsvLoadReport(facts, load_audit(load, new_members), files)
+        return write_files(change, lines, options)
 
 
 def load_csv_folder(
@@ -114,11 +113,15 @@ def load_csv_folder(
 
 
 def rebuild_warehouse(lines: DataFrame, warehouse: Warehouse, options: LoadOptions = SAMPLED) -> DataFrame:
-    """Start the warehouse afresh, load the files, build the marts, and return the product view."""
-    warehouse.reset()
-    load_csv_lines(lines, warehouse, options)
-    refresh_marts(warehouse)
-    return warehouse.spark.table(PRODUCT_LIFECYCLE_PROFITABILITY.name)
+    """Build the star schema and the marts anew from the files, and return the product view.
+
+    Whatever the warehouse held stays readable until the new tables are complete.
+    """
+    with warehouse.change() as change:
+        change.start_afresh()
+        write_files(change, lines, options)
+        write_marts(change)
+    return publish_views(warehouse)[PRODUCT_LIFECYCLE_PROFITABILITY.name]
 
 
 def rebuild_from_csv_folder(
@@ -130,7 +133,7 @@ def rebuild_from_csv_folder(
 
 def run_read_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the CSV files' records into one table, whatever each file's column order."""
-    return sales_records(read_csv_lines(spark, data_dir))
+    return read_records(read_csv_lines(spark, data_dir)).records
 
 
 def run_validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:

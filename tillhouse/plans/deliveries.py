@@ -11,69 +11,94 @@ from tillhouse.operators.facts import FACT_KEYS
 from tillhouse.plans.loading import (
     EVERY_ROW,
     PreparedLoad,
+    number_load,
     prepare_load,
     set_malformed_aside,
     write_dimensions,
     write_facts,
+    write_load,
 )
 from tillhouse.runtime import concurrently
 from tillhouse.schemas import FEED, MONEY, TRACED_FACTS, Table
 from tillhouse.sources.feed import parse_feed, read_feed
 from tillhouse.sources.inputs import read_input
-from tillhouse.sources.warehouse import BatchMark, Warehouse
+from tillhouse.sources.warehouse import BatchMark, Change, Warehouse
 
 DELIVERY_LEDGER = Table(
     "delivery_ledger",
     {"source_file": "string", "rows_read": "bigint", "rows_malformed": "bigint", "rows_dropped": "bigint"},
 )
 
-# A log of the prices that the feed's pieces have set, each with the row_seq that it came from.
-FEED_PRICES = Table(
-    "feed_prices",
-    {"product_name": "string", "new_price": MONEY, "first_seen": "bigint", "last_seen": "bigint"},
-)
-
+# For each product, the row_seq that its stored price came from.
+PRICE_SOURCES = Table("price_sources", {"product_name": "string", "row_seq": "bigint"})
 
-def _newer_prices(offered: DataFrame, logged: DataFrame) -> DataFrame:
-    """The offered prices, without those that a later row of the feed has overtaken already."""
-    latest = logged.groupBy("product_name").agg(F.max("last_seen").alias("logged_at"))
-    is_newer = F.col("logged_at").isNull() | (F.col("last_seen") > F.col("logged_at"))
-    return offered.join(latest, "product_name", "left").where(is_newer).drop("logged_at")
 
+def _newer_prices(change: Change, load: PreparedLoad) -> DataFrame:
+    """The piece's prices, without those that a later row of the feed has overtaken already."""
+    offered = latest_prices(load.sampled).join(change.read(PRICE_SOURCES), "product_name", "left")
+    return offered.where(F.col("row_seq").isNull() | (F.col("last_seen") > F.col("row_seq"))).drop("row_seq")
 
-def begin_piece(piece: DataFrame, warehouse: Warehouse) -> PreparedLoad:
-    """Publish the dimension entries of a piece of the feed.
 
-    A product ends at the price of its highest ``row_seq``, in whatever order the pieces come.
-    """
-    load = prepare_load(parse_feed(piece), EVERY_ROW)
-    with warehouse.change() as change:
-        prices = _newer_prices(latest_prices(load.sampled), change.read(FEED_PRICES))
-        write_dimensions(change, load, change.append(FEED_PRICES, prices))
-    return load
+def _note_price_sources(change: Change, load: PreparedLoad) -> None:
+    sources = change.read(PRICE_SOURCES).unionByName(load.sampled.select(*PRICE_SOURCES.columns).dropna())
+    change.replace(PRICE_SOURCES, sources.groupBy("product_name").agg(F.max("row_seq").alias("row_seq")))
 
 
-def finish_piece(load: PreparedLoad, warehouse: Warehouse, mark: BatchMark | None = None) -> None:
-    """Publish a piece's facts, its malformed rows and its ledger entries: all of them or none."""
+def _note_deliveries(change: Change, load: PreparedLoad) -> None:
+    set_malformed_aside(change, load)
     entries = load.parsed.groupBy("source_file").agg(
         F.count("*").alias("rows_read"),
         F.count_if(~F.col("is_valid")).alias("rows_malformed"),
         F.count_if(F.col("is_valid") & ~is_complete(FACT_KEYS)).alias("rows_dropped"),
     )
+    change.append(DELIVERY_LEDGER, entries)
+
+
+def load_piece(piece: DataFrame, warehouse: Warehouse, mark: BatchMark | None = None) -> None:
+    """Load every valid row of any part of the feed in one change.
+
+    A product ends at the price of its highest ``row_seq``, in whatever order the pieces come.
+    """
+    load = prepare_load(parse_feed(piece), EVERY_ROW)
     with warehouse.change(mark) as change:
         concurrently(
             warehouse.spark,
-            partial(write_facts, change, load),
-            partial(set_malformed_aside, change, load),
-            partial(change.append, DELIVERY_LEDGER, entries),
+            partial(write_load, change, load, _newer_prices(change, load)),
+            partial(_note_price_sources, change, load),
+            partial(_note_deliveries, change, load),
+        )
+
+
+def publish_members(deliveries: DataFrame, warehouse: Warehouse) -> PreparedLoad:
+    """The first half of loading whole deliveries: their dimension entries. Repeating it changes nothing."""
+    load = prepare_load(parse_feed(deliveries), EVERY_ROW)
+    with warehouse.change() as change:
+        concurrently(
+            warehouse.spark,
+            partial(write_dimensions, change, load, _newer_prices(change, load)),
+            partial(_note_price_sources, change, load),
+        )
+    return load
+
+
+def publish_facts(load: PreparedLoad, warehouse: Warehouse) -> None:
+    """The second half: their facts, malformed rows and ledger entries, all of them or none."""
+    with warehouse.change() as change:
+        concurrently(
+            warehouse.spark,
+            lambda: write_facts(change, number_load(change, load)),
+            partial(_note_deliveries, change, load),
         )
 
 
 def load_new_deliveries(feed: DataFrame, warehouse: Warehouse) -> None:
-    """Load, in one go, every valid row of the deliveries (``source_file``) that the ledger lacks."""
+    """Load, in one go, every valid row of the deliveries (``source_file``) that the ledger lacks.
+
+    After a stop, run it again on the same feed: the ids given so far stay, and only what is missing is added.
+    """
     pending = feed.join(warehouse.read(DELIVERY_LEDGER), "source_file", "left_anti")
     if not pending.isEmpty():
-        finish_piece(begin_piece(pending, warehouse), warehouse)
+        publish_facts(publish_members(pending, warehouse), warehouse)
 
 
 def with_loaded_totals(ledger: DataFrame, warehouse: Warehouse, file_column: str) -> DataFrame:
@@ -104,7 +129,7 @@ def run_resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     first, last = feed.groupBy("source_file").count().agg(F.min("source_file"), F.max("source_file")).first()
     if first != last:
         load_new_deliveries(feed.where(F.col("source_file") == first), warehouse)
-    begin_piece(feed.where(F.col("source_file") == last), warehouse)
+    publish_members(feed.where(F.col("source_file") == last), warehouse)
 
     restarted = Warehouse.open(spark, warehouse.location)
     load_new_deliveries(read_feed(spark, data_dir), restarted)

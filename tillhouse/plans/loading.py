@@ -1,8 +1,7 @@
 """The loader: from feed rows to the star schema.
 
-A load has three steps. ``prepare_load`` decides what to load and writes nothing to the warehouse.
-``write_dimensions`` publishes the new members, and can be repeated without effect. ``write_facts`` then
-appends the facts. Wherever a load stops, no fact is left without its dimension entries.
+``prepare_load`` decides what to load and writes nothing to the warehouse. ``write_load`` then adds the new
+members to the dimensions, appends the facts and records the row counts, all in one change.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,7 +15,6 @@ from tillhouse.functions.keys import is_complete
 from tillhouse.marts.refresh import refresh_market_performance
 from tillhouse.marts.upkeep import append_facts
 from tillhouse.marts.views import MARKET_PENETRATION, publish_view
-from tillhouse.operators.cleaning import drop_null_keys
 from tillhouse.operators.dimensions import (
     absent_members,
     latest_prices,
@@ -24,11 +22,12 @@ from tillhouse.operators.dimensions import (
     next_id,
     upsert_products,
 )
-from tillhouse.operators.facts import FACT_KEYS, Dimensions, build_facts, describe_facts
+from tillhouse.operators.facts import FACT_KEYS, Dimensions, build_facts, describe_facts, number_sales
 from tillhouse.operators.integrity import require_valid_keys
 from tillhouse.operators.sampling import dedup_keep_first, representative_sample, top_up
 from tillhouse.runtime import concurrently, staged
 from tillhouse.schemas import (
+    DIMENSIONS,
     FACTS,
     FEED,
     LOCATION,
@@ -44,6 +43,7 @@ from tillhouse.sources.inputs import read_dimensions
 from tillhouse.sources.warehouse import Change, Warehouse
 
 QUARANTINE = Table("quarantined_feed", FEED.types)
+LOAD_AUDIT = Table("load_audit", {"warehouse_version": "bigint", "stage": "string", "row_count": "bigint"})
 
 # A stored fact under its natural keys.
 SALE_DETAILS = (
@@ -171,15 +171,19 @@ def write_dimensions(
         change.replace(PRODUCT, products)
         return products.where(F.col("outcome") == "inserted")
 
-    steps = {RETAILER: partial(add_members, RETAILER), PRODUCT: upsert, LOCATION: partial(add_members, LOCATION)}
-    return dict(zip(steps, concurrently(change.spark, *steps.values())))
+    steps = [upsert if dimension is PRODUCT else partial(add_members, dimension) for dimension in DIMENSIONS]
+    return dict(zip(DIMENSIONS, concurrently(change.spark, *steps)))
 
 
-def write_facts(change: Change, load: PreparedLoad) -> DataFrame:
-    """Append the load's facts and return them as written. Broken keys keep the change unpublished."""
+def number_load(change: Change, load: PreparedLoad) -> DataFrame:
+    """The load's future facts, under the ids that follow the stored ones."""
+    return number_sales(load.sampled, load.load_order, next_id(change.read(FACTS), "transaction_id"))
+
+
+def write_facts(change: Change, numbered_sales: DataFrame) -> DataFrame:
+    """Append the facts and return them as written. Broken keys keep the change from being published."""
     dimensions = change.dimensions()
-    first_id = next_id(change.read(FACTS), "transaction_id")
-    facts = append_facts(change, build_facts(load.sampled, dimensions, load.load_order, first_id))
+    facts = append_facts(change, build_facts(numbered_sales, dimensions))
     require_valid_keys(facts, dimensions)
     return facts
 
@@ -190,18 +194,33 @@ def set_malformed_aside(change: Change, load: PreparedLoad) -> None:
 
 
 def load_audit(load: PreparedLoad, new_members: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """The number of rows that each ``stage`` of the load reads, keeps or inserts."""
-    feed_rows, rows = F.coalesce(F.sum("feed_rows"), F.lit(0)), F.count("*")
-    counts = {
-        "read": load.parsed.agg(feed_rows),
-        "valid": valid_rows(load.parsed).agg(feed_rows),
-        "deduplicated": load.kept.agg(rows),
-        "sampled": load.sampled.agg(rows),
-        **{f"new_{dimension.member}s": members.agg(rows) for dimension, members in new_members.items()},
-        "facts": drop_null_keys(load.sampled, FACT_KEYS).agg(rows),
-    }
-    stages = [count.select(F.lit(stage), "*").toDF("stage", "row_count") for stage, count in counts.items()]
-    return reduce(DataFrame.unionByName, stages)
+    """The ``row_count`` that each ``stage`` of the load reads, keeps or inserts."""
+    each = F.lit(1)
+    tallies = [
+        load.parsed.select(
+            F.col("feed_rows").alias("read"),
+            F.when(F.col("is_valid"), F.col("feed_rows")).alias("valid"),
+            F.when(F.col("is_valid"), each).alias("deduplicated"),
+        ),
+        load.sampled.select(each.alias("sampled"), F.when(is_complete(FACT_KEYS), each).alias("facts")),
+        *[members.select(each.alias(f"new_{dimension.member}s")) for dimension, members in new_members.items()],
+    ]
+    stages = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies)
+    counts = stages.agg(*[F.coalesce(F.sum(stage), F.lit(0)).alias(stage) for stage in stages.columns])
+    return counts.unpivot([], stages.columns, "stage", "row_count")
+
+
+def write_load(change: Change, load: PreparedLoad, prices: DataFrame | None = None) -> LoadReport:
+    """Write the load's dimension entries, then its facts and its audit."""
+    new_members, numbered_sales = concurrently(
+        change.spark, partial(write_dimensions, change, load, prices), partial(number_load, change, load)
+    )
+
+    def write_audit() -> DataFrame:
+        audit = load_audit(load, new_members).withColumn("warehouse_version", F.lit(change.version))
+        return change.append(LOAD_AUDIT, audit).drop("warehouse_version")
+
+    return LoadReport(*concurrently(change.spark, partial(write_facts, change, numbered_sales), write_audit))
 
 
 def dry_run(feed: DataFrame, dimensions: Dimensions, options: LoadOptions = SAMPLED) -> DataFrame:
@@ -218,11 +237,9 @@ def load_sales(feed: DataFrame, warehouse: Warehouse, options: LoadOptions = SAM
     """Load a raw feed. A sale has no natural key, so loading the same feed again appends it again."""
     load = prepare_load(parse_feed(feed), options)
     with warehouse.change() as change:
-        new_members = write_dimensions(change, load)
-    with warehouse.change() as change:
-        steps = (partial(write_facts, change, load), partial(set_malformed_aside, change, load))
-        facts, _ = concurrently(warehouse.spark, *steps)
-    return LoadReport(facts, load_audit(load, new_members))
+        steps = (partial(write_load, change, load), partial(set_malformed_aside, change, load))
+        report, _ = concurrently(warehouse.spark, *steps)
+    return report
 
 
 def sale_details(facts: DataFrame, warehouse: Warehouse, key: str = "transaction_id") -> DataFrame:

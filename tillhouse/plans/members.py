@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import is_complete
+from tillhouse.marts.upkeep import kept_summaries
 from tillhouse.operators.dimensions import insert_if_absent, latest_prices, upsert_products, with_latest_id
 from tillhouse.operators.facts import Dimensions, resolve_keys
 from tillhouse.runtime import concurrently, staged
@@ -56,7 +57,7 @@ def _superseded_ids(entries: DataFrame, dimension: Dimension) -> DataFrame:
 def merge_duplicate_members(warehouse: Warehouse) -> DataFrame:
     """Keep only the highest id of each natural key and point all facts at it, in one change.
 
-    Returns the facts with ``is_moved``. Marts that are kept by product id need a refresh afterwards.
+    Returns the facts with ``is_moved``. Summaries under upkeep are built anew; other marts await a refresh.
     """
     spark = warehouse.spark
     with warehouse.change() as change:
@@ -74,6 +75,7 @@ def merge_duplicate_members(warehouse: Warehouse) -> DataFrame:
             rewritten[dimension] = stored[dimension].join(superseded, id_column, "left_anti")
         rewritten[TRACED_FACTS] = facts
         concurrently(spark, *[partial(change.replace, table, rows) for table, rows in rewritten.items()])
+        concurrently(spark, *[partial(summary.build, change) for summary in kept_summaries(change)])
     return facts
 
 

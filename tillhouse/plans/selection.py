@@ -5,8 +5,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.cleaning import drop_null_keys
-from tillhouse.operators.joins import lookup
+from tillhouse.functions.keys import is_complete
+from tillhouse.operators.groups import with_aggregates
 from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.sampling import (
     dedup_keep_first,
@@ -22,12 +22,17 @@ from tillhouse.sources.inputs import read_input
 
 def left_out_rows(feed: DataFrame) -> DataFrame:
     """The rows that a sample of each complete stratum's first row leaves out, with the ``reason``."""
-    firsts = drop_null_keys(feed, STRATUM).groupBy(*STRATUM).agg(F.min("row_seq").alias("kept_row_seq"))
-    reason = F.when(F.col("kept_row_seq").isNull(), "incomplete_stratum").otherwise("repeated_stratum")
+    rows = feed.select("row_seq", "source_file", *STRATUM)
+    complete = is_complete(STRATUM)
     return (
-        lookup(feed, firsts, STRATUM)
-        .where(~F.col("row_seq").eqNullSafe(F.col("kept_row_seq")))
-        .select("row_seq", "source_file", reason.alias("reason"), "kept_row_seq")
+        with_aggregates(rows, STRATUM, {"first_row_seq": F.min("row_seq")})
+        .where(~complete | (F.col("row_seq") != F.col("first_row_seq")))
+        .select(
+            "row_seq",
+            "source_file",
+            F.when(complete, "repeated_stratum").otherwise("incomplete_stratum").alias("reason"),
+            F.when(complete, F.col("first_row_seq")).alias("kept_row_seq"),
+        )
     )
 
 

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.keys import digest
 from tillhouse.functions.sales import invoice_day
 from tillhouse.operators.facts import FACT_KEYS, Dimensions, describe_facts
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordering import number_within
+from tillhouse.operators.groups import number_within
 from tillhouse.runtime import checkpointed, spread
 from tillhouse.schemas import FACTS, RETAILER, SALE_COLUMNS
 from tillhouse.sources.feed import read_feed, read_valid_sales
@@ -23,14 +22,9 @@ SAME_SALE = (*RETAILER.natural_key, *FACT_KEYS, "invoice_date", "units_sold", "t
 def repeated_rows(feed: DataFrame) -> DataFrame:
     """Each row that repeats an earlier one in every sale column, with the original and its ``copy_no``."""
     rows = checkpointed(feed.select("row_seq", "source_file", digest(SALE_COLUMNS).alias("content")))
-    originals = rows.groupBy("content").agg(
-        F.count("*").alias("copies"),
-        F.min("row_seq").alias("first_row_seq"),
-        F.min_by("source_file", "row_seq").alias("first_source_file"),
-    )
-    copies = lookup(rows, originals.where(F.col("copies") > 1), ["content"], "inner")
-    copies = checkpointed(copies.drop("content", "copies"))
-    return number_within(copies, ["first_row_seq"], ["row_seq"], "copy_no").where(F.col("copy_no") > 1)
+    original = {"first_row_seq": F.min("row_seq"), "first_source_file": F.min_by("source_file", "row_seq")}
+    copies = number_within(rows, ["content"], ["row_seq"], "copy_no", original).where(F.col("copy_no") > 1)
+    return copies.select("row_seq", "source_file", *original, "copy_no")
 
 
 def already_loaded_rows(sales: DataFrame, facts: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -42,15 +36,13 @@ def already_loaded_rows(sales: DataFrame, facts: DataFrame, dimensions: Dimensio
             stored.select(content, "transaction_id"), allowMissingColumns=True
         )
     )
-    on_both_sides = (F.count("row_seq") > 0) & (F.count("transaction_id") > 0)
-    shared = both.groupBy("content").agg(on_both_sides.alias("is_shared")).where("is_shared")
-    alike = checkpointed(lookup(both, shared, ["content"], "left_semi"))
-
-    sided = alike.withColumn("is_stored", F.col("transaction_id").isNotNull())
-    queued = number_within(sided, ["content", "is_stored"], ["row_seq", "transaction_id"], "turn")
+    # Null sorts first, so a sale's feed rows take the first places and its facts the ones after them.
+    sizes = {"offered": F.count("row_seq"), "held": F.count("transaction_id")}
+    queued = number_within(both, ["content"], ["transaction_id", "row_seq"], "place", sizes)
+    turn = F.col("place") - F.when(F.col("row_seq").isNull(), F.col("offered")).otherwise(0)
+    paired = queued.withColumn("turn", turn).where(F.col("turn") <= F.least("offered", "held"))
     columns = ("row_seq", "source_file", "transaction_id")
-    pairs = queued.groupBy("content", "turn").agg(*[F.max(column).alias(column) for column in columns])
-    return pairs.dropna(subset=["row_seq", "transaction_id"]).select(*columns)
+    return paired.groupBy("content", "turn").agg(*[F.max(name).alias(name) for name in columns]).select(*columns)
 
 
 def run_repeated_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:

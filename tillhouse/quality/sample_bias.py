@@ -11,8 +11,8 @@ from tillhouse.functions.keys import is_complete
 from tillhouse.functions.money import percentage
 from tillhouse.functions.sales import invoice_month
 from tillhouse.operators.cleaning import drop_null_keys
+from tillhouse.operators.groups import MAX_WINDOW_ROWS
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordering import MAX_WINDOW_ROWS
 from tillhouse.runtime import checkpointed, staged
 from tillhouse.schemas import MONEY, STRATUM
 from tillhouse.sources.feed import read_valid_sales

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import profit_at_price
 from tillhouse.functions.sales import invoice_day, is_paid_sale, unit_price
 from tillhouse.operators.dimensions import latest_prices
+from tillhouse.operators.groups import with_median
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordering import with_median
 from tillhouse.runtime import checkpointed
 from tillhouse.schemas import FACTS, MONEY, PRODUCT, Table
 from tillhouse.sources.feed import read_valid_sales

@@ -4,6 +4,9 @@ Files are handled as a table of lines (``file_name``, ``line_no``, ``line_text``
 number of files, and a large file is split over many tasks like any other text.
 """
 
+import logging
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -18,9 +21,19 @@ from tillhouse.sources.feed import FEED_PARSERS
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.inputs import read_input
 
+log = logging.getLogger(__name__)
+
 _RECORD_PARSERS = FEED_PARSERS | {"retailer_id": parse_identifier}
 
 
+class CsvContents(NamedTuple):
+    """The records of some files, as text under warehouse column names, and what had to be skipped."""
+
+    records: DataFrame
+    broken_lines: DataFrame
+    unusable_files: DataFrame
+
+
 def scan_csv_folder(reader: DataFrameReader | DataStreamReader, folder: Folder) -> DataFrame:
     """The lines of all ``*.csv`` files below a folder, in batch or as a stream, not yet numbered.
 
@@ -58,7 +71,7 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of CSV files that were landed as an input table."""
-    return read_input(spark, data_dir, CSV_LINES)
+    return spread(read_input(spark, data_dir, CSV_LINES))
 
 
 def _file_layouts(lines: DataFrame) -> DataFrame:
@@ -87,7 +100,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
     The kinds are ``empty``, ``header``, ``unreadable`` (under a bad header), ``broken`` and ``record``.
     Only records have values.
     """
-    laid_out = lookup(spread(lines), staged(_file_layouts(lines)), ["file_name"])
+    laid_out = lookup(lines, staged(_file_layouts(lines)), ["file_name"])
     line_kind = (
         F.when(F.col("line_text") == "", "empty")
         .when(F.col("line_no") == F.col("header_line"), "header")
@@ -98,23 +111,30 @@ def split_lines(lines: DataFrame) -> DataFrame:
     classed = with_computed_once(laid_out, "fields", split_fields(F.col("line_text"))).withColumns(
         {"line_kind": line_kind, "has_good_header": F.col("positions").isNotNull()}
     )
-    is_record = F.col("line_kind") == "record"
-    values = [
-        F.when(is_record, field_value(F.element_at("fields", F.col("positions")[index]))).alias(column)
-        for index, column in enumerate(SALE_COLUMNS)
-    ]
-    return classed.select("file_name", "line_no", "line_kind", "has_good_header", *values)
-
-
-def sales_records(lines: DataFrame) -> DataFrame:
-    """The unbroken records of all files with a good header, as text under warehouse column names."""
-    records = split_lines(lines).where(F.col("line_kind") == "record")
-    return records.select("file_name", "line_no", *SALE_COLUMNS)
+    # One loop over the positions: thirteen copies of its body would make a method too long for the JIT.
+    picked = F.transform("positions", lambda position: field_value(F.element_at("fields", position)))
+    with_values = with_computed_once(classed, "values", F.when(F.col("line_kind") == "record", picked))
+    values = [F.get("values", index).alias(column) for index, column in enumerate(SALE_COLUMNS)]
+    return with_values.select("file_name", "line_no", "line_kind", "has_good_header", *values)
+
+
+def read_records(lines: DataFrame) -> CsvContents:
+    """The unbroken records of all files with a good header. Logs a warning if anything is skipped."""
+    split = staged(split_lines(lines))
+    is_broken, is_unusable = F.col("line_kind") == "broken", ~F.col("has_good_header")
+    skipped = split.agg(F.count_if(is_broken), F.count_distinct(F.when(is_unusable, F.col("file_name")))).first()
+    if any(skipped):
+        log.warning("Skipped %d broken CSV line(s) and %d file(s) without a usable header.", *skipped)
+    return CsvContents(
+        records=split.where(F.col("line_kind") == "record").select("file_name", "line_no", *SALE_COLUMNS),
+        broken_lines=split.where(is_broken).select("file_name", "line_no"),
+        unusable_files=split.where(is_unusable).select("file_name").distinct(),
+    )
 
 
-def read_sales_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``sales_records`` of the CSV files below a folder."""
-    return sales_records(read_csv_folder(spark, folder))
+def read_sales_csv(spark: SparkSession, folder: str) -> CsvContents:
+    """``read_records`` of the CSV files below a folder."""
+    return read_records(read_csv_folder(spark, folder))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

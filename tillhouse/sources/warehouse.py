@@ -72,8 +72,9 @@ class Tables:
 class Change(Tables):
     """Writes that will be published together. Reading from the change already shows them."""
 
-    def __init__(self, spark: SparkSession, location: str, listing: dict):
+    def __init__(self, spark: SparkSession, location: str, version: int, listing: dict):
         self.spark = spark
+        self.version = version
         self._location = location
         self._pending = listing
 
@@ -84,9 +85,11 @@ class Change(Tables):
         """Let the table consist of existing Parquet folders, or of no rows."""
         self._pending["tables"][table.name] = {"schema": table.ddl, "folders": list(folders)}
 
-    def forget_tables(self) -> None:
-        """Take every table off the listing. Their files stay where they are."""
+    def start_afresh(self) -> None:
+        """Leave an empty star schema and no other table. The files of the old tables stay where they are."""
         self._pending["tables"].clear()
+        for table in STAR_SCHEMA:
+            self.declare(table)
 
     def _write(self, table: Table, rows: DataFrame, kept: Sequence[str]) -> DataFrame:
         folder = f"{self._location}/{table.name}/{uuid.uuid4().hex}"
@@ -177,7 +180,7 @@ class Warehouse(Tables):
         """Publish all writes of the ``with`` block at its end, or none if it raises."""
         version, published = self._catch_up()
         listing = deepcopy(published)
-        yield Change(self.spark, self.location, listing)
+        yield Change(self.spark, self.location, version + 1, listing)
         if mark:
             listing["batches"][mark.stream] = mark.batch_id
         try:
@@ -195,13 +198,6 @@ class Warehouse(Tables):
         with self.change() as change:
             return change.replace(table, rows)
 
-    def reset(self) -> None:
-        """Start again from an empty star schema and no other table."""
-        with self.change() as change:
-            change.forget_tables()
-            for table in STAR_SCHEMA:
-                change.declare(table)
-
     def unused_folders(self) -> list[str]:
         """Folders left by replaced rows and failed writes; safe to delete while no job is running."""
         in_use = {folder for table in self._listing()["tables"].values() for folder in table["folders"]}

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.sampling import dedup_keep_first
 from tillhouse.plans.csv_loading import FILE_LEDGER, load_csv_lines
-from tillhouse.plans.deliveries import begin_piece, finish_piece, with_loaded_totals
+from tillhouse.plans.deliveries import load_piece, with_loaded_totals
 from tillhouse.plans.loading import SAMPLED, LoadOptions, sale_details
 from tillhouse.schemas import CSV_LINES, FEED, STRATUM, TRACED_FACTS, Table
 from tillhouse.sources.csv_files import number_lines, read_csv_lines, scan_csv_folder
@@ -32,11 +32,7 @@ _MAX_LOG_BATCHES = 32
 
 def stream_load_feed(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Load every valid row of a streaming feed once: dimensions first, then facts."""
-
-    def load(batch: DataFrame, mark: BatchMark) -> None:
-        finish_piece(begin_piece(batch, warehouse), warehouse, mark)
-
-    return start_stream(feed, warehouse, "load_feed", load, every)
+    return start_stream(feed, warehouse, "load_feed", lambda batch, mark: load_piece(batch, warehouse, mark), every)
 
 
 def _load_new_files(warehouse: Warehouse, options: LoadOptions, lines: DataFrame, mark: BatchMark) -> None:
@@ -92,7 +88,7 @@ def stream_first_per_stratum(feed: DataFrame, warehouse: Warehouse, every: str |
 
 
 def run_stream_load_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed's deliveries, out of order, into a new warehouse, and return its facts."""
+    """Stream the feed's rows, out of order, into a new warehouse, and return its facts."""
     warehouse = Warehouse.scratch(spark)
     start = partial(stream_load_feed, warehouse=warehouse)
     replay(read_feed(spark, data_dir), FEED, start)

@@ -13,8 +13,7 @@ from tillhouse.marts.market import (
     market_mart,
     market_totals,
 )
-from tillhouse.marts.refresh import refresh_daily_sales
-from tillhouse.marts.upkeep import STAGE_MOVES, apply_inserts, start_lifecycle_watch
+from tillhouse.marts.upkeep import DAILY_SUMMARY, LIFECYCLE_WATCH, STAGE_MOVES, apply_inserts, start_upkeep
 from tillhouse.schemas import DIMENSIONS, FACTS, INSERTS, LOCATION, PRODUCT, Table
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.streams import replay
@@ -51,7 +50,7 @@ def stream_market_performance(facts: DataFrame, warehouse: Warehouse, every: str
 def run_stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the insert log into the daily summary."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    refresh_daily_sales(warehouse)
+    start_upkeep(warehouse, DAILY_SUMMARY)
     replay(read_input(spark, data_dir, INSERTS), INSERTS, partial(stream_inserts, warehouse=warehouse))
     return warehouse.read(DAILY_SALES)
 
@@ -59,7 +58,7 @@ def run_stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_stream_product_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the insert log, and return the products that it moved into another lifecycle stage."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    start_lifecycle_watch(warehouse)
+    start_upkeep(warehouse, LIFECYCLE_WATCH)
     replay(read_input(spark, data_dir, INSERTS), INSERTS, partial(stream_inserts, warehouse=warehouse))
     return warehouse.read(STAGE_MOVES)
 
