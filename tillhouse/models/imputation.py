@@ -22,6 +22,9 @@ _TRAIN_BEFORE = date(2023, 10, 1)
 # The margin's effects in the order of fitting, each with the number of facts at which it counts half.
 _MARGIN_EFFECTS = {"method": 1, "retailer_entry_id": 8, "product_id": 8}
 
+# Margins are fitted in whole basis points, so that the order of summing cannot change a prediction.
+_BASIS_POINTS = 10_000
+
 
 def _split(facts: DataFrame, is_labelled: Column, train_before: date) -> tuple[DataFrame, DataFrame]:
     """The facts to learn from, and all others."""
@@ -37,23 +40,21 @@ def predict_operating_margin(facts: DataFrame, train_before: date) -> DataFrame:
     """
     featured = facts.withColumn("method", F.lower(F.trim("sales_method")))
     training, others = _split(featured, F.col("operating_margin").isNotNull(), train_before)
-    cells = checkpointed(
-        training.groupBy(*_MARGIN_EFFECTS).agg(
-            F.count("*").alias("facts"), F.sum(F.col("operating_margin").cast("double")).alias("margins")
-        )
-    )
-    mean = cells.agg(F.sum("margins") / F.sum("facts")).first()[0] or 0.0
-    cells, others = (rows.withColumn("predicted_margin", F.lit(mean)) for rows in (cells, others))
+    margins = F.sum((F.col("operating_margin") * _BASIS_POINTS).cast("bigint")).alias("margins")
+    cells = checkpointed(training.groupBy(*_MARGIN_EFFECTS).agg(F.count("*").alias("facts"), margins))
+    mean = round(cells.agg(F.sum("margins") / F.sum("facts")).first()[0] or 0)
+    cells, others = (rows.withColumn("expected", F.lit(mean)) for rows in (cells, others))
 
-    unexplained = F.sum(F.col("margins") - F.col("facts") * F.col("predicted_margin"))
-    adjusted = F.col("predicted_margin") + F.coalesce("effect", F.lit(0.0))
+    unexplained = F.sum(F.col("margins") - F.col("facts") * F.col("expected"))
+    adjusted = F.col("expected") + F.coalesce("effect", F.lit(0))
     for key, shrinkage in _MARGIN_EFFECTS.items():
-        effects = staged(cells.groupBy(key).agg((unexplained / (F.sum("facts") + shrinkage)).alias("effect")))
+        effect = F.rint(unexplained / (F.sum("facts") + shrinkage)).cast("bigint")
+        effects = staged(cells.groupBy(key).agg(effect.alias("effect")))
         cells, others = (
-            lookup(rows, effects, [key]).withColumn("predicted_margin", adjusted).drop("effect")
-            for rows in (cells, others)
+            lookup(rows, effects, [key]).withColumn("expected", adjusted).drop("effect") for rows in (cells, others)
         )
-    return others.select("transaction_id", "operating_margin", "predicted_margin")
+    predicted = (F.col("expected") / _BASIS_POINTS).alias("predicted_margin")
+    return others.select("transaction_id", "operating_margin", predicted)
 
 
 def _method_features() -> dict[str, Column]:
