@@ -2,7 +2,7 @@
 
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 import pytest
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import final_plan, frame, rows_of, settings
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.groups import number_within, with_aggregates, with_median
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import enrich, lookup
 from tillhouse.operators.ordering import number_by_sequence, number_rows, rank_descending, running_totals
 
 TYPES = {"id": "bigint", "group": "string", "value": "double"}
@@ -109,6 +109,18 @@ def test_lookup_lets_spark_split_a_hot_key_of_an_aggregated_table(spark):
         assert "skew=true" in final_plan(lookup(rows, rows.groupBy("key").count(), ["key"]))
 
 
+@pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
+def test_enriching_keeps_every_row_and_spreads_a_hot_key(spark, broadcast_threshold):
+    rows = spark.range(0, 9000, 1, 8).withColumn("key", F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(1))
+    table = spark.range(8000).select(F.col("id").cast("int").alias("key"), (-F.col("id")).alias("value"))
+    unadaptive = {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold, "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, unadaptive):
+        enriched = enrich(rows, "id", [(table, ["key"])], hot_rows=100)
+        result = rows_of(enriched.withColumn("task", F.spark_partition_id()))
+    assert [row[:3] for row in result] == [(n, key, -key if key < 8000 else None) for n, key in rows_of(rows)]
+    assert max(Counter(task for *_, task in result).values()) < 2500
+
+
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = [(n, n + 1) for n in range(300)]
     hub = [(1000, n) for n in range(1001, 1200)]

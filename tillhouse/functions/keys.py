@@ -28,8 +28,8 @@ def draw(seed: int, key: str) -> Column:
 
 
 def is_drawn(fraction: float, seed: int, key: str) -> Column:
-    """True for each row independently with the given probability."""
-    return F.shiftrightunsigned(draw(seed, key), 11) < int(fraction * 2**53)
+    """True for each row independently with the given probability, namely for the lowest draws."""
+    return F.shiftright(draw(seed, key), 11) < int(min(fraction, 1.0) * 2**53) - 2**52
 
 
 def digest(columns: Sequence[str]) -> Column:

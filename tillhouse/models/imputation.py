@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sales import invoice_day
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import enrich, lookup
 from tillhouse.runtime import checkpointed, staged
 from tillhouse.schemas import FACTS
 from tillhouse.sources.inputs import read_input
@@ -43,18 +43,18 @@ def predict_operating_margin(facts: DataFrame, train_before: date) -> DataFrame:
     margins = F.sum((F.col("operating_margin") * _BASIS_POINTS).cast("bigint")).alias("margins")
     cells = checkpointed(training.groupBy(*_MARGIN_EFFECTS).agg(F.count("*").alias("facts"), margins))
     mean = round(cells.agg(F.sum("margins") / F.sum("facts")).first()[0] or 0)
-    cells, others = (rows.withColumn("expected", F.lit(mean)) for rows in (cells, others))
 
-    unexplained = F.sum(F.col("margins") - F.col("facts") * F.col("expected"))
-    adjusted = F.col("expected") + F.coalesce("effect", F.lit(0))
+    expected, effect_tables = F.lit(mean), []
     for key, shrinkage in _MARGIN_EFFECTS.items():
+        unexplained = F.sum(F.col("margins") - F.col("facts") * expected)
         effect = F.rint(unexplained / (F.sum("facts") + shrinkage)).cast("bigint")
-        effects = staged(cells.groupBy(key).agg(effect.alias("effect")))
-        cells, others = (
-            lookup(rows, effects, [key]).withColumn("expected", adjusted).drop("effect") for rows in (cells, others)
-        )
-    predicted = (F.col("expected") / _BASIS_POINTS).alias("predicted_margin")
-    return others.select("transaction_id", "operating_margin", predicted)
+        effects = staged(cells.groupBy(key).agg(effect.alias(f"{key}_effect")))
+        effect_tables.append((effects, [key]))
+        cells = lookup(cells, effects, [key])
+        expected += F.coalesce(f"{key}_effect", F.lit(0))
+
+    predicted = (expected / _BASIS_POINTS).alias("predicted_margin")
+    return enrich(others, "transaction_id", effect_tables).select("transaction_id", "operating_margin", predicted)
 
 
 def _method_features() -> dict[str, Column]:
@@ -85,19 +85,20 @@ def impute_sales_method(facts: DataFrame, train_before: date) -> DataFrame:
     ).first()
 
     weights = {method: F.lit(sizes[tally] + 1.0) for method, tally in tallies.items()}
+    evidence = []
     for feature in features:
         likelihoods = [
             ((F.col(tally) + 1) / max(sizes[tally] + sizes[feature], 1)).alias(f"{feature}_{tally}")
             for tally in tallies.values()
         ]
         seen = counts.where(F.col("feature") == feature).dropna(subset=["value"])
-        others = others.join(staged(seen.select(F.col("value").alias(feature), *likelihoods)), feature, "left")
+        evidence.append((staged(seen.select(F.col("value").alias(feature), *likelihoods)), [feature]))
         for method, tally in tallies.items():
             weights[method] *= F.coalesce(f"{feature}_{tally}", F.lit(1.0))
 
     choices = [F.struct(weight.alias("weight"), F.lit(method).alias("method")) for method, weight in weights.items()]
     best = F.greatest(*choices)
-    return others.select(
+    return enrich(others, "transaction_id", evidence).select(
         "transaction_id",
         "sales_method",
         best["method"].alias("predicted_method"),

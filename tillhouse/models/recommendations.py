@@ -69,6 +69,19 @@ def _group_charts(ranges: DataFrame, members: DataFrame) -> DataFrame:
     return number_within(scores, ["group"], [F.desc("score"), "product_id"], "place")
 
 
+def _chart_tops(charts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each wanted row with the first ``depth`` places of its group's chart.
+
+    Places are fetched in tiers that double in size, so even a very deep request is a few rows.
+    """
+    tiers = F.sequence(F.lit(0), F.floor(F.log2("depth")))
+    return (
+        wanted.withColumn("tier", F.explode(tiers))
+        .join(charts.withColumn("tier", F.floor(F.log2("place"))), ["group", "tier"])
+        .where(F.col("place") <= F.col("depth"))
+    )
+
+
 def recommend_products(
     facts: DataFrame, retailers: DataFrame, products: DataFrame, n: int = 10, groupings: int = 6
 ) -> DataFrame:
@@ -79,11 +92,10 @@ def recommend_products(
     """
     ranges = checkpointed(product_ranges(facts, retailers, products))
     members = checkpointed(_peer_groups(ranges, groupings))
-    places = members.withColumn("group", F.explode("groups")).select(
-        "retailer_entry_id", "group", F.explode(F.sequence(F.lit(1), F.col("range_size") + n)).alias("place")
-    )
+    depth = F.col("range_size") + n
+    wanted = members.select("retailer_entry_id", depth.alias("depth"), F.explode("groups").alias("group"))
     candidates = (
-        lookup(places, _group_charts(ranges, members), ["group", "place"], "inner")
+        _chart_tops(_group_charts(ranges, members), wanted)
         .groupBy(*_PAIR)
         .agg(F.max("score").alias("score"))
         .join(ranges, _PAIR, "left")

@@ -104,7 +104,7 @@ def rename_columns(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
 
 def conform_to_schema(rows: DataFrame, table: Table) -> DataFrame:
     """Exactly the table's columns, in its order and of its types."""
-    return rows.select(*[F.col(column).cast(sql_type) for column, sql_type in table.types.items()])
+    return rows.selectExpr(*[f"CAST({column} AS {sql_type}) AS {column}" for column, sql_type in table.types.items()])
 
 
 def drop_null_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.cleaning import conform_to_schema, drop_null_keys
 from tillhouse.operators.dimensions import FEED_ORDER, latest_key_map
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import enrich
 from tillhouse.operators.ordering import number_by_sequence, number_rows
 from tillhouse.operators.sampling import dedup_keep_first
 from tillhouse.schemas import FACTS, LOCATION, PRODUCT, TRACED_FACTS, Dimension
@@ -18,19 +18,19 @@ Dimensions = Mapping[Dimension, DataFrame]
 FACT_KEYS = (*PRODUCT.natural_key, *LOCATION.natural_key)
 
 
-def resolve_keys(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
+def resolve_keys(sales: DataFrame, dimensions: Dimensions, row_id: str = "row_seq") -> DataFrame:
     """Add each dimension's id for the row's natural key; null on a miss. Never multiplies rows."""
-    for dimension, entries in dimensions.items():
-        key_map = latest_key_map(entries, dimension).drop("entry_count")
-        sales = lookup(sales, key_map, dimension.natural_key)
-    return sales
+    key_maps = [
+        (latest_key_map(entries, dimension).drop("entry_count"), dimension.natural_key)
+        for dimension, entries in dimensions.items()
+    ]
+    return enrich(sales, row_id, key_maps)
 
 
 def describe_facts(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add the columns of each fact's dimension entries; nulls for a null or unknown id."""
-    for dimension, entries in dimensions.items():
-        facts = facts.join(entries, dimension.id_column, "left")
-    return facts
+    tables = [(entries, [dimension.id_column]) for dimension, entries in dimensions.items()]
+    return enrich(facts, "transaction_id", tables)
 
 
 def with_product_name(rows: DataFrame, products: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def number_sales(sales: DataFrame, order: Sequence[str] = FEED_ORDER, first_id:
 
 def build_facts(numbered_sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The facts for ``number_sales``, whose members must be in the dimensions already."""
-    return conform_to_schema(resolve_keys(numbered_sales, dimensions), TRACED_FACTS)
+    return conform_to_schema(resolve_keys(numbered_sales, dimensions, "transaction_id"), TRACED_FACTS)
 
 
 def distinct_inserts(inserts: DataFrame) -> DataFrame:

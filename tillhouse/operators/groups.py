@@ -10,31 +10,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import HOT_KEY_ROWS, hot_keys, lookup, with_parts
 from tillhouse.operators.ordering import Order, number_rows, running_totals
-from tillhouse.runtime import checkpointed, staged
-
-# About the largest group that one task is given to sort.
-MAX_WINDOW_ROWS = 100_000
-
-# Sizes are judged from a sample in which a group at the limit shows this many rows. A group of twice the
-# limit then passes for small with a probability below 1e-14.
-_ROWS_SEEN_AT_LIMIT = 100
+from tillhouse.runtime import staged
 
 
 def _split_by_size(rows: DataFrame, groups: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
     """All rows of the small groups, and all rows of the large ones if there are any."""
-    keyed = rows.withColumn("_group", F.xxhash64(*groups))
-    fraction = min(1.0, _ROWS_SEEN_AT_LIMIT / max_rows)
-    seen = rows.select(*groups).sample(fraction, seed=1).groupBy(F.xxhash64(*groups).alias("_group")).count()
-    large = checkpointed(seen.where(F.col("count") > max_rows * fraction).select("_group"))
-    if large.isEmpty():
+    hot = hot_keys(rows, groups, max_rows)
+    if hot is None:
         return rows, None
-    large = staged(large)
-    return (
-        keyed.join(large, "_group", "left_anti").select(*rows.columns),
-        keyed.join(large, "_group", "left_semi").select(*rows.columns),
-    )
+    sized, is_large = with_parts(rows, groups, hot), F.col("_parts").isNotNull()
+    return sized.where(~is_large).drop("_parts"), sized.where(is_large).drop("_parts")
 
 
 def _each_group(groups: Sequence[str]) -> WindowSpec:
@@ -51,7 +38,7 @@ def with_aggregates(
     rows: DataFrame,
     groups: Sequence[str],
     aggregates: Mapping[str, Column],
-    max_window_rows: int = MAX_WINDOW_ROWS,
+    max_window_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Add to each row the named aggregates of its group. Nulls form groups too."""
     small, large = _split_by_size(rows, groups, max_window_rows)
@@ -65,7 +52,7 @@ def number_within(
     order: Order,
     name: str,
     aggregates: Mapping[str, Column] | None = None,
-    max_window_rows: int = MAX_WINDOW_ROWS,
+    max_window_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Number each group's rows from 1 along ``order``, which has no ties, and add any group aggregates."""
     aggregates = dict(aggregates or {})
@@ -97,7 +84,7 @@ def _medians_by_ranges(rows: DataFrame, groups: Sequence[str], value: str, name:
 
 
 def with_median(
-    rows: DataFrame, groups: Sequence[str], value: str, name: str, max_window_rows: int = MAX_WINDOW_ROWS
+    rows: DataFrame, groups: Sequence[str], value: str, name: str, max_window_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
     """Add the exact median of the double column ``value`` over each row's group."""
     small, large = _split_by_size(rows, groups, max_window_rows)

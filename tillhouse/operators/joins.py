@@ -1,4 +1,4 @@
-"""A many-to-one join that holds up when one key has a large share of the rows."""
+"""Many-to-one joins that hold up when one key has a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -6,16 +6,70 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import all_of
+from tillhouse.runtime import checkpointed, is_small
+
+# A key with more rows than about this is hot: its rows are not given to a single task.
+HOT_KEY_ROWS = 100_000
+
+# Hot keys are found in a sample in which a key at the limit shows this many rows. A key of twice the limit
+# is then overlooked with a probability below 1e-14, and even that would only cost time.
+_ROWS_SEEN_AT_LIMIT = 100
+
+# Bounds the broadcast of the hot keys. Any key beyond these holds less than a millionth of the rows.
+_MAX_HOT_KEYS = 1_000_000
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int = HOT_KEY_ROWS) -> DataFrame | None:
+    """The hash of each key with more than ``limit`` rows and the parts to cut it into; None without any."""
+    fraction = min(1.0, _ROWS_SEEN_AT_LIMIT / limit)
+    seen = rows.select(*keys).sample(fraction, seed=1).groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
+    parts = seen.select("_key_hash", F.ceil(F.col("count") / (limit * fraction)).alias("_parts"))
+    hottest = checkpointed(parts.where(F.col("_parts") > 1).orderBy(F.desc("_parts")).limit(_MAX_HOT_KEYS))
+    return None if hottest.isEmpty() else hottest
+
+
+def with_parts(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Add ``_parts`` from ``hot_keys`` without a shuffle; null where the row's key is not hot."""
+    return rows.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key_hash"), "left").drop("_key_hash")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join each row to the one row of ``table`` with its key. Nulls match nulls.
 
-    There is no broadcast hint: Spark broadcasts ``table`` only if it measures below the session's
-    threshold. Beyond that, adaptive execution splits the partition of a hot key over many tasks. It can do
-    so only if both sides are shuffled for this very join, which a plain join on the keys of an aggregate
-    is not. The null-safe comparison hashes differently from any ``groupBy``, and so always qualifies.
+    There is no hint: Spark broadcasts ``table`` only if it measures below the session's threshold. Beyond
+    that, adaptive execution splits the partition of a hot key over many tasks. It can do so only if both
+    sides are shuffled for this very join, which a plain join on the keys of an aggregate is not. The
+    null-safe comparison hashes differently from any ``groupBy``, and so always qualifies.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_key = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def _salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, hot: DataFrame) -> DataFrame:
+    """Deal each hot key's rows out over its parts, and repeat its one row of ``table`` for each part."""
+    parts = F.coalesce("_parts", F.lit(1))
+    table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    dealt = with_parts(rows, keys, hot).withColumn("_salt", F.pmod(F.xxhash64(row_id), parts))
+    repeated = with_parts(table, keys, hot).withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return lookup(dealt.drop("_parts"), repeated.drop("_parts"), [*keys, "_salt"]).drop("_salt")
+
+
+def enrich(
+    rows: DataFrame, row_id: str, tables: Sequence[tuple[DataFrame, Sequence[str]]], hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """``lookup`` each (table, keys) for rows that cannot be aggregated first, such as facts or feed rows.
+
+    A table that passes the size check is broadcast. For a larger one, the rows' hot keys are salted by
+    ``row_id``. That is not left to adaptive execution, which goes by bytes and can overlook a key whose rows
+    compress well.
+    """
+    enriched = rows
+    for table, keys in tables:
+        if is_small(table):
+            enriched = lookup(enriched, F.broadcast(table), keys)
+        elif (hot := hot_keys(rows, keys, hot_rows)) is None:
+            enriched = lookup(enriched, table, keys)
+        else:
+            enriched = _salted_lookup(enriched, table, keys, row_id, hot)
+    return enriched

@@ -59,7 +59,8 @@ def number_by_sequence(rows: DataFrame, sequence: str, name: str, start: int = 1
     """
     blocked = rows.withColumn("_block", F.shiftright(sequence, _BLOCK_BITS))
     blocks = running_totals(blocked.groupBy("_block").count(), ["_block"], {"_through": F.col("count")})
-    offsets = blocks.select("_block", (F.col("_through") - F.col("count")).alias("_before"))
+    # Grouping proves the blocks unique, so a query that does not use the numbers is spared the join.
+    offsets = blocks.groupBy("_block").agg(F.max(F.col("_through") - F.col("count")).alias("_before"))
     placed = blocked.withColumn("_place", F.row_number().over(Window.partitionBy("_block").orderBy(sequence)))
     number = F.col("_before") + F.col("_place") + (start - 1)
     return placed.join(offsets, "_block", "left").select(*rows.columns, number.alias(name))

@@ -4,12 +4,13 @@ Rows are told apart by a unique ``key`` column. A row's chance comes from a hash
 so a sample is the same however the input is ordered or split, and however often a task is retried.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.keys import draw
+from tillhouse.functions.keys import draw, is_drawn
 from tillhouse.operators.cleaning import drop_null_keys
 from tillhouse.operators.groups import number_within
 from tillhouse.operators.joins import lookup
@@ -52,6 +53,9 @@ def _first_draws(rows: DataFrame, groups: Sequence[str], n: int, seed: int, key:
 
 def sample_exact(rows: DataFrame, n: int, seed: int = 1, key: str = "row_seq") -> DataFrame:
     """Exactly ``n`` rows without replacement, or all if there are fewer, numbered in ``draw_no``."""
+    if n >= _TRIMMED_BEFORE_SHUFFLE:
+        # Only the lowest draws need sorting. With ten standard deviations to spare, they number at least n.
+        rows = rows.where(is_drawn((n + 10 * math.sqrt(n)) / max(rows.count(), 1), seed, key))
     return _first_draws(rows, (), n, seed, key)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.marts.upkeep import append_facts
-from tillhouse.operators.facts import Dimensions, distinct_inserts, ids_in_span
+from tillhouse.operators.facts import Dimensions, describe_facts, distinct_inserts, ids_in_span
 from tillhouse.runtime import checkpointed, concurrently
 from tillhouse.schemas import FACTS, INSERTS, Table
 from tillhouse.sources.inputs import read_input
@@ -17,16 +17,16 @@ REJECTED_INSERTS = Table("rejected_inserts", INSERTS.types | {"deliveries": "big
 
 def judge_inserts(inserts: DataFrame, stored: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Each offered id once, with its ``deliveries`` and its ``outcome``: the first rule it breaks, if any."""
-
-    def with_match(rows: DataFrame, parent: DataFrame, column: str) -> DataFrame:
-        return rows.join(parent.select(column, F.lit(True).alias(f"known_{column}")), column, "left")
-
-    judged = with_match(distinct_inserts(inserts), ids_in_span(stored, inserts), "transaction_id")
-    outcome = F.when(F.col("known_transaction_id"), "duplicate_id")
-    for dimension, entries in dimensions.items():
-        column = dimension.id_column
-        judged = with_match(judged, entries, column)
-        is_unknown = F.col(column).isNotNull() & F.col(f"known_{column}").isNull()
+    known_ids = {
+        dimension: entries.select(dimension.id_column, F.lit(True).alias(f"known_{dimension.member}"))
+        for dimension, entries in dimensions.items()
+    }
+    stored_ids = ids_in_span(stored, inserts).withColumn("is_stored", F.lit(True))
+    judged = describe_facts(distinct_inserts(inserts), known_ids).join(stored_ids, "transaction_id", "left")
+
+    outcome = F.when(F.col("is_stored"), "duplicate_id")
+    for dimension in dimensions:
+        is_unknown = F.col(dimension.id_column).isNotNull() & F.col(f"known_{dimension.member}").isNull()
         outcome = outcome.when(is_unknown, f"unknown_{dimension.member}")
     return judged.select(*INSERTS.columns, "deliveries", outcome.otherwise("appended").alias("outcome"))
 

@@ -18,7 +18,7 @@ from tillhouse.plans.loading import (
     sale_details,
     write_load,
 )
-from tillhouse.runtime import concurrently, staged
+from tillhouse.runtime import concurrently, spread, staged
 from tillhouse.schemas import SALE_COLUMNS, Table
 from tillhouse.sources.csv_files import (
     file_verdicts,
@@ -85,7 +85,7 @@ def write_files(change: Change, lines: DataFrame, options: LoadOptions) -> CsvLo
     The result is that of loading file after file, with ``options`` applied to each alone. The work is one
     load, however many files there are.
     """
-    parsed_lines = staged(parse_lines(lines))
+    parsed_lines = staged(parse_lines(spread(lines)))
     files = change.append(FILE_LEDGER, file_verdicts(parsed_lines))
     _report_refusals(files, options.strict)
 

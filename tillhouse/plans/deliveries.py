@@ -12,16 +12,15 @@ from tillhouse.plans.loading import (
     EVERY_ROW,
     PreparedLoad,
     number_load,
-    prepare_load,
+    prepare_feed,
     set_malformed_aside,
     write_dimensions,
     write_facts,
     write_load,
 )
 from tillhouse.runtime import concurrently
-from tillhouse.schemas import FEED, MONEY, TRACED_FACTS, Table
-from tillhouse.sources.feed import parse_feed, read_feed
-from tillhouse.sources.inputs import read_input
+from tillhouse.schemas import MONEY, TRACED_FACTS, Table
+from tillhouse.sources.feed import read_feed
 from tillhouse.sources.warehouse import BatchMark, Change, Warehouse
 
 DELIVERY_LEDGER = Table(
@@ -59,7 +58,7 @@ def load_piece(piece: DataFrame, warehouse: Warehouse, mark: BatchMark | None =
 
     A product ends at the price of its highest ``row_seq``, in whatever order the pieces come.
     """
-    load = prepare_load(parse_feed(piece), EVERY_ROW)
+    load = prepare_feed(piece, EVERY_ROW)
     with warehouse.change(mark) as change:
         concurrently(
             warehouse.spark,
@@ -71,7 +70,7 @@ def load_piece(piece: DataFrame, warehouse: Warehouse, mark: BatchMark | None =
 
 def publish_members(deliveries: DataFrame, warehouse: Warehouse) -> PreparedLoad:
     """The first half of loading whole deliveries: their dimension entries. Repeating it changes nothing."""
-    load = prepare_load(parse_feed(deliveries), EVERY_ROW)
+    load = prepare_feed(deliveries, EVERY_ROW)
     with warehouse.change() as change:
         concurrently(
             warehouse.spark,
@@ -125,12 +124,12 @@ def delivery_report(warehouse: Warehouse) -> DataFrame:
 def run_resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a recovery: finish one delivery, abandon one after its dimensions, restart on all."""
     warehouse = Warehouse.scratch(spark)
-    feed = read_input(spark, data_dir, FEED)
+    feed = read_feed(spark, data_dir)
     first, last = feed.groupBy("source_file").count().agg(F.min("source_file"), F.max("source_file")).first()
     if first != last:
         load_new_deliveries(feed.where(F.col("source_file") == first), warehouse)
     publish_members(feed.where(F.col("source_file") == last), warehouse)
 
     restarted = Warehouse.open(spark, warehouse.location)
-    load_new_deliveries(read_feed(spark, data_dir), restarted)
+    load_new_deliveries(feed, restarted)
     return delivery_report(restarted)

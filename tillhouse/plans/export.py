@@ -60,8 +60,7 @@ def export_sales(facts: DataFrame, dimensions: Dimensions, folder: str) -> str:
     path = f"{exports.path}/export-{last + 1:06d}"
 
     month = F.coalesce(format_month(invoice_day()), F.lit("undated"))
-    # Rebalancing gathers a small month into one file and splits a large one over many tasks.
-    by_month = describe_facts(facts, dimensions).withColumn("month", month).hint("rebalance", "month")
+    by_month = describe_facts(facts, dimensions).withColumn("month", month)
     headed = [F.col(column).alias(header) for header, column in CSV_HEADERS.items()]
     (
         as_feed_text(by_month)

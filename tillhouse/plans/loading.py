@@ -25,7 +25,7 @@ from tillhouse.operators.dimensions import (
 from tillhouse.operators.facts import FACT_KEYS, Dimensions, build_facts, describe_facts, number_sales
 from tillhouse.operators.integrity import require_valid_keys
 from tillhouse.operators.sampling import dedup_keep_first, representative_sample, top_up
-from tillhouse.runtime import concurrently, staged
+from tillhouse.runtime import concurrently, spread, staged
 from tillhouse.schemas import (
     DIMENSIONS,
     FACTS,
@@ -155,6 +155,11 @@ def prepare_load(parsed: DataFrame, options: LoadOptions, per: Sequence[str] = (
     return PreparedLoad(parsed, kept, sampled, feed_order, (*per, "is_top_up", *STRATUM, "row_seq"))
 
 
+def prepare_feed(feed: DataFrame, options: LoadOptions) -> PreparedLoad:
+    """``prepare_load`` for a raw feed."""
+    return prepare_load(parse_feed(spread(feed)), options)
+
+
 def write_dimensions(
     change: Change, load: PreparedLoad, prices: DataFrame | None = None
 ) -> dict[Dimension, DataFrame]:
@@ -225,7 +230,7 @@ def write_load(change: Change, load: PreparedLoad, prices: DataFrame | None = No
 
 def dry_run(feed: DataFrame, dimensions: Dimensions, options: LoadOptions = SAMPLED) -> DataFrame:
     """The audit that loading the feed would give, without touching the warehouse."""
-    load = prepare_load(parse_feed(feed), options)
+    load = prepare_feed(feed, options)
     new_members = {
         dimension: absent_members(stored, load.rows_for(dimension), dimension)
         for dimension, stored in dimensions.items()
@@ -235,7 +240,7 @@ def dry_run(feed: DataFrame, dimensions: Dimensions, options: LoadOptions = SAMP
 
 def load_sales(feed: DataFrame, warehouse: Warehouse, options: LoadOptions = SAMPLED) -> LoadReport:
     """Load a raw feed. A sale has no natural key, so loading the same feed again appends it again."""
-    load = prepare_load(parse_feed(feed), options)
+    load = prepare_feed(feed, options)
     with warehouse.change() as change:
         steps = (partial(write_load, change, load), partial(set_malformed_aside, change, load))
         report, _ = concurrently(warehouse.spark, *steps)

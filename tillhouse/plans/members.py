@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.keys import is_complete
 from tillhouse.marts.upkeep import kept_summaries
 from tillhouse.operators.dimensions import insert_if_absent, latest_prices, upsert_products, with_latest_id
-from tillhouse.operators.facts import Dimensions, resolve_keys
+from tillhouse.operators.facts import Dimensions, describe_facts, resolve_keys
 from tillhouse.runtime import concurrently, staged
 from tillhouse.schemas import DIMENSIONS, FEED, LOCATION, PRODUCT, RETAILER, TRACED_FACTS, Dimension
 from tillhouse.sources.feed import read_valid_sales
@@ -51,7 +51,7 @@ def entry_map(dimensions: Dimensions) -> DataFrame:
 def _superseded_ids(entries: DataFrame, dimension: Dimension) -> DataFrame:
     """The ids that a later entry supersedes. Staged, so that few of them spare the facts a shuffle."""
     superseded = with_latest_id(entries, dimension).where(F.col(dimension.id_column) != F.col("latest_id"))
-    return staged(superseded.select(dimension.id_column, "latest_id"))
+    return staged(superseded.select(dimension.id_column, F.col("latest_id").alias(f"latest_{dimension.id_column}")))
 
 
 def merge_duplicate_members(warehouse: Warehouse) -> DataFrame:
@@ -63,17 +63,18 @@ def merge_duplicate_members(warehouse: Warehouse) -> DataFrame:
     with warehouse.change() as change:
         stored = change.dimensions()
         searches = [partial(_superseded_ids, entries, dimension) for dimension, entries in stored.items()]
-        facts = change.read(TRACED_FACTS).withColumn("is_moved", F.lit(False))
-        rewritten = {}
-        for dimension, superseded in zip(stored, concurrently(spark, *searches)):
-            id_column = dimension.id_column
-            repointed = {
-                id_column: F.coalesce("latest_id", id_column),
-                "is_moved": F.col("is_moved") | F.col("latest_id").isNotNull(),
-            }
-            facts = facts.join(superseded, id_column, "left").withColumns(repointed).drop("latest_id")
-            rewritten[dimension] = stored[dimension].join(superseded, id_column, "left_anti")
-        rewritten[TRACED_FACTS] = facts
+        superseded = dict(zip(stored, concurrently(spark, *searches)))
+
+        latest = {column: f"latest_{column}" for column in _ID_COLUMNS}
+        facts = (
+            describe_facts(change.read(TRACED_FACTS), superseded)
+            .withColumns({column: F.coalesce(latest_id, column) for column, latest_id in latest.items()})
+            .select(*TRACED_FACTS.columns, F.coalesce(*latest.values()).isNotNull().alias("is_moved"))
+        )
+        rewritten = {TRACED_FACTS: facts} | {
+            dimension: entries.join(superseded[dimension], dimension.id_column, "left_anti")
+            for dimension, entries in stored.items()
+        }
         concurrently(spark, *[partial(change.replace, table, rows) for table, rows in rewritten.items()])
         concurrently(spark, *[partial(summary.build, change) for summary in kept_summaries(change)])
     return facts

@@ -15,9 +15,8 @@ from tillhouse.operators.sampling import (
     sample_per_stratum,
 )
 from tillhouse.plans.loading import SAMPLED
-from tillhouse.schemas import FEED, STRATUM
+from tillhouse.schemas import STRATUM
 from tillhouse.sources.feed import read_feed
-from tillhouse.sources.inputs import read_input
 
 
 def left_out_rows(feed: DataFrame) -> DataFrame:
@@ -44,24 +43,24 @@ def run_dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_sample_per_stratum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw one random feed row from each complete stratum."""
     shown = ("row_seq", "invoice_date", "total_sales")
-    feed = read_input(spark, data_dir, FEED).select(*STRATUM, *shown)
+    feed = read_feed(spark, data_dir).select(*STRATUM, *shown)
     return sample_per_stratum(feed, STRATUM, count_as="stratum_rows").select(*STRATUM, "stratum_rows", *shown)
 
 
 def run_unsampled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the feed rows that the loader's sample leaves out, and the row kept in their place."""
-    return left_out_rows(read_input(spark, data_dir, FEED))
+    return left_out_rows(read_feed(spark, data_dir))
 
 
 def run_sample_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw exactly 500 feed rows at random."""
-    feed = read_input(spark, data_dir, FEED).select("row_seq", "source_file", "product_name", "total_sales")
+    feed = read_feed(spark, data_dir).select("row_seq", "source_file", "product_name", "total_sales")
     return sample_exact(feed, SAMPLED.min_rows)
 
 
 def run_representative_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw half of the feed, and at least 500 rows, so that every complete stratum is covered."""
-    feed = read_input(spark, data_dir, FEED).select("row_seq", *STRATUM)
+    feed = read_feed(spark, data_dir).select("row_seq", *STRATUM)
     sample = representative_sample(feed, STRATUM, max(SAMPLED.min_rows, math.ceil(feed.count() / 2)))
     numbered = number_rows(sample, ["is_top_up", "row_seq"], "sample_no")
     return numbered.select("sample_no", "is_top_up", *feed.columns)

@@ -13,6 +13,10 @@ from tillhouse.sources.inputs import read_input, read_inputs
 
 NAME_COLUMNS = ("retailer_name", "product_name", "region", "state", "city", "sales_method")
 
+# How often a value right at the wanted share is expected in the sample. It shows less than half as often,
+# and is missed, with a probability below 1e-50.
+_EXPECTED_SIGHTINGS = 1000
+
 
 def spelling_variants(rows: DataFrame, columns: Sequence[str] = NAME_COLUMNS) -> DataFrame:
     """The spellings that differ from another only in case, accents or outer spaces.
@@ -62,22 +66,22 @@ def match_misspelled(rows: DataFrame, stored: DataFrame, column: str) -> DataFra
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
     """The values that hold at least ``share`` of the rows, without shuffling the long tail of the others.
 
-    A first pass keeps a sketch of ``2 / share`` candidates per column, which cannot miss a frequent value.
-    A second pass counts those, and lumps everything else together.
+    A sample names the candidates, of which a column has room for ``2 / share``. A pass over all rows then
+    counts them.
     """
-    candidates = rows.freqItems(list(columns), share / 2).first()
-    only_candidates = [
-        F.when(F.col(column).isin([value for value in values if value is not None]), F.col(column)).alias(column)
-        for column, values in zip(columns, candidates)
-    ]
-    counts = checkpointed(
-        rows.select(*only_candidates)
-        .unpivot([], list(columns), "column_name", "key_value")
-        .groupBy("column_name", "key_value")
-        .agg(F.count("*").alias("approx_rows"))
-    )
-    all_rows = counts.agg(F.sum("approx_rows") / len(columns)).scalar()
-    return counts.where(F.col("key_value").isNotNull() & (F.col("approx_rows") / all_rows >= share))
+
+    def count_values(table: DataFrame) -> DataFrame:
+        values = table.unpivot([], list(columns), "column_name", "key_value").dropna()
+        return values.groupBy("column_name", "key_value").agg(F.count("*").alias("approx_rows"))
+
+    all_rows = max(rows.count(), 1)
+    fraction = min(1.0, _EXPECTED_SIGHTINGS / (share * all_rows))
+    seen = count_values(rows.select(*columns).sample(fraction, seed=1))
+    likely = seen.where(F.col("approx_rows") >= share * all_rows * fraction / 2)
+    candidates = [row.key_value for row in likely.collect()]
+
+    only_candidates = [F.when(F.col(column).isin(candidates), F.col(column)).alias(column) for column in columns]
+    return count_values(rows.select(*only_candidates)).where(F.col("approx_rows") / all_rows >= share)
 
 
 def run_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tillhouse.functions.keys import digest
 from tillhouse.functions.sales import invoice_day
 from tillhouse.operators.facts import FACT_KEYS, Dimensions, describe_facts
 from tillhouse.operators.groups import number_within
-from tillhouse.runtime import checkpointed, spread
+from tillhouse.runtime import checkpointed
 from tillhouse.schemas import FACTS, RETAILER, SALE_COLUMNS
 from tillhouse.sources.feed import read_feed, read_valid_sales
 from tillhouse.sources.inputs import read_dimensions, read_input
@@ -52,5 +52,5 @@ def run_repeated_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_already_loaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the feed rows that the fact table holds already."""
-    facts = spread(read_input(spark, data_dir, FACTS))
+    facts = read_input(spark, data_dir, FACTS)
     return already_loaded_rows(read_valid_sales(spark, data_dir), facts, read_dimensions(spark, data_dir))

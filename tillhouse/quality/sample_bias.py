@@ -11,8 +11,7 @@ from tillhouse.functions.keys import is_complete
 from tillhouse.functions.money import percentage
 from tillhouse.functions.sales import invoice_month
 from tillhouse.operators.cleaning import drop_null_keys
-from tillhouse.operators.groups import MAX_WINDOW_ROWS
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import HOT_KEY_ROWS, enrich
 from tillhouse.runtime import checkpointed, staged
 from tillhouse.schemas import MONEY, STRATUM
 from tillhouse.sources.feed import read_valid_sales
@@ -82,8 +81,8 @@ def rake_sample(sales: DataFrame, sweeps: int = 10) -> DataFrame:
             F.sum("feed_rows").alias("feed_rows"), F.count_if("is_sampled").alias("sample_rows")
         )
     )
-    if cells.count() <= MAX_WINDOW_ROWS:
-        # In one partition, the adjustments need no shuffle between them.
+    if cells.count() <= HOT_KEY_ROWS:
+        # Few enough for one task, in which the adjustments need no shuffle between them.
         cells = cells.coalesce(1)
 
     windows = {f"{margin}_rows": Window.partitionBy(margin) for margin in RAKING_MARGINS}
@@ -96,7 +95,7 @@ def rake_sample(sales: DataFrame, sweeps: int = 10) -> DataFrame:
 
     weights = staged(cells.select(*RAKING_MARGINS, "weight"))
     sample = months.where("is_sampled").select("row_seq", *RAKING_MARGINS)
-    return lookup(sample, weights, RAKING_MARGINS)
+    return enrich(sample, "row_seq", [(weights, RAKING_MARGINS)])
 
 
 def run_sample_bias_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def geography_rollup(facts: DataFrame, locations: DataFrame) -> DataFrame:
         F.count("*").alias("facts"), F.sum("units_sold").alias("units"), F.sum("total_sales").alias("sales")
     )
     levels = (
-        describe_facts(by_location, {LOCATION: locations})
+        by_location.join(locations, "location_id", "left")
         .rollup("region", "state", "city")
         .agg(
             (3 - F.bit_count(F.grouping_id())).alias("depth"),

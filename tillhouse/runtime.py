@@ -9,6 +9,10 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark cuts files into splits of at least the first size. A load gains from tasks down to the second.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_BYTES_WORTH_A_TASK = 2**18
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -46,13 +50,23 @@ def staged(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits, ahead of costly per-row work.
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether the table's size, as Spark derives it from its files, is within the broadcast threshold."""
+    return _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Share out an input that is too small for Spark to split over the cores, ahead of much work on it.
 
-    A scan that already fills half of the cores is returned as it is, so large inputs are not shuffled.
+    A larger input is returned as it is, without a shuffle.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(rows)
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > max(1, 2 * size // _SMALLEST_SPLIT_BYTES) else rows
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -15,7 +15,7 @@ from tillhouse.functions.csv_fields import field_value, split_fields
 from tillhouse.functions.parsing import parse_identifier
 from tillhouse.operators.cleaning import parse_columns, with_computed_once
 from tillhouse.operators.joins import lookup
-from tillhouse.runtime import spread, staged
+from tillhouse.runtime import staged
 from tillhouse.schemas import CSV_HEADERS, CSV_LINES, SALE_COLUMNS
 from tillhouse.sources.feed import FEED_PARSERS
 from tillhouse.sources.folders import Folder
@@ -71,7 +71,7 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of CSV files that were landed as an input table."""
-    return spread(read_input(spark, data_dir, CSV_LINES))
+    return read_input(spark, data_dir, CSV_LINES)
 
 
 def _file_layouts(lines: DataFrame) -> DataFrame:

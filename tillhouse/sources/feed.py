@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import parse_count, parse_currency, parse_day_first_date, parse_percent
 from tillhouse.operators.cleaning import clean_columns, is_malformed, parse_columns
-from tillhouse.runtime import spread
 from tillhouse.schemas import FEED
 from tillhouse.sources.inputs import read_input
 
@@ -20,8 +19,8 @@ FEED_PARSERS = {
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw feed, spread over the cores for parsing."""
-    return spread(read_input(spark, data_dir, FEED))
+    """The feed as delivered."""
+    return read_input(spark, data_dir, FEED)
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.runtime import scratch_folder
+from tillhouse.runtime import scratch_folder, spread
 from tillhouse.schemas import Table
 from tillhouse.sources.folders import Folder
 
@@ -23,7 +23,7 @@ def split_into_batches(rows: DataFrame, batches: int, together: str | None = Non
     """
     folder = Folder(rows.sparkSession, scratch_folder(rows.sparkSession, "batches"))
     batch = F.pmod(F.xxhash64(together), F.lit(batches)) if together else F.floor(F.rand(1) * batches)
-    rows.withColumn("batch", batch).write.partitionBy("batch").parquet(folder.path)
+    spread(rows).withColumn("batch", batch).write.partitionBy("batch").parquet(folder.path)
     return [f"{folder.path}/{name}" for name in folder.names()]
 
 
