@@ -2,12 +2,13 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import fact, frame, rows_of
-from tillhouse.runtime import scratch_folder, shared_folder
+from tillhouse.runtime import concurrently, scratch_folder, scratch_scope, shared_folder, staged
 from tillhouse.schemas import FACTS, PRODUCT, STAR_SCHEMA
 from tillhouse.sources.warehouse import BatchMark, ConcurrentChangeError, Warehouse
 
@@ -85,6 +86,17 @@ def test_scratch_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark, "label").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_scope_deletes_its_own_scratch_tables_and_no_others(spark):
+    def file_of(table):
+        return Path(urlparse(table.inputFiles()[0]).path)
+
+    before = file_of(staged(spark.range(3)))
+    with scratch_scope(spark):
+        inside = [file_of(table) for table in concurrently(spark, lambda: staged(spark.range(3)))]
+        assert inside[0].exists()
+    assert before.exists() and not inside[0].exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

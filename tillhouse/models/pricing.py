@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sales import is_paid_sale, unit_price
@@ -78,22 +78,20 @@ def _conjugate_gradients(
     return solution
 
 
-def _sum_over_cells(term: Callable[[Column], Column]) -> Column:
-    return F.aggregate("cells", F.lit(0.0), lambda total, cell: total + term(cell))
-
+def _state_slots(locations: DataFrame) -> tuple[DataFrame, int]:
+    """The locations with their state's ``slot`` in the vector of effects, and that vector's length."""
+    states = number_rows(locations.select(*_STATE).dropna().distinct(), _STATE, "slot", start=0)
+    if (size := states.count()) > MAX_STATES:
+        raise ValueError(f"Cannot fit price levels for {size} states; the most is {MAX_STATES}")
+    slots = lookup(locations, states.withColumn("slot", F.col("slot").cast("int")), _STATE, "inner")
+    return staged(slots), max(size, 1)
 
-def state_price_levels(facts: DataFrame, locations: DataFrame, tolerance: float = 1e-10) -> DataFrame:
-    """Each state's price index net of its product mix; the indexes have a geometric mean of 100.
 
-    Fits log unit price as a product effect plus a state effect, with a unit ridge on the latter. Product
-    effects are eliminated by centring within each product. The state effects are then found by conjugate
-    gradients, where every step is one scan of a table with a row per product, and shuffles only state sums.
-    """
-    states = number_rows(locations.select(*_STATE).dropna().distinct(), _STATE, "slot", start=0)
-    slots = staged(lookup(locations, states, _STATE, "inner").select("location_id", *_STATE, "slot"))
-    baskets = checkpointed(
+def _product_cells(facts: DataFrame, slots: DataFrame) -> DataFrame:
+    """One row per product, with a cell for each state that it sold in, and so at most ``MAX_STATES``."""
+    return (
         with_places(facts.where(is_paid_sale()).dropna(subset=["product_id"]), slots, "slot")
-        .groupBy("product_id", F.col("slot").cast("int").alias("slot"))
+        .groupBy("product_id", "slot")
         .agg(F.count("*").alias("facts"), F.sum(F.log(unit_price())).alias("log_prices"))
         .groupBy("product_id")
         .agg(
@@ -102,37 +100,52 @@ def state_price_levels(facts: DataFrame, locations: DataFrame, tolerance: float
             (F.sum("log_prices") / F.sum("facts")).alias("product_mean"),
         )
     )
+
+
+def _to_vector(by_slot: DataFrame, column: str, size: int) -> np.ndarray:
+    vector = np.zeros(size)
+    for slot, value in by_slot.select("slot", column).collect():
+        vector[slot] = value
+    return vector
+
+
+def _centred_sums(products: DataFrame, effects: np.ndarray) -> np.ndarray:
+    """Per state, the sum over its facts of how far its effect lies above the mean for the fact's product."""
+    effect = F.lit(effects)
+    total = F.aggregate("cells", F.lit(0.0), lambda so_far, cell: so_far + cell["facts"] * effect[cell["slot"]])
+    cells = products.select((total / F.col("product_facts")).alias("mean"), "cells").select("mean", F.inline("cells"))
+    excess = F.sum(F.col("facts") * (effect[F.col("slot")] - F.col("mean")))
+    return _to_vector(cells.groupBy("slot").agg(excess.alias("excess")), "excess", len(effects))
+
+
+def state_price_levels(facts: DataFrame, locations: DataFrame, tolerance: float = 1e-10) -> DataFrame:
+    """Each state's price index net of its product mix; the indexes have a geometric mean of 100.
+
+    Fits log unit price as a product effect plus a state effect, with a unit ridge on the latter. Product
+    effects are eliminated by centring within each product. The state effects are then found by conjugate
+    gradients, where every step is one scan of a table with a row per product, and shuffles only state sums.
+    """
+    slots, size = _state_slots(locations)
+    products = checkpointed(_product_cells(facts, slots))
     in_cell = F.col("facts")
-    moments = checkpointed(
-        baskets.select("product_facts", "product_mean", F.inline("cells"))
+    states = checkpointed(
+        products.select("product_facts", "product_mean", F.inline("cells"))
         .groupBy("slot")
         .agg(
             F.sum(in_cell).alias("fact_count"),
-            F.sum(F.col("log_prices") - in_cell * F.col("product_mean")).alias("target"),
-            (F.sum(in_cell * (1 - in_cell / F.col("product_facts"))) + 1).alias("diagonal"),
+            F.sum(F.col("log_prices") - in_cell * F.col("product_mean")).alias("centred_prices"),
+            F.sum(in_cell * (1 - in_cell / F.col("product_facts"))).alias("own_weight"),
         )
     )
-    if moments.count() > MAX_STATES:
-        raise ValueError(f"Cannot fit price levels for more than {MAX_STATES} states")
-    known = np.array(moments.select("slot", "target", "diagonal").collect(), dtype=float).reshape(-1, 3)
-    used = known[:, 0].astype(int)
-
-    def by_slot(values: np.ndarray) -> Column:
-        table = np.zeros(used.max(initial=0) + 1)
-        table[used] = values
-        return F.lit(table)
-
-    def multiply(effects: np.ndarray) -> np.ndarray:
-        effect = by_slot(effects)
-        mean = _sum_over_cells(lambda cell: cell["facts"] * effect[cell["slot"]]) / F.col("product_facts")
-        centred = baskets.withColumn("mean", mean).select("mean", F.inline("cells"))
-        sums = dict(centred.groupBy("slot").agg(F.sum(in_cell * (effect[F.col("slot")] - F.col("mean")))).collect())
-        return effects + np.array([sums[slot] for slot in used])
-
-    effects = _conjugate_gradients(multiply, known[:, 1], known[:, 2], tolerance) if len(used) else known[:, 1]
-    price_index = 100 * F.exp(by_slot(effects)[F.col("slot")])
-    named = slots.select(*_STATE, "slot").distinct()
-    return moments.join(named, "slot").select(*_STATE, "fact_count", price_index.alias("price_index"))
+    effects = _conjugate_gradients(
+        multiply=lambda vector: _centred_sums(products, vector) + vector,
+        target=_to_vector(states, "centred_prices", size),
+        diagonal=_to_vector(states, "own_weight", size) + 1,
+        tolerance=tolerance,
+    )
+    price_index = 100 * F.exp(F.lit(effects)[F.col("slot")])
+    names = slots.select(*_STATE, "slot").distinct()
+    return states.join(names, "slot").select(*_STATE, "fact_count", price_index.alias("price_index"))
 
 
 def run_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ def judge_inserts(inserts: DataFrame, stored: DataFrame, dimensions: Dimensions)
         for dimension, entries in dimensions.items()
     }
     stored_ids = ids_in_span(stored, inserts).withColumn("is_stored", F.lit(True))
-    judged = describe_facts(distinct_inserts(inserts), known_ids).join(stored_ids, "transaction_id", "left")
+    offered = checkpointed(distinct_inserts(inserts))
+    judged = describe_facts(offered, known_ids).join(stored_ids, "transaction_id", "left")
 
     outcome = F.when(F.col("is_stored"), "duplicate_id")
     for dimension in dimensions:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.marts.refresh import write_marts
 from tillhouse.marts.views import PRODUCT_LIFECYCLE_PROFITABILITY, publish_views
+from tillhouse.operators.joins import enrich
 from tillhouse.plans.loading import (
     SAMPLED,
     LoadOptions,
@@ -18,7 +19,7 @@ from tillhouse.plans.loading import (
     sale_details,
     write_load,
 )
-from tillhouse.runtime import concurrently, spread, staged
+from tillhouse.runtime import concurrently, scratch_scope, spread, staged
 from tillhouse.schemas import SALE_COLUMNS, Table
 from tillhouse.sources.csv_files import (
     file_verdicts,
@@ -70,7 +71,8 @@ def _report_refusals(files: DataFrame, strict: bool) -> None:
 def _accepted_feed(parsed_lines: DataFrame, files: DataFrame) -> DataFrame:
     """The records of the accepted files, as a parsed feed."""
     records = parsed_lines.where(F.col("line_kind") == "record")
-    return records.join(files.where(F.col("status") == "ok"), "file_name", "left_semi").select(
+    judged = enrich(records, "line_no", [(files.select("file_name", "status"), ["file_name"])])
+    return judged.where(F.col("status") == "ok").select(
         F.col("line_no").alias("row_seq"),
         F.col("file_name").alias("source_file"),
         *SALE_COLUMNS,
@@ -101,7 +103,7 @@ def load_csv_lines(
     lines: DataFrame, warehouse: Warehouse, options: LoadOptions = SAMPLED, mark: BatchMark | None = None
 ) -> CsvLoadReport:
     """``write_files`` as a change of its own."""
-    with warehouse.change(mark) as change:
+    with scratch_scope(warehouse.spark), warehouse.change(mark) as change:
         return write_files(change, lines, options)
 
 
@@ -109,7 +111,8 @@ def load_csv_folder(
     spark: SparkSession, folder: str, location: str, options: LoadOptions = SAMPLED
 ) -> CsvLoadReport:
     """Load the CSV files below ``folder`` into the warehouse at ``location``, creating it if need be."""
-    return load_csv_lines(read_csv_folder(spark, folder), Warehouse.create(spark, location), options)
+    with scratch_scope(spark):
+        return load_csv_lines(read_csv_folder(spark, folder), Warehouse.create(spark, location), options)
 
 
 def rebuild_warehouse(lines: DataFrame, warehouse: Warehouse, options: LoadOptions = SAMPLED) -> DataFrame:
@@ -117,7 +120,7 @@ def rebuild_warehouse(lines: DataFrame, warehouse: Warehouse, options: LoadOptio
 
     Whatever the warehouse held stays readable until the new tables are complete.
     """
-    with warehouse.change() as change:
+    with scratch_scope(warehouse.spark), warehouse.change() as change:
         change.start_afresh()
         write_files(change, lines, options)
         write_marts(change)
@@ -128,7 +131,8 @@ def rebuild_from_csv_folder(
     spark: SparkSession, folder: str, location: str, options: LoadOptions = SAMPLED
 ) -> DataFrame:
     """``rebuild_warehouse`` at ``location`` from the CSV files below ``folder``."""
-    return rebuild_warehouse(read_csv_folder(spark, folder), Warehouse.create(spark, location), options)
+    with scratch_scope(spark):
+        return rebuild_warehouse(read_csv_folder(spark, folder), Warehouse.create(spark, location), options)
 
 
 def run_read_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tillhouse.plans.loading import (
     write_facts,
     write_load,
 )
-from tillhouse.runtime import concurrently
+from tillhouse.runtime import concurrently, scratch_scope
 from tillhouse.schemas import MONEY, TRACED_FACTS, Table
 from tillhouse.sources.feed import read_feed
 from tillhouse.sources.warehouse import BatchMark, Change, Warehouse
@@ -58,8 +58,8 @@ def load_piece(piece: DataFrame, warehouse: Warehouse, mark: BatchMark | None =
 
     A product ends at the price of its highest ``row_seq``, in whatever order the pieces come.
     """
-    load = prepare_feed(piece, EVERY_ROW)
-    with warehouse.change(mark) as change:
+    with scratch_scope(warehouse.spark), warehouse.change(mark) as change:
+        load = prepare_feed(piece, EVERY_ROW)
         concurrently(
             warehouse.spark,
             partial(write_load, change, load, _newer_prices(change, load)),
@@ -97,7 +97,8 @@ def load_new_deliveries(feed: DataFrame, warehouse: Warehouse) -> None:
     """
     pending = feed.join(warehouse.read(DELIVERY_LEDGER), "source_file", "left_anti")
     if not pending.isEmpty():
-        publish_facts(publish_members(pending, warehouse), warehouse)
+        with scratch_scope(warehouse.spark):
+            publish_facts(publish_members(pending, warehouse), warehouse)
 
 
 def with_loaded_totals(ledger: DataFrame, warehouse: Warehouse, file_column: str) -> DataFrame:

@@ -4,6 +4,8 @@ Each export is written to a new numbered folder, and takes the place of the earl
 A failed export therefore leaves the last good one in force, and no month of an old one can linger in a new.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,13 @@ from tillhouse.functions.formatting import (
     format_month,
     format_percent,
 )
-from tillhouse.functions.sales import invoice_day
+from tillhouse.functions.sales import invoice_day, invoice_month
 from tillhouse.operators.cleaning import rename_columns
 from tillhouse.operators.facts import Dimensions, describe_facts
-from tillhouse.runtime import scratch_folder
-from tillhouse.schemas import CSV_HEADERS, FACTS
+from tillhouse.plans.csv_loading import load_csv_folder
+from tillhouse.plans.loading import EVERY_ROW
+from tillhouse.runtime import checkpointed, scratch_folder, scratch_scope
+from tillhouse.schemas import CSV_HEADERS, FACTS, MONEY
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.inputs import read_dimensions, read_input
 
@@ -89,8 +93,32 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
     return rename_columns(reader.csv(current_export(spark, folder), mode="FAILFAST"), CSV_HEADERS)
 
 
+def restore_check(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Export the facts, load the files into an empty warehouse, and compare the two month by month.
+
+    A fact without a named product or a complete location is exported, but the loader does not take it back.
+    """
+    spark = facts.sparkSession
+    with scratch_scope(spark):
+        export = export_sales(facts, dimensions, scratch_folder(spark, "exports"))
+        restored = load_csv_folder(spark, export, scratch_folder(spark, "warehouse"), EVERY_ROW).facts
+        sides = {"stored": facts, "restored": restored}
+        both = reduce(
+            DataFrame.union,
+            [rows.select("invoice_date", "total_sales", F.lit(side).alias("side")) for side, rows in sides.items()],
+        )
+        months = both.groupBy(invoice_month().alias("sale_month")).pivot("side", list(sides))
+        totals = months.agg(F.count("side").alias("facts"), F.sum("total_sales").cast(MONEY).alias("sales"))
+        return checkpointed(totals.fillna({f"{side}_facts": 0 for side in sides}))
+
+
 def run_export_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all facts as CSV files that the loader can read, and read them back."""
     folder = scratch_folder(spark, "exports")
     export_sales(read_input(spark, data_dir, FACTS), read_dimensions(spark, data_dir), folder)
     return read_export(spark, folder)
+
+
+def run_check_export_restores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load an export back through the CSV loader, and show per month how much of the warehouse it restores."""
+    return restore_check(read_input(spark, data_dir, FACTS), read_dimensions(spark, data_dir))

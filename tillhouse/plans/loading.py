@@ -25,7 +25,7 @@ from tillhouse.operators.dimensions import (
 from tillhouse.operators.facts import FACT_KEYS, Dimensions, build_facts, describe_facts, number_sales
 from tillhouse.operators.integrity import require_valid_keys
 from tillhouse.operators.sampling import dedup_keep_first, representative_sample, top_up
-from tillhouse.runtime import concurrently, spread, staged
+from tillhouse.runtime import checkpointed, concurrently, scratch_scope, spread, staged
 from tillhouse.schemas import (
     DIMENSIONS,
     FACTS,
@@ -230,18 +230,19 @@ def write_load(change: Change, load: PreparedLoad, prices: DataFrame | None = No
 
 def dry_run(feed: DataFrame, dimensions: Dimensions, options: LoadOptions = SAMPLED) -> DataFrame:
     """The audit that loading the feed would give, without touching the warehouse."""
-    load = prepare_feed(feed, options)
-    new_members = {
-        dimension: absent_members(stored, load.rows_for(dimension), dimension)
-        for dimension, stored in dimensions.items()
-    }
-    return load_audit(load, new_members)
+    with scratch_scope(feed.sparkSession):
+        load = prepare_feed(feed, options)
+        new_members = {
+            dimension: absent_members(stored, load.rows_for(dimension), dimension)
+            for dimension, stored in dimensions.items()
+        }
+        return checkpointed(load_audit(load, new_members))
 
 
 def load_sales(feed: DataFrame, warehouse: Warehouse, options: LoadOptions = SAMPLED) -> LoadReport:
     """Load a raw feed. A sale has no natural key, so loading the same feed again appends it again."""
-    load = prepare_feed(feed, options)
-    with warehouse.change() as change:
+    with scratch_scope(warehouse.spark), warehouse.change() as change:
+        load = prepare_feed(feed, options)
         steps = (partial(write_load, change, load), partial(set_malformed_aside, change, load))
         report, _ = concurrently(warehouse.spark, *steps)
     return report

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import fold_spelling, typo_keys
@@ -38,6 +38,15 @@ def spelling_variants(rows: DataFrame, columns: Sequence[str] = NAME_COLUMNS) ->
     return variants.select("column_name", "spelling", "preferred_spelling", "row_count", "variant_count")
 
 
+def _comparable(column: str) -> Column:
+    return F.lower(F.trim(column))
+
+
+def _by_typo_key(names: DataFrame, column: str) -> DataFrame:
+    forms = names.withColumn("form", _comparable(column))
+    return forms.select(*names.columns, F.explode(typo_keys(F.col("form"))).alias("typo_key"))
+
+
 def match_misspelled(rows: DataFrame, stored: DataFrame, column: str) -> DataFrame:
     """Every pair of an unknown name and a stored name at most one edit apart, ignoring case and padding.
 
@@ -52,15 +61,15 @@ def match_misspelled(rows: DataFrame, stored: DataFrame, column: str) -> DataFra
         .where(F.col("stored_name").isNull())
         .drop("stored_name")
     )
-    feed_form, stored_form = F.lower(F.trim("feed_name")), F.lower(F.trim("stored_name"))
     pairs = (
-        unknown_names.withColumn("typo_key", F.explode(typo_keys(feed_form)))
-        .join(stored_names.withColumn("typo_key", F.explode(typo_keys(stored_form))), "typo_key")
+        _by_typo_key(unknown_names, "feed_name")
+        .join(_by_typo_key(stored_names, "stored_name"), "typo_key")
         .drop("typo_key")
         .distinct()
     )
-    distance = F.levenshtein(feed_form, stored_form, threshold=1).alias("edit_distance")
-    return pairs.select("feed_name", "stored_name", distance, "feed_rows").where(F.col("edit_distance") >= 0)
+    distance = F.levenshtein(_comparable("feed_name"), _comparable("stored_name"), threshold=1)
+    matches = pairs.select("feed_name", "stored_name", distance.alias("edit_distance"), "feed_rows")
+    return matches.where(F.col("edit_distance") >= 0)
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Finding sales that would be loaded twice: repeats within the feed, and rows that are stored already.
+"""Finding sales that count twice: repeats within the feed, within the facts, and between the two.
 
-Both jobs replace the compared columns by their digest at once, so that only narrow rows are shuffled.
+These jobs replace the compared columns by their digest at once, so that only narrow rows are shuffled.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,15 @@ def repeated_rows(feed: DataFrame) -> DataFrame:
     return copies.select("row_seq", "source_file", *original, "copy_no")
 
 
+def repeated_facts(facts: DataFrame) -> DataFrame:
+    """Each fact that equals an earlier one in all but its id, with the amount that it adds to the marts."""
+    content = digest([column for column in FACTS.columns if column != "transaction_id"])
+    rows = checkpointed(facts.select("transaction_id", "total_sales", content.alias("content")))
+    original = {"first_transaction_id": F.min("transaction_id")}
+    copies = number_within(rows, ["content"], ["transaction_id"], "copy_no", original).where(F.col("copy_no") > 1)
+    return copies.select("transaction_id", *original, "copy_no", "total_sales")
+
+
 def already_loaded_rows(sales: DataFrame, facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Pair typed feed rows with stored facts of the same sale, the k-th row with the k-th fact."""
     content = digest(SAME_SALE).alias("content")
@@ -50,6 +59,11 @@ def run_repeated_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_rows(read_feed(spark, data_dir))
 
 
+def run_repeated_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find stored facts that look loaded twice, as happens when a delivery is sent again."""
+    return repeated_facts(read_input(spark, data_dir, FACTS))
+
+
 def run_already_loaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the feed rows that the fact table holds already."""
     facts = read_input(spark, data_dir, FACTS)

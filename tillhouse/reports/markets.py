@@ -1,11 +1,14 @@
 """Where and when sales happen. Every window here runs over places and calendar days, never over facts."""
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import percentage
 from tillhouse.functions.sales import invoice_day, invoice_month, month_number
 from tillhouse.operators.facts import describe_facts, with_places
+from tillhouse.operators.joins import lookup
 from tillhouse.schemas import FACTS, LOCATION, MONEY, Table
 from tillhouse.sources.inputs import read_inputs
 from tillhouse.sources.warehouse import Warehouse
@@ -27,6 +30,10 @@ SALES_CUBE = Table(
     },
 )
 
+# The cube's axes, each with the flag that marks a row as summed over it.
+_CUBE_AXES = {"sale_month": "all_months", "region": "all_regions", "sales_method": "all_methods"}
+_CUBE_CELL = (*_CUBE_AXES.values(), *_CUBE_AXES)
+
 
 def geography_rollup(facts: DataFrame, locations: DataFrame) -> DataFrame:
     """Sales in total and by region, state and city, each with its share of the level above."""
@@ -55,24 +62,33 @@ def geography_rollup(facts: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
-def sales_cube(facts: DataFrame, locations: DataFrame) -> DataFrame:
-    """Sales, profit and product range for every subset of month, region and sales method.
+def _product_counts(facts: DataFrame) -> DataFrame:
+    """The exact number of products in each cell of the cube.
 
-    Facts are summed per product first, so the eightfold expansion works on sums and not on facts.
+    A distinct count inside ``cube`` would shuffle eight copies of every product's cells. Here a product's
+    cells, of which there are only so many, are brought together first and copied afterwards.
     """
-    axes = {"sale_month": "all_months", "region": "all_regions", "sales_method": "all_methods"}
-    measures = ("fact_count", "total_units_sold", "total_sales", "operating_profit")
-    sums = [F.sum(column).alias(column) for column in measures]
-    by_product = (
-        describe_facts(facts, {LOCATION: locations})
-        .withColumns({"sale_month": invoice_month(), "fact_count": F.lit(1)})
-        .withColumnRenamed("units_sold", "total_units_sold")
-        .groupBy(*axes, "product_id")
-        .agg(*sums)
+    groupings = [
+        F.struct(
+            *[F.lit(summed).alias(flag) for flag, summed in zip(_CUBE_AXES.values(), summed_over)],
+            *[F.when(F.lit(not summed), F.col(axis)).alias(axis) for axis, summed in zip(_CUBE_AXES, summed_over)],
+        )
+        for summed_over in itertools.product((False, True), repeat=len(_CUBE_AXES))
+    ]
+    sold = facts.select("product_id", *_CUBE_AXES).distinct().repartition("product_id")
+    cells = sold.select("product_id", F.inline(F.array(*groupings))).distinct()
+    return cells.groupBy(*_CUBE_CELL).agg(F.count("product_id").alias("product_count"))
+
+
+def sales_cube(facts: DataFrame, locations: DataFrame) -> DataFrame:
+    """Sales, profit and product range for every subset of month, region and sales method."""
+    placed = describe_facts(facts, {LOCATION: locations}).withColumns(
+        {"sale_month": invoice_month(), "fact_count": F.lit(1), "total_units_sold": F.col("units_sold")}
     )
-    flags = [(F.grouping(axis) == 1).alias(flag) for axis, flag in axes.items()]
-    cube = by_product.cube(*axes).agg(*flags, F.count_distinct("product_id").alias("product_count"), *sums)
-    return cube.select(*SALES_CUBE.columns)
+    sums = [F.sum(name).alias(name) for name in ("fact_count", "total_units_sold", "total_sales", "operating_profit")]
+    flags = [(F.grouping(axis) == 1).alias(flag) for axis, flag in _CUBE_AXES.items()]
+    totals = placed.groupBy(*_CUBE_AXES).agg(*sums).cube(*_CUBE_AXES).agg(*flags, *sums)
+    return lookup(totals, _product_counts(placed), _CUBE_CELL).select(*SALES_CUBE.columns)
 
 
 def monthly_growth(facts: DataFrame, locations: DataFrame) -> DataFrame:

@@ -168,6 +168,21 @@ def market_reach(facts: DataFrame, products: DataFrame, locations: DataFrame) ->
     ).drop("total_sales")
 
 
+def return_rates(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """Each product's units sold and sent back, which the mart nets against each other, and the refunds."""
+    units, is_return = F.col("units_sold").cast("bigint"), F.col("units_sold") < 0
+    flows = {
+        "units_out": F.greatest(units, F.lit(0)),
+        "units_returned": F.greatest(-units, F.lit(0)),
+        "refunds": F.coalesce(F.when(is_return, -F.col("total_sales")), F.lit(0)),
+    }
+    sums = [F.sum(name).alias(name) for name in flows]
+    by_entry = facts.withColumns(flows).groupBy("product_id").agg(*sums)
+    totals = with_product_name(by_entry, products).groupBy("product_name").agg(*sums)
+    rate = percentage(F.col("units_returned"), F.col("units_out"))
+    return totals.withColumns({"refunds": F.col("refunds").cast(MONEY), "return_rate": rate})
+
+
 def run_lifecycle_stage_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date each product's moves between lifecycle stages."""
     return lifecycle_stage_changes(*read_inputs(spark, data_dir, FACTS, PRODUCT))
@@ -196,3 +211,8 @@ def run_top_products_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_product_market_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how widely each product is sold."""
     return market_reach(*read_inputs(spark, data_dir, FACTS, PRODUCT, LOCATION))
+
+
+def run_product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much of each product comes back, and what that costs in refunds."""
+    return return_rates(*read_inputs(spark, data_dir, FACTS, PRODUCT))

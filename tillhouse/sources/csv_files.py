@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tillhouse.functions.csv_fields import field_value, split_fields
 from tillhouse.functions.parsing import parse_identifier
 from tillhouse.operators.cleaning import parse_columns, with_computed_once
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import enrich
 from tillhouse.runtime import staged
 from tillhouse.schemas import CSV_HEADERS, CSV_LINES, SALE_COLUMNS
 from tillhouse.sources.feed import FEED_PARSERS
@@ -60,8 +60,8 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("file_name").orderBy("split_start")
     sizes = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("read_order").alias("last_read"))
     shifts = sizes.select(*split, (F.sum("lines").over(earlier) - F.col("last_read")).alias("shift"))
-    line_no = F.col("read_order") + F.col("shift")
-    return lookup(lines, staged(shifts), split).select("file_name", line_no.alias("line_no"), "line_text")
+    shifted = enrich(lines, "read_order", [(staged(shifts), split)])
+    return shifted.select("file_name", (F.col("read_order") + F.col("shift")).alias("line_no"), "line_text")
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +100,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
     The kinds are ``empty``, ``header``, ``unreadable`` (under a bad header), ``broken`` and ``record``.
     Only records have values.
     """
-    laid_out = lookup(lines, staged(_file_layouts(lines)), ["file_name"])
+    laid_out = enrich(lines, "line_no", [(staged(_file_layouts(lines)), ["file_name"])])
     line_kind = (
         F.when(F.col("line_text") == "", "empty")
         .when(F.col("line_no") == F.col("header_line"), "header")

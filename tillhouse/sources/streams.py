@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.runtime import scratch_folder, spread
+from tillhouse.runtime import scratch_folder, scratch_scope, spread
 from tillhouse.schemas import Table
 from tillhouse.sources.folders import Folder
 
@@ -40,7 +40,8 @@ def replay(
     caught up, and resumes from its saved progress for the next one.
     """
     spark = rows.sparkSession
-    inbox = Folder(spark, scratch_folder(spark, "inbox"))
-    for number, batch in enumerate(split_into_batches(rows, batches, together)):
-        inbox.move_in(batch, f"arrival-{number}")
-        start(read_stream(spark, inbox.path, table)).awaitTermination()
+    with scratch_scope(spark):
+        inbox = Folder(spark, scratch_folder(spark, "inbox"))
+        for number, batch in enumerate(split_into_batches(rows, batches, together)):
+            inbox.move_in(batch, f"arrival-{number}")
+            start(read_stream(spark, inbox.path, table)).awaitTermination()

@@ -10,6 +10,7 @@ from tillhouse.operators.sampling import dedup_keep_first
 from tillhouse.plans.csv_loading import FILE_LEDGER, load_csv_lines
 from tillhouse.plans.deliveries import load_piece, with_loaded_totals
 from tillhouse.plans.loading import SAMPLED, LoadOptions, sale_details
+from tillhouse.runtime import scratch_scope
 from tillhouse.schemas import CSV_LINES, FEED, STRATUM, TRACED_FACTS, Table
 from tillhouse.sources.csv_files import number_lines, read_csv_lines, scan_csv_folder
 from tillhouse.sources.feed import read_feed
@@ -53,7 +54,8 @@ def watch_csv_folder(
     """Accept or refuse, and load, each CSV file that appears below a folder. A name is taken only once."""
 
     def load(scanned: DataFrame, mark: BatchMark) -> None:
-        _load_new_files(warehouse, options, number_lines(scanned), mark)
+        with scratch_scope(warehouse.spark):
+            _load_new_files(warehouse, options, number_lines(scanned), mark)
 
     scan = scan_csv_folder(warehouse.spark.readStream, Folder(warehouse.spark, folder))
     return start_stream(scan, warehouse, "csv_folder", load, every)
