@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import final_plan, frame, rows_of, settings
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.groups import number_within, with_aggregates, with_median
+from tillhouse.operators.groups import carry_forward, number_within, with_aggregates, with_median
 from tillhouse.operators.joins import enrich, lookup
 from tillhouse.operators.ordering import number_by_sequence, number_rows, rank_descending, running_totals
 
@@ -73,6 +73,18 @@ class TestGroupsOfAnySize:
         groups = by_group(records)
         assert rows_of(result, "id", "first") == sorted((key, groups[group][0][0]) for key, group, _ in records)
 
+    def test_carrying_values_forward(self, spark, records, limit):
+        days = {key: key % 20 for key, *_ in records}
+        prices = {(group, days[key]): (key, value) for key, group, value in records if value and key % 3 == 0}
+        known = dict(prices.values())
+        dated = [(key, group, known.get(key), days[key]) for key, group, _ in records]
+
+        def latest(group, day):
+            return next((prices[group, then][1] for then in range(day, -1, -1) if (group, then) in prices), None)
+
+        result = carry_forward(frame(spark, TYPES | {"day": "int"}, dated), ["group"], "day", "value", limit)
+        assert rows_of(result, "id", "value") == sorted((key, latest(group, days[key])) for key, group, _ in records)
+
     def test_medians(self, spark, records, ranges, limit):
         result = with_median(frame(spark, TYPES, records), ["group"], "value", "median", limit)
         medians = {

@@ -71,6 +71,23 @@ def number_within(
     return result.unionByName(started.withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start"))
 
 
+def carry_forward(
+    rows: DataFrame, groups: Sequence[str], time: str, value: str, max_window_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Set ``value`` to the group's latest one up to the row's ``time``: an as-of join over a union.
+
+    A group may have one value per time. A large group is folded to one row per time for its window.
+    """
+    so_far = _each_group(groups).orderBy(time, F.asc_nulls_last(value)).rowsBetween(Window.unboundedPreceding, 0)
+    latest = F.last(value, ignorenulls=True).over(so_far)
+    small, large = _split_by_size(rows, groups, max_window_rows)
+    result = small.withColumn(value, latest)
+    if large is None:
+        return result
+    timeline = large.groupBy(*groups, time).agg(F.max(value).alias(value)).withColumn(value, latest)
+    return result.unionByName(lookup(large.drop(value), staged(timeline), [*groups, time]))
+
+
 def _medians_by_ranges(rows: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
     """Each group's median, read off the running count of all groups' distinct values."""
     levels = running_totals(

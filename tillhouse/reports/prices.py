@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import profit_at_price
 from tillhouse.functions.sales import invoice_day, is_paid_sale, unit_price
 from tillhouse.operators.dimensions import latest_prices
-from tillhouse.operators.groups import with_median
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.groups import carry_forward, with_median
 from tillhouse.runtime import checkpointed
 from tillhouse.schemas import FACTS, MONEY, PRODUCT, Table
 from tillhouse.sources.feed import read_valid_sales
@@ -55,38 +54,25 @@ def price_history(sales: DataFrame) -> DataFrame:
     )
 
 
-def _prices_as_of(wanted: DataFrame, prices: DataFrame) -> DataFrame:
-    """For each wanted product and day, the latest of ``daily_prices`` up to that day.
-
-    Both sides are merged into one row per product and day, so a window holds no more than a calendar.
-    """
-    days = (
-        wanted.withColumn("is_wanted", F.lit(True))
-        .unionByName(prices, allowMissingColumns=True)
-        .groupBy("product_name", "sale_date")
-        .agg(F.max("is_wanted").alias("is_wanted"), F.max("day_price").alias("day_price"))
-    )
-    timeline = Window.partitionBy("product_name").orderBy("sale_date")
-    carried = days.withColumn("day_price", F.last("day_price", ignorenulls=True).over(timeline))
-    return carried.where("is_wanted").drop("is_wanted")
-
-
 def profit_at_historical_price(facts: DataFrame, products: DataFrame, sales: DataFrame) -> DataFrame:
     """Each product entry's profit at the price in force on each sale's day, and at its stored price.
 
     A sale before the first known price is valued at the stored price in both.
     """
-    product_day = ["product_name", "sale_date"]
-    daily = checkpointed(
+    daily = (
         facts.groupBy("product_id", invoice_day().alias("sale_date"))
         .agg(F.count("*").alias("facts"), F.sum("units_sold").alias("units"), F.sum("total_sales").alias("sales"))
         .join(products, "product_id")
     )
-    prices = _prices_as_of(daily.select(*product_day).dropna(), daily_prices(sales))
+    days_and_prices = checkpointed(daily.unionByName(daily_prices(sales), allowMissingColumns=True))
+    # Entries without a name have no history, and need not crowd into one group.
+    apart = days_and_prices.withColumn("unnamed_id", F.when(F.col("product_name").isNull(), F.col("product_id")))
+    priced = carry_forward(apart, ["product_name", "unnamed_id"], "sale_date", "day_price")
+
     sales_sum, stored_price = F.sum("sales"), F.col("price_per_unit")
     historical_cost = F.sum(F.col("units") * F.coalesce("day_price", stored_price))
     return (
-        lookup(daily, prices, product_day)
+        priced.dropna(subset=["product_id"])
         .groupBy("product_id", "price_per_unit")
         .agg(
             F.sum("facts").alias("fact_count"),
