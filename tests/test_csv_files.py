@@ -1,7 +1,9 @@
 """Reading and writing real CSV files. The broken lines are made up for the tests."""
 
 import csv
+import gzip
 import io
+import itertools
 from pathlib import Path
 
 import pytest
@@ -58,6 +60,15 @@ def test_lines_are_numbered_across_splits(spark, tmp_path):
     assert lines == sorted((name, n, str(n) if n % 9 else "") for name in files for n in range(1, files[name] + 1))
 
 
+def test_compressed_files_are_read_and_other_encodings_are_broken(spark, tmp_path):
+    text = f"{HEADER}\n{RECORD.replace('Acme', 'Émile')}\n"
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(text.encode("utf-8-sig")))
+    (tmp_path / "latin.csv").write_bytes(text.encode("latin-1"))
+    contents = read_sales_csv(spark, str(tmp_path))
+    assert rows_of(contents.records, "file_name", "retailer_name") == [("packed.csv.gz", "Émile")]
+    assert rows_of(contents.broken_lines) == [("latin.csv", 2)]
+
+
 def test_folder_of_files_reads_like_the_table_of_their_lines(spark, tmp_path):
     data_dir = sample_data(0.01)
     for name, _, text in rows_of(read_csv_lines(spark, data_dir)):
@@ -85,6 +96,16 @@ def test_the_loader_accepts_an_export_and_reads_the_same_text(spark, odd_data, t
     assert rows_of(read_sales_csv(spark, path).records, *SALE_COLUMNS) == exported
 
 
+def test_any_short_text_survives_an_export(spark, tmp_path):
+    texts = ["".join(text) for size in (1, 2, 3) for text in itertools.product('",\\\n\r\t #a\ufeff\0', repeat=size)]
+    dimensions = {table: frame(spark, table, []) for table in (RETAILER, LOCATION)}
+    dimensions[PRODUCT] = frame(spark, PRODUCT, [(n, text, "1.00") for n, text in enumerate(texts)])
+    facts = frame(spark, FACTS, [fact(n, product_id=n, sales_method=text) for n, text in enumerate(texts)])
+    export_sales(facts, dimensions, str(tmp_path))
+    exported = rows_of(read_export(spark, str(tmp_path)), "transaction_id", "product_name", "sales_method")
+    assert exported == [(n, text, text) for n, text in enumerate(texts)]
+
+
 def test_a_complete_export_replaces_the_one_before(spark, tmp_path):
     name = ' two\nlines, "quoted" \\ '
     dimensions = {table: frame(spark, table, []) for table in (RETAILER, LOCATION)}

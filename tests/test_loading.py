@@ -26,7 +26,7 @@ from tillhouse.quality.values import STAGED_FEED, quarantine_feed
 from tillhouse.schemas import CSV_LINES, DIMENSIONS, FACTS, FEED, INSERTS, LOCATION, PRODUCT, RETAILER, TRACED_FACTS
 from tillhouse.sources.feed import read_valid_sales
 from tillhouse.sources.inputs import read_input
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import ConcurrentChangeError, Warehouse
 
 
 @pytest.fixture
@@ -140,6 +140,20 @@ def test_restart_after_a_failed_fact_write_loses_and_doubles_nothing(spark, odd_
     assert restarted.version == version
 
 
+def test_overlapping_runs_cannot_load_a_delivery_twice(spark, warehouse, monkeypatch):
+    feed, publish_members = frame(spark, FEED, [feed_row(1)]), deliveries.publish_members
+
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        deliveries.load_new_deliveries(feed, Warehouse.open(spark, warehouse.location))
+        return publish_members(*arguments)
+
+    monkeypatch.setattr(deliveries, "publish_members", overtaken)
+    with pytest.raises(ConcurrentChangeError):
+        deliveries.load_new_deliveries(feed, warehouse)
+    assert warehouse.read(FACTS).count() == 1
+
+
 def test_dimension_upserts_are_stored_and_can_be_repeated(spark, odd_data, stocked):
     feed, sales = read_input(spark, odd_data, FEED), read_valid_sales(spark, odd_data)
 

@@ -18,7 +18,7 @@ from tillhouse.models.imputation import (
     run_predict_operating_margin,
 )
 from tillhouse.models.pricing import run_state_price_levels
-from tillhouse.models.recommendations import product_ranges, recommend_products, run_recommend_products
+from tillhouse.models.recommendations import peer_groups, product_ranges, recommend_products, run_recommend_products
 from tillhouse.models.segments import FEATURES, run_segment_retailers, segment_retailers
 from tillhouse.schemas import FACTS, LOCATION, PRODUCT, RETAILER
 from tillhouse.sources.inputs import read_input, read_inputs
@@ -175,6 +175,28 @@ def test_recommendations_find_held_out_products_better_than_best_sellers_do(spar
     assert len(hits) > 1.5 * best_seller_hits
 
 
+def test_recommendations_equal_scoring_every_product(spark):
+    tables = read_inputs(spark, sample_data(0.01), FACTS, RETAILER, PRODUCT)
+    ranges = product_ranges(*tables)
+    sold, members = defaultdict(set), defaultdict(list)
+    for retailer, product, _ in ranges.collect():
+        sold[retailer].add(product)
+    groups = {row.retailer_entry_id: row.groups for row in peer_groups(ranges, groupings=3).collect()}
+    for retailer, own_groups in groups.items():
+        for group in own_groups:
+            members[group].append(retailer)
+    sellers = {group: Counter(item for peer in peers for item in sold[peer]) for group, peers in members.items()}
+
+    def best_unsold(retailer):
+        def score(product):
+            return max(sellers[group][product] / (len(members[group]) + 2) for group in groups[retailer])
+
+        return sorted(set().union(*sold.values()) - sold[retailer], key=lambda product: (-score(product), product))[:5]
+
+    expected = sorted((retailer, *choice) for retailer in sold for choice in enumerate(best_unsold(retailer), 1))
+    assert rows_of(recommend_products(*tables, n=5, groupings=3), "retailer_entry_id", "rank", "product_id") == expected
+
+
 def test_every_retailer_gets_as_many_new_products_as_there_are(spark, odd_data):
     sold = set(rows_of(product_ranges(*read_inputs(spark, odd_data, FACTS, RETAILER, PRODUCT)).drop("sales")))
     lists = defaultdict(list)

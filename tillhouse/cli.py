@@ -10,7 +10,7 @@ from tillhouse.jobs import all_jobs
 from tillhouse.marts.refresh import refresh_marts
 from tillhouse.marts.snapshots import snapshot_market_performance
 from tillhouse.marts.views import VIEWS, publish_views
-from tillhouse.operators.integrity import check_integrity
+from tillhouse.operators.integrity import IntegrityError, check_integrity
 from tillhouse.plans.appending import append_checked
 from tillhouse.plans.csv_loading import load_csv_folder, rebuild_from_csv_folder
 from tillhouse.plans.deliveries import delivery_report, load_new_deliveries
@@ -19,7 +19,7 @@ from tillhouse.plans.loading import SAMPLED, LoadOptions, MalformedFeedError, lo
 from tillhouse.runtime import checkpointed
 from tillhouse.schemas import FACTS, FEED, INSERTS, Table
 from tillhouse.session import build_session
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import ConcurrentChangeError, Warehouse
 from tillhouse.streaming.loading import file_report, watch_csv_folder
 
 Arguments = argparse.Namespace
@@ -194,5 +194,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     try:
         args.action(SparkSession.getActiveSession() or build_session(args.master), args)
-    except (MalformedFeedError, FileNotFoundError) as error:
+    except (MalformedFeedError, IntegrityError, ConcurrentChangeError, FileNotFoundError) as error:
         raise SystemExit(str(error)) from error

@@ -13,10 +13,10 @@ _PLAIN_TEXT = r'[^",]*+'
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields without their outer quotes; null if the line breaks the quoting rules."""
+    """The line's fields without their outer quotes; null if it breaks the quoting rules or is not UTF-8."""
     terminated = F.concat(line, F.lit(","))
     return F.when(
-        terminated.rlike(rf'\A(?:(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT}),)++\z'),
+        F.is_valid_utf8(line) & terminated.rlike(rf'\A(?:(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT}),)++\z'),
         F.regexp_extract_all(terminated, F.lit(rf'\G"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?+,'), 1),
     )
 

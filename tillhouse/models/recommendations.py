@@ -34,7 +34,7 @@ def product_ranges(facts: DataFrame, retailers: DataFrame, products: DataFrame)
     return ranges.groupBy(*_PAIR).agg(F.sum("sales").alias("sales"))
 
 
-def _peer_groups(ranges: DataFrame, groupings: int) -> DataFrame:
+def peer_groups(ranges: DataFrame, groupings: int) -> DataFrame:
     """Per retailer, its ``range_size`` and its ``groups``.
 
     In each grouping it joins the group of one of its products, drawn with the same random numbers for all
@@ -91,7 +91,7 @@ def recommend_products(
     k + n places of its groups' charts. Looking there is exact, and keeps the work linear in the ranges.
     """
     ranges = checkpointed(product_ranges(facts, retailers, products))
-    members = checkpointed(_peer_groups(ranges, groupings))
+    members = checkpointed(peer_groups(ranges, groupings))
     depth = F.col("range_size") + n
     wanted = members.select("retailer_entry_id", depth.alias("depth"), F.explode("groups").alias("group"))
     candidates = (

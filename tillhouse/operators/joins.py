@@ -73,3 +73,9 @@ def enrich(
         else:
             enriched = _salted_lookup(enriched, table, keys, row_id, hot)
     return enriched
+
+
+def unlisted(rows: DataFrame, row_id: str, listing: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is not in ``listing``: an anti join with the safeguards of ``enrich``."""
+    listed = listing.select(key).distinct().withColumn("_is_listed", F.lit(True))
+    return enrich(rows, row_id, [(listed, [key])]).where(F.col("_is_listed").isNull()).drop("_is_listed")

@@ -132,7 +132,10 @@ def rebuild_from_csv_folder(
 ) -> DataFrame:
     """``rebuild_warehouse`` at ``location`` from the CSV files below ``folder``."""
     with scratch_scope(spark):
-        return rebuild_warehouse(read_csv_folder(spark, folder), Warehouse.create(spark, location), options)
+        lines = read_csv_folder(spark, folder)
+        if lines.isEmpty():
+            raise FileNotFoundError(f"There are no CSV files to rebuild from in {folder}")
+        return rebuild_warehouse(lines, Warehouse.create(spark, location), options)
 
 
 def run_read_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.keys import is_complete
 from tillhouse.operators.dimensions import latest_prices
 from tillhouse.operators.facts import FACT_KEYS
+from tillhouse.operators.joins import unlisted
 from tillhouse.plans.loading import (
     EVERY_ROW,
     PreparedLoad,
@@ -18,7 +19,7 @@ from tillhouse.plans.loading import (
     write_facts,
     write_load,
 )
-from tillhouse.runtime import concurrently, scratch_scope
+from tillhouse.runtime import concurrently, scratch_scope, spread
 from tillhouse.schemas import MONEY, TRACED_FACTS, Table
 from tillhouse.sources.feed import read_feed
 from tillhouse.sources.warehouse import BatchMark, Change, Warehouse
@@ -80,9 +81,9 @@ def publish_members(deliveries: DataFrame, warehouse: Warehouse) -> PreparedLoad
     return load
 
 
-def publish_facts(load: PreparedLoad, warehouse: Warehouse) -> None:
+def publish_facts(load: PreparedLoad, warehouse: Warehouse, follows: int) -> None:
     """The second half: their facts, malformed rows and ledger entries, all of them or none."""
-    with warehouse.change() as change:
+    with warehouse.change(follows=follows) as change:
         concurrently(
             warehouse.spark,
             lambda: write_facts(change, number_load(change, load)),
@@ -95,10 +96,11 @@ def load_new_deliveries(feed: DataFrame, warehouse: Warehouse) -> None:
 
     After a stop, run it again on the same feed: the ids given so far stay, and only what is missing is added.
     """
-    pending = feed.join(warehouse.read(DELIVERY_LEDGER), "source_file", "left_anti")
+    ledger_version = warehouse.version
+    pending = unlisted(spread(feed), "row_seq", warehouse.read(DELIVERY_LEDGER), "source_file")
     if not pending.isEmpty():
         with scratch_scope(warehouse.spark):
-            publish_facts(publish_members(pending, warehouse), warehouse)
+            publish_facts(publish_members(pending, warehouse), warehouse, follows=ledger_version + 1)
 
 
 def with_loaded_totals(ledger: DataFrame, warehouse: Warehouse, file_column: str) -> DataFrame:

@@ -26,10 +26,12 @@ from tillhouse.schemas import CSV_HEADERS, FACTS, MONEY
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.inputs import read_dimensions, read_input
 
-# RFC 4180, with outer spaces left alone.
+# RFC 4180, with outer spaces and control characters left alone.
 _CSV_FORMAT = {
     "header": True,
+    "quoteAll": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -96,7 +96,7 @@ class PreparedLoad:
         kept: The valid rows after de-duplication. Retailers come from these.
         sampled: The rows to load. Products, locations and facts come from these.
         feed_order: The columns that order ``kept``.
-        load_order: The columns that order ``sampled``. Ids follow it, and the last price wins.
+        load_order: The columns that order ``sampled``. Facts are numbered along it, and the last price wins.
     """
 
     parsed: DataFrame

@@ -35,11 +35,11 @@ class CsvContents(NamedTuple):
 
 
 def scan_csv_folder(reader: DataFrameReader | DataStreamReader, folder: Folder) -> DataFrame:
-    """The lines of all ``*.csv`` files below a folder, in batch or as a stream, not yet numbered.
+    """The lines of all ``.csv`` and ``.csv.gz`` files below a folder, in batch or as a stream, unnumbered.
 
-    A file is named by its path below the folder.
+    A file is named by its path below the folder. Spark passes over files of no bytes.
     """
-    text = reader.options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]").text(folder.path)
+    text = reader.options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]{,.gz}").text(folder.path)
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     depth = len([part for part in folder.path.split("/") if part])
     return text.select(

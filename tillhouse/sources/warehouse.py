@@ -25,7 +25,10 @@ from tillhouse.sources.inputs import input_path
 
 
 class ConcurrentChangeError(Exception):
-    """Another job changed the warehouse while this change was being written."""
+    """Another job changed the warehouse while this change was being prepared."""
+
+    def __init__(self, location: str):
+        super().__init__(f"Another job changed {location} meanwhile; run this one again")
 
 
 class BatchMark(NamedTuple):
@@ -176,9 +179,14 @@ class Warehouse(Tables):
         return mark.batch_id <= self._listing()["batches"].get(mark.stream, -1)
 
     @contextmanager
-    def change(self, mark: BatchMark | None = None) -> Iterator[Change]:
-        """Publish all writes of the ``with`` block at its end, or none if it raises."""
+    def change(self, mark: BatchMark | None = None, follows: int | None = None) -> Iterator[Change]:
+        """Publish all writes of the ``with`` block at its end, or none if it raises.
+
+        A change that rests on what was read before the block names the version that it ``follows``.
+        """
         version, published = self._catch_up()
+        if follows not in (None, version) or (mark and self.has_applied(mark)):
+            raise ConcurrentChangeError(self.location)
         listing = deepcopy(published)
         yield Change(self.spark, self.location, version + 1, listing)
         if mark:
@@ -186,7 +194,7 @@ class Warehouse(Tables):
         try:
             self._versions.publish_text(_version_file(version + 1), json.dumps(listing, indent=1))
         except FileExistsError as taken:
-            raise ConcurrentChangeError(f"{self.location} changed meanwhile; run the job again") from taken
+            raise ConcurrentChangeError(self.location) from taken
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to one table, and return them as written."""

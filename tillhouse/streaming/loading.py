@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.operators.joins import unlisted
 from tillhouse.operators.sampling import dedup_keep_first
 from tillhouse.plans.csv_loading import FILE_LEDGER, load_csv_lines
 from tillhouse.plans.deliveries import load_piece, with_loaded_totals
@@ -37,7 +38,7 @@ def stream_load_feed(feed: DataFrame, warehouse: Warehouse, every: str | None =
 
 
 def _load_new_files(warehouse: Warehouse, options: LoadOptions, lines: DataFrame, mark: BatchMark) -> None:
-    unseen = lines.join(warehouse.read(FILE_LEDGER), "file_name", "left_anti")
+    unseen = unlisted(lines, "line_no", warehouse.read(FILE_LEDGER), "file_name")
     load_csv_lines(unseen, warehouse, options, mark)
 
 
