@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import fact, final_plan, frame, sample_data, settings
 from tillhouse.marts.daily import daily_sales
-from tillhouse.marts.market import market_performance
+from tillhouse.marts.market import market_totals
 from tillhouse.marts.product import product_analytics
 from tillhouse.operators.facts import describe_facts, unseen_inserts
 from tillhouse.operators.ordering import number_by_sequence
@@ -35,7 +35,7 @@ def test_each_mart_scans_the_facts_once_and_only_for_its_columns(spark, data_dir
     measures = {"product_id", "units_sold", "total_sales"}
     assert fact_scans(daily_sales(facts)) == [{"invoice_date", "total_sales"}]
     assert fact_scans(product_analytics(facts, products)) == [measures | {"invoice_date"}]
-    assert fact_scans(market_performance(facts, locations, products)) == [measures | {"location_id"}]
+    assert fact_scans(market_totals(facts, locations, products)) == [measures | {"location_id"}]
 
 
 def test_a_batch_of_inserts_reads_only_its_span_of_stored_ids(spark, data_dir):

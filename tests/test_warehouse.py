@@ -1,5 +1,6 @@
 """Changes are published whole or not at all, and nothing is ever overwritten."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -82,6 +83,15 @@ def test_input_tables_are_read_in_place_and_left_alone(spark, odd_data):
     assert {path: path.read_bytes() for path in Path(odd_data).iterdir()} == files
 
 
+def test_a_copied_warehouse_reads_its_own_files(spark, warehouse, tmp_path):
+    warehouse.append(PRODUCT, products(spark, 1))
+    (tmp_path / "warehouse" / "notes" / "drafts").mkdir(parents=True)
+    copy = Warehouse.open(spark, str(shutil.copytree(tmp_path / "warehouse", tmp_path / "copy")))
+    assert stored_ids(copy) == [1]
+    assert copy.folders(PRODUCT)[0].startswith(copy.location)
+    assert copy.unused_folders() == []
+
+
 def test_scratch_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark, "label").startswith(spark.conf.get("spark.checkpoint.dir"))
 

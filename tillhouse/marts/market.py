@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import MONEY_SUM, PER_UNIT_SUM, divide_to_cents, mean_to_cents, per_unit
+from tillhouse.runtime import checkpointed
 from tillhouse.schemas import MONEY, Table
 
 MARKET_PERFORMANCE = Table(
@@ -72,14 +73,15 @@ def market_totals(
     return add_up_market_totals(with_margins, by)
 
 
-def share_of_total(value: str, by: Sequence[str] = ()) -> Column:
-    """A row's percentage of ``value`` over all rows, to two places. For summaries of a row per region."""
-    return divide_to_cents(F.col(value) * 100, F.sum(value).over(Window.partitionBy(*by)))
+def share_of_total(summary: DataFrame, value: str, by: Sequence[str] = ()) -> Column:
+    """A row's percentage, to two places, of ``value`` over the whole summary or over its rows with equal ``by``."""
+    whole = F.sum(value).over(Window.partitionBy(*by)) if by else summary.agg(F.sum(value)).scalar()
+    return divide_to_cents(F.col(value) * 100, whole)
 
 
 def market_mart(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The mart's rows for ``market_totals``."""
-    with_share = totals.withColumn("market_share", share_of_total("total_sales", by))
+    """The mart's rows for stored or checkpointed ``market_totals``."""
+    with_share = totals.withColumn("market_share", share_of_total(totals, "total_sales", by))
     return with_share.where("is_matched").select(
         *by,
         "region",
@@ -96,4 +98,4 @@ def market_performance(facts: DataFrame, locations: DataFrame, products: DataFra
 
     The per-unit means weigh every sale alike. Shares are of all facts' sales, so they need not total 100.
     """
-    return market_mart(market_totals(facts, locations, products))
+    return market_mart(checkpointed(market_totals(facts, locations, products)))

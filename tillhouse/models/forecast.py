@@ -40,17 +40,19 @@ def _fit(daily: DataFrame, horizon: int) -> DataFrame:
         return F.median(F.when(in_span, F.try_divide("sales", "factor")))
 
     factors = [F.max(F.when(F.col("weekday") == weekday, F.col("factor"))) for weekday in range(7)]
-    regions = factored.groupBy("region").agg(
-        F.array(*factors).alias("weekday_factors"),
-        level_from(-_LEVEL_DAYS, _LEVEL_DAYS).alias("level"),
-        level_from(-_YEAR - _LEVEL_DAYS, _LEVEL_DAYS).alias("level_then"),
-        level_from(-_YEAR, horizon).alias("outcome_then"),
+    regions = checkpointed(
+        factored.groupBy("region").agg(
+            F.array(*factors).alias("weekday_factors"),
+            level_from(-_LEVEL_DAYS, _LEVEL_DAYS).alias("level"),
+            level_from(-_YEAR - _LEVEL_DAYS, _LEVEL_DAYS).cast(MONEY).alias("level_then"),
+            level_from(-_YEAR, horizon).cast(MONEY).alias("outcome_then"),
+        )
     )
-    everywhere = Window.partitionBy()
-    outcome_then = F.sum(F.when(F.col("level_then").isNotNull(), F.col("outcome_then"))).over(everywhere)
-    season = F.coalesce(F.try_divide(outcome_then, F.sum("level_then").over(everywhere)), F.lit(1.0))
-    lowest, highest = map(F.lit, _SEASON_LIMITS)
-    return regions.withColumn("season", F.least(F.greatest(season, lowest), highest))
+    a_year_old = regions.dropna(subset=["level_then", "outcome_then"])
+    before, after = a_year_old.agg(F.sum("level_then"), F.sum("outcome_then")).first()
+    season = float(after / before) if before else 1.0
+    lowest, highest = _SEASON_LIMITS
+    return regions.withColumn("season", F.lit(min(max(season, lowest), highest)))
 
 
 def forecast_daily_sales(facts: DataFrame, locations: DataFrame, start: date, horizon: int = 28) -> DataFrame:

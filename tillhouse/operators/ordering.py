@@ -1,9 +1,11 @@
 """Positions, running totals and ranks along one order, without sending the table to one task."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime import checkpointed
@@ -14,18 +16,24 @@ Order = Sequence[str | Column]
 _BLOCK_BITS = 14
 
 
-def _with_carry(ranged: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    """Add, under each name, the sum of its value over all earlier ranges.
+def _carries(ranged: DataFrame, values: Mapping[str, Column]) -> dict[str, Column]:
+    """For each name, the sum of its value over all ranges before the row's own.
 
-    The table of carries has one row per shuffle partition, which bounds its window and its broadcast.
+    Collects one row per range, and so no more than there are shuffle partitions.
     """
-    nothing = F.lit(0).cast("bigint")
-    if ranged.rdd.getNumPartitions() <= 1:
-        return ranged.withColumns(dict.fromkeys(values, nothing))
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranged.rdd.getNumPartitions()
+    if ranges <= 1:
+        return dict.fromkeys(values, F.lit(0))
     sums = ranged.groupBy("_range").agg(*[F.sum(value).alias(name) for name, value in values.items()])
-    carries = [F.coalesce(F.sum(name).over(earlier), nothing).alias(name) for name in values]
-    return ranged.join(F.broadcast(sums.select("_range", *carries)), "_range")
+    by_range = {row["_range"]: row.asDict() for row in sums.collect()}
+
+    def carry(name: str) -> Column:
+        so_far = accumulate((by_range.get(index, {}).get(name) or 0 for index in range(ranges)), initial=0)
+        # One text instead of thousands of literals. Spark turns it into a constant array while planning.
+        as_text = F.lit(",".join(map(str, so_far)))
+        return F.split(as_text, ",").cast(ArrayType(sums.schema[name].dataType))[F.col("_range")]
+
+    return {name: carry(name) for name in values}
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
@@ -40,16 +48,17 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_place": place_in_range})
     )
-    carried = _with_carry(ranged, {name: F.lit(1)})
-    return carried.select(*rows.columns, (F.col(name) + F.col("_place") + start).alias(name))
+    earlier_rows = _carries(ranged, {name: F.lit(1)})[name]
+    return ranged.select(*rows.columns, (earlier_rows + F.col("_place") + start).alias(name))
 
 
 def running_totals(rows: DataFrame, order: Order, values: Mapping[str, Column]) -> DataFrame:
     """Add, under each name, the sum of its value from the first row along ``order`` through this one."""
     ranged = checkpointed(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = [(F.col(name) + F.sum(value).over(so_far)).alias(name) for name, value in values.items()]
-    return _with_carry(ranged, values).select(*rows.columns, *totals)
+    carries = _carries(ranged, values)
+    totals = [(carries[name] + F.sum(value).over(so_far)).alias(name) for name, value in values.items()]
+    return ranged.select(*rows.columns, *totals)
 
 
 def number_by_sequence(rows: DataFrame, sequence: str, name: str, start: int = 1) -> DataFrame:

@@ -17,7 +17,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import number_rows
 from tillhouse.runtime import checkpointed
 
-# Below this many rows per group, Spark trims each task's rows to the limit before it shuffles them.
+# For a limit below this, Spark trims each task's rows to it before it shuffles them.
 _TRIMMED_BEFORE_SHUFFLE = 1000
 
 
@@ -38,25 +38,26 @@ def dedup_keep_first(
 
 
 def _first_draws(rows: DataFrame, groups: Sequence[str], n: int, seed: int, key: str) -> DataFrame:
-    """Up to ``n`` random rows of each group, or of all rows without groups, numbered in ``draw_no``."""
-    drawn = rows.withColumn("_draw", draw(seed, key))
-    order = ["_draw", key]
+    """Up to ``n`` random rows of each group, numbered in ``draw_no``."""
+    drawn, order = rows.withColumn("_draw", draw(seed, key)), ["_draw", key]
     if n < _TRIMMED_BEFORE_SHUFFLE:
-        place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-        numbered = (drawn if groups else drawn.orderBy(*order).limit(n)).withColumn("draw_no", place)
-    elif groups:
-        numbered = number_within(drawn, groups, order, "draw_no")
+        numbered = drawn.withColumn("draw_no", F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
     else:
-        numbered = number_rows(drawn, order, "draw_no")
-    return numbered.where(F.col("draw_no") <= n).select(F.col("draw_no").cast("bigint"), *rows.columns)
+        numbered = number_within(drawn, groups, order, "draw_no")
+    return numbered.where(F.col("draw_no") <= n).drop("_draw")
 
 
 def sample_exact(rows: DataFrame, n: int, seed: int = 1, key: str = "row_seq") -> DataFrame:
     """Exactly ``n`` rows without replacement, or all if there are fewer, numbered in ``draw_no``."""
-    if n >= _TRIMMED_BEFORE_SHUFFLE:
-        # Only the lowest draws need sorting. With ten standard deviations to spare, they number at least n.
-        rows = rows.where(is_drawn((n + 10 * math.sqrt(n)) / max(rows.count(), 1), seed, key))
-    return _first_draws(rows, (), n, seed, key)
+    drawn, order = rows.withColumn("_draw", draw(seed, key)), ["_draw", key]
+    if n < _TRIMMED_BEFORE_SHUFFLE:
+        lowest = drawn.orderBy(*order).limit(n).coalesce(1).sortWithinPartitions(*order)
+        numbered = lowest.withColumn("draw_no", F.monotonically_increasing_id() + 1)
+    else:
+        # With ten standard deviations to spare, the draws below this bar number at least n.
+        lowest = drawn.where(is_drawn((n + 10 * math.sqrt(n)) / max(rows.count(), 1), seed, key))
+        numbered = number_rows(lowest, order, "draw_no").where(F.col("draw_no") <= n)
+    return numbered.select("draw_no", *rows.columns)
 
 
 def sample_per_stratum(

@@ -7,6 +7,7 @@ from tillhouse.functions.keys import is_drawn
 from tillhouse.functions.money import percentage
 from tillhouse.functions.sales import invoice_month, month_number
 from tillhouse.operators.facts import describe_facts
+from tillhouse.runtime import checkpointed
 from tillhouse.schemas import FACTS, LOCATION, MONEY
 from tillhouse.sources.inputs import read_inputs
 
@@ -66,12 +67,12 @@ def estimated_market_share(facts: DataFrame, locations: DataFrame, one_in: int =
     no_region = facts.sparkSession.range(0, 1, 1, 1).select(F.lit(None).cast("string").alias("region"))
     regions = locations.select("region").unionByName(no_region)
     sales = F.coalesce(F.sum("total_sales"), F.lit(0)) * one_in
-    estimates = (
+    estimates = checkpointed(
         drawn.unionByName(regions, allowMissingColumns=True)
         .groupBy("region")
         .agg(F.count("transaction_id").alias("sample_rows"), sales.cast(MONEY).alias("estimated_sales"))
     )
-    all_regions = F.sum("estimated_sales").over(Window.partitionBy())
+    all_regions = estimates.agg(F.sum("estimated_sales")).scalar()
     return estimates.withColumn("estimated_share", percentage(F.col("estimated_sales"), all_regions))
 
 

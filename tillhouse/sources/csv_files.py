@@ -39,6 +39,8 @@ def scan_csv_folder(reader: DataFrameReader | DataStreamReader, folder: Folder)
 
     A file is named by its path below the folder. Spark passes over files of no bytes.
     """
+    if not folder.exists():
+        raise FileNotFoundError(f"There is no folder {folder.path}")
     text = reader.options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]{,.gz}").text(folder.path)
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     depth = len([part for part in folder.path.split("/") if part])

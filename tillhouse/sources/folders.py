@@ -18,12 +18,15 @@ class Folder:
     def _child(self, name: str):
         return self._path(self._root, name)
 
+    def exists(self) -> bool:
+        return self._files.exists(self._root)
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
     def names(self) -> list[str]:
         """The sorted names in the folder, without the hidden ones; none if there is no such folder."""
-        if not self._files.exists(self._root):
+        if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._files.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(("_", ".")))

@@ -8,7 +8,9 @@ Readers see all of a change or none of it, across tables. One job may write at a
 from __future__ import annotations
 
 import json
+import re
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
@@ -23,6 +25,8 @@ from tillhouse.schemas import DIMENSIONS, STAR_SCHEMA, Dimension, Table
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.inputs import input_path
 
+_WRITTEN_FOLDER = re.compile("[0-9a-f]{32}")
+
 
 class ConcurrentChangeError(Exception):
     """Another job changed the warehouse while this change was being prepared."""
@@ -49,20 +53,23 @@ def _version_file(version: int) -> str:
     return f"{version:012d}.json"
 
 
-class Tables:
+class Tables(ABC):
     """Read access to the tables that a listing names."""
 
     spark: SparkSession
+    location: str
 
+    @abstractmethod
     def _listing(self) -> dict:
-        raise NotImplementedError
+        """The folders and schema of each table under ``tables``, and each stream's last batch under ``batches``."""
 
     def has(self, table: Table) -> bool:
         return table.name in self._listing()["tables"]
 
     def folders(self, table: Table) -> list[str]:
         """The Parquet folders that hold the table's rows."""
-        return list(self._listing()["tables"].get(table.name, {}).get("folders", []))
+        listed = self._listing()["tables"].get(table.name, {}).get("folders", [])
+        return [self.location + folder[1:] if folder.startswith("./") else folder for folder in listed]
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now, empty if it was never written. Later changes do not show in the result."""
@@ -78,7 +85,7 @@ class Change(Tables):
     def __init__(self, spark: SparkSession, location: str, version: int, listing: dict):
         self.spark = spark
         self.version = version
-        self._location = location
+        self.location = location
         self._pending = listing
 
     def _listing(self) -> dict:
@@ -86,7 +93,10 @@ class Change(Tables):
 
     def declare(self, table: Table, folders: Sequence[str] = ()) -> None:
         """Let the table consist of existing Parquet folders, or of no rows."""
-        self._pending["tables"][table.name] = {"schema": table.ddl, "folders": list(folders)}
+        # Folders within the warehouse are listed relative to it, so that it can be moved or copied.
+        own = f"{self.location}/"
+        listed = [f"./{folder.removeprefix(own)}" if folder.startswith(own) else folder for folder in folders]
+        self._pending["tables"][table.name] = {"schema": table.ddl, "folders": listed}
 
     def start_afresh(self) -> None:
         """Leave an empty star schema and no other table. The files of the old tables stay where they are."""
@@ -95,7 +105,7 @@ class Change(Tables):
             self.declare(table)
 
     def _write(self, table: Table, rows: DataFrame, kept: Sequence[str]) -> DataFrame:
-        folder = f"{self._location}/{table.name}/{uuid.uuid4().hex}"
+        folder = f"{self.location}/{table.name}/{uuid.uuid4().hex}"
         conform_to_schema(rows, table).write.parquet(folder)
         self.declare(table, [*kept, folder])
         return _read_folders(self.spark, table, [folder])
@@ -209,6 +219,9 @@ class Warehouse(Tables):
     def unused_folders(self) -> list[str]:
         """Folders left by replaced rows and failed writes; safe to delete while no job is running."""
         in_use = {folder for table in self._listing()["tables"].values() for folder in table["folders"]}
-        tables = [f"{self.location}/{name}" for name in Folder(self.spark, self.location).names()]
-        written = [f"{table}/{name}" for table in tables for name in Folder(self.spark, table).names()]
-        return [folder for folder in written if folder not in in_use]
+        return [
+            f"{self.location}/{table}/{name}"
+            for table in Folder(self.spark, self.location).names()
+            for name in Folder(self.spark, f"{self.location}/{table}").names()
+            if _WRITTEN_FOLDER.fullmatch(name) and f"./{table}/{name}" not in in_use
+        ]
