@@ -8,6 +8,7 @@ from tests.support import fact, final_plan, frame, sample_data, settings
 from tillhouse.marts.daily import daily_sales
 from tillhouse.marts.market import market_totals
 from tillhouse.marts.product import product_analytics
+from tillhouse.operators.dimensions import absent_members
 from tillhouse.operators.facts import describe_facts, unseen_inserts
 from tillhouse.operators.ordering import number_by_sequence
 from tillhouse.operators.sampling import dedup_keep_first, sample_exact, sample_per_stratum
@@ -52,6 +53,13 @@ def test_dimensions_are_broadcast_only_within_the_threshold(spark, data_dir):
         assert "Broadcast" not in final_plan(describe_facts(facts, dimensions))
 
 
+def test_rows_are_folded_by_key_before_they_meet_the_stored_keys(spark, data_dir):
+    facts, inserts, products = read_inputs(spark, data_dir, FACTS, INSERTS, PRODUCT)
+    for new_keys in (absent_members(products, read_feed(spark, data_dir), PRODUCT), unseen_inserts(inserts, facts)):
+        plan = final_plan(new_keys)
+        assert plan.index("Join") < plan.index("Aggregate")
+
+
 def test_filters_do_not_repeat_the_parsing(spark, data_dir):
     assert final_plan(read_valid_sales(spark, data_dir)).count("RLIKE") == len(FEED_PARSERS)
     assert final_plan(line_problems(parse_lines(read_csv_lines(spark, data_dir)))).count("regexp_extract_all") == 1

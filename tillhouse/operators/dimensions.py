@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import sort_key
 from tillhouse.operators.cleaning import drop_null_keys
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, unlisted
 from tillhouse.operators.ordering import number_rows
 from tillhouse.runtime import checkpointed
 from tillhouse.schemas import PRODUCT, Dimension
@@ -60,8 +60,7 @@ def absent_members(
     stored: DataFrame, incoming: DataFrame, dimension: Dimension, order: Sequence[str] = FEED_ORDER
 ) -> DataFrame:
     """The natural keys among the incoming rows that are not stored yet."""
-    keys = list(dimension.natural_key)
-    return distinct_members(incoming, keys, order).join(stored.select(*keys).distinct(), keys, "left_anti")
+    return unlisted(distinct_members(incoming, dimension.natural_key, order), stored, dimension.natural_key)
 
 
 def new_entries(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.cleaning import conform_to_schema, drop_null_keys
 from tillhouse.operators.dimensions import FEED_ORDER, latest_key_map
-from tillhouse.operators.joins import enrich
+from tillhouse.operators.joins import enrich, unlisted
 from tillhouse.operators.ordering import number_by_sequence, number_rows
 from tillhouse.operators.sampling import dedup_keep_first
 from tillhouse.schemas import FACTS, LOCATION, PRODUCT, TRACED_FACTS, Dimension
@@ -72,5 +72,5 @@ def ids_in_span(stored: DataFrame, inserts: DataFrame) -> DataFrame:
 
 def unseen_inserts(inserts: DataFrame, stored: DataFrame) -> DataFrame:
     """The inserts whose transaction id is not in ``stored``, each id once."""
-    unseen = distinct_inserts(inserts).join(ids_in_span(stored, inserts), "transaction_id", "left_anti")
+    unseen = unlisted(distinct_inserts(inserts), ids_in_span(stored, inserts), ["transaction_id"])
     return unseen.select(*FACTS.columns, "inserted_at")

@@ -75,7 +75,11 @@ def enrich(
     return enriched
 
 
-def unlisted(rows: DataFrame, row_id: str, listing: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` is not in ``listing``: an anti join with the safeguards of ``enrich``."""
-    listed = listing.select(key).distinct().withColumn("_is_listed", F.lit(True))
-    return enrich(rows, row_id, [(listed, [key])]).where(F.col("_is_listed").isNull()).drop("_is_listed")
+def unlisted(rows: DataFrame, listing: DataFrame, keys: Sequence[str], row_id: str | None = None) -> DataFrame:
+    """The rows whose key is not in ``listing``. Rows that may share a key need a ``row_id`` for salting.
+
+    Not an anti join, which Spark would push below an aggregate and so apply to all of its input rows.
+    """
+    listed = listing.select(*keys).distinct().withColumn("_is_listed", F.lit(True))
+    marked = enrich(rows, row_id, [(listed, keys)]) if row_id else rows.join(listed, list(keys), "left")
+    return marked.where(F.col("_is_listed").isNull()).drop("_is_listed")

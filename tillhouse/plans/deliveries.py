@@ -97,7 +97,7 @@ def load_new_deliveries(feed: DataFrame, warehouse: Warehouse) -> None:
     After a stop, run it again on the same feed: the ids given so far stay, and only what is missing is added.
     """
     ledger_version = warehouse.version
-    pending = unlisted(spread(feed), "row_seq", warehouse.read(DELIVERY_LEDGER), "source_file")
+    pending = unlisted(spread(feed), warehouse.read(DELIVERY_LEDGER), ["source_file"], "row_seq")
     if not pending.isEmpty():
         with scratch_scope(warehouse.spark):
             publish_facts(publish_members(pending, warehouse), warehouse, follows=ledger_version + 1)

@@ -38,7 +38,7 @@ def stream_load_feed(feed: DataFrame, warehouse: Warehouse, every: str | None =
 
 
 def _load_new_files(warehouse: Warehouse, options: LoadOptions, lines: DataFrame, mark: BatchMark) -> None:
-    unseen = unlisted(lines, "line_no", warehouse.read(FILE_LEDGER), "file_name")
+    unseen = unlisted(lines, warehouse.read(FILE_LEDGER), ["file_name"], "line_no")
     load_csv_lines(unseen, warehouse, options, mark)
 
 
