@@ -70,6 +70,23 @@ def test_batch_marks_are_kept_per_stream(warehouse):
     assert [warehouse.has_applied(mark) for mark in marks] == [True, True, False, False]
 
 
+def test_highest_id_follows_appends_and_replacements_without_rereading(spark, warehouse):
+    def highest():
+        with warehouse.change() as change:
+            return change.highest(PRODUCT, "product_id")
+
+    assert highest() is None
+    warehouse.append(PRODUCT, products(spark, 2**60, 3))
+    assert highest() == highest() == 2**60
+
+    # A file that is made up to be unreadable, in the folder that has been read already.
+    Path(urlparse(warehouse.folders(PRODUCT)[0]).path, "garbage.parquet").write_text("not Parquet")
+    warehouse.append(PRODUCT, products(spark, 4))
+    assert highest() == 2**60
+    warehouse.replace(PRODUCT, products(spark, 5))
+    assert highest() == 5
+
+
 def test_input_tables_are_read_in_place_and_left_alone(spark, odd_data):
     files = {path: path.read_bytes() for path in Path(odd_data).iterdir()}
     warehouse = Warehouse.scratch(spark, odd_data)

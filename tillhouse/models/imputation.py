@@ -4,6 +4,8 @@ Both models are tables with a row per retailer, product or other value. They are
 applied by joins, so neither the facts nor the models have to fit on one machine.
 """
 
+import math
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,6 +67,25 @@ def _method_features() -> dict[str, Column]:
     }
 
 
+def _fit_naive_bayes(training: DataFrame, features: Sequence[str]) -> tuple[list[float], dict[str, DataFrame]]:
+    """Each method's prior weight, and per feature a table of each value's likelihood under each method."""
+    by_method = F.array(*[F.count_if(F.col("sales_method") == method) for method in SALES_METHODS])
+    values = training.unpivot("sales_method", list(features), "feature", "value")
+    counts = checkpointed(values.groupBy("feature", "value").agg(by_method.alias("facts")))
+
+    facts = [F.col("facts")[index] for index in range(len(SALES_METHODS))]
+    totals = counts.groupBy("feature").agg(F.count("*"), F.array(*map(F.sum, facts))).collect()
+    value_counts = {feature: value_count for feature, value_count, _ in totals}
+    method_sizes = totals[0][-1] if totals else [0] * len(SALES_METHODS)
+
+    def likelihoods(feature: str) -> DataFrame:
+        smoothed = [(seen + 1) / (size + value_counts.get(feature, 1)) for seen, size in zip(facts, method_sizes)]
+        known = counts.where((F.col("feature") == feature) & F.col("value").isNotNull())
+        return known.select(F.col("value").alias(feature), F.array(*smoothed).alias(f"{feature}_likelihoods"))
+
+    return [size + 1.0 for size in method_sizes], {feature: staged(likelihoods(feature)) for feature in features}
+
+
 def impute_sales_method(facts: DataFrame, train_before: date) -> DataFrame:
     """The likeliest sales method of each fact that is later than the training period, undated or unlabelled.
 
@@ -73,42 +94,23 @@ def impute_sales_method(facts: DataFrame, train_before: date) -> DataFrame:
     """
     features = _method_features()
     training, others = _split(facts.withColumns(features), F.col("sales_method").isin(*SALES_METHODS), train_before)
-    tallies = {method: f"facts_{index}" for index, method in enumerate(SALES_METHODS)}
-    counts = checkpointed(
-        training.unpivot("sales_method", list(features), "feature", "value")
-        .groupBy("feature", "value")
-        .agg(*[F.count_if(F.col("sales_method") == method).alias(tally) for method, tally in tallies.items()])
-    )
-    sizes = counts.agg(
-        *[(F.coalesce(F.sum(tally), F.lit(0)) / len(features)).alias(tally) for tally in tallies.values()],
-        *[F.count_if(F.col("feature") == feature).alias(feature) for feature in features],
-    ).first()
-
-    weights = {method: F.lit(sizes[tally] + 1.0) for method, tally in tallies.items()}
-    evidence = []
-    for feature in features:
-        likelihoods = [
-            ((F.col(tally) + 1) / max(sizes[tally] + sizes[feature], 1)).alias(f"{feature}_{tally}")
-            for tally in tallies.values()
-        ]
-        seen = counts.where(F.col("feature") == feature).dropna(subset=["value"])
-        evidence.append((staged(seen.select(F.col("value").alias(feature), *likelihoods)), [feature]))
-        for method, tally in tallies.items():
-            weights[method] *= F.coalesce(f"{feature}_{tally}", F.lit(1.0))
-
-    choices = [F.struct(weight.alias("weight"), F.lit(method).alias("method")) for method, weight in weights.items()]
-    best = F.greatest(*choices)
-    return enrich(others, "transaction_id", evidence).select(
+    priors, tables = _fit_naive_bayes(training, list(features))
+    informed = enrich(others, "transaction_id", [(table, [feature]) for feature, table in tables.items()])
+
+    weights = [
+        math.prod((F.coalesce(F.col(f"{name}_likelihoods")[index], F.lit(1.0)) for name in features), start=prior)
+        for index, prior in enumerate(priors)
+    ]
+    best = F.array_max(F.arrays_zip(F.array(*weights).alias("weight"), F.lit(list(SALES_METHODS)).alias("method")))
+    return informed.select(
         "transaction_id",
         "sales_method",
         best["method"].alias("predicted_method"),
-        F.greatest(best["weight"] / sum(weights.values()), F.lit(1 / len(weights))).alias("confidence"),
+        F.greatest(best["weight"] / sum(weights), F.lit(1 / len(weights))).alias("confidence"),
     )
 
 
-def run_predict_operating_margin(
-    spark: SparkSession, data_dir: str, train_before: date = _TRAIN_BEFORE
-) -> DataFrame:
+def run_predict_operating_margin(spark: SparkSession, data_dir: str, train_before: date = _TRAIN_BEFORE) -> DataFrame:
     """Predict the operating margin of recent sales and of those that lack one."""
     return predict_operating_margin(read_input(spark, data_dir, FACTS), train_before)
 

@@ -15,13 +15,7 @@ from tillhouse.functions.keys import is_complete
 from tillhouse.marts.refresh import refresh_market_performance
 from tillhouse.marts.upkeep import append_facts
 from tillhouse.marts.views import MARKET_PENETRATION, publish_view
-from tillhouse.operators.dimensions import (
-    absent_members,
-    latest_prices,
-    new_entries,
-    next_id,
-    upsert_products,
-)
+from tillhouse.operators.dimensions import absent_members, latest_prices, new_entries, upsert_products
 from tillhouse.operators.facts import FACT_KEYS, Dimensions, build_facts, describe_facts, number_sales
 from tillhouse.operators.integrity import require_valid_keys
 from tillhouse.operators.sampling import dedup_keep_first, representative_sample, top_up
@@ -182,7 +176,8 @@ def write_dimensions(
 
 def number_load(change: Change, load: PreparedLoad) -> DataFrame:
     """The load's future facts, under the ids that follow the stored ones."""
-    return number_sales(load.sampled, load.load_order, next_id(change.read(FACTS), "transaction_id"))
+    last_id = change.highest(FACTS, "transaction_id") or 0
+    return number_sales(load.sampled, load.load_order, last_id + 1)
 
 
 def write_facts(change: Change, numbered_sales: DataFrame) -> DataFrame:

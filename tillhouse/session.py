@@ -7,11 +7,13 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
-    # Joins leave it to adaptive execution to split the partition of a hot key, even when
+    # Joins of aggregates leave it to adaptive execution to split the partition of a hot key, even when
     # that costs a further shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A long-running stream would otherwise pile up the checkpoints of its batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state never expires, so it has to be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -61,7 +61,7 @@ class Tables(ABC):
 
     @abstractmethod
     def _listing(self) -> dict:
-        """The folders and schema of each table under ``tables``, and each stream's last batch under ``batches``."""
+        """The ``tables`` with their folders, the streams' last ``batches``, and the ``highest`` ids seen."""
 
     def has(self, table: Table) -> bool:
         return table.name in self._listing()["tables"]
@@ -104,6 +104,20 @@ class Change(Tables):
         for table in STAR_SCHEMA:
             self.declare(table)
 
+    def highest(self, table: Table, column: str) -> int | None:
+        """The greatest value of an id column. It is noted, so the next call reads only later appends."""
+        folders, name = self.folders(table), f"{table.name}.{column}"
+        if not folders:
+            return None
+        endings = [folder.rsplit("/", 1)[-1] for folder in folders]
+        noted = self._pending["highest"].get(name)
+        read_before = endings.index(noted["through"]) + 1 if noted and noted["through"] in endings else 0
+        so_far = F.lit(noted["value"] if read_before else None)
+        unread = _read_folders(self.spark, table, folders[read_before:])
+        value = unread.agg(F.greatest(F.max(column), so_far)).first()[0]
+        self._pending["highest"][name] = {"value": value, "through": endings[-1]}
+        return value
+
     def _write(self, table: Table, rows: DataFrame, kept: Sequence[str]) -> DataFrame:
         folder = f"{self.location}/{table.name}/{uuid.uuid4().hex}"
         conform_to_schema(rows, table).write.parquet(folder)
@@ -126,7 +140,7 @@ class Warehouse(Tables):
         self.spark = spark
         self.location = Folder(spark, location).path
         self._versions = Folder(spark, f"{self.location}/_versions")
-        self._latest = (0, {"tables": {}, "batches": {}})
+        self._latest = (0, {"tables": {}, "batches": {}, "highest": {}})
         if names := self._versions.names():
             self._load(int(names[-1].removesuffix(".json")))
 
