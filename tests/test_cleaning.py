@@ -12,7 +12,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support import feed_row, frame, rows_of, settings
-from tillhouse.functions.money import divide_to_cents, mean_to_cents, per_unit
+from tillhouse.functions.money import count_per_unit, divide_to_cents, mean_to_cents, sum_per_unit
 from tillhouse.operators.cleaning import (
     clean_counts,
     clean_currency,
@@ -50,6 +50,11 @@ def cleaned(spark, clean, texts, **options):
     return [row.text for row in clean(frame(spark, TEXT, [(text,) for text in texts]), ["text"], **options).collect()]
 
 
+def mean_per_unit():
+    amount, units = F.col("amount"), F.col("units")
+    return mean_to_cents(sum_per_unit(amount, units), count_per_unit(amount, units))
+
+
 def to_cents(ratio):
     cents = int(abs(ratio) * 100 + Fraction(1, 2))
     return Decimal(cents if ratio >= 0 else -cents).scaleb(-2)
@@ -135,6 +140,16 @@ def test_division_is_exact(spark, pairs):
     assert quotients == [to_cents(Fraction(amount) / units) if units else None for amount, units in pairs]
 
 
+@FEW_EXAMPLES
+@given(st.lists(st.lists(st.tuples(st.none() | AMOUNTS, st.none() | COUNTS), min_size=1, max_size=8), min_size=15))
+def test_means_are_exact(spark, groups):
+    types = {"group": "int", "amount": MONEY, "units": "int"}
+    rows = frame(spark, types, [(number, *sale) for number, sales in enumerate(groups) for sale in sales])
+    ratios = [[Fraction(paid) / units for paid, units in sales if paid is not None and units] for sales in groups]
+    expected = [to_cents(sum(group) / len(group)) if group else None for group in ratios]
+    assert rows_of(rows.groupBy("group").agg(mean_per_unit())) == list(enumerate(expected))
+
+
 def test_means_on_half_a_cent_round_away_from_zero(spark):
     # The ratios of each group never terminate, yet their mean is an odd number of half cents.
     groups = [
@@ -146,8 +161,7 @@ def test_means_on_half_a_cent_round_away_from_zero(spark):
     ]
     types = {"group": "int", "amount": MONEY, "units": "int"}
     rows = frame(spark, types, [(number, *sale) for number, sales in enumerate(groups) for sale in sales])
-    ratio = per_unit(F.col("amount"), F.col("units"))
-    means = rows.groupBy("group").agg(mean_to_cents(F.sum(ratio), F.count(ratio)))
+    means = rows.groupBy("group").agg(mean_per_unit())
     exact = [sum(Fraction(amount) / units for amount, units in sales) / len(sales) for sales in groups]
     assert all(mean * 200 % 2 == 1 for mean in exact)
     assert rows_of(means) == list(enumerate(map(to_cents, exact)))

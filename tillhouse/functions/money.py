@@ -1,6 +1,7 @@
 """Money arithmetic that rounds once, at the end, half away from zero."""
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,10 +13,31 @@ from tillhouse.schemas import MONEY
 PER_UNIT_SUM = "decimal(37,18)"
 MONEY_SUM = "decimal(28,2)"
 
+# Whole cents, then 16 more decimals in groups so short that a bigint holds the sum of 9e12 rows.
+_DIGIT_GROUPS = (0, 6, 5, 5)
 
-def per_unit(amount: Column, units: Column) -> Column:
-    """A money amount over an int count, to 18 decimals; null for zero units."""
-    return F.try_divide(amount.cast("decimal(23,7)"), units.cast("int"))
+
+def _whole_quotient(dividend: Column, divisor: Column) -> Column:
+    return F.call_function("div", dividend, F.when(divisor != 0, divisor))
+
+
+def sum_per_unit(amount: Column, units: Column) -> Column:
+    """Aggregate: the sum of each money amount over its int count, to 18 decimals, skipping zero counts.
+
+    Done as long division on bigints, a few digits at a time, with each group of digits summed apart. That is
+    several times faster than dividing and adding wide decimals row by row.
+    """
+    rest, scale, sums = (amount * 100).cast("bigint"), 2, []
+    for digits in _DIGIT_GROUPS:
+        rest, scale = rest * 10**digits, scale + digits
+        sums.append(F.sum(_whole_quotient(rest, units)) * F.lit(Decimal(1).scaleb(-scale)))
+        rest = F.try_mod(rest, units)
+    return reduce(lambda total, part: total.cast(PER_UNIT_SUM) + part, sums).cast(PER_UNIT_SUM)
+
+
+def count_per_unit(amount: Column, units: Column) -> Column:
+    """Aggregate: the number of rows that take part in ``sum_per_unit``."""
+    return F.count(F.when(units != 0, amount))
 
 
 def mean_to_cents(per_unit_sum: Column, count: Column) -> Column:
@@ -32,7 +54,7 @@ def divide_to_cents(dividend: Column, divisor: Column) -> Column:
 
     Decimal division rounds at a scale of its own choosing first. Counting whole half cents does not.
     """
-    half_cents = F.call_function("div", dividend * 200, F.when(divisor != 0, divisor))
+    half_cents = _whole_quotient(dividend * 200, divisor)
     return (half_cents * F.lit(Decimal("0.005"))).cast(MONEY)
 
 

@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import MONEY_SUM, PER_UNIT_SUM, divide_to_cents, mean_to_cents, per_unit
+from tillhouse.functions.money import (
+    MONEY_SUM,
+    PER_UNIT_SUM,
+    count_per_unit,
+    divide_to_cents,
+    mean_to_cents,
+    sum_per_unit,
+)
 from tillhouse.runtime import checkpointed
 from tillhouse.schemas import MONEY, Table
 
@@ -50,16 +57,16 @@ def market_totals(
     """
     regions = locations.select("location_id", "region", F.lit(True).alias("has_location"))
     prices = products.select("product_id", "price_per_unit", F.lit(True).alias("has_product"))
+    sales, units = F.col("total_sales"), F.col("units_sold")
     per_product = (
-        facts.withColumn("unit_price", per_unit(F.col("total_sales"), F.col("units_sold")))
-        .join(regions, "location_id", "left")
+        facts.join(regions, "location_id", "left")
         .groupBy(*by, "region", "has_location", "product_id")
         .agg(
             F.count("*").alias("fact_count"),
-            F.sum("total_sales").alias("total_sales"),
-            F.sum("units_sold").alias("total_units_sold"),
-            F.sum("unit_price").cast(PER_UNIT_SUM).alias("unit_price_sum"),
-            F.count("unit_price").alias("unit_price_count"),
+            F.sum(sales).alias("total_sales"),
+            F.sum(units).alias("total_units_sold"),
+            sum_per_unit(sales, units).alias("unit_price_sum"),
+            count_per_unit(sales, units).alias("unit_price_count"),
         )
     )
     price, count = F.col("price_per_unit"), F.col("unit_price_count")

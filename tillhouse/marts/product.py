@@ -7,7 +7,7 @@ brought in above that price, and can be negative.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import mean_to_cents, per_unit, profit_at_price
+from tillhouse.functions.money import count_per_unit, mean_to_cents, profit_at_price, sum_per_unit
 from tillhouse.functions.sales import invoice_day, lifecycle_stage
 from tillhouse.schemas import MONEY, Table
 
@@ -28,14 +28,14 @@ PRODUCT_ANALYTICS = Table(
 
 def product_totals(facts: DataFrame) -> DataFrame:
     """Unrounded sums per product id. They hold no price, so they stay true when a product is repriced."""
-    priced = facts.withColumn("unit_price", per_unit(F.col("total_sales"), F.col("units_sold")))
-    return priced.groupBy("product_id").agg(
+    sales, units = F.col("total_sales"), F.col("units_sold")
+    return facts.groupBy("product_id").agg(
         F.count("*").alias("fact_count"),
         F.min(invoice_day()).alias("date_first_sold"),
-        F.sum("units_sold").alias("total_units_sold"),
-        F.sum("total_sales").alias("total_sales"),
-        F.sum("unit_price").alias("unit_price_sum"),
-        F.count("unit_price").alias("unit_price_count"),
+        F.sum(units).alias("total_units_sold"),
+        F.sum(sales).alias("total_sales"),
+        sum_per_unit(sales, units).alias("unit_price_sum"),
+        count_per_unit(sales, units).alias("unit_price_count"),
     )
 
 
