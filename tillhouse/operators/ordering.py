@@ -21,11 +21,9 @@ def _carries(ranged: DataFrame, values: Mapping[str, Column]) -> dict[str, Colum
 
     Collects one row per range, and so no more than there are shuffle partitions.
     """
-    ranges = ranged.rdd.getNumPartitions()
-    if ranges <= 1:
-        return dict.fromkeys(values, F.lit(0))
     sums = ranged.groupBy("_range").agg(*[F.sum(value).alias(name) for name, value in values.items()])
     by_range = {row["_range"]: row.asDict() for row in sums.collect()}
+    ranges = max(by_range, default=0) + 1
 
     def carry(name: str) -> Column:
         so_far = accumulate((by_range.get(index, {}).get(name) or 0 for index in range(ranges)), initial=0)
@@ -48,7 +46,7 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_place": place_in_range})
     )
-    earlier_rows = _carries(ranged, {name: F.lit(1)})[name]
+    earlier_rows = _carries(ranged, {name: F.lit(1)})[name] if ranged.rdd.getNumPartitions() > 1 else F.lit(0)
     return ranged.select(*rows.columns, (earlier_rows + F.col("_place") + start).alias(name))
 
 

@@ -39,11 +39,14 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all."""
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._files.create(self._child(draft), False)
         try:
-            stream.write(bytearray(text, "utf-8"))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.move_in(f"{self.path}/{draft}", name)
