@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -40,12 +41,14 @@ _FURNITURE_WORDS = set(
 )
 _CONTENT_WORDS = set("article content entry main post story text".split())
 _NAME_WORD = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*|([A-Z]?[a-z]+|[A-Z]+)")
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _CONTENT_POINTS = 25
 _SIBLING_SHARE = 0.2
 _SENTENCE_CHARS = 25
+_PARAGRAPH_CHARS = 60
 
 
 @dataclass(eq=False, slots=True)
@@ -60,12 +63,17 @@ class _Element:
     all_chars: int = 0
     chars: int = 0
     link_chars: int = 0
+    prose_chars: int = 0
     points: float = 0
 
     @property
     def link_density(self) -> float:
         return min(1, self.link_chars / max(self.chars, 1))
 
+    @property
+    def is_link_box(self) -> bool:
+        return self.link_density > 0.5 and self.prose_chars < _PARAGRAPH_CHARS
+
     @property
     def score(self) -> float:
         return (self.points + _CONTENT_POINTS * self.is_content) * (1 - self.link_density) if self.points else 0
@@ -82,8 +90,8 @@ class _Page(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
-        # Browsers skip marked sections like comments, where this parser raises on those that it does not know.
-        self.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! ["))
+        # The parser raises on unknown marked sections, which browsers skip, and on endless numeric references.
+        self.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! [")))
         self.close()
         self._end_block()
 
@@ -150,25 +158,27 @@ def _score(page: _Page) -> None:
     for element, text, link_chars in page.blocks:
         element.chars += len(text)
         element.link_chars += link_chars
+        element.prose_chars += len(text) if 2 * link_chars <= len(text) else 0
         points = min(len(text) / _SENTENCE_CHARS, 1) + min(len(text) // 100, 3) + sum(map(text.count, ",，、،"))
-        ancestor = element.parent if element.tag in _PARAGRAPHS else element
-        for share in _ANCESTOR_SHARES:
+        container = element.parent if element.tag in _PARAGRAPHS else element
+        for share, ancestor in zip(_ANCESTOR_SHARES, _lineage(container)):
             ancestor.points += share * points
-            if not (ancestor := ancestor.parent):
-                break
     for element in reversed(page.elements[1:]):
         element.parent.chars += element.chars
         element.parent.link_chars += element.link_chars
+        element.parent.prose_chars += element.prose_chars
+
+
+def _lineage(element: _Element | None) -> Iterator[_Element]:
+    while element:
+        yield element
+        element = element.parent
 
 
 def _whole_of(best: _Element) -> _Element:
     """The article that the best container is a part of, or else its outermost wrapper without other text."""
-    article = best
-    while article and article.tag != "article":
-        article = article.parent
-    whole = article or best
+    whole = next((element for element in _lineage(best) if element.tag == "article"), best)
     while whole.parent and (whole.parent.chars == whole.chars or whole.tag in _GROUPINGS):
-        whole.parent.is_content |= whole.is_content
         whole = whole.parent
     return whole
 
@@ -177,16 +187,16 @@ def _chosen_elements(page: _Page) -> set[_Element]:
     """The best container and its worthy siblings, with all below them but for boxes of links."""
     best = max(reversed(page.elements), key=lambda element: element.score)
     whole = _whole_of(best)
-    if not best.score or whole.link_density > 0.75:
+    if not best.score or whole.is_link_box:
         return set()
-    chosen = {whole}
+    chosen, is_marked_up = {whole}, any(element.tag in ("article", "main") for element in _lineage(best))
     for element in page.elements[1:]:
         if element.parent in chosen:
-            belongs = element.tag in _PARAGRAPHS or element.tag in ("td", "th") or element.link_density <= 0.5
+            belongs = element.tag in _PARAGRAPHS or element.tag in ("td", "th") or not element.is_link_box
         elif element.parent is whole.parent and element.link_density < 0.25:
             is_prose = element.tag in _PARAGRAPHS or element.tag in _GROUPINGS or element.tag == whole.tag == "section"
             is_rival = element.score >= _SIBLING_SHARE * best.score
-            belongs = is_rival and element.is_content if whole.tag in ("article", "main") else is_rival or is_prose
+            belongs = is_rival and element.is_content if is_marked_up else is_rival or is_prose
         else:
             belongs = False
         if belongs:

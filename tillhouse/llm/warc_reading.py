@@ -83,7 +83,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Headers, byt
     """The (file, headers, block) of every record in the listed files. Where a file breaks off, the block is None."""
     for path in (path for batch in batches for path in batch["path"].to_pylist()):
         with open_file(path) as file:
-            stream = io.BufferedReader(gzip.GzipFile(fileobj=file) if path.endswith(".gz") else file, 2**20)
+            stream = gzip.GzipFile(fileobj=file) if path.endswith(".gz") else io.BufferedReader(file, 2**20)
             try:
                 for headers, block in parse_records(stream):
                     yield path, headers, block
