@@ -175,7 +175,7 @@ def mix_documents(
     whole = documents.select(key.alias("key"), F.struct("*").alias("document"))
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     mixed = starts.join(whole.withColumn("copy", copy).where("copy = 1"), "key")
-    return mixed.repartition("shard").sortWithinPartitions(*order).select("document.*")
+    return mixed.orderBy(*order).select("document.*")
 
 
 def run_mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
