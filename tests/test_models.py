@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import duckdb_over, fact, frame, rows_of, sample_data
+from tests.support import duckdb_over, fact, frame, rows_of, sample_data, settings
 from tillhouse.models.forecast import forecast_daily_sales, run_forecast_daily_sales
 from tillhouse.models.imputation import (
     SALES_METHODS,
@@ -17,8 +17,14 @@ from tillhouse.models.imputation import (
     run_impute_sales_method,
     run_predict_operating_margin,
 )
-from tillhouse.models.pricing import run_state_price_levels
-from tillhouse.models.recommendations import peer_groups, product_ranges, recommend_products, run_recommend_products
+from tillhouse.models.pricing import _conjugate_gradients, run_state_price_levels, state_price_levels
+from tillhouse.models.recommendations import (
+    _chart_tops,
+    peer_groups,
+    product_ranges,
+    recommend_products,
+    run_recommend_products,
+)
 from tillhouse.models.segments import FEATURES, run_segment_retailers, segment_retailers
 from tillhouse.schemas import FACTS, LOCATION, PRODUCT, RETAILER
 from tillhouse.sources.inputs import read_input, read_inputs
@@ -208,3 +214,34 @@ def test_every_retailer_gets_as_many_new_products_as_there_are(spark, odd_data):
         assert [row.rank for row in rows] == list(range(1, min(10, len(unsold)) + 1))
         assert len(unsold.intersection(row.product_id for row in rows)) == len(rows)
         assert [row.score for row in rows] == sorted((row.score for row in rows), reverse=True)
+
+
+def test_forecast_follows_a_threefold_seasonal_peak(spark):
+    sales = {back: 300 if 336 < back <= 364 else 100 for back in range(1, 450)}
+    facts = [fact(0, invoice_date=str(FORECAST_START - timedelta(back)), total_sales=sales[back]) for back in sales]
+    locations = frame(spark, LOCATION, [(1, "East", "Maine", "Bangor")])
+    for row in forecast_daily_sales(frame(spark, FACTS, facts), locations, FORECAST_START).collect():
+        assert row.forecast_sales == pytest.approx(300)
+
+
+def test_price_levels_of_any_number_of_states(spark):
+    locations = spark.range(120_000).selectExpr("id AS location_id", "'East' AS region", "string(id) AS state")
+    sold = "id AS location_id", "1L AS product_id", "1 AS units_sold", "decimal(if(id % 2 = 0, 1, 16)) AS total_sales"
+    levels = state_price_levels(spark.range(110_000).selectExpr(*sold), locations)
+    assert rows_of(levels.groupBy(F.round("price_index", 6)).count()) == [(50, 55_000), (200, 55_000)]
+
+
+@pytest.mark.parametrize("image", ["double('nan')", "0", "rand(1) - 0.5"])
+def test_a_solver_that_gets_nowhere_raises(spark, monkeypatch, image):
+    monkeypatch.setattr("tillhouse.models.pricing._PATIENCE", 1)
+    system = spark.range(9).selectExpr("double(id * id) AS target", "1D AS diagonal")
+    with pytest.raises(ArithmeticError, match="stalled"):
+        _conjugate_gradients(system, lambda vectors: vectors.withColumn("image", F.expr(image)), 1e-10)
+
+
+def test_the_chart_that_every_retailer_wants_is_spread_over_tasks(spark):
+    wanted = spark.range(0, 40_000, 1, 8).selectExpr("id AS retailer_entry_id", "1L AS depth", "0L AS group")
+    charts = spark.range(1, 4).selectExpr("0L AS group", "id AS product_id", "id AS place")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        tasks = Counter(_chart_tops(charts, wanted).select("product_id", F.spark_partition_id()).collect())
+    assert tasks.total() == 40_000 and max(tasks.values()) < 13_000

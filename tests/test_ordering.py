@@ -140,3 +140,16 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     labels = connected_components(frame(spark, {"left": "bigint", "right": "bigint"}, chain + hub + cycle))
     components = labels.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*")).drop("component")
     assert rows_of(components) == [(0, 300, 301), (1000, 1199, 200), (2000, 2002, 3)]
+
+
+def test_a_hot_group_stays_spread_without_broadcasts_or_adaptive_execution(spark):
+    rows = spark.range(0, 9000, 1, 8).withColumns({"key": F.col("id") % 3 > 0, "day": F.lit(1), "x": F.col("id") / 2})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        for result in (
+            with_aggregates(rows, ["key"], {"out": F.min("id")}, 100),
+            number_within(rows, ["key"], ["id"], "out", max_window_rows=100),
+            with_median(rows, ["key"], "x", "out", 100),
+            carry_forward(rows.withColumn("out", F.when(F.col("id") == 1, 5)), ["key"], "day", "out", 100),
+        ):
+            tasks = Counter(task for _, task in result.select("out", F.spark_partition_id()).collect())
+            assert tasks.total() == 9000 and max(tasks.values()) < 2900

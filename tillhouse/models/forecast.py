@@ -18,7 +18,6 @@ from tillhouse.sources.inputs import read_inputs
 
 _LEVEL_DAYS = 28
 _YEAR = 52 * 7
-_SEASON_LIMITS = (0.5, 2.0)
 
 
 def _fit(daily: DataFrame, horizon: int) -> DataFrame:
@@ -50,9 +49,7 @@ def _fit(daily: DataFrame, horizon: int) -> DataFrame:
     )
     a_year_old = regions.dropna(subset=["level_then", "outcome_then"])
     before, after = a_year_old.agg(F.sum("level_then"), F.sum("outcome_then")).first()
-    season = float(after / before) if before else 1.0
-    lowest, highest = _SEASON_LIMITS
-    return regions.withColumn("season", F.lit(min(max(season, lowest), highest)))
+    return regions.withColumn("season", F.lit(float(after / before) if before and before > 0 else 1.0))
 
 
 def forecast_daily_sales(facts: DataFrame, locations: DataFrame, start: date, horizon: int = 28) -> DataFrame:

@@ -1,21 +1,21 @@
 """Least squares on log prices: how demand answers to price, and how dear each state is."""
 
+import math
 from collections.abc import Callable
+from functools import partial
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sales import is_paid_sale, unit_price
 from tillhouse.operators.facts import with_places, with_product_name
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordering import number_rows
-from tillhouse.runtime import checkpointed, staged
+from tillhouse.operators.joins import enrich
+from tillhouse.runtime import checkpointed, scratch_scope, staged
 from tillhouse.schemas import FACTS, LOCATION, PRODUCT
 from tillhouse.sources.inputs import read_inputs
 
-# The solver holds one coefficient per state in memory and ships the vector to every task.
-MAX_STATES = 100_000
+# The solver has stalled when this many steps in a row bring it no closer.
+_PATIENCE = 50
 
 _STATE = ("region", "state")
 
@@ -55,67 +55,53 @@ def price_elasticity(
 
 
 def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray, tolerance: float
-) -> np.ndarray:
-    """Solve a positive definite system whose solution sums to zero, to a relative residual of ``tolerance``."""
-
-    def precondition(vector: np.ndarray) -> np.ndarray:
-        scaled = (vector - vector.mean()) / diagonal
-        return scaled - scaled.mean()
-
-    solution, residual = np.zeros_like(target), target - target.mean()
-    good_enough = tolerance * max(np.linalg.norm(target), 1.0)
-    direction = precondition(residual)
-    energy = residual @ direction
-    while np.linalg.norm(residual) > good_enough:
-        image = multiply(direction)
-        step = energy / (direction @ image)
-        solution += step * direction
-        residual -= step * (image - image.mean())
-        scaled = precondition(residual)
-        previous, energy = energy, residual @ scaled
-        direction = scaled + energy / previous * direction
-    return solution
-
-
-def _state_slots(locations: DataFrame) -> tuple[DataFrame, int]:
-    """The locations with their state's ``slot`` in the vector of effects, and that vector's length."""
-    states = number_rows(locations.select(*_STATE).dropna().distinct(), _STATE, "slot", start=0)
-    if (size := states.count()) > MAX_STATES:
-        raise ValueError(f"Cannot fit price levels for {size} states; the most is {MAX_STATES}")
-    slots = lookup(locations, states.withColumn("slot", F.col("slot").cast("int")), _STATE, "inner")
-    return staged(slots), max(size, 1)
-
-
-def _product_cells(facts: DataFrame, slots: DataFrame) -> DataFrame:
-    """One row per product, with a cell for each state that it sold in, and so at most ``MAX_STATES``."""
-    return (
-        with_places(facts.where(is_paid_sale()).dropna(subset=["product_id"]), slots, "slot")
-        .groupBy("product_id", "slot")
-        .agg(F.count("*").alias("facts"), F.sum(F.log(unit_price())).alias("log_prices"))
-        .groupBy("product_id")
-        .agg(
-            F.collect_list(F.struct("slot", "facts", "log_prices")).alias("cells"),
-            F.sum("facts").alias("product_facts"),
-            (F.sum("log_prices") / F.sum("facts")).alias("product_mean"),
+    system: DataFrame, with_image: Callable[[DataFrame], DataFrame], tolerance: float
+) -> DataFrame:
+    """Add the ``solution`` of a positive definite system, which sums to zero, to a relative residual of ``tolerance``.
+
+    ``system`` has a row per unknown, with its ``target`` and the matrix's ``diagonal``. ``with_image`` adds the
+    matrix times the column ``direction`` as ``image``. Only dot products are collected.
+    """
+    solution, residual, direction, image = map(F.col, ("solution", "residual", "direction", "image"))
+    scaled = residual / F.col("diagonal")
+    mean, square = system.agg(F.avg("target"), F.sum(F.col("target") ** 2)).fillna(0).first()
+    good_enough = tolerance * max(math.sqrt(square), 1.0)
+    vectors = system.withColumns({"solution": F.lit(0.0), "direction": F.lit(0.0), "residual": F.col("target") - mean})
+    least, idle_steps, previous_energy = math.inf, 0, math.inf
+    while True:
+        square, energy, shift = vectors.agg(F.sum(residual**2), F.sum(residual * scaled), F.avg(scaled)).first()
+        norm = math.sqrt(square or 0)
+        if norm <= good_enough:
+            return vectors
+        least, idle_steps = (norm, 0) if norm < least else (least, idle_steps + 1)
+        if not math.isfinite(norm) or idle_steps > _PATIENCE:
+            raise ArithmeticError(f"The solver stalled at a residual of {norm}, short of {good_enough}")
+        turned = vectors.withColumn("direction", scaled - shift + energy / previous_energy * direction)
+        vectors = staged(with_image(turned.drop("image")))
+        curvature, drift = vectors.agg(F.sum(direction * image), F.avg(image)).first()
+        step, previous_energy = energy / curvature if curvature else math.nan, energy
+        vectors = vectors.withColumns(
+            {"solution": solution + step * direction, "residual": residual - step * (image - drift)}
         )
-    )
 
 
-def _to_vector(by_slot: DataFrame, column: str, size: int) -> np.ndarray:
-    vector = np.zeros(size)
-    for slot, value in by_slot.select("slot", column).collect():
-        vector[slot] = value
-    return vector
+def _centred_sums(cells: DataFrame, value: str) -> DataFrame:
+    """Per state: the ``excess`` of its facts' values over their products' means, and its ``own_weight`` in that."""
+    facts = F.col("facts")
+    means = cells.groupBy("product_id").agg(
+        F.sum(facts).alias("product_facts"), (F.sum(facts * F.col(value)) / F.sum(facts)).alias("mean")
+    )
+    return enrich(cells, F.struct(*_STATE), [(staged(means), ["product_id"])]).groupBy(*_STATE).agg(
+        F.sum(facts).alias("fact_count"),
+        F.sum(facts * (F.col(value) - F.col("mean"))).alias("excess"),
+        F.sum(facts * (1 - facts / F.col("product_facts"))).alias("own_weight"),
+    )
 
 
-def _centred_sums(products: DataFrame, effects: np.ndarray) -> np.ndarray:
-    """Per state, the sum over its facts of how far its effect lies above the mean for the fact's product."""
-    effect = F.lit(effects)
-    total = F.aggregate("cells", F.lit(0.0), lambda so_far, cell: so_far + cell["facts"] * effect[cell["slot"]])
-    cells = products.select((total / F.col("product_facts")).alias("mean"), "cells").select("mean", F.inline("cells"))
-    excess = F.sum(F.col("facts") * (effect[F.col("slot")] - F.col("mean")))
-    return _to_vector(cells.groupBy("slot").agg(excess.alias("excess")), "excess", len(effects))
+def _with_image(cells: DataFrame, vectors: DataFrame) -> DataFrame:
+    directed = enrich(cells, "product_id", [(vectors.select(*_STATE, "direction"), _STATE)])
+    sums = _centred_sums(directed, "direction").select(*_STATE, "excess")
+    return vectors.join(sums, list(_STATE)).withColumn("image", F.col("excess") + F.col("direction")).drop("excess")
 
 
 def state_price_levels(facts: DataFrame, locations: DataFrame, tolerance: float = 1e-10) -> DataFrame:
@@ -123,29 +109,21 @@ def state_price_levels(facts: DataFrame, locations: DataFrame, tolerance: float
 
     Fits log unit price as a product effect plus a state effect, with a unit ridge on the latter. Product
     effects are eliminated by centring within each product. The state effects are then found by conjugate
-    gradients, where every step is one scan of a table with a row per product, and shuffles only state sums.
+    gradients over a table with a row per product and state, so there may be any number of either. Raises
+    ``ArithmeticError`` if the solver cannot reach the tolerance.
     """
-    slots, size = _state_slots(locations)
-    products = checkpointed(_product_cells(facts, slots))
-    in_cell = F.col("facts")
-    states = checkpointed(
-        products.select("product_facts", "product_mean", F.inline("cells"))
-        .groupBy("slot")
-        .agg(
-            F.sum(in_cell).alias("fact_count"),
-            F.sum(F.col("log_prices") - in_cell * F.col("product_mean")).alias("centred_prices"),
-            F.sum(in_cell * (1 - in_cell / F.col("product_facts"))).alias("own_weight"),
+    with scratch_scope(facts.sparkSession):
+        cells = staged(
+            with_places(facts.where(is_paid_sale()).dropna(subset=["product_id"]), locations, *_STATE)
+            .groupBy("product_id", *_STATE)
+            .agg(F.count("*").alias("facts"), F.avg(F.log(unit_price())).alias("log_price"))
         )
-    )
-    effects = _conjugate_gradients(
-        multiply=lambda vector: _centred_sums(products, vector) + vector,
-        target=_to_vector(states, "centred_prices", size),
-        diagonal=_to_vector(states, "own_weight", size) + 1,
-        tolerance=tolerance,
-    )
-    price_index = 100 * F.exp(F.lit(effects)[F.col("slot")])
-    names = slots.select(*_STATE, "slot").distinct()
-    return states.join(names, "slot").select(*_STATE, "fact_count", price_index.alias("price_index"))
+        system = _centred_sums(cells, "log_price").select(
+            *_STATE, "fact_count", F.col("excess").alias("target"), (F.col("own_weight") + 1).alias("diagonal")
+        )
+        solved = _conjugate_gradients(staged(system), partial(_with_image, cells), tolerance)
+        price_index = (100 * F.exp("solution")).alias("price_index")
+        return checkpointed(solved.select(*_STATE, "fact_count", price_index), outlives_scope=True)
 
 
 def run_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.dimensions import with_latest_id
 from tillhouse.operators.groups import number_within
-from tillhouse.operators.joins import lookup
-from tillhouse.runtime import checkpointed
+from tillhouse.operators.joins import enrich
+from tillhouse.runtime import staged
 from tillhouse.schemas import FACTS, PRODUCT, RETAILER
 from tillhouse.sources.inputs import read_inputs
 
@@ -23,6 +23,9 @@ _SHRINKAGE = 2
 # The group of all retailers, which supplies the overall best sellers when the peers have nothing new.
 _EVERYONE = 0
 
+# Each request for a tier of a chart yields many rows, so far fewer of them make a task's fair share.
+_REQUESTS_PER_TASK = 1000
+
 
 def product_ranges(facts: DataFrame, retailers: DataFrame, products: DataFrame) -> DataFrame:
     """How many ``sales`` each retailer has of each product; entries with one natural key count as one."""
@@ -42,7 +45,7 @@ def peer_groups(ranges: DataFrame, groupings: int) -> DataFrame:
     """
     sellers = ranges.groupBy("product_id").agg(F.count("*").alias("sellers"))
     everyone = ranges.agg(F.count_distinct("retailer_entry_id")).scalar()
-    weighted = lookup(ranges, sellers, ["product_id"]).withColumn(
+    weighted = enrich(ranges, "retailer_entry_id", [(staged(sellers), ["product_id"])]).withColumn(
         "weight", F.col("sales") * F.log1p(everyone / F.col("sellers"))
     )
     groups = []
@@ -59,27 +62,27 @@ def _group_charts(ranges: DataFrame, members: DataFrame) -> DataFrame:
     """Each group's products with their ``score`` and their ``place`` from the top."""
     sizes = members.select(F.explode("groups").alias("group")).groupBy("group").agg(F.count("*").alias("size"))
     sellers = (
-        lookup(ranges, members, ["retailer_entry_id"])
+        enrich(ranges, "product_id", [(members, ["retailer_entry_id"])])
         .select(F.explode("groups").alias("group"), "product_id")
         .groupBy("group", "product_id")
         .agg(F.count("*").alias("sellers"))
     )
     score = F.col("sellers") / (F.col("size") + _SHRINKAGE)
-    scores = checkpointed(lookup(sellers, sizes, ["group"]).select("group", "product_id", score.alias("score")))
+    sized = enrich(staged(sellers), "product_id", [(staged(sizes), ["group"])])
+    scores = sized.select("group", "product_id", score.alias("score"))
     return number_within(scores, ["group"], [F.desc("score"), "product_id"], "place")
 
 
 def _chart_tops(charts: DataFrame, wanted: DataFrame) -> DataFrame:
     """Each wanted row with the first ``depth`` places of its group's chart.
 
-    Places are fetched in tiers that double in size, so even a very deep request is a few rows.
+    Places are fetched in tiers that double in size, so even a very deep request is a few rows. The tiers that
+    many retailers want, such as the first of everyone's chart, are salted by retailer.
     """
-    tiers = F.sequence(F.lit(0), F.floor(F.log2("depth")))
-    return (
-        wanted.withColumn("tier", F.explode(tiers))
-        .join(charts.withColumn("tier", F.floor(F.log2("place"))), ["group", "tier"])
-        .where(F.col("place") <= F.col("depth"))
-    )
+    requests = wanted.withColumn("tier", F.explode(F.sequence(F.lit(0), F.floor(F.log2("depth")))))
+    tiers = staged(charts.withColumn("tier", F.floor(F.log2("place"))))
+    fetched = enrich(requests, "retailer_entry_id", [(tiers, ["group", "tier"])], _REQUESTS_PER_TASK)
+    return fetched.where(F.col("place") <= F.col("depth"))
 
 
 def recommend_products(
@@ -90,8 +93,8 @@ def recommend_products(
     A retailer with k products can have sold at most k of a chart, so its answers lie within the first
     k + n places of its groups' charts. Looking there is exact, and keeps the work linear in the ranges.
     """
-    ranges = checkpointed(product_ranges(facts, retailers, products))
-    members = checkpointed(peer_groups(ranges, groupings))
+    ranges = staged(product_ranges(facts, retailers, products))
+    members = staged(peer_groups(ranges, groupings))
     depth = F.col("range_size") + n
     wanted = members.select("retailer_entry_id", depth.alias("depth"), F.explode("groups").alias("group"))
     candidates = (

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import HOT_KEY_ROWS, hot_keys, lookup, with_parts
+from tillhouse.operators.joins import HOT_KEY_ROWS, enrich, hot_keys, with_parts
 from tillhouse.operators.ordering import Order, number_rows, running_totals
 from tillhouse.runtime import staged
 
@@ -29,9 +29,16 @@ def _each_group(groups: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(F.xxhash64(*groups), *groups)
 
 
-def _join_aggregates(rows: DataFrame, groups: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
+def _rejoin(rows: DataFrame, values: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
+    """Hand the large groups' values back to their rows: by broadcast if they are few, and salted otherwise."""
+    return enrich(rows, F.struct(*rows.columns), [(staged(values), keys)], max_rows)
+
+
+def _join_aggregates(
+    rows: DataFrame, groups: Sequence[str], aggregates: Mapping[str, Column], max_rows: int
+) -> DataFrame:
     values = rows.groupBy(*groups).agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
-    return lookup(rows, staged(values), groups)
+    return _rejoin(rows, values, groups, max_rows)
 
 
 def with_aggregates(
@@ -43,7 +50,7 @@ def with_aggregates(
     """Add to each row the named aggregates of its group. Nulls form groups too."""
     small, large = _split_by_size(rows, groups, max_window_rows)
     result = small.withColumns({name: value.over(_each_group(groups)) for name, value in aggregates.items()})
-    return result if large is None else result.unionByName(_join_aggregates(large, groups, aggregates))
+    return result if large is None else result.unionByName(_join_aggregates(large, groups, aggregates, max_window_rows))
 
 
 def number_within(
@@ -67,7 +74,7 @@ def number_within(
     if large is None:
         return result
     in_line = number_rows(large, [*groups, *order], name)
-    started = _join_aggregates(in_line, groups, aggregates | {"_start": F.min(name)})
+    started = _join_aggregates(in_line, groups, aggregates | {"_start": F.min(name)}, max_window_rows)
     return result.unionByName(started.withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start"))
 
 
@@ -85,10 +92,10 @@ def carry_forward(
     if large is None:
         return result
     timeline = large.groupBy(*groups, time).agg(F.max(value).alias(value)).withColumn(value, latest)
-    return result.unionByName(lookup(large.drop(value), staged(timeline), [*groups, time]))
+    return result.unionByName(_rejoin(large.drop(value), timeline, [*groups, time], max_window_rows))
 
 
-def _medians_by_ranges(rows: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
+def _medians_by_ranges(rows: DataFrame, groups: Sequence[str], value: str, name: str, max_rows: int) -> DataFrame:
     """Each group's median, read off the running count of all groups' distinct values."""
     levels = running_totals(
         rows.dropna(subset=[value]).groupBy(*groups, value).count(),
@@ -97,7 +104,7 @@ def _medians_by_ranges(rows: DataFrame, groups: Sequence[str], value: str, name:
     ).withColumn("_first", F.col("_last") - F.col("count") + 1)
     middles = levels.groupBy(*groups).agg(((F.min("_first") + F.max("_last")) / 2).alias("_middle"))
     at_middle = F.col("_middle").between(F.col("_first") - 0.5, F.col("_last") + 0.5)
-    return lookup(levels, middles, groups).where(at_middle).groupBy(*groups).agg(F.avg(value).alias(name))
+    return _rejoin(levels, middles, groups, max_rows).where(at_middle).groupBy(*groups).agg(F.avg(value).alias(name))
 
 
 def with_median(
@@ -108,4 +115,5 @@ def with_median(
     result = small.withColumn(name, F.median(value).over(_each_group(groups)))
     if large is None:
         return result
-    return result.unionByName(lookup(large, staged(_medians_by_ranges(large, groups, value, name)), groups))
+    medians = _medians_by_ranges(large, groups, value, name, max_window_rows)
+    return result.unionByName(_rejoin(large, medians, groups, max_window_rows))

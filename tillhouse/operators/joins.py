@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import all_of
@@ -46,8 +46,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def _salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, hot: DataFrame) -> DataFrame:
-    """Deal each hot key's rows out over its parts, and repeat its one row of ``table`` for each part."""
+def _salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str | Column, hot: DataFrame
+) -> DataFrame:
+    """Deal each hot key's rows out over its parts, and repeat its rows of ``table`` for each part."""
     parts = F.coalesce("_parts", F.lit(1))
     table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     dealt = with_parts(rows, keys, hot).withColumn("_salt", F.pmod(F.xxhash64(row_id), parts))
@@ -56,7 +58,10 @@ def _salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_i
 
 
 def enrich(
-    rows: DataFrame, row_id: str, tables: Sequence[tuple[DataFrame, Sequence[str]]], hot_rows: int = HOT_KEY_ROWS
+    rows: DataFrame,
+    row_id: str | Column,
+    tables: Sequence[tuple[DataFrame, Sequence[str]]],
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """``lookup`` each (table, keys) for rows that cannot be aggregated first, such as facts or feed rows.
 

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 _BYTES_WORTH_A_TASK = 2**18
 
-_current_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+# The folders that the innermost scratch scope has made: first its own, then those of its checkpoints.
+_current_scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,30 +34,33 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path under the shared folder that nothing has used yet."""
-    parent = _current_scope.get() or f"{shared_folder(spark)}/tillhouse"
+    parent = scope[0] if (scope := _current_scope.get()) else f"{shared_folder(spark)}/tillhouse"
     return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Gather the block's scratch tables in a new folder, and delete that folder at the end.
+    """Gather the block's scratch tables in a new folder, and delete that and the block's checkpoints at the end.
 
     For jobs that leave their whole result in the warehouse, so that nothing reads those tables afterwards.
     """
-    own_folder = scratch_folder(spark, "scope")
-    outer = _current_scope.set(own_folder)
+    own_folders = [scratch_folder(spark, "scope")]
+    outer = _current_scope.set(own_folders)
     try:
         yield
     finally:
         _current_scope.reset(outer)
-        path = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, own_folders):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
+def checkpointed(rows: DataFrame, outlives_scope: bool = False) -> DataFrame:
     """Compute ``rows`` once and cut their lineage. Suits narrow results that are read back whole."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    result = rows.checkpoint()
+    if (scope := _current_scope.get()) and not outlives_scope:
+        scope.append(result._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return result
 
 
 def staged(rows: DataFrame) -> DataFrame:
