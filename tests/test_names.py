@@ -91,3 +91,12 @@ def test_frequent_keys_job(spark, odd_data):
             counts = Counter(value for value in values if value is not None)
             expected += [(column, value, rows) for value, rows in counts.items() if 100 * rows >= len(values)]
         assert rows_of(run_approx_frequent_keys(spark, data_dir)) == sorted(expected)
+
+
+def test_an_edit_anywhere_in_a_long_name_is_found(spark):
+    name, huge = ("".join(random.Random(size).choices("abcdef", k=size)) for size in (130, 240_000))
+    typos = {name[:at] + new + name[at + gone :] for at in range(131) for new, gone in (("x", 0), ("x", 1), ("", 1))}
+    typos = typos - {name} | {huge[:99_999] + huge[100_000:]}
+    feed = names(spark, [*typos, huge[:99_999] + "xx" + huge[100_000:]])
+    matches = rows_of(match_misspelled(feed, names(spark, [name, huge]), "name"), "feed_name", "edit_distance")
+    assert matches == [(typo, 1) for typo in sorted(typos)]

@@ -142,3 +142,10 @@ def test_representative_sample_job(spark, data_dir):
     assert [(row.sample_no, row.is_top_up) for row in sample] == [(n, n > len(strata)) for n in range(1, size + 1)]
     assert sorted(map(stratum_of, sample[: len(strata)])) == strata
     assert_rows_are_from_the_feed(sample, feed)
+
+
+def test_a_large_sample_is_the_same_when_its_first_bar_is_too_low(spark, monkeypatch):
+    rows = spark.range(9000).toDF("row_seq")
+    expected = rows_of(sample_exact(rows, 2500))
+    monkeypatch.setattr("tillhouse.operators.sampling._SPARE_DEVIATIONS", -30)
+    assert rows_of(sample_exact(rows, 2500)) == expected and len(expected) == 2500

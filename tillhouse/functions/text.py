@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_TYPO_BLOCKS = 48
+
 
 def fold_spelling(text: Column) -> Column:
     """The text without outer spaces and accents, in lower case.
@@ -17,16 +19,20 @@ def fold_spelling(text: Column) -> Column:
 
 
 def typo_keys(text: Column) -> Column:
-    """Hashes of every way to read the text as a head, at most one character, and a tail.
+    """Hashes of which any two texts at most one edit apart have one in common.
 
-    Two texts have such a reading in common exactly if they are at most one edit apart. Joining on these
-    keys therefore finds every near match and, hash collisions aside, nothing else.
+    The shorter of such a pair is cut into blocks. The edit falls into one of them, so the two agree in the head
+    before that block and in the tail after it. A text gives these keys both as the shorter and as the longer
+    one. Blocks are single characters in a short text and grow with a long one, which keeps the work linear.
     """
-    length = F.length(text)
 
-    def key(reading: Column) -> Column:
-        head_length, skipped = F.shiftright(reading, 1), reading.bitwiseAND(1)
-        tail = F.substring(text, head_length + skipped + 1, length)
-        return F.xxhash64(head_length, F.left(text, head_length), tail)
+    def keys(shorter: Column) -> Column:
+        blocks = F.greatest(F.least(shorter, F.lit(_TYPO_BLOCKS)), F.lit(1))
+
+        def key(block: Column) -> Column:
+            start, end = (F.floor(edge.cast("bigint") * shorter / blocks).cast("int") for edge in (block, block + 1))
+            return F.xxhash64(shorter, block, F.left(text, start), F.right(text, shorter - end))
+
+        return F.transform(F.sequence(F.lit(0), blocks - 1), key)
 
-    return F.transform(F.sequence(F.lit(0), 2 * length), key)
+    return F.concat(keys(F.length(text)), keys(F.length(text) - 1))

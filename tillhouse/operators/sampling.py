@@ -20,6 +20,8 @@ from tillhouse.runtime import checkpointed
 # For a limit below this, Spark trims each task's rows to it before it shuffles them.
 _TRIMMED_BEFORE_SHUFFLE = 1000
 
+_SPARE_DEVIATIONS = 10
+
 
 def dedup_keep_first(
     rows: DataFrame, keys: Sequence[str], order: str | Column = "row_seq", count_as: str | None = None
@@ -54,9 +56,12 @@ def sample_exact(rows: DataFrame, n: int, seed: int = 1, key: str = "row_seq") -
         lowest = drawn.orderBy(*order).limit(n).coalesce(1).sortWithinPartitions(*order)
         numbered = lowest.withColumn("draw_no", F.monotonically_increasing_id() + 1)
     else:
-        # With ten standard deviations to spare, the draws below this bar number at least n.
-        lowest = drawn.where(is_drawn((n + 10 * math.sqrt(n)) / max(rows.count(), 1), seed, key))
-        numbered = number_rows(lowest, order, "draw_no").where(F.col("draw_no") <= n)
+        # Only the draws below a bar are sorted. Should too few pass it, the bar is raised.
+        total = rows.count()
+        bar = (n + _SPARE_DEVIATIONS * math.sqrt(n)) / max(total, 1)
+        while (lowest := number_rows(drawn.where(is_drawn(bar, seed, key)), order, "draw_no")).count() < min(n, total):
+            bar *= 2
+        numbered = lowest.where(F.col("draw_no") <= n)
     return numbered.select("draw_no", *rows.columns)
 
 

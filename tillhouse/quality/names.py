@@ -43,8 +43,9 @@ def _comparable(column: str) -> Column:
 
 
 def _by_typo_key(names: DataFrame, column: str) -> DataFrame:
-    forms = names.withColumn("form", _comparable(column))
-    return forms.select(*names.columns, F.explode(typo_keys(F.col("form"))).alias("typo_key"))
+    """Each name's typo keys, with a hash of the name to shuffle in its place."""
+    forms = names.select(F.xxhash64(column).alias(f"{column}_hash"), _comparable(column).alias("form"))
+    return forms.select(f"{column}_hash", F.explode(typo_keys(F.col("form"))).alias("typo_key"))
 
 
 def match_misspelled(rows: DataFrame, stored: DataFrame, column: str) -> DataFrame:
@@ -52,8 +53,8 @@ def match_misspelled(rows: DataFrame, stored: DataFrame, column: str) -> DataFra
 
     Names meet only through a shared typo key, so the work grows with the matches and not with the pairs.
     """
-    stored_names = stored.select(F.col(column).alias("stored_name")).dropna().distinct()
-    unknown_names = (
+    stored_names = checkpointed(stored.select(F.col(column).alias("stored_name")).dropna().distinct())
+    unknown_names = checkpointed(
         rows.groupBy(F.col(column).alias("feed_name"))
         .agg(F.count("*").alias("feed_rows"))
         .dropna()
@@ -66,6 +67,8 @@ def match_misspelled(rows: DataFrame, stored: DataFrame, column: str) -> DataFra
         .join(_by_typo_key(stored_names, "stored_name"), "typo_key")
         .drop("typo_key")
         .distinct()
+        .join(unknown_names, F.col("feed_name_hash") == F.xxhash64("feed_name"))
+        .join(stored_names, F.col("stored_name_hash") == F.xxhash64("stored_name"))
     )
     distance = F.levenshtein(_comparable("feed_name"), _comparable("stored_name"), threshold=1)
     matches = pairs.select("feed_name", "stored_name", distance.alias("edit_distance"), "feed_rows")

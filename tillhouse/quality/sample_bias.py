@@ -3,6 +3,8 @@
 The sample takes one row of each stratum, large or small, so it overweights whatever sells rarely.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tillhouse.functions.keys import is_complete
 from tillhouse.functions.money import percentage
 from tillhouse.functions.sales import invoice_month
 from tillhouse.operators.cleaning import drop_null_keys
-from tillhouse.operators.joins import HOT_KEY_ROWS, enrich
+from tillhouse.operators.joins import enrich
 from tillhouse.runtime import checkpointed, staged
 from tillhouse.schemas import MONEY, STRATUM
 from tillhouse.sources.feed import read_valid_sales
@@ -69,7 +71,8 @@ def rake_sample(sales: DataFrame, sweeps: int = 10) -> DataFrame:
     """Weight the sample so that its row counts match the feed's by sales method, region and month.
 
     Iterative proportional fitting. Rows that agree in all three margins always share a weight, so the
-    sweeps run on one row per such cell and never touch the sample itself.
+    sweeps run on one row per such cell and never touch the sample itself. A cell's weight is the product of one
+    factor per margin, and an adjustment renews one of those small tables from a sum over the cells.
     """
     months = checkpointed(
         _stratum_months(drop_null_keys(sales, STRATUM)).select(
@@ -81,19 +84,18 @@ def rake_sample(sales: DataFrame, sweeps: int = 10) -> DataFrame:
             F.sum("feed_rows").alias("feed_rows"), F.count_if("is_sampled").alias("sample_rows")
         )
     )
-    if cells.count() <= HOT_KEY_ROWS:
-        # Few enough for one task, in which the adjustments need no shuffle between them.
-        cells = cells.coalesce(1)
-
-    windows = {f"{margin}_rows": Window.partitionBy(margin) for margin in RAKING_MARGINS}
-    targets = {target: F.sum("feed_rows").over(window) for target, window in windows.items()}
-    cells = cells.withColumns(targets).where(F.col("sample_rows") > 0).withColumn("weight", F.lit(1.0))
-    for _ in range(sweeps):
-        for target, window in windows.items():
-            weighted_rows = F.sum(F.col("weight") * F.col("sample_rows")).over(window)
-            cells = cells.withColumn("weight", F.col("weight") * F.col(target) / weighted_rows)
-
-    weights = staged(cells.select(*RAKING_MARGINS, "weight"))
+    factors: dict[str, DataFrame] = {}
+
+    def weighted_by(margins: list[str]) -> DataFrame:
+        factored = enrich(cells, F.struct(*RAKING_MARGINS), [(factors[margin], [margin]) for margin in margins])
+        return factored.withColumn("weight", math.prod((F.col(f"{m}_factor") for m in margins), start=F.lit(1.0)))
+
+    factor = F.try_divide(F.sum("feed_rows"), F.sum(F.col("weight") * F.col("sample_rows")))
+    for margin in RAKING_MARGINS * sweeps:
+        by_the_others = weighted_by([other for other in factors if other != margin])
+        factors[margin] = staged(by_the_others.groupBy(margin).agg(factor.alias(f"{margin}_factor")))
+
+    weights = staged(weighted_by(list(factors)).select(*RAKING_MARGINS, "weight"))
     sample = months.where("is_sampled").select("row_seq", *RAKING_MARGINS)
     return enrich(sample, "row_seq", [(weights, RAKING_MARGINS)])
 
