@@ -19,16 +19,17 @@ COSTLY_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython",
 @pytest.fixture(scope="module")
 def checks(request, spark, odd_data, empty_data):
     """Runs the selected cases ahead, a few at a time: on tables this small, a job mostly waits on planning."""
-    data_dirs = {"sample": sample_data(0.001), "odd": odd_data, "empty": empty_data}
+    built_in = {"odd": odd_data, "empty": empty_data}
 
     def check(name, data):
-        result = all_jobs()[name](spark.newSession(), data_dirs[data])
+        data_dir = built_in.get(data) or sample_data(0.001)
+        result = all_jobs()[name](spark.newSession(), data_dir)
         plan = result._jdf.queryExecution().executedPlan().toString()
         assert not [operator for operator in COSTLY_OPERATORS if operator in plan]
         if data == "empty":
             assert len(result.collect()) == ROWS_WITHOUT_DATA.get(name, 0)
         else:
-            assert_matches_definition(result, name, data_dirs[data])
+            assert_matches_definition(result, name, data_dir)
 
     cases = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
