@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tests.support import HEADER, assert_matches_definition, fact, frame, rows_of, sample_data, settings
 from tillhouse.functions.csv_fields import field_value, split_fields
+from tillhouse.plans.csv_loading import load_csv_folder
 from tillhouse.plans.export import current_export, export_sales, read_export
+from tillhouse.plans.loading import EVERY_ROW
 from tillhouse.schemas import FACTS, LOCATION, PRODUCT, RETAILER, SALE_COLUMNS
 from tillhouse.sources.csv_files import file_verdicts, parse_lines, read_csv_folder, read_csv_lines, read_sales_csv
 from tillhouse.sources.inputs import read_dimensions, read_input
@@ -121,3 +123,19 @@ def test_a_complete_export_replaces_the_one_before(spark, tmp_path):
     assert rows_of(read_export(spark, folder), "transaction_id", "product_name") == [(2, name), (3, name)]
     months = sorted(month.name for month in (tmp_path / Path(path).name).glob("month=*"))
     assert months == ["month=2023-01", "month=undated"]
+
+
+def test_the_export_folder_loads_each_fact_once_and_a_line_break_costs_no_other(spark, tmp_path, caplog):
+    dimensions = {
+        RETAILER: frame(spark, RETAILER, []),
+        PRODUCT: frame(spark, PRODUCT, [(1, "Cap", "1"), (2, "two\nlines", "1")]),
+        LOCATION: frame(spark, LOCATION, [(1, "East", "Maine", "Bangor")]),
+    }
+    sales = [fact(n, invoice_date=f"2023-0{1 + n % 3}-01", units_sold=n) for n in range(99)]
+    facts = frame(spark, FACTS, [*sales, fact(99, product_id=2)]).repartition(8)
+    for _ in range(2):
+        export_sales(facts, dimensions, str(tmp_path / "exports"))
+    report = load_csv_folder(spark, str(tmp_path / "exports"), str(tmp_path / "warehouse"), EVERY_ROW)
+    assert rows_of(report.facts, "units_sold") == [(n,) for n in range(99)]
+    assert rows_of(report.files, "status") == [("broken",), ("ok",), ("ok",), ("ok",)]
+    assert "1 fact(s), the first being 99, have a line break" in caplog.text

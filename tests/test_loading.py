@@ -1,6 +1,7 @@
 """What loads leave in the warehouse, also when they fail, stop or run twice."""
 
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -16,11 +17,20 @@ from tillhouse.marts.upkeep import (
     apply_inserts,
     start_upkeep,
 )
+from tillhouse.operators.facts import unseen_inserts
 from tillhouse.operators.integrity import IntegrityError, check_integrity, require_valid_keys
 from tillhouse.plans import deliveries
 from tillhouse.plans.appending import REJECTED_INSERTS, append_checked
-from tillhouse.plans.csv_loading import FILE_LEDGER, LINE_PROBLEMS, load_csv_lines
-from tillhouse.plans.loading import EVERY_ROW, QUARANTINE, LoadOptions, MalformedFeedError, dry_run, load_sales
+from tillhouse.plans.csv_loading import FILE_LEDGER, LINE_PROBLEMS, load_csv_folder, load_csv_lines
+from tillhouse.plans.loading import (
+    EVERY_ROW,
+    QUARANTINE,
+    LoadOptions,
+    MalformedFeedError,
+    dry_run,
+    load_random_sample,
+    load_sales,
+)
 from tillhouse.plans.members import add_members, merge_duplicate_members, reprice_products
 from tillhouse.quality.values import STAGED_FEED, quarantine_feed
 from tillhouse.schemas import CSV_LINES, DIMENSIONS, FACTS, FEED, INSERTS, LOCATION, PRODUCT, RETAILER, TRACED_FACTS
@@ -219,3 +229,48 @@ def test_every_feed_row_is_either_staged_or_quarantined_unchanged(spark, odd_dat
     staged = warehouse.read(STAGED_FEED)
     assert rows_of(staged) == rows_of(read_valid_sales(spark, odd_data))
     assert rows_of(warehouse.read(QUARANTINE)) == rows_of(feed.join(staged, "row_seq", "left_anti"))
+
+
+def test_a_random_load_covers_the_strata_reaches_the_floor_and_repeats(spark, tmp_path):
+    rows = [feed_row(n, product_name=f"P{n // 2}", retailer_id=n) for n in range(800)]
+    feed = frame(spark, FEED, rows + [feed_row(n, city=None, state=None) for n in range(800, 900)])
+    report, drawn = load_random_sample(feed, str(tmp_path / "one"))
+    sample = rows_of(drawn, "sample_no", "is_top_up", "row_seq", "transaction_id")
+    assert [row[:2] for row in sample] == [(n, n > 400) for n in range(1, 501)]
+    assert {row_seq // 2 for _, _, row_seq, _ in sample[:400]} == set(range(400))
+    assert 160 < sum(row_seq % 2 for _, _, row_seq, _ in sample[:400]) < 240
+    assert len({row[2] for row in sample}) == 500 and all((row[3] is None) == (row[2] >= 800) for row in sample)
+    assert dict(rows_of(report.audit))["new_retailers"] == 800
+    assert rows_of(load_random_sample(feed.repartition(5), str(tmp_path / "two"))[1]) == rows_of(drawn)
+
+
+def test_a_piece_without_new_members_or_prices_writes_no_dimension_and_leaves_no_scratch(spark, warehouse):
+    def listing():
+        return [warehouse.folders(table) for table in (*DIMENSIONS, QUARANTINE)]
+
+    deliveries.load_piece(frame(spark, FEED, [feed_row(1)]), warehouse)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before, scratch = listing(), set(shared.glob("*/*"))
+    deliveries.load_piece(frame(spark, FEED, [feed_row(2)]), warehouse)
+    assert listing() == before and warehouse.read(FACTS).count() == 2
+    assert set(shared.glob("*/*")) <= scratch
+
+
+def test_each_file_is_audited_even_one_without_bytes(spark, tmp_path):
+    record = "Acme,101,5/1/2021,East,Maine,Portland,Cap,$10,2,$20,$6,30%,Online"
+    (inbox := tmp_path / "in box").mkdir()
+    (inbox / "a.csv").write_text("\n".join([HEADER, record, record]))
+    (inbox / "b +.csv").write_text("\n".join([HEADER, record, record.replace("Portland,Cap", ",Hat")]))
+    (inbox / "c 100%.csv").touch()
+    assert rows_of(load_csv_folder(spark, str(inbox), str(tmp_path / "warehouse")).file_audit) == [
+        ("a.csv", "ok", 2, 1, 1, 1, 1, 1, 1),
+        ("b +.csv", "ok", 2, 2, 2, 0, 1, 0, 1),
+        ("c 100%.csv", "bad_header", 0, 0, 0, 0, 0, 0, 0),
+    ]
+
+
+def test_scattered_and_large_batches_find_their_stored_ids(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.facts._MAX_BROADCAST_IDS", 10)
+    inserts = spark.range(6000).selectExpr("id * id * 100 - 5000 AS transaction_id", "id AS units_sold")
+    unseen = unseen_inserts(inserts, inserts.where("units_sold % 3 > 0"))
+    assert rows_of(unseen, "units_sold") == [(n,) for n in range(0, 6000, 3)]

@@ -39,11 +39,17 @@ def test_each_mart_scans_the_facts_once_and_only_for_its_columns(spark, data_dir
     assert fact_scans(market_totals(facts, locations, products)) == [measures | {"location_id"}]
 
 
-def test_a_batch_of_inserts_reads_only_its_span_of_stored_ids(spark, data_dir):
+def test_the_oldest_and_the_newest_id_in_one_batch_read_no_ids_between_them(spark, data_dir):
     [facts] = read_inputs(spark, data_dir, FACTS)
-    unseen = unseen_inserts(frame(spark, INSERTS, [fact(1500), fact(9000)]), facts)
+    oldest, newest = facts.selectExpr("min(transaction_id)", "max(transaction_id)").first()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        unseen = unseen_inserts(frame(spark, INSERTS, [fact(oldest), fact(newest), fact(newest + 1)]), facts)
+        plan = final_plan(unseen)
+    assert [row.transaction_id for row in unseen.collect()] == [newest + 1]
     assert fact_scans(unseen) == [{"transaction_id"}]
-    assert "GreaterThanOrEqual(transaction_id,1500), LessThanOrEqual(transaction_id,9000)" in final_plan(unseen)
+    bounds = re.findall(r"ThanOrEqual\(transaction_id,(\d+)\)", plan)
+    assert list(map(int, bounds)) == [oldest, oldest, newest, newest + 1]
+    assert not re.search("Aggregate|hashpartitioning", plan[plan.index("BroadcastExchange") :])
 
 
 def test_dimensions_are_broadcast_only_within_the_threshold(spark, data_dir):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import fact, frame, rows_of
 from tillhouse.runtime import concurrently, scratch_folder, scratch_scope, shared_folder, staged
-from tillhouse.schemas import FACTS, PRODUCT, STAR_SCHEMA
+from tillhouse.schemas import FACTS, PRODUCT, STAR_SCHEMA, TRACED_FACTS
 from tillhouse.sources.warehouse import BatchMark, ConcurrentChangeError, Warehouse
 
 
@@ -128,3 +128,14 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_small_appends_are_folded_and_keep_their_rows_and_the_highest_id(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.warehouse._MAX_SMALL_APPENDS", 3)
+    for n in range(1, 10):
+        with warehouse.change() as change:
+            assert (change.highest(FACTS, "transaction_id") or 0) == n - 1
+            change.append(TRACED_FACTS if n % 2 else FACTS, frame(spark, TRACED_FACTS, [fact(n, row_seq=n)]))
+        assert len(warehouse.folders(FACTS)) <= 4
+    stored = rows_of(warehouse.read(TRACED_FACTS), "transaction_id", "row_seq")
+    assert stored == [(n, n if n % 2 else None) for n in range(1, 10)]

@@ -13,7 +13,7 @@ from tillhouse.marts.refresh import refresh_marts
 from tillhouse.marts.snapshots import snapshot_market_performance
 from tillhouse.marts.views import publish_views
 from tillhouse.plans.csv_loading import load_csv_folder, rebuild_from_csv_folder
-from tillhouse.plans.loading import LOAD_AUDIT, LoadOptions
+from tillhouse.plans.loading import LOAD_COUNTS, LoadOptions, load_audit
 from tillhouse.schemas import DIMENSIONS, FACTS, LOCATION, PRODUCT, RETAILER, STAR_SCHEMA
 from tillhouse.sources.warehouse import Warehouse
 
@@ -76,7 +76,7 @@ def copy(built, warehouse):
 
 
 def test_row_counts(built):
-    assert dict(rows_of(built.read(LOAD_AUDIT), "stage", "row_count")) == {
+    assert dict(rows_of(load_audit(built.read(LOAD_COUNTS)), "stage", "row_count")) == {
         "read": 10,
         "valid": 10,
         "deduplicated": 9,

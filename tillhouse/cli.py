@@ -12,10 +12,13 @@ from tillhouse.marts.snapshots import snapshot_market_performance
 from tillhouse.marts.views import VIEWS, publish_views
 from tillhouse.operators.integrity import IntegrityError, check_integrity
 from tillhouse.plans.appending import append_checked
+from tillhouse.plans.corrections import correct_stored_facts, unload_delivery
 from tillhouse.plans.csv_loading import load_csv_folder, rebuild_from_csv_folder
 from tillhouse.plans.deliveries import delivery_report, load_new_deliveries
 from tillhouse.plans.export import export_sales
+from tillhouse.plans.live_views import keep_views_current
 from tillhouse.plans.loading import SAMPLED, LoadOptions, MalformedFeedError, load_sales
+from tillhouse.quality.reconciliation import reconcile_summaries
 from tillhouse.runtime import checkpointed
 from tillhouse.schemas import FACTS, FEED, INSERTS, Table
 from tillhouse.session import build_session
@@ -29,6 +32,7 @@ _POSITIONALS = {
     "csv_folder": "a folder of sales CSV files",
     "feed": "the Parquet path of a raw feed",
     "inserts": "the Parquet path of an insert log",
+    "delivery": "the source_file of a loaded delivery",
     "data_dir": "the folder of the input tables",
     "export_folder": "the folder that holds the exports",
 }
@@ -64,6 +68,7 @@ def _load_csv(spark: SparkSession, args: Arguments) -> None:
     """Load a folder of CSV files, refusing bad files whole."""
     report = load_csv_folder(spark, args.csv_folder, args.warehouse, _options(args))
     _show(report.files.orderBy("file_name"), args)
+    _show(report.file_audit.orderBy("file_name"), args)
     _show(report.audit, args)
 
 
@@ -98,6 +103,29 @@ def _append(spark: SparkSession, args: Arguments) -> None:
     _show(judged.groupBy("outcome").count(), args)
 
 
+def _unload(spark: SparkSession, args: Arguments) -> None:
+    """Take a delivery's facts out again, and restate the summaries."""
+    print(f"Removed {unload_delivery(spark, args.warehouse, args.delivery)} fact(s).")
+
+
+def _correct(spark: SparkSession, args: Arguments) -> None:
+    """Give stored facts the amounts with which a feed resends them, and restate the summaries."""
+    _show(correct_stored_facts(_read(spark, args.feed, FEED), args.warehouse).groupBy("is_changed").count(), args)
+
+
+def _keep_current(spark: SparkSession, args: Arguments) -> None:
+    """Build both marts, and from now on update them with every change."""
+    keep_views_current(Warehouse.open(spark, args.warehouse), args.database)
+
+
+def _reconcile(spark: SparkSession, args: Arguments) -> None:
+    """List the summary rows that disagree with the facts, and fail if there are any."""
+    findings = checkpointed(reconcile_summaries(spark, args.warehouse))
+    _show(findings, args)
+    if not findings.isEmpty():
+        raise SystemExit("The summaries disagree with the facts.")
+
+
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the marts and the daily summary, and print their control totals."""
     _show(refresh_marts(Warehouse.open(spark, args.warehouse), args.database), args)
@@ -174,13 +202,17 @@ def _parser() -> argparse.ArgumentParser:
     _add_load_options(command("load-feed", _load_feed, "feed", "warehouse"))
     command("load-deliveries", _load_deliveries, "feed", "warehouse")
     command("append", _append, "inserts", "warehouse")
+    command("unload", _unload, "delivery", "warehouse")
+    command("correct", _correct, "feed", "warehouse")
 
     command("refresh", _refresh, "warehouse").add_argument("--database", help="publish the views in it")
+    command("keep-current", _keep_current, "warehouse").add_argument("--database", help="publish the views in it")
     snapshot = command("snapshot", _snapshot, "warehouse")
     snapshot.add_argument("dates", nargs="*", type=date.fromisoformat, help="ISO dates; by default today")
     snapshot.add_argument("--inserts", help=_POSITIONALS["inserts"])
     command("view", _view, "warehouse").add_argument("name", choices=[view.name for view in VIEWS])
     command("check", _check, "warehouse")
+    command("reconcile", _reconcile, "warehouse")
     command("export", _export, "warehouse", "export_folder")
     command("unused", _unused, "warehouse")
     return parser

@@ -8,6 +8,9 @@ from tillhouse.schemas import MONEY, Table
 
 DAILY_SALES = Table("daily_sales", {"sale_date": "date", "total_daily_sales": MONEY})
 
+# What an update of the known dates left out. The next merge adds it, and so equals a rebuild again.
+SKIPPED_SALES = Table("daily_sales_skipped", DAILY_SALES.types)
+
 
 def _amounts(facts: DataFrame) -> DataFrame:
     return facts.select(invoice_day().alias("sale_date"), F.col("total_sales").alias("total_daily_sales"))

@@ -46,21 +46,20 @@ def add_up_market_totals(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame
     return totals.groupBy(*by, "region", "is_matched").agg(*sums)
 
 
-def market_totals(
-    facts: DataFrame, locations: DataFrame, products: DataFrame, by: Sequence[str] = ()
-) -> DataFrame:
-    """Unrounded sums per region, in one pass over the facts.
+def _regions(locations: DataFrame) -> DataFrame:
+    return locations.select("location_id", "region", F.lit(True).alias("has_location"))
+
+
+def regional_product_sums(facts: DataFrame, locations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Unrounded sums per region and product id. They hold no price, so they stay true when a product is repriced.
 
-    Facts that miss a dimension stay, with ``is_matched`` false, because market shares are taken of all
-    sales. Prices are joined to sums per region and product rather than to facts: a sale's margin per unit
-    is its unit price less the stored price, so it can be summed without them.
+    A ``location_id`` is kept only where it has no entry, since it may get one later.
     """
-    regions = locations.select("location_id", "region", F.lit(True).alias("has_location"))
-    prices = products.select("product_id", "price_per_unit", F.lit(True).alias("has_product"))
     sales, units = F.col("total_sales"), F.col("units_sold")
-    per_product = (
-        facts.join(regions, "location_id", "left")
-        .groupBy(*by, "region", "has_location", "product_id")
+    return (
+        facts.join(_regions(locations), "location_id", "left")
+        .withColumn("location_id", F.when(F.col("has_location").isNull(), F.col("location_id")))
+        .groupBy(*by, "region", "has_location", "location_id", "product_id")
         .agg(
             F.count("*").alias("fact_count"),
             F.sum(sales).alias("total_sales"),
@@ -69,6 +68,21 @@ def market_totals(
             count_per_unit(sales, units).alias("unit_price_count"),
         )
     )
+
+
+def with_new_locations(sums: DataFrame, locations: DataFrame) -> DataFrame:
+    """Give stored ``regional_product_sums`` the regions of the entries that were added since."""
+    placed = sums.where(F.col("location_id").isNull())
+    waiting = sums.dropna(subset=["location_id"]).drop("region", "has_location")
+    return placed.unionByName(waiting.join(_regions(locations), "location_id", "left"))
+
+
+def priced_totals(per_product: DataFrame, products: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Unrounded sums per region for ``regional_product_sums``, at the products' present prices.
+
+    A sale's margin per unit is its unit price less the stored price, so it can be summed without the facts.
+    """
+    prices = products.select("product_id", "price_per_unit", F.lit(True).alias("has_product"))
     price, count = F.col("price_per_unit"), F.col("unit_price_count")
     with_margins = per_product.join(prices, "product_id", "left").withColumns(
         {
@@ -80,6 +94,16 @@ def market_totals(
     return add_up_market_totals(with_margins, by)
 
 
+def market_totals(
+    facts: DataFrame, locations: DataFrame, products: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """Unrounded sums per region, in one pass over the facts.
+
+    Facts that miss a dimension stay, with ``is_matched`` false, because market shares are taken of all sales.
+    """
+    return priced_totals(regional_product_sums(facts, locations, by), products, by)
+
+
 def share_of_total(summary: DataFrame, value: str, by: Sequence[str] = ()) -> Column:
     """A row's percentage, to two places, of ``value`` over the whole summary or over its rows with equal ``by``."""
     whole = F.sum(value).over(Window.partitionBy(*by)) if by else summary.agg(F.sum(value)).scalar()

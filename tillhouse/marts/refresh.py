@@ -6,18 +6,21 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.marts.daily import DAILY_SALES, daily_sales
+from tillhouse.marts.daily import DAILY_SALES
 from tillhouse.marts.market import MARKET_PERFORMANCE, market_performance
 from tillhouse.marts.product import PRODUCT_ANALYTICS, product_analytics
-from tillhouse.marts.upkeep import LIFECYCLE_WATCH
-from tillhouse.marts.views import (
-    MARKET_PENETRATION,
-    PRODUCT_LIFECYCLE_PROFITABILITY,
-    publish_view,
-    publish_views,
+from tillhouse.marts.upkeep import (
+    DAILY_SUMMARY,
+    LIFECYCLE_WATCH,
+    MARKET_MART,
+    PRODUCT_MART,
+    kept_summaries,
+    start_upkeep,
 )
+from tillhouse.marts.views import MARKET_PENETRATION, PRODUCT_LIFECYCLE_PROFITABILITY, publish_views
 from tillhouse.runtime import concurrently
 from tillhouse.schemas import FACTS, LOCATION, MONEY, PRODUCT
+from tillhouse.sources.views import publish_view
 from tillhouse.sources.warehouse import Change, Warehouse
 
 
@@ -32,9 +35,24 @@ def refresh_market_performance(tables: Warehouse | Change) -> DataFrame:
     return tables.replace(MARKET_PERFORMANCE, mart)
 
 
-def refresh_daily_sales(tables: Warehouse | Change) -> DataFrame:
+def refresh_daily_sales(warehouse: Warehouse) -> DataFrame:
     """Replace the daily summary, and return it as stored."""
-    return tables.replace(DAILY_SALES, daily_sales(tables.read(FACTS)))
+    start_upkeep(warehouse, DAILY_SUMMARY)
+    return warehouse.read(DAILY_SALES)
+
+
+def restate_summaries(change: Change) -> None:
+    """Rebuild every summary and mart that the warehouse holds, after stored facts were altered or removed.
+
+    Sums could be taken back, but a first sale or a total without values can be found only among the facts.
+    """
+    kept = kept_summaries(change)
+    steps = [summary.build for summary in kept]
+    if change.has(PRODUCT_ANALYTICS) and PRODUCT_MART not in kept:
+        steps.append(refresh_product_analytics)
+    if change.has(MARKET_PERFORMANCE) and MARKET_MART not in kept:
+        steps.append(refresh_market_performance)
+    concurrently(change.spark, *[partial(step, change) for step in steps])
 
 
 def control_totals(outputs: Mapping[str, DataFrame]) -> DataFrame:
@@ -52,7 +70,7 @@ def control_totals(outputs: Mapping[str, DataFrame]) -> DataFrame:
 
 def write_marts(change: Change) -> None:
     """Replace both marts and the daily summary. A lifecycle watch, if one is kept, starts over from here."""
-    steps = [refresh_product_analytics, refresh_market_performance, refresh_daily_sales]
+    steps = [refresh_product_analytics, refresh_market_performance, DAILY_SUMMARY.build]
     if change.has(LIFECYCLE_WATCH.table):
         steps.append(LIFECYCLE_WATCH.build)
     concurrently(change.spark, *[partial(step, change) for step in steps])

@@ -2,7 +2,8 @@
 
 Every job adds facts through ``append_facts``, which updates whichever of these summaries the warehouse
 holds in the same change. Facts and summaries thus never disagree, and the fact table itself records what
-has been counted: a redelivered or replayed insert finds its id there and changes nothing.
+has been counted: a redelivered or replayed insert finds its id there and changes nothing. A job that changes
+a dimension without adding facts calls ``follow_dimensions`` to the same end.
 """
 
 from collections.abc import Callable
@@ -14,11 +15,19 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import MONEY_SUM, PER_UNIT_SUM
 from tillhouse.functions.sales import lifecycle_stage
-from tillhouse.marts.daily import DAILY_SALES, daily_sales, merge_daily_sales, update_known_dates
+from tillhouse.marts.daily import DAILY_SALES, SKIPPED_SALES, daily_sales, merge_daily_sales, update_known_dates
+from tillhouse.marts.market import (
+    MARKET_PERFORMANCE,
+    MARKET_SUMS,
+    market_mart,
+    priced_totals,
+    regional_product_sums,
+    with_new_locations,
+)
 from tillhouse.marts.product import PRODUCT_ANALYTICS, product_mart, product_totals
 from tillhouse.operators.facts import unseen_inserts
-from tillhouse.runtime import checkpointed, concurrently
-from tillhouse.schemas import FACTS, INSERTS, PRODUCT, TRACED_FACTS, Table
+from tillhouse.runtime import checkpointed, concurrently, scratch_scope
+from tillhouse.schemas import FACTS, INSERTS, LOCATION, PRODUCT, TRACED_FACTS, Table
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.streams import split_into_batches
 from tillhouse.sources.warehouse import BatchMark, Change, Warehouse
@@ -32,6 +41,10 @@ _PRODUCT_SUMS = {
 }
 PRODUCT_TOTALS = Table("product_totals", {"product_id": "bigint", "date_first_sold": "date"} | _PRODUCT_SUMS)
 
+_REGIONAL_KEYS = {"region": "string", "has_location": "boolean", "location_id": "bigint", "product_id": "bigint"}
+_REGIONAL_SUMS = {column: sql_type for column, sql_type in MARKET_SUMS.items() if "margin" not in column}
+REGIONAL_TOTALS = Table("regional_product_totals", _REGIONAL_KEYS | _REGIONAL_SUMS)
+
 BASELINE_UNITS = Table("lifecycle_baseline_units", {"product_id": "bigint", "previous_units": "bigint"})
 ADDED_UNITS = Table("lifecycle_added_units", {"product_id": "bigint", "units_sold": "bigint"})
 STAGE_MOVES = Table(
@@ -48,24 +61,38 @@ STAGE_MOVES = Table(
 
 @dataclass(frozen=True)
 class Summary:
-    """A stored result that can follow the facts. It does so from the moment its ``table`` exists."""
+    """A stored result that can follow the facts. It does so from the moment its ``table`` exists.
+
+    It is made from all facts by ``build``, takes new facts by ``merge``, and new dimensions by ``derive``.
+    """
 
     table: Table
     build: Callable[[Change], None]
     merge: Callable[[Change, DataFrame], None]
+    derive: Callable[[Change], None] | None = None
+
+
+def _store_daily_summary(change: Change, days: DataFrame) -> None:
+    change.replace(DAILY_SALES, days)
+    change.declare(SKIPPED_SALES)
 
 
 def _build_daily_summary(change: Change) -> None:
-    change.replace(DAILY_SALES, daily_sales(change.read(FACTS)))
+    _store_daily_summary(change, daily_sales(change.read(FACTS)))
 
 
 def _merge_daily_summary(change: Change, new_facts: DataFrame) -> None:
-    change.replace(DAILY_SALES, merge_daily_sales(change.read(DAILY_SALES), new_facts))
+    so_far = change.read(DAILY_SALES).union(change.read(SKIPPED_SALES))
+    _store_daily_summary(change, merge_daily_sales(so_far, new_facts))
+
+
+def _derive_product_mart(change: Change) -> None:
+    change.replace(PRODUCT_ANALYTICS, product_mart(change.read(PRODUCT_TOTALS), change.read(PRODUCT)))
 
 
 def _store_product_mart(change: Change, totals: DataFrame) -> None:
-    stored = change.replace(PRODUCT_TOTALS, totals)
-    change.replace(PRODUCT_ANALYTICS, product_mart(stored, change.read(PRODUCT)))
+    change.replace(PRODUCT_TOTALS, totals)
+    _derive_product_mart(change)
 
 
 def _build_product_mart(change: Change) -> None:
@@ -80,6 +107,23 @@ def _merge_product_mart(change: Change, new_facts: DataFrame) -> None:
     _store_product_mart(change, both.groupBy("product_id").agg(first_sold, *sums))
 
 
+def _derive_market_mart(change: Change) -> None:
+    sums = with_new_locations(change.read(REGIONAL_TOTALS), change.read(LOCATION))
+    change.replace(MARKET_PERFORMANCE, market_mart(checkpointed(priced_totals(sums, change.read(PRODUCT)))))
+
+
+def _build_market_mart(change: Change) -> None:
+    change.replace(REGIONAL_TOTALS, regional_product_sums(change.read(FACTS), change.read(LOCATION)))
+    _derive_market_mart(change)
+
+
+def _merge_market_mart(change: Change, new_facts: DataFrame) -> None:
+    both = change.read(REGIONAL_TOTALS).unionByName(regional_product_sums(new_facts, change.read(LOCATION)))
+    sums = [F.sum(column).alias(column) for column in _REGIONAL_SUMS]
+    change.replace(REGIONAL_TOTALS, both.groupBy(*_REGIONAL_KEYS).agg(*sums))
+    _derive_market_mart(change)
+
+
 def _build_lifecycle_watch(change: Change) -> None:
     units = change.read(FACTS).groupBy("product_id").agg(F.sum("units_sold").alias("previous_units"))
     change.replace(BASELINE_UNITS, units)
@@ -100,30 +144,44 @@ def stage_moves(baseline: DataFrame, added: DataFrame, products: DataFrame) -> D
     )
 
 
+def _derive_stage_moves(change: Change) -> None:
+    change.replace(STAGE_MOVES, stage_moves(*map(change.read, (BASELINE_UNITS, ADDED_UNITS, PRODUCT))))
+
+
 def _merge_lifecycle_watch(change: Change, new_facts: DataFrame) -> None:
     both = change.read(ADDED_UNITS).unionByName(new_facts.select(*ADDED_UNITS.columns))
     units = both.groupBy("product_id").agg(F.sum("units_sold").alias("units_sold"))
-    added = change.replace(ADDED_UNITS, units)
-    change.replace(STAGE_MOVES, stage_moves(change.read(BASELINE_UNITS), added, change.read(PRODUCT)))
+    change.replace(ADDED_UNITS, units)
+    _derive_stage_moves(change)
 
 
 DAILY_SUMMARY = Summary(DAILY_SALES, _build_daily_summary, _merge_daily_summary)
 
 # The product mart, derived from unrounded sums that are stored beside it.
-PRODUCT_MART = Summary(PRODUCT_TOTALS, _build_product_mart, _merge_product_mart)
+PRODUCT_MART = Summary(PRODUCT_TOTALS, _build_product_mart, _merge_product_mart, _derive_product_mart)
+
+# The market mart, likewise.
+MARKET_MART = Summary(REGIONAL_TOTALS, _build_market_mart, _merge_market_mart, _derive_market_mart)
 
 # The list of products whose lifecycle stage has moved since the marts were last refreshed.
-LIFECYCLE_WATCH = Summary(STAGE_MOVES, _build_lifecycle_watch, _merge_lifecycle_watch)
+LIFECYCLE_WATCH = Summary(STAGE_MOVES, _build_lifecycle_watch, _merge_lifecycle_watch, _derive_stage_moves)
 
 
 def kept_summaries(change: Change) -> list[Summary]:
-    return [summary for summary in (DAILY_SUMMARY, PRODUCT_MART, LIFECYCLE_WATCH) if change.has(summary.table)]
+    summaries = (DAILY_SUMMARY, PRODUCT_MART, MARKET_MART, LIFECYCLE_WATCH)
+    return [summary for summary in summaries if change.has(summary.table)]
 
 
-def start_upkeep(warehouse: Warehouse, summary: Summary) -> None:
-    """Build the summary from all stored facts. From then on, every append keeps it current."""
-    with warehouse.change() as change:
-        summary.build(change)
+def start_upkeep(warehouse: Warehouse, *summaries: Summary) -> None:
+    """Build the summaries from all stored facts. From then on, every change keeps them current."""
+    with scratch_scope(warehouse.spark), warehouse.change() as change:
+        concurrently(change.spark, *[partial(summary.build, change) for summary in summaries])
+
+
+def follow_dimensions(change: Change) -> None:
+    """Restate the kept summaries at the change's prices and entries, without reading a fact."""
+    steps = [partial(summary.derive, change) for summary in kept_summaries(change) if summary.derive]
+    concurrently(change.spark, *steps)
 
 
 def append_facts(change: Change, facts: DataFrame, leave: Summary | None = None) -> DataFrame:
@@ -136,7 +194,7 @@ def append_facts(change: Change, facts: DataFrame, leave: Summary | None = None)
 
 def apply_inserts(warehouse: Warehouse, inserts: DataFrame, mark: BatchMark | None = None) -> DataFrame:
     """Take in a batch of the insert log, each id once and whatever it points at; return what was new."""
-    with warehouse.change(mark) as change:
+    with scratch_scope(warehouse.spark), warehouse.change(mark) as change:
         return append_facts(change, unseen_inserts(inserts, change.read(FACTS)))
 
 
@@ -147,6 +205,8 @@ def update_known_daily_sales(warehouse: Warehouse, inserts: DataFrame) -> DataFr
         new_facts = append_facts(change, unseen_inserts(inserts, change.read(FACTS)), leave=DAILY_SUMMARY)
         report = checkpointed(update_known_dates(summary, new_facts))
         change.replace(DAILY_SALES, report)
+        offered = merge_daily_sales(change.read(SKIPPED_SALES), new_facts)
+        change.replace(SKIPPED_SALES, offered.join(summary, "sale_date", "left_anti"))
     return report
 
 

@@ -1,24 +1,13 @@
 """The two views that analysts query. They show the stored marts, not the facts."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
 from tillhouse.marts.market import MARKET_PERFORMANCE
 from tillhouse.marts.product import PRODUCT_ANALYTICS
-from tillhouse.schemas import PRODUCT, Table
+from tillhouse.schemas import PRODUCT
+from tillhouse.sources.views import View, publish_view
 from tillhouse.sources.warehouse import Warehouse
 
-
-@dataclass(frozen=True)
-class View:
-    """A named query, in which ``{name}`` stands for one of its warehouse tables."""
-
-    name: str
-    tables: tuple[Table, ...]
-    query: str
-
-
 PRODUCT_LIFECYCLE_PROFITABILITY = View(
     "product_lifecycle_profitability",
     (PRODUCT_ANALYTICS, PRODUCT),
@@ -34,34 +23,6 @@ MARKET_PENETRATION = View("market_penetration", (MARKET_PERFORMANCE,), "SELECT *
 VIEWS = (PRODUCT_LIFECYCLE_PROFITABILITY, MARKET_PENETRATION)
 
 
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
-
-
-def _as_subquery(warehouse: Warehouse, table: Table) -> str:
-    """SQL that reads the table's current folders. Its first, empty branch fixes the column types."""
-    nulls = ", ".join(f"CAST(NULL AS {sql_type}) AS {column}" for column, sql_type in table.types.items())
-    columns = ", ".join(table.columns)
-    scans = [f"SELECT {columns} FROM parquet.{_quoted(folder)}" for folder in warehouse.folders(table)]
-    return "(" + " UNION ALL ".join([f"SELECT {nulls} WHERE false", *scans]) + ")"
-
-
-def publish_view(warehouse: Warehouse, view: View, database: str | None = None) -> DataFrame:
-    """Point the named view at the tables as they are stored now, and return its rows.
-
-    The view belongs to this session, or to everyone who shares the catalog if a ``database`` is given.
-    """
-    spark = warehouse.spark
-    if database is None:
-        tables = {table.name: warehouse.read(table) for table in view.tables}
-        spark.sql(view.query, **tables).createOrReplaceTempView(view.name)
-        return spark.table(view.name)
-    name = f"{_quoted(database)}.{view.name}"
-    subqueries = {table.name: _as_subquery(warehouse, table) for table in view.tables}
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {view.query.format(**subqueries)}")
-    return spark.table(name)
-
-
 def publish_views(warehouse: Warehouse, database: str | None = None) -> dict[str, DataFrame]:
     """Publish both views, and return them by name."""
     return {view.name: publish_view(warehouse, view, database) for view in VIEWS}

@@ -5,6 +5,7 @@ change, and a key that is stored more than once stands for its highest id.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,17 +67,16 @@ def absent_members(
 def new_entries(
     stored: DataFrame, incoming: DataFrame, dimension: Dimension, order: Sequence[str] = FEED_ORDER
 ) -> DataFrame:
-    """An entry for each absent member, numbered in order of first appearance."""
+    """An entry for each absent member, numbered in the order of ``first_seen``."""
     absent = absent_members(stored, incoming, dimension, order)
-    numbered = assign_surrogate_keys(absent, stored, dimension.id_column, ["first_seen"])
-    return numbered.select(dimension.id_column, *dimension.natural_key)
+    return assign_surrogate_keys(absent, stored, dimension.id_column, ["first_seen"])
 
 
 def insert_if_absent(
     stored: DataFrame, incoming: DataFrame, dimension: Dimension, order: Sequence[str] = FEED_ORDER
 ) -> DataFrame:
     """The stored entries as they are and the new ones, told apart by ``is_new``."""
-    added = new_entries(stored, incoming, dimension, order).withColumn("is_new", F.lit(True))
+    added = new_entries(stored, incoming, dimension, order).drop("first_seen").withColumn("is_new", F.lit(True))
     return stored.withColumn("is_new", F.lit(False)).unionByName(added, allowMissingColumns=True)
 
 
@@ -94,26 +94,37 @@ def latest_prices(rows: DataFrame, order: Sequence[str] = FEED_ORDER) -> DataFra
     )
 
 
-def upsert_products(stored: DataFrame, prices: DataFrame) -> DataFrame:
-    """The product dimension after taking in ``latest_prices``, with each entry's ``outcome``.
+class ProductChanges(NamedTuple):
+    """The ``inserted`` entries with their ``first_seen``, and the ``repriced`` ids with their ``new_price``."""
 
-    A known name keeps its id and takes the new price; an unknown name gets the next id.
-    """
-    known_ids = latest_key_map(stored, PRODUCT).drop("entry_count")
-    offers = checkpointed(prices.drop("last_seen").join(known_ids, "product_name", "left"))
+    inserted: DataFrame
+    repriced: DataFrame
 
-    unknown = offers.where(F.col("product_id").isNull()).drop("product_id")
-    inserted = assign_surrogate_keys(unknown, stored, "product_id", ["first_seen"]).withColumns(
-        {"price_per_unit": F.col("new_price"), "outcome": F.lit("inserted")}
-    )
+    def applied_to(self, stored: DataFrame) -> DataFrame:
+        """The whole dimension afterwards, with each entry's ``outcome``."""
+        is_repriced = F.col("outcome").isNotNull()
+        kept = stored.join(self.repriced.withColumn("outcome", F.lit("updated")), "product_id", "left").withColumns(
+            {
+                "price_per_unit": F.when(is_repriced, F.col("new_price")).otherwise(F.col("price_per_unit")),
+                "outcome": F.coalesce("outcome", F.lit("unchanged")),
+            }
+        )
+        return kept.select(*PRODUCT.columns, "outcome").union(self.inserted.select(*PRODUCT.columns, F.lit("inserted")))
 
-    known = offers.dropna(subset=["product_id"]).select("product_id", F.struct("new_price").alias("offer"))
-    repriced = F.col("offer").isNotNull() & ~F.col("offer.new_price").eqNullSafe(F.col("price_per_unit"))
-    kept = stored.join(known, "product_id", "left").withColumns(
-        {
-            "price_per_unit": F.when(repriced, F.col("offer.new_price")).otherwise(F.col("price_per_unit")),
-            "outcome": F.when(repriced, "updated").otherwise("unchanged"),
-        }
+
+def product_changes(stored: DataFrame, prices: DataFrame) -> ProductChanges:
+    """What ``latest_prices`` change: a known name takes the new price, and an unknown name gets the next id."""
+    known = stored.groupBy("product_name").agg(
+        F.max("product_id").alias("product_id"), F.max_by("price_per_unit", "product_id").alias("old_price")
     )
-    columns = [*PRODUCT.columns, "outcome"]
-    return kept.select(*columns).unionByName(inserted.select(*columns))
+    is_unknown = F.col("product_id").isNull()
+    offers = prices.drop("last_seen").join(known, "product_name", "left")
+    offers = checkpointed(offers.where(is_unknown | ~F.col("new_price").eqNullSafe(F.col("old_price"))))
+    unknown = offers.where(is_unknown).select("product_name", F.col("new_price").alias("price_per_unit"), "first_seen")
+    inserted = assign_surrogate_keys(unknown, stored, "product_id", ["first_seen"])
+    return ProductChanges(inserted, offers.where(~is_unknown).select("product_id", "new_price"))
+
+
+def upsert_products(stored: DataFrame, prices: DataFrame) -> DataFrame:
+    """The product dimension after taking in ``latest_prices``, with each entry's ``outcome``."""
+    return product_changes(stored, prices).applied_to(stored)

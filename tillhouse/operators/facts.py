@@ -1,22 +1,31 @@
 """Between sales rows, which name their retailer, product and place, and facts, which point at them."""
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.cleaning import conform_to_schema, drop_null_keys
 from tillhouse.operators.dimensions import FEED_ORDER, latest_key_map
-from tillhouse.operators.joins import enrich, unlisted
+from tillhouse.operators.joins import enrich
 from tillhouse.operators.ordering import number_by_sequence, number_rows
 from tillhouse.operators.sampling import dedup_keep_first
-from tillhouse.schemas import FACTS, LOCATION, PRODUCT, TRACED_FACTS, Dimension
+from tillhouse.schemas import LOCATION, PRODUCT, TRACED_FACTS, Dimension
 
 Dimensions = Mapping[Dimension, DataFrame]
 
 # A sale needs all of these to become a fact. It does not need a retailer.
 FACT_KEYS = (*PRODUCT.natural_key, *LOCATION.natural_key)
 
+# Bounds on the blocks of ids that are collected from a batch, the ranges pushed into a scan, and the ids broadcast.
+_MAX_ID_BLOCKS = 4096
+_MAX_ID_RANGES = 64
+_MAX_BROADCAST_IDS = 1_000_000
+
 
 def resolve_keys(sales: DataFrame, dimensions: Dimensions, row_id: str = "row_seq") -> DataFrame:
     """Add each dimension's id for the row's natural key; null on a miss. Never multiplies rows."""
@@ -57,20 +66,38 @@ def build_facts(numbered_sales: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 
 def distinct_inserts(inserts: DataFrame) -> DataFrame:
-    """One row per transaction id of an at-least-once log, with its number of ``deliveries``."""
-    return dedup_keep_first(inserts, ["transaction_id"], "inserted_at", count_as="deliveries")
+    """One row per transaction id of an at-least-once log, with its number of ``deliveries``. Those are copies."""
+    return dedup_keep_first(inserts, ["transaction_id"], F.lit(0), count_as="deliveries")
+
+
+def _id_ranges(inserts: DataFrame) -> tuple[list[tuple[int, int]], int]:
+    """Ranges that cover the batch's ids and leave out its widest gaps, and the batch's number of rows."""
+    measures = F.min("transaction_id").alias("low"), F.max("transaction_id").alias("high"), F.count("*").alias("rows")
+    for bits in range(6, 64, 8):
+        by_block = inserts.groupBy(F.shiftright("transaction_id", bits)).agg(*measures)
+        if len(blocks := by_block.orderBy("low").limit(_MAX_ID_BLOCKS + 1).collect()) <= _MAX_ID_BLOCKS:
+            break
+    gaps = {n: blocks[n].low - blocks[n - 1].high for n in range(1, len(blocks))}
+    cuts = nlargest(_MAX_ID_RANGES - 1, (n for n in gaps if gaps[n] > 2**bits), gaps.get)
+    ranges = [(blocks[start].low, blocks[stop - 1].high) for start, stop in pairwise(sorted({0, *cuts, len(blocks)}))]
+    return ranges, sum(block.rows for block in blocks)
 
 
-def ids_in_span(stored: DataFrame, inserts: DataFrame) -> DataFrame:
-    """The stored transaction ids between the lowest and the highest id of ``inserts``.
+def with_is_stored(offered: DataFrame, inserts: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add to ``offered``, which has the ids of ``inserts``, whether ``stored`` holds the row's transaction id.
 
-    Ids rise in load order, so Parquet statistics let the scan skip nearly all of a large table.
+    Ids rise in load order, so Parquet statistics let the scan skip all but the ranges that the batch touches.
+    Unless the batch is huge, its ids are then broadcast, and no stored id is shuffled.
     """
-    lowest, highest = inserts.agg(F.min("transaction_id"), F.max("transaction_id")).first()
-    return stored.select("transaction_id").where(F.col("transaction_id").between(lowest, highest))
+    ranges, rows = _id_ranges(inserts)
+    is_near = reduce(operator.or_, [F.col("transaction_id").between(*bounds) for bounds in ranges], F.lit(False))
+    known = stored.select("transaction_id", F.lit(True).alias("is_stored")).where(is_near)
+    if rows <= _MAX_BROADCAST_IDS:
+        known = F.broadcast(known.join(F.broadcast(inserts.select("transaction_id")), "transaction_id", "left_semi"))
+    return offered.join(known, "transaction_id", "left").fillna({"is_stored": False})
 
 
 def unseen_inserts(inserts: DataFrame, stored: DataFrame) -> DataFrame:
     """The inserts whose transaction id is not in ``stored``, each id once."""
-    unseen = unlisted(distinct_inserts(inserts), ids_in_span(stored, inserts), ["transaction_id"])
-    return unseen.select(*FACTS.columns, "inserted_at")
+    unseen = with_is_stored(distinct_inserts(inserts), inserts, stored).where(~F.col("is_stored"))
+    return unseen.select(*inserts.columns)

@@ -13,53 +13,57 @@ class IntegrityError(Exception):
     """Rows that were about to be published break a key rule."""
 
 
-def _verdict(counts: DataFrame, table_name: str, column: str, kind: str, violations: Column) -> DataFrame:
-    null_rows = F.when(F.col(column).isNull(), F.col("count"))
-    return counts.agg(
-        F.lit(table_name).alias("table_name"),
-        F.lit(column).alias("column_name"),
-        F.lit(kind).alias("check_kind"),
-        F.coalesce(F.sum(violations), F.lit(0)).alias("violations"),
-        F.coalesce(F.sum(null_rows), F.lit(0)).alias("null_rows"),
+def check_keys(rows: DataFrame, table_name: str, primary_key: str, dimensions: Dimensions) -> DataFrame:
+    """The verdicts on a table's own key and on its key into each dimension, from one scan.
+
+    The primary key is violated by rows with a null and by the surplus rows of a repeated id. Those are counted
+    in bitmaps of 64 ids each, which is all that is shuffled. A foreign key is violated by rows that point at no
+    entry; there a null is no violation.
+    """
+    columns = [primary_key, *(dimension.id_column for dimension in dimensions)]
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(primary_key).bitwiseAND(63).cast("int"))
+    keys = F.array(F.shiftright(primary_key, 6), *columns[1:])
+    counts = (
+        rows.select(F.posexplode(keys).alias("check", "key"), own_bit.alias("bit"))
+        .groupBy("check", "key")
+        .agg(F.count("*").alias("rows"), F.bit_count(F.bit_or("bit")).alias("ids"))
     )
-
-
-def check_primary_key(rows: DataFrame, table_name: str, column: str) -> DataFrame:
-    """One row that counts the rows with a null key and the surplus rows of repeated keys."""
-    surplus = F.col("count") - F.col(column).isNotNull().cast("int")
-    return _verdict(rows.groupBy(column).count(), table_name, column, "primary_key", surplus)
-
-
-def check_foreign_key(rows: DataFrame, table_name: str, column: str, parent: DataFrame) -> DataFrame:
-    """One row that counts the rows pointing at no row of ``parent``. A null is no violation."""
-    parent_ids = parent.select(column, F.lit(True).alias("has_parent"))
-    counts = rows.groupBy(column).count().join(parent_ids, column, "left")
-    orphans = F.when(F.col(column).isNotNull() & F.col("has_parent").isNull(), F.col("count"))
-    return _verdict(counts, table_name, column, "foreign_key", orphans)
-
-
-def check_facts(facts: DataFrame, table_name: str, dimensions: Dimensions) -> DataFrame:
-    """The verdicts on a fact table's own key and on its key into each dimension."""
-    foreign_keys = [
-        check_foreign_key(facts, table_name, dimension.id_column, entries)
-        for dimension, entries in dimensions.items()
+    faults = [F.col("rows") - F.col("ids")]
+    if dimensions:
+        parents = [
+            entries.select(F.lit(check).alias("check"), F.col(dimension.id_column).alias("key"))
+            for check, (dimension, entries) in enumerate(dimensions.items(), 1)
+        ]
+        known = reduce(DataFrame.union, parents).withColumn("has_parent", F.lit(True))
+        counts = counts.join(known, ["check", "key"], "left")
+        faults += [F.when(F.col("key").isNotNull() & F.col("has_parent").isNull(), F.col("rows"))] * len(parents)
+
+    def total(check: int, value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("check") == check, value)), F.lit(0))
+
+    verdicts = [
+        F.struct(
+            F.lit(table_name).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.lit("foreign_key" if check else "primary_key").alias("check_kind"),
+            total(check, faults[check]).alias("violations"),
+            total(check, F.when(F.col("key").isNull(), F.col("rows"))).alias("null_rows"),
+        )
+        for check, column in enumerate(columns)
     ]
-    return reduce(DataFrame.unionByName, foreign_keys, check_primary_key(facts, table_name, "transaction_id"))
+    return counts.agg(F.array(verdicts).alias("verdicts")).select(F.inline("verdicts"))
 
 
 def check_integrity(dimensions: Dimensions, fact_tables: Mapping[str, DataFrame]) -> DataFrame:
     """A verdict on every key of the dimensions and of the named fact tables."""
-    checks = [
-        check_primary_key(entries, dimension.name, dimension.id_column)
-        for dimension, entries in dimensions.items()
-    ]
-    checks += [check_facts(facts, name, dimensions) for name, facts in fact_tables.items()]
+    checks = [check_keys(rows, dimension.name, dimension.id_column, {}) for dimension, rows in dimensions.items()]
+    checks += [check_keys(facts, name, "transaction_id", dimensions) for name, facts in fact_tables.items()]
     return reduce(DataFrame.unionByName, checks)
 
 
 def require_valid_keys(facts: DataFrame, dimensions: Dimensions) -> None:
     """Raise ``IntegrityError`` if the facts repeat an id or point at a missing dimension entry."""
-    failed = check_facts(facts, "new facts", dimensions).where(F.col("violations") > 0).collect()
+    failed = check_keys(facts, "new facts", "transaction_id", dimensions).where(F.col("violations") > 0).collect()
     if failed:
         details = ", ".join(f"{check.violations} in {check.column_name}" for check in failed)
         raise IntegrityError(f"Key violations among the new facts: {details}")

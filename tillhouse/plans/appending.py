@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.marts.upkeep import append_facts
-from tillhouse.operators.facts import Dimensions, describe_facts, distinct_inserts, ids_in_span
+from tillhouse.operators.facts import Dimensions, describe_facts, distinct_inserts, with_is_stored
 from tillhouse.runtime import checkpointed, concurrently
 from tillhouse.schemas import FACTS, INSERTS, Table
 from tillhouse.sources.inputs import read_input
@@ -21,9 +21,8 @@ def judge_inserts(inserts: DataFrame, stored: DataFrame, dimensions: Dimensions)
         dimension: entries.select(dimension.id_column, F.lit(True).alias(f"known_{dimension.member}"))
         for dimension, entries in dimensions.items()
     }
-    stored_ids = ids_in_span(stored, inserts).withColumn("is_stored", F.lit(True))
     offered = checkpointed(distinct_inserts(inserts))
-    judged = describe_facts(offered, known_ids).join(stored_ids, "transaction_id", "left")
+    judged = with_is_stored(describe_facts(offered, known_ids), offered, stored)
 
     outcome = F.when(F.col("is_stored"), "duplicate_id")
     for dimension in dimensions:

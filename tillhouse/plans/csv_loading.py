@@ -57,6 +57,18 @@ class CsvLoadReport(LoadReport):
 
     files: DataFrame
 
+    @property
+    def file_audit(self) -> DataFrame:
+        """Per file, refused ones too: its status, its rows after each stage, and what it added to each table."""
+        renamed = {"deduplicated": "rows_deduplicated", "sampled": "rows_sampled", "facts": "facts_loaded"}
+        stages = ("deduplicated", "sampled", "new_retailers", "new_products", "new_locations", "facts")
+        return self.files.join(self.counts, F.col("file_name") == F.col("source_file"), "left").select(
+            "file_name",
+            "status",
+            F.col("record_count").alias("rows_read"),
+            *[F.coalesce(stage, F.lit(0)).alias(renamed.get(stage, stage)) for stage in stages],
+        )
+
 
 def _report_refusals(files: DataFrame, strict: bool) -> None:
     refused = files.where(F.col("status") != "ok")
@@ -96,7 +108,7 @@ def write_files(change: Change, lines: DataFrame, options: LoadOptions) -> CsvLo
 
     note_problems = partial(change.append, LINE_PROBLEMS, line_problems(parsed_lines))
     report, _ = concurrently(change.spark, load_accepted, note_problems)
-    return CsvLoadReport(report.facts, report.audit, files)
+    return CsvLoadReport(report.facts, report.counts, files)
 
 
 def load_csv_lines(
@@ -133,7 +145,7 @@ def rebuild_from_csv_folder(
     """``rebuild_warehouse`` at ``location`` from the CSV files below ``folder``."""
     with scratch_scope(spark):
         lines = read_csv_folder(spark, folder)
-        if lines.isEmpty():
+        if lines.where(F.col("line_text") != "").isEmpty():
             raise FileNotFoundError(f"There are no CSV files to rebuild from in {folder}")
         return rebuild_warehouse(lines, Warehouse.create(spark, location), options)
 
@@ -159,6 +171,11 @@ def run_load_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return sale_details(load_csv_lines(read_csv_lines(spark, data_dir), warehouse).facts, warehouse)
 
 
+def run_audit_csv_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the CSV files into a new warehouse, and tell for each what was read, kept and added."""
+    return load_csv_lines(read_csv_lines(spark, data_dir), Warehouse.scratch(spark)).file_audit
+
+
 def run_rebuild_warehouse_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a whole warehouse from the CSV files, and return its product lifecycle view."""
     return rebuild_warehouse(read_csv_lines(spark, data_dir), Warehouse.scratch(spark))

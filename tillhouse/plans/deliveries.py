@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import is_complete
+from tillhouse.marts.upkeep import follow_dimensions
 from tillhouse.operators.dimensions import latest_prices
 from tillhouse.operators.facts import FACT_KEYS
 from tillhouse.operators.joins import unlisted
@@ -29,19 +30,27 @@ DELIVERY_LEDGER = Table(
     {"source_file": "string", "rows_read": "bigint", "rows_malformed": "bigint", "rows_dropped": "bigint"},
 )
 
-# For each product, the row_seq that its stored price came from.
+# A log of the row_seq that each product's price came from. The highest is that of the stored price.
 PRICE_SOURCES = Table("price_sources", {"product_name": "string", "row_seq": "bigint"})
 
+# The log is folded into one row per product when it has grown by this many loads.
+_MAX_LOG_LOADS = 16
+
+
+def _last_rows(rows: DataFrame) -> DataFrame:
+    return rows.dropna(subset=["product_name"]).groupBy("product_name").agg(F.max("row_seq").alias("row_seq"))
+
 
 def _newer_prices(change: Change, load: PreparedLoad) -> DataFrame:
     """The piece's prices, without those that a later row of the feed has overtaken already."""
-    offered = latest_prices(load.sampled).join(change.read(PRICE_SOURCES), "product_name", "left")
+    offered = latest_prices(load.sampled).join(_last_rows(change.read(PRICE_SOURCES)), "product_name", "left")
     return offered.where(F.col("row_seq").isNull() | (F.col("last_seen") > F.col("row_seq"))).drop("row_seq")
 
 
 def _note_price_sources(change: Change, load: PreparedLoad) -> None:
-    sources = change.read(PRICE_SOURCES).unionByName(load.sampled.select(*PRICE_SOURCES.columns).dropna())
-    change.replace(PRICE_SOURCES, sources.groupBy("product_name").agg(F.max("row_seq").alias("row_seq")))
+    change.append(PRICE_SOURCES, _last_rows(load.sampled))
+    if len(change.folders(PRICE_SOURCES)) > _MAX_LOG_LOADS:
+        change.replace(PRICE_SOURCES, _last_rows(change.read(PRICE_SOURCES)))
 
 
 def _note_deliveries(change: Change, load: PreparedLoad) -> None:
@@ -78,6 +87,7 @@ def publish_members(deliveries: DataFrame, warehouse: Warehouse) -> PreparedLoad
             partial(write_dimensions, change, load, _newer_prices(change, load)),
             partial(_note_price_sources, change, load),
         )
+        follow_dimensions(change)
     return load
 
 

@@ -1,9 +1,12 @@
 """Exporting the warehouse as CSV files in the feed's own format.
 
-Each export is written to a new numbered folder, and takes the place of the earlier ones once it is complete.
-A failed export therefore leaves the last good one in force, and no month of an old one can linger in a new.
+An export is written under a hidden name. Once it is complete, the earlier export gets a hidden name and the new
+one takes its place. Readers pass hidden names over, so the folder never shows two exports or half of one, and a
+failed export leaves the last good one in force.
 """
 
+import logging
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +29,10 @@ from tillhouse.schemas import CSV_HEADERS, FACTS, MONEY
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.inputs import read_dimensions, read_input
 
+log = logging.getLogger(__name__)
+
+_CURRENT = "current"
+
 # RFC 4180, with outer spaces and control characters left alone.
 _CSV_FORMAT = {
     "header": True,
@@ -55,37 +62,45 @@ def as_feed_text(sales: DataFrame) -> DataFrame:
     )
 
 
-def _export_names(folder: Folder) -> list[str]:
-    return [name for name in folder.names() if name.startswith("export-")]
+def _write_months(records: DataFrame, folder: str) -> None:
+    """Add the records to their months' folders. Rebalancing gives each month as few files as its size needs."""
+    writer = records.hint("rebalance", "month").write.partitionBy("month")
+    writer.options(**_CSV_FORMAT, maxRecordsPerFile=_MAX_FILE_RECORDS).csv(folder, mode="append")
 
 
 def export_sales(facts: DataFrame, dimensions: Dimensions, folder: str) -> str:
-    """Write all facts under ``folder``, with a subfolder per invoice month, and return the export's path."""
+    """Replace the export under ``folder`` by one of all facts, with a subfolder per invoice month; return its path.
+
+    The loader reads one record per line, and refuses a whole file for a name with a line break. Such facts
+    therefore go to files of their own, and a warning counts them.
+    """
     exports = Folder(facts.sparkSession, folder)
-    last = max((int(name.removeprefix("export-")) for name in _export_names(exports)), default=0)
-    path = f"{exports.path}/export-{last + 1:06d}"
+    draft = f"{exports.path}/_draft-{uuid.uuid4().hex}"
 
     month = F.coalesce(format_month(invoice_day()), F.lit("undated"))
-    by_month = describe_facts(facts, dimensions).withColumn("month", month)
-    headed = [F.col(column).alias(header) for header, column in CSV_HEADERS.items()]
-    (
-        as_feed_text(by_month)
-        .select("transaction_id", *headed, "month")
-        .write.partitionBy("month")
-        .options(**_CSV_FORMAT, maxRecordsPerFile=_MAX_FILE_RECORDS)
-        .csv(path)
-    )
-    Folder(facts.sparkSession, path).publish_text("_COMPLETE", "")
-    return path
+    names = F.concat_ws("", "retailer_name", "region", "state", "city", "product_name", "sales_method")
+    sales, spans_lines = describe_facts(facts, dimensions).withColumn("month", month), names.rlike("[\r\n]")
+    columns = ["transaction_id", *[F.col(column).alias(header) for header, column in CSV_HEADERS.items()], "month"]
+
+    _write_months(as_feed_text(sales.where(~spans_lines)).select(columns), draft)
+    apart = sales.where(spans_lines)
+    count, first = apart.agg(F.count("*"), F.min("transaction_id")).first()
+    if count:
+        _write_months(as_feed_text(apart).select(columns), draft)
+        log.warning("%d fact(s), the first being %d, have a line break in a name and will not load back.", count, first)
+
+    if exports.has(_CURRENT):
+        exports.move_in(f"{exports.path}/{_CURRENT}", f"_replaced-{uuid.uuid4().hex}")
+    exports.move_in(draft, _CURRENT)
+    return current_export(facts.sparkSession, folder)
 
 
 def current_export(spark: SparkSession, folder: str) -> str:
-    """The path of the latest complete export under ``folder``."""
+    """The path of the export in force under ``folder``."""
     exports = Folder(spark, folder)
-    for name in reversed(_export_names(exports)):
-        if exports.has(f"{name}/_COMPLETE"):
-            return f"{exports.path}/{name}"
-    raise FileNotFoundError(f"There is no complete export under {folder}")
+    if not exports.has(_CURRENT):
+        raise FileNotFoundError(f"There is no complete export under {folder}")
+    return f"{exports.path}/{_CURRENT}"
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +126,7 @@ def restore_check(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
         )
         months = both.groupBy(invoice_month().alias("sale_month")).pivot("side", list(sides))
         totals = months.agg(F.count("side").alias("facts"), F.sum("total_sales").cast(MONEY).alias("sales"))
-        return checkpointed(totals.fillna({f"{side}_facts": 0 for side in sides}))
+        return checkpointed(totals.fillna({f"{side}_facts": 0 for side in sides}), outlives_scope=True)
 
 
 def run_export_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,16 +8,17 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import is_complete
 from tillhouse.marts.refresh import refresh_market_performance
 from tillhouse.marts.upkeep import append_facts
-from tillhouse.marts.views import MARKET_PENETRATION, publish_view
-from tillhouse.operators.dimensions import absent_members, latest_prices, new_entries, upsert_products
+from tillhouse.marts.views import MARKET_PENETRATION
+from tillhouse.operators.dimensions import absent_members, latest_prices, new_entries, product_changes
 from tillhouse.operators.facts import FACT_KEYS, Dimensions, build_facts, describe_facts, number_sales
 from tillhouse.operators.integrity import require_valid_keys
+from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.sampling import dedup_keep_first, representative_sample, top_up
 from tillhouse.runtime import checkpointed, concurrently, scratch_scope, spread, staged
 from tillhouse.schemas import (
@@ -34,10 +35,20 @@ from tillhouse.schemas import (
 )
 from tillhouse.sources.feed import malformed_rows, malformed_values, parse_feed, read_feed, valid_rows
 from tillhouse.sources.inputs import read_dimensions
+from tillhouse.sources.views import publish_view
 from tillhouse.sources.warehouse import Change, Warehouse
 
 QUARANTINE = Table("quarantined_feed", FEED.types)
-LOAD_AUDIT = Table("load_audit", {"warehouse_version": "bigint", "stage": "string", "row_count": "bigint"})
+
+STAGES = ("read", "valid", "deduplicated", "sampled", "facts", "new_retailers", "new_products", "new_locations")
+
+# What each load counted: in one row, or in one for each ``source_file`` where the files load one by one.
+LOAD_COUNTS = Table(
+    "load_counts", {"warehouse_version": "bigint", "source_file": "string"} | dict.fromkeys(STAGES, "bigint")
+)
+DRAWN_ROWS = Table(
+    "drawn_rows", {"warehouse_version": "bigint", "sample_no": "bigint", "is_top_up": "boolean", "row_seq": "bigint"}
+)
 
 # A stored fact under its natural keys.
 SALE_DETAILS = (
@@ -105,10 +116,14 @@ class PreparedLoad:
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The facts that a load appended, as stored, and its row count per stage."""
+    """The facts that a load appended and its rows of ``LOAD_COUNTS``, as stored."""
 
     facts: DataFrame
-    audit: DataFrame
+    counts: DataFrame
+
+    @property
+    def audit(self) -> DataFrame:
+        return load_audit(self.counts)
 
 
 def _refuse_malformed(parsed: DataFrame) -> None:
@@ -157,18 +172,25 @@ def prepare_feed(feed: DataFrame, options: LoadOptions) -> PreparedLoad:
 def write_dimensions(
     change: Change, load: PreparedLoad, prices: DataFrame | None = None
 ) -> dict[Dimension, DataFrame]:
-    """Add the load's unknown members and set its prices, or the given ones. Returns the new entries."""
+    """Add the load's unknown members and set its prices, or the given ones. Returns the new entries.
+
+    The product dimension is rewritten only if a stored price changes.
+    """
 
     def add_members(dimension: Dimension) -> DataFrame:
         stored = change.read(dimension)
         entries = new_entries(stored, load.rows_for(dimension), dimension, load.feed_order)
-        return change.append(dimension, entries)
+        change.append(dimension, entries)
+        return entries
 
     def upsert() -> DataFrame:
         offered = latest_prices(load.sampled, load.load_order) if prices is None else prices
-        products = upsert_products(change.read(PRODUCT), offered)
-        change.replace(PRODUCT, products)
-        return products.where(F.col("outcome") == "inserted")
+        changes = product_changes(change.read(PRODUCT), offered)
+        if change.folders(PRODUCT) and not changes.repriced.isEmpty():
+            change.replace(PRODUCT, changes.applied_to(change.read(PRODUCT)))
+        else:
+            change.append(PRODUCT, changes.inserted)
+        return changes.inserted
 
     steps = [upsert if dimension is PRODUCT else partial(add_members, dimension) for dimension in DIMENSIONS]
     return dict(zip(DIMENSIONS, concurrently(change.spark, *steps)))
@@ -193,34 +215,43 @@ def set_malformed_aside(change: Change, load: PreparedLoad) -> None:
     change.append(QUARANTINE, malformed_rows(load.parsed))
 
 
-def load_audit(load: PreparedLoad, new_members: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """The ``row_count`` that each ``stage`` of the load reads, keeps or inserts."""
-    each = F.lit(1)
+def stage_counts(load: PreparedLoad, new_members: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """A column for what each stage reads, keeps or inserts; one row, or one for each group of a load with ``per``."""
+    each, per = F.lit(1), load.feed_order[:-1]
+    brought_by = [F.col("first_seen")[column].alias(column) for column in per]
     tallies = [
         load.parsed.select(
+            *per,
             F.col("feed_rows").alias("read"),
             F.when(F.col("is_valid"), F.col("feed_rows")).alias("valid"),
             F.when(F.col("is_valid"), each).alias("deduplicated"),
         ),
-        load.sampled.select(each.alias("sampled"), F.when(is_complete(FACT_KEYS), each).alias("facts")),
-        *[members.select(each.alias(f"new_{dimension.member}s")) for dimension, members in new_members.items()],
+        load.sampled.select(*per, each.alias("sampled"), F.when(is_complete(FACT_KEYS), each).alias("facts")),
+        *[rows.select(*brought_by, each.alias(f"new_{dimension.member}s")) for dimension, rows in new_members.items()],
     ]
     stages = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies)
-    counts = stages.agg(*[F.coalesce(F.sum(stage), F.lit(0)).alias(stage) for stage in stages.columns])
-    return counts.unpivot([], stages.columns, "stage", "row_count")
+    return stages.groupBy(*per).agg(*_stage_sums())
+
+
+def _stage_sums() -> list[Column]:
+    return [F.coalesce(F.sum(stage), F.lit(0)).alias(stage) for stage in STAGES]
+
+
+def load_audit(counts: DataFrame) -> DataFrame:
+    """The ``row_count`` of each ``stage`` over all rows of ``stage_counts``."""
+    return counts.agg(*_stage_sums()).unpivot([], list(STAGES), "stage", "row_count")
 
 
 def write_load(change: Change, load: PreparedLoad, prices: DataFrame | None = None) -> LoadReport:
-    """Write the load's dimension entries, then its facts and its audit."""
+    """Write the load's dimension entries, then its facts and its counts."""
     new_members, numbered_sales = concurrently(
         change.spark, partial(write_dimensions, change, load, prices), partial(number_load, change, load)
     )
-
-    def write_audit() -> DataFrame:
-        audit = load_audit(load, new_members).withColumn("warehouse_version", F.lit(change.version))
-        return change.append(LOAD_AUDIT, audit).drop("warehouse_version")
-
-    return LoadReport(*concurrently(change.spark, partial(write_facts, change, numbered_sales), write_audit))
+    counts = stage_counts(load, new_members).withColumn("warehouse_version", F.lit(change.version))
+    if "source_file" not in counts.columns:
+        counts = counts.withColumn("source_file", F.lit(None))
+    steps = partial(write_facts, change, numbered_sales), partial(change.append, LOAD_COUNTS, counts)
+    return LoadReport(*concurrently(change.spark, *steps))
 
 
 def dry_run(feed: DataFrame, dimensions: Dimensions, options: LoadOptions = SAMPLED) -> DataFrame:
@@ -231,7 +262,7 @@ def dry_run(feed: DataFrame, dimensions: Dimensions, options: LoadOptions = SAMP
             dimension: absent_members(stored, load.rows_for(dimension), dimension)
             for dimension, stored in dimensions.items()
         }
-        return checkpointed(load_audit(load, new_members))
+        return checkpointed(load_audit(stage_counts(load, new_members)), outlives_scope=True)
 
 
 def load_sales(feed: DataFrame, warehouse: Warehouse, options: LoadOptions = SAMPLED) -> LoadReport:
@@ -248,6 +279,30 @@ def sale_details(facts: DataFrame, warehouse: Warehouse, key: str = "transaction
     return describe_facts(facts, warehouse.dimensions()).select(key, *SALE_DETAILS)
 
 
+def load_random_sample(feed: DataFrame, location: str, seed: int = 1) -> tuple[LoadReport, DataFrame]:
+    """Load a sample in which each stratum's row is drawn from all its valid rows, not taken for being the first.
+
+    Returns the report, and the drawn rows in sample order, each with the fact that it became, if any.
+    """
+    warehouse = Warehouse.create(feed.sparkSession, location)
+    with scratch_scope(warehouse.spark), warehouse.change() as change:
+        load = prepare_feed(feed, LoadOptions(dedup=False, seed=seed))
+
+        def record_draw() -> DataFrame:
+            numbered = number_rows(load.sampled.select(*load.load_order), load.load_order, "sample_no")
+            return change.append(DRAWN_ROWS, numbered.withColumn("warehouse_version", F.lit(change.version)))
+
+        steps = partial(write_load, change, load), record_draw, partial(set_malformed_aside, change, load)
+        report, drawn, _ = concurrently(warehouse.spark, *steps)
+    with_facts = drawn.join(describe_facts(report.facts, warehouse.dimensions()), "row_seq", "left")
+    return report, with_facts.select("sample_no", "is_top_up", "row_seq", "transaction_id", *SALE_DETAILS)
+
+
+def run_load_feed_random_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load one random valid row of each stratum into the existing warehouse, and return the draw with its facts."""
+    return load_random_sample(read_feed(spark, data_dir), Warehouse.scratch(spark, data_dir).location)[1]
+
+
 def run_load_feed_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed's default sample into the existing warehouse, and return the appended facts."""
     warehouse = Warehouse.scratch(spark, data_dir)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import is_complete
-from tillhouse.marts.upkeep import kept_summaries
+from tillhouse.marts.refresh import restate_summaries
+from tillhouse.marts.upkeep import follow_dimensions
 from tillhouse.operators.dimensions import insert_if_absent, latest_prices, upsert_products, with_latest_id
 from tillhouse.operators.facts import Dimensions, describe_facts, resolve_keys
 from tillhouse.runtime import concurrently, staged
@@ -23,14 +24,20 @@ def add_members(warehouse: Warehouse, rows: DataFrame, dimension: Dimension) ->
     with warehouse.change() as change:
         entries = insert_if_absent(change.read(dimension), rows, dimension)
         change.append(dimension, entries.where("is_new"))
+        follow_dimensions(change)
     return entries
 
 
-def reprice_products(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
-    """Store the typed rows' products at their last price; returns the whole dimension with ``outcome``."""
+def reprice_products(warehouse: Warehouse, sales: DataFrame, add_unknown: bool = True) -> DataFrame:
+    """Store the typed rows' products at their last price; returns the whole dimension with ``outcome``.
+
+    Marts under upkeep are restated at the new prices in the same change.
+    """
     with warehouse.change() as change:
-        entries = upsert_products(change.read(PRODUCT), latest_prices(sales))
+        stored, prices = change.read(PRODUCT), latest_prices(sales)
+        entries = upsert_products(stored, prices).where(F.lit(add_unknown) | (F.col("outcome") != "inserted"))
         change.replace(PRODUCT, entries)
+        follow_dimensions(change)
     return entries
 
 
@@ -57,7 +64,7 @@ def _superseded_ids(entries: DataFrame, dimension: Dimension) -> DataFrame:
 def merge_duplicate_members(warehouse: Warehouse) -> DataFrame:
     """Keep only the highest id of each natural key and point all facts at it, in one change.
 
-    Returns the facts with ``is_moved``. Summaries under upkeep are built anew; other marts await a refresh.
+    Returns the facts with ``is_moved``. The stored summaries and marts are built anew.
     """
     spark = warehouse.spark
     with warehouse.change() as change:
@@ -76,7 +83,7 @@ def merge_duplicate_members(warehouse: Warehouse) -> DataFrame:
             for dimension, entries in stored.items()
         }
         concurrently(spark, *[partial(change.replace, table, rows) for table, rows in rewritten.items()])
-        concurrently(spark, *[partial(summary.build, change) for summary in kept_summaries(change)])
+        restate_summaries(change)
     return facts
 
 

@@ -7,14 +7,14 @@ number of files, and a large file is split over many tasks like any other text.
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.functions.csv_fields import field_value, split_fields
 from tillhouse.functions.parsing import parse_identifier
 from tillhouse.operators.cleaning import parse_columns, with_computed_once
-from tillhouse.operators.joins import enrich
+from tillhouse.operators.joins import enrich, unlisted
 from tillhouse.runtime import staged
 from tillhouse.schemas import CSV_HEADERS, CSV_LINES, SALE_COLUMNS
 from tillhouse.sources.feed import FEED_PARSERS
@@ -34,6 +34,12 @@ class CsvContents(NamedTuple):
     unusable_files: DataFrame
 
 
+def _name_below(folder: Folder, uri: Column) -> Column:
+    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    depth = len([part for part in folder.path.split("/") if part])
+    return F.regexp_replace(path, rf"\A(?:[^/]+/+){{{depth}}}", "").alias("file_name")
+
+
 def scan_csv_folder(reader: DataFrameReader | DataStreamReader, folder: Folder) -> DataFrame:
     """The lines of all ``.csv`` and ``.csv.gz`` files below a folder, in batch or as a stream, unnumbered.
 
@@ -42,10 +48,8 @@ def scan_csv_folder(reader: DataFrameReader | DataStreamReader, folder: Folder)
     if not folder.exists():
         raise FileNotFoundError(f"There is no folder {folder.path}")
     text = reader.options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]{,.gz}").text(folder.path)
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    depth = len([part for part in folder.path.split("/") if part])
     return text.select(
-        F.regexp_replace(path, rf"\A(?:[^/]+/+){{{depth}}}", "").alias("file_name"),
+        _name_below(folder, F.col("_metadata.file_path")),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
     )
@@ -67,8 +71,14 @@ def number_lines(scanned: DataFrame) -> DataFrame:
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of the CSV files below a folder."""
-    return number_lines(scan_csv_folder(spark.read, Folder(spark, folder)))
+    """The numbered lines of the CSV files below a folder. A file of no bytes has one empty line."""
+    root = Folder(spark, folder)
+    scanned = scan_csv_folder(spark.read, root)
+    lines = number_lines(scanned)
+    uris = spark.range(1).select(F.explode(F.split(F.lit(" ".join(scanned.inputFiles())), " ")).alias("uri"))
+    listed = uris.where("uri <> ''").select(_name_below(root, F.col("uri")))
+    empty = staged(unlisted(listed, lines, ["file_name"]))
+    return lines.union(empty.select("file_name", F.lit(1), F.lit("")))
 
 
 def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

@@ -11,9 +11,13 @@ from tillhouse.schemas import Table
 from tillhouse.sources.folders import Folder
 
 
-def read_stream(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """The Parquet files that arrive below a folder, under the table's declared schema."""
-    return spark.readStream.schema(table.ddl).option("recursiveFileLookup", True).parquet(folder)
+def read_stream(spark: SparkSession, folder: str, table: Table, max_batch_bytes: int | None = None) -> DataFrame:
+    """The Parquet files that arrive below a folder, under the table's declared schema.
+
+    With ``max_batch_bytes``, a backlog is taken in several batches.
+    """
+    reader = spark.readStream.schema(table.ddl).option("recursiveFileLookup", True)
+    return (reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader).parquet(folder)
 
 
 def split_into_batches(rows: DataFrame, batches: int, together: str | None = None) -> list[str]:

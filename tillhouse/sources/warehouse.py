@@ -11,7 +11,7 @@ import json
 import re
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from typing import NamedTuple
@@ -24,9 +24,14 @@ from tillhouse.runtime import scratch_folder
 from tillhouse.schemas import DIMENSIONS, STAR_SCHEMA, Dimension, Table
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.inputs import input_path
+from tillhouse.sources.views import repoint_views
 
 _WRITTEN_FOLDER = re.compile("[0-9a-f]{32}")
 
+# When a table ends in this many small appends, they are rewritten as one folder.
+_MAX_SMALL_APPENDS = 40
+_SMALL_BYTES = 64 * 2**20
+
 
 class ConcurrentChangeError(Exception):
     """Another job changed the warehouse while this change was being prepared."""
@@ -49,6 +54,19 @@ def _read_folders(spark: SparkSession, table: Table, folders: Sequence[str]) ->
     return conform_to_schema(nulls, table).where(F.lit(False))
 
 
+def _holds_no_rows(spark: SparkSession, folder: str) -> bool:
+    """Spark writes no rows as one file, whose footer tells so without a job."""
+    names = Folder(spark, folder).names()
+    if len(names) != 1:
+        return not names
+    parquet, path = spark._jvm.org.apache.parquet.hadoop, spark._jvm.org.apache.hadoop.fs.Path(folder, names[0])
+    return parquet.ParquetFileReader.readFooter(spark._jsc.hadoopConfiguration(), path).getBlocks().isEmpty()
+
+
+def _ending(folder: str) -> str:
+    return folder.rsplit("/", 1)[-1]
+
+
 def _version_file(version: int) -> str:
     return f"{version:012d}.json"
 
@@ -109,7 +127,7 @@ class Change(Tables):
         folders, name = self.folders(table), f"{table.name}.{column}"
         if not folders:
             return None
-        endings = [folder.rsplit("/", 1)[-1] for folder in folders]
+        endings = list(map(_ending, folders))
         noted = self._pending["highest"].get(name)
         read_before = endings.index(noted["through"]) + 1 if noted and noted["through"] in endings else 0
         so_far = F.lit(noted["value"] if read_before else None)
@@ -118,20 +136,49 @@ class Change(Tables):
         self._pending["highest"][name] = {"value": value, "through": endings[-1]}
         return value
 
+    def _new_folder(self, table: Table) -> str:
+        return f"{self.location}/{table.name}/{uuid.uuid4().hex}"
+
     def _write(self, table: Table, rows: DataFrame, kept: Sequence[str]) -> DataFrame:
-        folder = f"{self.location}/{table.name}/{uuid.uuid4().hex}"
+        folder = self._new_folder(table)
         conform_to_schema(rows, table).write.parquet(folder)
-        self.declare(table, [*kept, folder])
+        self.declare(table, kept if kept and _holds_no_rows(self.spark, folder) else [*kept, folder])
         return _read_folders(self.spark, table, [folder])
 
+    def _with_small_appends_folded(self, table: Table) -> list[str]:
+        """The table's folders, whose number thus follows its size and not its number of appends."""
+        folders = self.folders(table)
+        earlier, latest = folders[:-_MAX_SMALL_APPENDS], folders[-_MAX_SMALL_APPENDS:]
+        if not earlier or any(Folder(self.spark, folder).size() > _SMALL_BYTES for folder in reversed(latest)):
+            return folders
+        self.spark.read.parquet(*latest, mergeSchema=True).write.parquet(folded := self._new_folder(table))
+        for noted in list(self._pending["highest"].values()):
+            if noted["through"] in map(_ending, latest):
+                noted["through"] = _ending(earlier[-1])
+        return [*earlier, folded]
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to the table, and return them as written."""
-        return self._write(table, rows, kept=self.folders(table))
+        """Add rows to the table, and return them as written. Adding none leaves the table as it is."""
+        return self._write(table, rows, kept=self._with_small_appends_folded(table))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make these the table's only rows, and return them as written. They may derive from the table."""
         return self._write(table, rows, kept=())
 
+    def revise(
+        self, table: Table, affected: Callable[[DataFrame], DataFrame], revised: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Rewrite through ``revised`` only those of the table's folders in which ``affected`` finds rows."""
+        folders = self.folders(table)
+        written_to = F.regexp_extract("_metadata.file_path", f"/{table.name}/({_WRITTEN_FOLDER.pattern})/[^/]+$", 1)
+        found = affected(self.read(table).withColumn("folder", written_to if folders else F.lit("")))
+        endings = {folder for (folder,) in found.select("folder").distinct().collect()}
+        own = f"{self.location}/{table.name}/"
+        hit = [folder for folder in folders if (_ending(folder) if folder.startswith(own) else "") in endings]
+        if hit:
+            rows = revised(_read_folders(self.spark, table, hit))
+            self._write(table, rows, kept=[folder for folder in folders if folder not in hit])
+
 
 class Warehouse(Tables):
     """The published tables at a location."""
@@ -219,6 +266,8 @@ class Warehouse(Tables):
             self._versions.publish_text(_version_file(version + 1), json.dumps(listing, indent=1))
         except FileExistsError as taken:
             raise ConcurrentChangeError(self.location) from taken
+        before, after = published["tables"], listing["tables"]
+        repoint_views(self, [name for name in before | after if before.get(name) != after.get(name)])
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to one table, and return them as written."""
@@ -232,6 +281,8 @@ class Warehouse(Tables):
 
     def unused_folders(self) -> list[str]:
         """Folders left by replaced rows and failed writes; safe to delete while no job is running."""
+        # A job that died just after publishing has left the views at the old folders.
+        repoint_views(self, self._listing()["tables"])
         in_use = {folder for table in self._listing()["tables"].values() for folder in table["folders"]}
         return [
             f"{self.location}/{table}/{name}"

@@ -6,22 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.marts.daily import DAILY_SALES
-from tillhouse.marts.market import (
-    MARKET_PERFORMANCE,
-    MARKET_SUMS,
-    add_up_market_totals,
-    market_mart,
-    market_totals,
-)
-from tillhouse.marts.upkeep import DAILY_SUMMARY, LIFECYCLE_WATCH, STAGE_MOVES, apply_inserts, start_upkeep
-from tillhouse.schemas import DIMENSIONS, FACTS, INSERTS, LOCATION, PRODUCT, Table
+from tillhouse.marts.market import MARKET_PERFORMANCE
+from tillhouse.marts.upkeep import DAILY_SUMMARY, LIFECYCLE_WATCH, MARKET_MART, STAGE_MOVES, apply_inserts, start_upkeep
+from tillhouse.schemas import DIMENSIONS, FACTS, INSERTS
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.streams import replay
-from tillhouse.sources.warehouse import BatchMark, Warehouse
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.sink import start_stream
 
-MARKET_TOTALS = Table("market_totals", {"region": "string", "is_matched": "boolean"} | MARKET_SUMS)
-
 
 def stream_inserts(inserts: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each id of the insert stream once, and update the summaries that the warehouse keeps.
@@ -32,19 +24,10 @@ def stream_inserts(inserts: DataFrame, warehouse: Warehouse, every: str | None =
 
 
 def stream_market_performance(facts: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep the market mart current over a stream that carries every fact once.
-
-    Only a few unrounded sums per region are carried from batch to batch. A fact's margin is taken at the
-    price that is stored when it arrives.
-    """
-
-    def merge(batch: DataFrame, mark: BatchMark) -> None:
-        with warehouse.change(mark) as change:
-            added = market_totals(batch, change.read(LOCATION), change.read(PRODUCT))
-            totals = add_up_market_totals(change.read(MARKET_TOTALS).unionByName(added))
-            change.replace(MARKET_PERFORMANCE, market_mart(change.replace(MARKET_TOTALS, totals)))
-
-    return start_stream(facts, warehouse, "market_performance", merge, every)
+    """Append each id of a stream of facts once, and keep the market mart equal to a rebuild over all stored facts."""
+    if not warehouse.has(MARKET_MART.table):
+        start_upkeep(warehouse, MARKET_MART)
+    return start_stream(facts, warehouse, "market_performance", partial(apply_inserts, warehouse), every)
 
 
 def run_stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +49,5 @@ def run_stream_product_lifecycle(spark: SparkSession, data_dir: str) -> DataFram
 def run_stream_market_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all facts into the market mart."""
     warehouse = Warehouse.scratch(spark, data_dir, DIMENSIONS)
-    facts = read_input(spark, data_dir, FACTS).select("product_id", "location_id", "units_sold", "total_sales")
-    replay(facts, FACTS, partial(stream_market_performance, warehouse=warehouse))
+    replay(read_input(spark, data_dir, FACTS), FACTS, partial(stream_market_performance, warehouse=warehouse))
     return warehouse.read(MARKET_PERFORMANCE)

@@ -1,7 +1,7 @@
 """Reports on the insert stream itself, kept without touching the fact table.
 
 A redelivery may come at any time, so each monitor has to remember every id. It does so in a Parquet table
-and not in streaming state: the table costs a few bytes per id, a batch reads only the span of ids that it
+and not in streaming state: the table costs a few bytes per id, a batch reads only the ranges of ids that it
 touches, and the copies of one id are folded before the shuffle instead of meeting in one task.
 """
 
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.sales import invoice_day
-from tillhouse.operators.facts import describe_facts, distinct_inserts, ids_in_span
-from tillhouse.runtime import checkpointed, concurrently
+from tillhouse.operators.facts import describe_facts, distinct_inserts, with_is_stored
+from tillhouse.runtime import checkpointed, concurrently, scratch_scope
 from tillhouse.schemas import DIMENSIONS, INSERTS, LOCATION, MONEY, Table
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.streams import replay
@@ -124,10 +124,9 @@ def stream_monitor(
     """Keep the monitor's report current over the insert stream."""
 
     def merge(batch: DataFrame, mark: BatchMark) -> None:
-        with warehouse.change(mark) as change:
-            seen = ids_in_span(change.read(monitor.seen_ids), batch).withColumn("is_new", F.lit(False))
-            flagged = distinct_inserts(batch).join(seen, "transaction_id", "left").fillna({"is_new": True})
-            flagged = checkpointed(flagged)
+        with scratch_scope(warehouse.spark), warehouse.change(mark) as change:
+            flagged = with_is_stored(distinct_inserts(batch), batch, change.read(monitor.seen_ids))
+            flagged = checkpointed(flagged.withColumn("is_new", ~F.col("is_stored")))
             report = monitor.fold(change.read(monitor.table).unionByName(monitor.measure(flagged, change)))
             concurrently(
                 warehouse.spark,
