@@ -31,6 +31,10 @@ AROUND = {
     "layout table": f"<table><tr><td>{MENU}<td>{FIRST}<br><br>{SECOND}<tr><td>Imprint</table>",
     "form around all": f"<form><nav>{MENU}</nav><main>{STORY}</main></form>",
     "unclosed": f"<article><p><b>{FIRST}<br><p>{SECOND}</article><footer>Us",
+    "inline advert": f"<div><p>{FIRST} <span class=sponsored>Buy now</span></p><p>{SECOND}</p></div>",
+    "named wrapper": f"<main><div class=x1>{STORY}</div><div class=x2><div><p>Nice, thanks</p></div></div></main>",
+    "unnamed notice": f"<p>We use cookies.</p><div>{STORY}</div><div><p>Imprint, terms</p></div>",
+    "teasers": f"<div><article>{STORY}</article><article><p>Read this next, too</p></article></div>",
     "no markup": f"  {FIRST}\n{SECOND} ",
 }
 
@@ -40,6 +44,12 @@ def test_only_the_article_is_kept(case):
     assert main_text(f"<!DOCTYPE html><html><head><title>Title</title></head><body>{AROUND[case]}</body>") == TEXT
 
 
+def test_short_parts_of_a_split_article_are_kept():
+    part = "<div class=part>{}</div>".format
+    page = f"<h1>Boats</h1>{part(STORY * 9)}<div class=x>Buy now</div>{part('<p>End.</p>')}"
+    assert main_text(page) == " ".join(["Boats", *[TEXT] * 9, "End."])
+
+
 def test_everything_in_the_article_is_kept():
     page = f"""<article><header><h1>Nets &amp; boats</h1></header>{STORY}<h2 id=search>Why</h2>
         <ul><li>one<li>t<i>w</i>o</ul><blockquote>&#8220;Calm&#x201D;</blockquote><p><a href=x>Source</a></p>

@@ -33,11 +33,12 @@ _BLOCKS = _FURNITURE | _PARAGRAPHS | _GROUPINGS | _CONTAINERS
 _ENDS_OPEN = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
 
 # Words in a class, id or role that tell what an element is for.
-_FURNITURE_WORDS = set(
-    "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo banner cookie cookies "
-    "consent gdpr notice alert popup modal dialog newsletter subscribe signup login search nav navbar navigation "
-    "menu breadcrumb breadcrumbs pager pagination toolbar header masthead footer contentinfo copyright sidebar "
-    "aside complementary widget related recommended share sharing social comment comments reply replies".split()
+_ADVERT_WORDS = set("ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | set(
+    "banner cookie cookies consent gdpr notice notices alert popup modal dialog overlay newsletter subscribe signup "
+    "login search nav navbar navigation menu menus breadcrumb breadcrumbs pager pagination toolbar topbar header "
+    "masthead foot footer contentinfo copyright side sidebar aside complementary widget widgets related recommended "
+    "teaser share sharing social comment comments discussion reply replies".split()
 )
 _CONTENT_WORDS = set("article content entry main post story text".split())
 _NAME_WORD = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*|([A-Z]?[a-z]+|[A-Z]+)")
@@ -45,8 +46,12 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-_CONTENT_POINTS = 25
-_SIBLING_SHARE = 0.2
+_ARTICLE_POINTS = 25
+_NAMED_CONTENT_FACTOR = 3
+
+# A sibling needs a fifth of the best container's points, and also ten points or half of them.
+_SIBLING_SHARE, _SIBLING_POINTS = 0.2, 10
+
 _SENTENCE_CHARS = 25
 _PARAGRAPH_CHARS = 60
 
@@ -57,6 +62,7 @@ class _Element:
 
     tag: str
     parent: _Element | None
+    classes: str | None = None
     is_furniture: bool = False
     is_content: bool = False
     holds_headline: bool = False
@@ -76,7 +82,8 @@ class _Element:
 
     @property
     def score(self) -> float:
-        return (self.points + _CONTENT_POINTS * self.is_content) * (1 - self.link_density) if self.points else 0
+        head_start = _ARTICLE_POINTS if self.tag == "article" and self.points else 0
+        return (self.points + head_start) * (1 - self.link_density)
 
 
 class _Page(HTMLParser):
@@ -120,9 +127,12 @@ class _Page(HTMLParser):
             is_headline_box = tag == "header" and element.tag == "article"
             is_furniture = tag in _FURNITURE or tag not in _HEADINGS and bool(words & _FURNITURE_WORDS)
             is_content = tag in ("article", "main") or bool(words & _CONTENT_WORDS)
-            element = _Element(tag, element, is_furniture and not is_headline_box, is_content, tag in ("h1", "main"))
+            element = _Element(tag, element, dict(attrs).get("class"), is_furniture and not is_headline_box, is_content)
+            element.holds_headline = tag in ("h1", "main")
             self.elements.append(element)
-        self._open.append((tag, element, is_unseen or tag in _UNSEEN))
+        else:
+            is_unseen |= tag in _UNSEEN or tag != "a" and bool(words & _ADVERT_WORDS)
+        self._open.append((tag, element, is_unseen))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -163,6 +173,7 @@ def _score(page: _Page) -> None:
         container = element.parent if element.tag in _PARAGRAPHS else element
         for share, ancestor in zip(_ANCESTOR_SHARES, _lineage(container)):
             ancestor.points += share * points
+        container.points += (_NAMED_CONTENT_FACTOR - 1) * points * container.is_content
     for element in reversed(page.elements[1:]):
         element.parent.chars += element.chars
         element.parent.link_chars += element.link_chars
@@ -175,30 +186,38 @@ def _lineage(element: _Element | None) -> Iterator[_Element]:
         element = element.parent
 
 
-def _whole_of(best: _Element) -> _Element:
-    """The article that the best container is a part of, or else its outermost wrapper without other text."""
-    whole = next((element for element in _lineage(best) if element.tag == "article"), best)
+def _whole_of(whole: _Element) -> _Element:
+    """The outermost wrapper that adds no text to a container. A list or a quotation stands for what holds it."""
     while whole.parent and (whole.parent.chars == whole.chars or whole.tag in _GROUPINGS):
         whole = whole.parent
     return whole
 
 
+def _continues(sibling: _Element, whole: _Element, best: _Element) -> bool:
+    """Whether a sibling of the chosen container reads like more of the same article."""
+    if sibling.link_density >= 0.25:
+        return False
+    is_rival = sibling.points >= max(_SIBLING_SHARE * best.points, min(_SIBLING_POINTS, best.points / 2))
+    if "article" in (best.tag, whole.tag) or whole.tag == "main":
+        return is_rival and sibling.is_content
+    is_twin = (sibling.tag, sibling.classes) == (whole.tag, whole.classes) and bool(whole.classes)
+    is_prose = sibling.tag in _PARAGRAPHS | _GROUPINGS and sibling.prose_chars >= _PARAGRAPH_CHARS
+    return is_rival or is_twin or is_prose or sibling.tag == "h1"
+
+
 def _chosen_elements(page: _Page) -> set[_Element]:
     """The best container and its worthy siblings, with all below them but for boxes of links."""
     best = max(reversed(page.elements), key=lambda element: element.score)
+    best = next((element for element in _lineage(best) if element.tag == "article"), best)
     whole = _whole_of(best)
     if not best.score or whole.is_link_box:
         return set()
-    chosen, is_marked_up = {whole}, any(element.tag in ("article", "main") for element in _lineage(best))
+    chosen = {whole}
     for element in page.elements[1:]:
         if element.parent in chosen:
             belongs = element.tag in _PARAGRAPHS or element.tag in ("td", "th") or not element.is_link_box
-        elif element.parent is whole.parent and element.link_density < 0.25:
-            is_prose = element.tag in _PARAGRAPHS or element.tag in _GROUPINGS or element.tag == whole.tag == "section"
-            is_rival = element.score >= _SIBLING_SHARE * best.score
-            belongs = is_rival and element.is_content if is_marked_up else is_rival or is_prose
         else:
-            belongs = False
+            belongs = element.parent is whole.parent and _continues(element, whole, best)
         if belongs:
             chosen.add(element)
     return chosen
