@@ -40,7 +40,8 @@ def test_the_size_needed_follows_the_difference_and_not_the_text(spark):
 def test_stored_fingerprints_alone_give_a_small_difference_away(spark):
     small, large = compared(spark, [(text_of(range(900)), text_of(range(1, 901))), (text_of(range(900)), "")])
     old = Sketches.parse([small.fingerprint, large.fingerprint])
-    stalled, rows, digests, signs = (old - Sketches.parse([small.changes.fingerprint, large.changes.fingerprint])).peel()
+    new = Sketches.parse([small.changes.fingerprint, large.changes.fingerprint])
+    stalled, rows, digests, signs = (old - new).peel()
     assert stalled.tolist() == [False, True] and rows.tolist() == [0, 0]
     assert set(digests[signs > 0].tolist()) == paragraph_digests(b"Paragraph 0.")
     assert set(digests[signs < 0].tolist()) == paragraph_digests(b"Paragraph 900.")

@@ -55,7 +55,8 @@ def test_a_text_is_scored_whole_and_alone(classifier):
 
 def test_a_tie_goes_to_the_first_language(spark):
     twins = spark.createDataFrame([(1, "abc", "zz", None), (2, "abc", "yy", None)], DOCUMENTS)
-    assert rows_of(identify_languages(twins, train_language_classifier(twins)), "lang_pred", "score") == [("yy", 0.5)] * 2
+    identified = identify_languages(twins, train_language_classifier(twins))
+    assert rows_of(identified, "lang_pred", "score") == [("yy", 0.5)] * 2
 
 
 def test_nothing_to_learn_from(spark, tmp_path):

@@ -51,7 +51,8 @@ def test_short_parts_of_a_split_article_are_kept():
 
 
 def test_everything_in_the_article_is_kept():
-    page = f"""<article><header><h1>Nets &amp; boats</h1></header>{STORY}<h2 id=search>Why</h2>
+    page = f"""<article><header><h1>Nets &amp; boats</h1></header>{STORY}
+        <H2 id=search title="a > b">Why</h2><svg/>
         <ul><li>one<li>t<i>w</i>o</ul><blockquote>&#8220;Calm&#x201D;</blockquote><p><a href=x>Source</a></p>
         <pre>a\n  &lt;b&gt;</pre><table><tr><td>1<td>2</table>End</article>"""
     assert main_text(page) == f"Nets & boats {TEXT} Why one two “Calm” Source a <b> 1 2 End"
@@ -76,12 +77,18 @@ def test_broken_markup_never_raises(pieces):
     assert text == " ".join(text.split())
 
 
+@pytest.mark.parametrize("unfinished", ["<a ", "<a b='", "<!--", "<![", "<script>", "<p x= "])
+def test_a_flood_of_unfinished_markup_takes_linear_time(unfinished):
+    assert main_text(STORY + unfinished * 300_000) == TEXT
+
+
 def test_an_endless_character_reference_is_replaced():
     assert main_text(f"<p>a&#{'9' * 5000};b &#{'0' * 5000}65;</p>") == "a\N{REPLACEMENT CHARACTER}b A"
 
 
 def test_nulls_repeats_clashing_names_and_no_rows(spark):
-    pages = spark.createDataFrame([(None, "x", 1), (STORY, "y", 2), (STORY, "y", 2)], "html string, text string, computed int")
+    rows = [(None, "x", 1), (STORY, "y", 2), (STORY, "y", 2)]
+    pages = spark.createDataFrame(rows, "html string, text string, computed int")
     assert rows_of(extract_main_text(pages), "text", "computed") == [("", 1), (TEXT, 2), (TEXT, 2)]
     assert extract_main_text(pages.limit(0)).collect() == []
 

@@ -104,7 +104,8 @@ def test_components_within_and_across_tasks(spark, links_per_task):
 def odd_rows(spark):
     text = prose(1, 100)
     rows = [(5, text), (5, text), (9, edited(text, 1, 1)), (None, text.upper()), (None, "alone"), (3, None), (4, None)]
-    return spark.createDataFrame([(*row, "x", "y") for row in rows], "doc_id long, text string, kept string, row string")
+    schema = "doc_id long, text string, kept string, row string"
+    return spark.createDataFrame([(*row, "x", "y") for row in rows], schema)
 
 
 def test_null_and_repeated_ids(odd_rows):

@@ -88,5 +88,6 @@ def test_null_and_repeated_ids_and_stray_files(spark, tmp_path):
 
 
 def test_no_documents(spark, tmp_path):
-    write_token_files(spark.createDataFrame([], "doc_id long, text string"), str(tmp_path), TextEncoder(vocabulary(), 1))
+    documents = spark.createDataFrame([], "doc_id long, text string")
+    write_token_files(documents, str(tmp_path), TextEncoder(vocabulary(), 1))
     assert read_token_files(spark, str(tmp_path)).collect() == []

@@ -61,7 +61,7 @@ def test_a_body_without_chunks_is_left_alone():
 
 def test_round_trip_through_tiny_segments_and_files(spark, tmp_path):
     long, framing = prose(1, 300, "cc"), "\r\n\r\nWARC/1.1\r\n0\r\n\r\n"
-    rows = [(1, "http://a.example/x y\r\n", framing), (None, None, long), (2, "u", long), (2, "u", long), (3, "é", None)]
+    rows = [(1, "http://a.example/x y\r\n", framing), (None, None, long), *[(2, "u", long)] * 2, (3, "é", None)]
     layout = ArchiveLayout(file_bytes=1500, segment_bytes=101, chunk_bytes=7)
     write_warc(spark.createDataFrame([(*row, "x") for row in rows], PAGES), str(tmp_path), layout)
     assert len(list(tmp_path.glob("*.warc.gz"))) > 8

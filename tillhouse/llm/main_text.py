@@ -11,7 +11,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,8 @@ from tillhouse.runtime import spread
 
 # HTML elements, by the part that they play here.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("script style title noscript template svg iframe object canvas select textarea button".split())
+_RAW_TEXT = "script style title textarea".split()
+_UNSEEN = set("noscript template svg iframe object canvas select button".split())
 _FURNITURE = set("nav menu header footer aside dialog form".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = _HEADINGS | set("p pre li dt dd caption figcaption summary address".split())
@@ -42,9 +43,18 @@ _FURNITURE_WORDS = _ADVERT_WORDS | set(
 )
 _CONTENT_WORDS = set("article content entry main post story text".split())
 _NAME_WORD = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*|([A-Z]?[a-z]+|[A-Z]+)")
-_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# As in a browser, whatever is left open runs to the end. The standard library's parser backs up instead, and so
+# takes minutes over a few thousand unfinished tags.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?""",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)\s*+(?:=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
+_ENDLESS_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _ARTICLE_POINTS = 25
 _NAMED_CONTENT_FACTOR = 3
@@ -86,20 +96,30 @@ class _Element:
         return (self.points + head_start) * (1 - self.link_density)
 
 
-class _Page(HTMLParser):
+class _Page:
     """A page's block elements, parents first, and its blocks of text as (element, text, characters in links)."""
 
     def __init__(self, html: str):
-        super().__init__()
         self.elements = [_Element("", None)]
         self.blocks: list[tuple[_Element, str, int]] = []
         self._open: list[tuple[str, _Element, bool]] = [("", self.elements[0], False)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
-        # The parser raises on unknown marked sections, which browsers skip, and on endless numeric references.
-        self.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! [")))
-        self.close()
+        position = int(html.startswith("\N{BYTE ORDER MARK}"))
+        while markup := _MARKUP.search(html, position):
+            self._add_text(html[position : markup.start()])
+            position, (is_end, tag, attributes) = markup.end(), markup.groups("")
+            tag, is_empty = tag.lower(), attributes[-2:].lstrip(" \"'") == "/"
+            if is_end:
+                self._close(tag)
+            elif tag in _VOID or is_empty:
+                self._add_text(" " if tag in ("br", "hr", "p") else "")
+            elif tag in _RAW_TEXT_ENDS:
+                position = _RAW_TEXT_ENDS[tag].search(html, position).start()
+            elif tag:
+                self._start(tag, {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)})
+        self._add_text(html[position:])
         self._end_block()
 
     def _end_block(self) -> None:
@@ -107,27 +127,22 @@ class _Page(HTMLParser):
             self.blocks.append((self._open[-1][1], text, self._link_chars))
         self._pieces, self._link_chars = [], 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _VOID:
-            self.handle_data(" " if tag in ("br", "hr") else "")
-            return
+    def _start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag == "a":
-            self.handle_endtag(tag)
+            self._close(tag)
         elif tag in _BLOCKS and self._open[-1][0] not in _UNSEEN:
             while self._open[-1][1].tag in ("p", *_ENDS_OPEN.get(tag, "").split()):
-                self.handle_endtag(self._open[-1][1].tag)
+                self._close(self._open[-1][1].tag)
         _, element, is_unseen = self._open[-1]
-        words = set()
-        for name, value in attrs:
-            if name in ("class", "id", "role", "itemprop") and tag not in ("html", "body", "main"):
-                words.update(word.lower() for word in _NAME_WORD.findall(value or ""))
-            is_unseen |= name == "hidden" or name == "style" and bool(_HIDING_STYLE.search(value or ""))
+        is_unseen |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
+        words = set() if tag in ("html", "body", "main") else set(map(str.lower, _NAME_WORD.findall(names)))
         if tag in _BLOCKS:
             self._end_block()
             is_headline_box = tag == "header" and element.tag == "article"
             is_furniture = tag in _FURNITURE or tag not in _HEADINGS and bool(words & _FURNITURE_WORDS)
             is_content = tag in ("article", "main") or bool(words & _CONTENT_WORDS)
-            element = _Element(tag, element, dict(attrs).get("class"), is_furniture and not is_headline_box, is_content)
+            element = _Element(tag, element, attributes.get("class"), is_furniture and not is_headline_box, is_content)
             element.holds_headline = tag in ("h1", "main")
             self.elements.append(element)
         else:
@@ -135,7 +150,7 @@ class _Page(HTMLParser):
         self._open.append((tag, element, is_unseen))
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _close(self, tag: str) -> None:
         while self._open_tags[tag]:
             if self._open[-1][0] in _BLOCKS:
                 self._end_block()
@@ -144,10 +159,10 @@ class _Page(HTMLParser):
             if closed == tag:
                 return
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1][2]:
-            self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._open_tags["a"] else 0
+    def _add_text(self, source: str) -> None:
+        if source and not self._open[-1][2]:
+            self._pieces.append(unescape(_ENDLESS_NUMBER.sub(r"&#\1", source)))
+            self._link_chars += len(self._pieces[-1].strip()) if self._open_tags["a"] else 0
 
 
 def _drop_furniture(page: _Page) -> None:
