@@ -95,7 +95,11 @@ CASES = {
             *[("9/1/2023", "$7"), ("1/1/2023", "$9"), ("1/1/2023", "$7"), ("3/1/2023", "$7"), ("5/1/2023", "$8")],
             *[("5/1/2023", None), (None, "$1"), ("6/1/2023", "N/A")],
         ),
-        [("Cap", JAN, "2023-01-05", 7, 1), ("Cap", "2023-01-05", "2023-01-09", 8, 2), ("Cap", "2023-01-09", None, 7, 3)],
+        [
+            ("Cap", JAN, "2023-01-05", 7, 1),
+            ("Cap", "2023-01-05", "2023-01-09", 8, 2),
+            ("Cap", "2023-01-09", None, 7, 3),
+        ],
     ),
     "profit_at_historical_price": (
         feed("invoice_date price_per_unit", ("5/1/2023", "$7"), ("9/1/2023", "$8"))
@@ -208,7 +212,7 @@ CASES = {
         [("Cap", 20, -2, log(16), 1)],
     ),
     "sample_bias_report": (
-        feed("state invoice_date total_sales", ("Maine", None, "$10"), ("Maine", "5/1/2023", "$30"), (None, None, None)),
+        feed("state invoice_date total_sales", ("Maine", None, "10"), ("Maine", "5/1/2023", "30"), (None, None, None)),
         [
             ("sales_method", "Online", 3, 1, 40, 10, 100, 100),
             ("region", "East", 3, 1, 40, 10, 100, 100),
@@ -237,7 +241,8 @@ CASES = {
     ),
     "latest_key_map": (
         {RETAILER: [(1, 7, None), (2, 7, None)], PRODUCT: [(9, "Cap", 1), (2, "Cap", 2), (3, "Cap ", 1)], LOCATION: []},
-        [("retailer", 1, 1, 1), ("retailer", 2, 2, 1), ("product", 2, 9, 2), ("product", 9, 9, 2), ("product", 3, 3, 1)],
+        [("retailer", 1, 1, 1), ("retailer", 2, 2, 1)]
+        + [("product", 2, 9, 2), ("product", 9, 9, 2), ("product", 3, 3, 1)],
     ),
     "update_known_daily_sales": (
         facts("invoice_date total_sales", (JAN, None), (FEB, 5), (None, 1))

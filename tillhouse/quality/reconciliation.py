@@ -34,7 +34,7 @@ def _disagreements(table: Table, stored: DataFrame, expected: DataFrame) -> Data
 
 
 def reconcile_summaries(spark: SparkSession, location: str) -> DataFrame:
-    """Every row of the marts and of the daily summary that is ``missing``, ``surplus`` or ``differs`` from a rebuild."""
+    """Each row of the marts and the daily summary that is ``missing``, ``surplus`` or ``differs`` from a rebuild."""
     warehouse = Warehouse.open(spark, location)
     facts, products, locations = map(warehouse.read, (FACTS, PRODUCT, LOCATION))
     rebuilt = {
