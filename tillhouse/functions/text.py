@@ -36,3 +36,21 @@ def typo_keys(text: Column) -> Column:
         return F.transform(F.sequence(F.lit(0), blocks - 1), key)
 
     return F.concat(keys(F.length(text)), keys(F.length(text) - 1))
+
+
+def typo_distance(left: Column, right: Column) -> Column:
+    """The edit distance if it is 0 or 1, and otherwise -1.
+
+    Spark's ``levenshtein`` takes quadratic time even with a threshold. One edit spares either the first or the
+    last half of a text, so equal halves are cut off until next to nothing is left to compare.
+    """
+
+    def halve(pair: Column, _: Column) -> Column:
+        half = F.shiftright(F.least(F.length(pair[0]), F.length(pair[1])), 1)
+        tails, heads = (F.array(*[end(pair[n], F.length(pair[n]) - half) for n in (0, 1)]) for end in (F.right, F.left))
+        same_head, same_tail = (end(pair[0], half) == end(pair[1], half) for end in (F.left, F.right))
+        return F.when(same_head, tails).when(same_tail, heads)
+
+    halvings = F.sequence(F.lit(0), F.ceil(F.log2(F.length(left) + 1)))
+    distance = F.aggregate(halvings, F.array(left, right), halve, lambda rest: F.levenshtein(rest[0], rest[1], 1))
+    return F.coalesce(distance, F.lit(-1))

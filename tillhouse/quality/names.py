@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import fold_spelling, typo_keys
+from tillhouse.functions.text import fold_spelling, typo_distance, typo_keys
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime import checkpointed
 from tillhouse.schemas import FEED, RETAILER
@@ -70,7 +70,7 @@ def match_misspelled(rows: DataFrame, stored: DataFrame, column: str) -> DataFra
         .join(unknown_names, F.col("feed_name_hash") == F.xxhash64("feed_name"))
         .join(stored_names, F.col("stored_name_hash") == F.xxhash64("stored_name"))
     )
-    distance = F.levenshtein(_comparable("feed_name"), _comparable("stored_name"), threshold=1)
+    distance = typo_distance(_comparable("feed_name"), _comparable("stored_name"))
     matches = pairs.select("feed_name", "stored_name", distance.alias("edit_distance"), "feed_rows")
     return matches.where(F.col("edit_distance") >= 0)
 
