@@ -12,7 +12,7 @@ from tillhouse.llm.language_model import load_ngram_model, run_score_documents,
 from tillhouse.llm.tallies import Tally
 
 START, END = "<start mark>", "<end mark>"
-REPEATS = [*range(120), *range(40), *range(15), *range(7)]
+REPEATS = [*range(150), *range(40), *range(15), *range(7)]
 TRAINING = [prose(n, 20 + n % 50) for n in REPEATS] + [None, "", "Ka KA"]
 UNSEEN = [prose(500, 80), "ka never seen ro", " ", prose(501, 30_000)]
 

@@ -143,7 +143,8 @@ def _store_order(blocks: DataFrame, order: int, model: NGramModel) -> DataFrame:
         write_shard(model.table_folder(order), shard, hashes, values, np.uint32)
         if order == 1:
             return [], []
-        as_suffix = np.broadcast_to(np.eye(_WIDTH, 1, dtype=np.uint8), (_WIDTH, len(hashes)))
+        # A run of start marks is only ever a context, and so no word before its suffix.
+        as_suffix = np.eye(_WIDTH, 1, dtype=np.uint8) * (values[_COUNT] > 0)
         shorter = [np.concatenate(pair) for pair in zip(words[1:], words[:-1])]
         added = [np.concatenate(pair) for pair in zip(as_suffix, _as_followers(values[_COUNT]))]
         return Tally(shorter, added).blocks(model.shards)
