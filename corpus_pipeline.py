@@ -21,11 +21,13 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and keep the documents that are clearly in one of them.
 
-    Texts that are null or have no letter go, as do all if none is labelled. Kept rows are unchanged, but that a
-    null ``lang`` is filled in.
+    Texts that are null or have no letter always go, and only they if no document is labelled. Kept rows are
+    unchanged, but that a null ``lang`` is filled in.
     """
-    rows = spread(docs).select("text", F.struct("*").alias("row"))
-    identified = identify_languages(rows, train_language_classifier(docs))
+    classifier = train_language_classifier(docs)
+    if not classifier.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = identify_languages(spread(docs).select("text", F.struct("*").alias("row")), classifier)
     filled = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
     return identified.where(F.col("score") > MIN_LANGUAGE_SCORE).select(filled.alias("row")).select("row.*")
 
