@@ -34,5 +34,10 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark):
     assert not any(tokens.values())
 
 
+def test_without_labels_only_texts_without_letters_go(spark):
+    docs = spark.createDataFrame([(1, "é", None, None), (2, "12", None, None), (3, None, None, None)], DOCUMENTS)
+    assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "unused").collect()] == [1]
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, texts_table(tmp_path, [], lang=[], source=[])).collect() == []
