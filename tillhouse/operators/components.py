@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import draw
-from tillhouse.operators.joins import lookup
-from tillhouse.runtime import checkpointed, staged
+from tillhouse.operators.joins import enrich
+from tillhouse.runtime import staged
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
@@ -19,8 +19,8 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
     """The distinct links that remain once every node is replaced by its leader."""
-    for end in ("left", "right"):
-        links = lookup(links, leaders.toDF(end, f"{end}_leader"), [end])
+    by_end = [(leaders.toDF(end, f"{end}_leader"), [end]) for end in ("left", "right")]
+    links = enrich(links, F.struct("left", "right"), by_end)
     ends = ("left_leader", "right_leader")
     contracted = links.select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right"))
     return contracted.where(F.col("left") != F.col("right")).distinct()
@@ -31,12 +31,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every pass merges each node into a random
     neighbour, which removes a constant share of the nodes in expectation. A chain therefore takes
-    logarithmically many passes, each on a smaller table. A hub's links are aggregated, never gathered.
+    logarithmically many passes, each on a smaller table. A hub's links are aggregated or salted.
     """
     levels = []
     links = staged(links.select("left", "right"))
     for seed in count():
-        levels.append(checkpointed(_choose_leaders(links, seed)))
+        levels.append(staged(_choose_leaders(links, seed)))
         # A checkpoint would hand on Spark's size estimate, which every further join multiplies.
         links = staged(_contract(links, levels[-1]))
         if links.isEmpty():
@@ -44,6 +44,6 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     labels = levels.pop()
     for level in reversed(levels):
-        merged = lookup(level, labels.toDF("component", "merged_into"), ["component"])
+        merged = enrich(level, "node", [(staged(labels.toDF("component", "merged_into")), ["component"])])
         labels = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
     return labels
