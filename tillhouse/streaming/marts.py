@@ -7,11 +7,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.marts.daily import DAILY_SALES
 from tillhouse.marts.market import MARKET_PERFORMANCE
-from tillhouse.marts.upkeep import DAILY_SUMMARY, LIFECYCLE_WATCH, MARKET_MART, STAGE_MOVES, apply_inserts, start_upkeep
+from tillhouse.marts.upkeep import (
+    DAILY_SUMMARY,
+    LIFECYCLE_WATCH,
+    MARKET_MART,
+    STAGE_MOVES,
+    append_facts,
+    apply_inserts,
+    start_upkeep,
+)
+from tillhouse.operators.facts import unseen_inserts
+from tillhouse.runtime import scratch_scope
 from tillhouse.schemas import DIMENSIONS, FACTS, INSERTS
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.streams import replay
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import BatchMark, Warehouse
 from tillhouse.streaming.sink import start_stream
 
 
@@ -25,9 +35,14 @@ def stream_inserts(inserts: DataFrame, warehouse: Warehouse, every: str | None =
 
 def stream_market_performance(facts: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each id of a stream of facts once, and keep the market mart equal to a rebuild over all stored facts."""
-    if not warehouse.has(MARKET_MART.table):
-        start_upkeep(warehouse, MARKET_MART)
-    return start_stream(facts, warehouse, "market_performance", partial(apply_inserts, warehouse), every)
+
+    def merge(batch: DataFrame, mark: BatchMark) -> None:
+        with scratch_scope(warehouse.spark), warehouse.change(mark) as change:
+            append_facts(change, unseen_inserts(batch, change.read(FACTS)))
+            if not change.has(MARKET_MART.table):
+                MARKET_MART.build(change)
+
+    return start_stream(facts, warehouse, "market_performance", merge, every)
 
 
 def run_stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
