@@ -5,7 +5,7 @@ The high half of a hash picks a shard, and a bucket of about 32 entries in it. A
     directory   where each bucket starts
     keys        the hashes, or their low halves, sorted within each bucket
     codes       for each key, which of the shard's distinct value rows it has
-    values      those rows, one array per column
+    values      those rows, end to end
 
 With half keys, a hash that is absent is taken for a stored one about once in 10^8 lookups, at any table size.
 """
@@ -51,7 +51,7 @@ def write_shard(folder: str, shard: int, hashes: np.ndarray, values: Sequence[np
         "directory": narrowed(offsets_of(np.bincount(buckets, minlength=size))),
         "keys": keys[order],
         "codes": narrowed(codes)[order],
-        **{f"values_{index}": column[examples].astype(np.int64) for index, column in enumerate(values)},
+        "values": narrowed(np.stack([column[examples].astype(np.int64) for column in values], axis=1).ravel()),
     }
     batch = pa.record_batch({name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()})
     with create_file(_path(folder, shard)) as stream, pa.ipc.new_file(stream, batch.schema) as writer:
@@ -61,10 +61,10 @@ def write_shard(folder: str, shard: int, hashes: np.ndarray, values: Sequence[np
 class Shard:
     """One mapped file. Its arrays are views of the map, so all workers of a machine share their pages."""
 
-    def __init__(self, folder: str, shard: int):
+    def __init__(self, folder: str, width: int, shard: int):
         columns = pa.ipc.open_file(map_file(_path(folder, shard))).get_batch(0).columns
-        self._directory, self._keys, self.codes, *values = (column.values.to_numpy() for column in columns)
-        self.values = np.stack(values, axis=1)
+        self._directory, self._keys, self.codes, values = (column.values.to_numpy() for column in columns)
+        self.values = values.reshape(-1, width)
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the hashes are stored, and their value rows. All bisect their buckets in step."""
@@ -86,7 +86,7 @@ class HashArrays:
 
     def __init__(self, folder: str, shards: int, width: int):
         self._shards, self._width = shards, width
-        self._open = lru_cache(_MAPPED_SHARDS)(partial(Shard, folder))
+        self._open = lru_cache(_MAPPED_SHARDS)(partial(Shard, folder, width))
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
         """The value row of each hash; zeros where it is absent."""

@@ -84,11 +84,9 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.append(words.distinct_hashes(), _END_HASH), indices, words.counts + 1
 
 
-def _known_tokens(texts: pa.Array, model: NGramModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's id and its count in training, and the number of tokens per text."""
-    hashes, indices, lengths = _tokens(texts)
-    ids, counts = _mapped(model.table_folder(0), model.vocabulary_shards, 2).lookup(hash_rows([hashes])).T
-    return narrowed(ids)[indices], narrowed(counts)[indices], lengths
+def _ids_and_counts(hashes: np.ndarray, model: NGramModel) -> Iterable[np.ndarray]:
+    """The tokens' ids, and their counts in training."""
+    return map(narrowed, _mapped(model.table_folder(0), model.vocabulary_shards, 2).lookup(hash_rows([hashes])).T)
 
 
 def _previous(values: np.ndarray, lengths: np.ndarray, at_start: np.ndarray | int) -> np.ndarray:
@@ -115,9 +113,14 @@ def _count_vocabulary(texts: DataFrame, model: NGramModel) -> tuple[int, int]:
     shards = model.vocabulary_shards
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        seen = nothing = Tally.of_blocks([], 1, 1)
         for hashes, indices, _ in map(_tokens, _text_slices(batches)):
             counts = np.bincount(indices)
-            yield Tally([hashes[counts > 0]], [narrowed(counts[counts > 0])]).blocks(shards)
+            distinct, seen = seen.plus(Tally([hashes[counts > 0]], [narrowed(counts[counts > 0])])).summed()
+            if len(distinct) > TOKENS_PER_SHARD:
+                yield seen.blocks(shards)
+                seen = nothing
+        yield seen.blocks(shards)
 
     def store(shard: int, blocks: Iterable[bytes]) -> Columns:
         hashes, (_, (counts,)) = Tally.of_blocks(blocks, 1, 1).summed()
@@ -145,18 +148,17 @@ def _store_order(blocks: DataFrame, order: int, model: NGramModel) -> DataFrame:
             return [], []
         # A run of start marks is only ever a context, and so no word before its suffix.
         as_suffix = np.eye(_WIDTH, 1, dtype=np.uint8) * (values[_COUNT] > 0)
-        shorter = [np.concatenate(pair) for pair in zip(words[1:], words[:-1])]
-        added = [np.concatenate(pair) for pair in zip(as_suffix, _as_followers(values[_COUNT]))]
-        return Tally(shorter, added).blocks(model.shards)
+        return Tally(words[1:], as_suffix).plus(Tally(words[:-1], _as_followers(values[_COUNT]))).blocks(model.shards)
 
     return reduce_shards(blocks, model.shards, BLOCKS, store)
 
 
 def _count_ngrams(texts: DataFrame, model: NGramModel) -> None:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for part in _text_slices(batches):
-            ids, _, lengths = _known_tokens(part, model)
-            yield Tally(_ngrams(ids, lengths, model.order), [np.ones(len(ids), np.uint8)]).blocks(model.shards)
+        for hashes, indices, lengths in map(_tokens, _text_slices(batches)):
+            ids, _ = _ids_and_counts(hashes, model)
+            ngrams = _ngrams(ids[indices], lengths, model.order)
+            yield Tally(ngrams, [np.ones(len(indices), np.uint8)]).blocks(model.shards)
 
     blocks = map_batches(texts, BLOCKS, count)
     for order in range(model.order, 0, -1):
@@ -170,8 +172,8 @@ def _counts_of_counts(spark: SparkSession, model: NGramModel) -> list[list[int]]
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for number in (number for batch in batches for number in batch["id"].to_pylist()):
             order, shard = number % model.order + 1, number // model.order
-            stored = Shard(model.table_folder(order), shard)
-            counts, times = stored.values[:, _COUNT], np.bincount(stored.codes)
+            stored = Shard(model.table_folder(order), model.width(order), shard)
+            counts, times = stored.values[:, _COUNT].astype(np.int64), np.bincount(stored.codes)
             yield [order], [counts @ times], *([times[np.minimum(counts, 5) == count].sum()] for count in range(1, 6))
 
     names = ["total", "ones", "twos", "threes", "fours", "more"]
@@ -222,13 +224,13 @@ def load_ngram_model(spark: SparkSession, folder: str) -> NGramModel:
     return NGramModel(**json.loads(stored.read_text(_DESCRIPTION)) | {"folder": stored.path})
 
 
-def _log_probabilities(ids: np.ndarray, lengths: np.ndarray, model: NGramModel) -> np.ndarray:
+def _log_probabilities(ids: np.ndarray, indices: np.ndarray, lengths: np.ndarray, model: NGramModel) -> np.ndarray:
     """Interpolate upwards from the uniform distribution over the known tokens and the unknown one."""
-    columns, context = _ngrams(ids, lengths, model.order), np.array([model.empty_context])
-    probability = np.full(len(ids), 1 / (model.distinct_tokens + 1))
+    columns, context = _ngrams(ids[indices], lengths, model.order), np.array([model.empty_context])
+    probability = np.full(len(indices), 1 / (model.distinct_tokens + 1))
     for order, discounts in enumerate(model.discounts, 1):
         table = _mapped(model.table_folder(order), model.shards, model.width(order))
-        found = table.lookup(hash_rows(columns[-order:]))
+        found = table.lookup(hash_rows(columns[-order:])) if order > 1 else table.lookup(hash_rows([ids]))[indices]
         counts, total = found[:, _COUNT], context[:, _TOTAL]
         mass = counts - np.take([0, *discounts], counts, mode="clip") + context[:, _FOLLOWERS] @ discounts * probability
         np.divide(mass, total, out=probability, where=total > 0)
@@ -246,10 +248,12 @@ def score_texts(documents: DataFrame, model: NGramModel, text: str = "text") ->
     """
 
     def score(texts: pa.Array) -> Columns:
-        ids, counts, lengths = _known_tokens(texts, model)
+        hashes, indices, lengths = _tokens(texts)
+        ids, counts = _ids_and_counts(hashes, model)
         base = np.log10((counts + BASE_SMOOTHING) / (model.tokens + BASE_SMOOTHING * (model.distinct_tokens + 1)))
-        scores = row_sums(_log_probabilities(ids, lengths, model), lengths, float)
-        return lengths, row_sums(counts > 0, lengths), row_sums(base, lengths, float), scores, 10 ** (-scores / lengths)
+        known, base_scores = row_sums(counts[indices] > 0, lengths), row_sums(base[indices], lengths, float)
+        scores = row_sums(_log_probabilities(ids, indices, lengths, model), lengths, float)
+        return lengths, known, base_scores, scores, 10 ** (-scores / lengths)
 
     schema = "n_tokens long, n_known long, base_score double, score double, perplexity double"
     return with_computed(documents, schema, score, text)

@@ -1,10 +1,11 @@
 """Counts by integer keys, shuffled as compressed blocks.
 
-A row per n-gram would cost more than ten times the n-gram's information. So a task sums what it has, and sends
-each shard one block: the columns sorted by the first, split into their bytes, and compressed.
+A row per n-gram would take several times the space of the corpus. So a task sums what it has, and sends each
+shard one block: sorted by the first column, which is stored as differences, in variable-length bytes, compressed.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+import io
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -13,7 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import hash_rows, narrowed, run_starts, runs
+from tillhouse.llm.arrays import hash_rows, narrowed, run_starts
 from tillhouse.llm.batches import Columns, batch_builder
 from tillhouse.llm.hash_arrays import shards_of
 
@@ -23,12 +24,31 @@ BLOCKS = "shard int, block binary"
 _COMPRESSION = zstandard.ZstdCompressionParameters.from_level(1, min_match=7)
 
 
+def _to_planes(values: np.ndarray, bounds: np.ndarray) -> Iterator[list[np.ndarray]]:
+    """Seven bits of each value at a time, cut at ``bounds``. The eighth marks the values that go on."""
+    while len(values):
+        goes_on = values > 127
+        yield np.split(values.astype(np.uint8) & 127 | goes_on.view(np.uint8) << 7, bounds)
+        longer = np.flatnonzero(goes_on)
+        values, bounds = values[longer] >> 7, np.searchsorted(longer, bounds)
+
+
+def _from_planes(content: io.BytesIO, count: int) -> np.ndarray:
+    values = np.frombuffer(content.read(count), np.uint8).astype(np.uint64)
+    if len(longer := np.flatnonzero(values > 127)):
+        values[longer] += (_from_planes(content, len(longer)) - 1) << 7
+    return values
+
+
 class Tally(NamedTuple):
     """Columns of keys, and columns of counts. All are unsigned."""
 
     keys: Sequence[np.ndarray]
     counts: Sequence[np.ndarray]
 
+    def plus(self, other: Self) -> Self:
+        return Tally(*([np.concatenate(pair) for pair in zip(own, theirs)] for own, theirs in zip(self, other)))
+
     def summed(self) -> tuple[np.ndarray, Self]:
         """The ascending hashes of the distinct keys, and one row for each."""
         hashes = hash_rows(self.keys)
@@ -43,27 +63,27 @@ class Tally(NamedTuple):
         hashes, tally = self.summed()
         targets, order = shards_of(hashes, shards), np.argsort(tally.keys[0])
         order = order[np.argsort(targets[order], kind="stable")]
-        columns, targets = [narrowed(column)[order] for column in (*tally.keys, *tally.counts)], targets[order]
-        widths = bytes(column.itemsize for column in columns)
-        planes = [(column >> 8 * byte).astype(np.uint8) for column in columns for byte in range(column.itemsize)]
+        starts = run_starts(targets[order])
+        leading, *others = (column[order] for column in (*tally.keys, *tally.counts))
+        steps = leading - np.roll(leading, 1)
+        steps[starts] = leading[starts]
+        planes = [plane for column in (steps, *others) for plane in _to_planes(column, starts[1:])]
         compressor, blocks = zstandard.ZstdCompressor(compression_params=_COMPRESSION), []
-        for rows in runs(targets):
+        for own in zip(*planes):
             frame = compressor.compressobj()
-            parts = [frame.compress(plane[rows]) + frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-            blocks.append(b"".join([widths, *parts, frame.flush()]))
-        return targets[run_starts(targets)], blocks
+            parts = [frame.compress(part) + frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for part in own if len(part)]
+            blocks.append(b"".join([len(own[0]).to_bytes(4), *parts, frame.flush()]))
+        return targets[order[starts]], blocks
 
     @classmethod
     def of_blocks(cls, blocks: Iterable[bytes], keys: int, counts: int) -> Self:
-        decompressor, width = zstandard.ZstdDecompressor(), keys + counts
-        parts = [[np.empty(0, np.uint8)] for _ in range(width)]
+        decompressor = zstandard.ZstdDecompressor()
+        parts = [[np.empty(0, np.uint8)] * (keys + counts)]
         for block in blocks:
-            content = decompressor.decompressobj().decompress(block[width:])
-            planes = np.frombuffer(content, np.uint8).reshape(sum(block[:width]), -1)
-            for column, size in zip(parts, block[:width]):
-                column.append(np.ascontiguousarray(planes[:size].T).reshape(-1).view(f"<u{size}"))
-                planes = planes[size:]
-        columns = [np.concatenate(column) for column in parts]
+            content = io.BytesIO(decompressor.decompressobj().decompress(block[4:]))
+            steps, *others = (_from_planes(content, int.from_bytes(block[:4])) for _ in range(keys + counts))
+            parts.append([narrowed(column) for column in (steps.cumsum(), *others)])
+        columns = list(map(np.concatenate, zip(*parts)))
         return cls(columns[:keys], columns[keys:])
 
 
