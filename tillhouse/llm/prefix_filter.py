@@ -20,12 +20,8 @@ def prefix_lists(sets: DataFrame, percent: int) -> DataFrame:
 
     Each names the ``leader`` of its shingle's list: the set with most reach to spare, and so the likeliest match.
     """
-    shingles = sets.select(
-        "doc_id",
-        F.hash("shingles").alias("version"),
-        F.size("shingles").cast("long").alias("size"),
-        F.explode("shingles").alias("shingle"),
-    )
+    measured = sets.withColumns({"version": F.hash("shingles"), "size": F.size("shingles").cast("long")})
+    shingles = measured.select("doc_id", "version", "size", F.explode("shingles").alias("shingle"))
     shared = staged(shingles.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") > 1))
     commonest_first = Window.partitionBy("doc_id", "version").orderBy(F.desc("holders"), "shingle")
     entries = staged(
