@@ -6,8 +6,8 @@ from tillhouse.runtime import staged
 
 
 def test_every_stage_takes_effect_on_what_the_last_one_kept(spark):
-    clean = [(n, prose(n, 600, lang), lang, f"s{n % 3}") for n, lang in enumerate(["aa", "bb"] * 20)]
-    unlabelled, long = (40, prose(40, 80, "bb"), None, None), (41, prose(41, 4500), "aa", "s1")
+    clean = [(n, prose(n, (300, 1000, 600)[n % 3], lang), lang, f"s{n % 3}") for n, lang in enumerate(["aa", "bb"] * 20)]
+    unlabelled, long = (40, prose(40, 80, "bb"), None, None), (41, prose(41, 4500), "aa", "s0")
     without_id = (None, prose(42, 80), "aa", "s0")
     rejected = [(50, None, "aa", "s0"), (51, "", "aa", "s0"), (52, "12 34 !", "bb", "s1")]
     copies = [clean[0], (60, *clean[1][1:]), (61, edited(clean[2][1], 1, 1), "aa", "s1")]
@@ -25,7 +25,9 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark):
     assert Counter(map(tuple, identified)) == Counter(kept + [(*row, "x", "y") for row in copies])
     assert Counter(map(tuple, distinct)) == Counter(kept)
     times = Counter(map(tuple, mixed))
-    assert {times[row] for row in kept} == {0, 1, 2} and set(times) <= set(kept)
+    # All sources but s1 stop at two epochs. That leaves s1 a target of 11,170 of its 13 x 1,000 words.
+    assert sorted(times[row] for row in kept if row[3] == "s1") == [0] + [1] * 12
+    assert {times[row] for row in kept if row[3] != "s1"} == {2} and set(times) <= set(kept)
     tokens = Counter()
     for row in mixed:
         tokens[row.doc_id] += len(words_of(row.text)) + 1
