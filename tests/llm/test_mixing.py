@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import prose, texts_table, words_of
-from tests.support import rows_of, settings
+from tests.support import final_plan, settings
 from tillhouse.llm.mixing import Recipe, cyclic_weights, mix_documents, plan_mix, run_mix_sources
 from tillhouse.llm.splitting_tree import hypergeometric, split_quotas
 
@@ -77,7 +77,10 @@ def test_the_plan_does_not_depend_on_partitions(documents, mix):
 
 
 def test_mixed_documents_are_whole_rows_as_often_as_drawn(documents, mix):
-    mixed = mix_documents(documents, cyclic_weights(), SMALL).collect()
+    with settings(documents.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = mix_documents(documents, cyclic_weights(), SMALL)
+        assert final_plan(result).count("Exchange hashpartitioning") == 2
+    mixed = result.collect()
     assert set(mixed) <= set(documents.collect())
     assert Counter(row.doc_id for row in mixed) == Counter(span.doc_id for span in mix[2] if not span.word_start)
 

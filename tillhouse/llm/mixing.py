@@ -154,6 +154,11 @@ def plan_mix(
     )
 
 
+def _identity(*parts: Column) -> Column:
+    """The parts as one text. On that, unlike on a struct, a join can reuse the shuffle of a window before it."""
+    return F.to_json(F.array([part.cast("string") for part in parts])).alias("key")
+
+
 def mix_documents(
     documents: DataFrame,
     weight: Column,
@@ -169,10 +174,9 @@ def mix_documents(
     """
     mix = plan_mix(documents, weight, recipe, doc_id, text, source)
     order = ["shard", "position", "block_offset"]
-    keys = mix.documents.select("row", F.struct("doc_id", "text_hash", "source").alias("key"))
+    keys = mix.documents.select("row", _identity(F.col("doc_id"), F.col("text_hash"), F.col("source")))
     starts = staged(mix.spans.where("word_start = 0").join(keys, "row").select("key", *order))
-    key = F.struct(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(source).alias("source"))
-    whole = documents.select(key.alias("key"), F.struct("*").alias("document"))
+    whole = documents.select(_identity(F.col(doc_id), F.xxhash64(text), F.col(source)), F.struct("*").alias("document"))
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     mixed = starts.join(whole.withColumn("copy", copy).where("copy = 1"), "key")
     return mixed.orderBy(*order).select("document.*")
