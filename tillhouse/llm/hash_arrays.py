@@ -7,6 +7,8 @@ The high half of a hash picks a shard, and a bucket of about 32 entries in it. A
     codes       for each key, which of the shard's distinct value rows it has
     values      those rows, end to end
 
+Most keys have one and the same value row. They come last, in a second set of buckets, and need no codes.
+
 With half keys, a hash that is absent is taken for a stored one about once in 10^8 lookups, at any table size.
 """
 
@@ -40,17 +42,18 @@ def _path(folder: str, shard: int) -> str:
 def write_shard(folder: str, shard: int, hashes: np.ndarray, values: Sequence[np.ndarray], key_type: type) -> None:
     """Store distinct hashes with their values. A repeated task writes the same file again."""
     size = len(hashes) // _BUCKET_ENTRIES + 1
-    buckets, keys = _buckets_of(hashes, size), hashes.astype(key_type)
-    order = np.argsort(keys)
-    order = order[np.argsort(narrowed(buckets)[order], kind="stable")]
     row_hashes = hash_rows(values)
-    distinct = np.unique(row_hashes)
+    distinct, times = np.unique(row_hashes, return_counts=True)
     codes, examples = np.searchsorted(distinct, row_hashes), np.zeros(len(distinct), np.intp)
     examples[codes] = np.arange(len(codes))
+    is_usual = codes == (times.argmax() if len(times) else 0)
+    buckets, keys = _buckets_of(hashes, size) + size * is_usual, hashes.astype(key_type)
+    order = np.argsort(keys)
+    order = order[np.argsort(narrowed(buckets)[order], kind="stable")]
     arrays = {
-        "directory": narrowed(offsets_of(np.bincount(buckets, minlength=size))),
+        "directory": narrowed(offsets_of(np.bincount(buckets, minlength=2 * size))),
         "keys": keys[order],
-        "codes": narrowed(codes)[order],
+        "codes": narrowed(codes)[order[: np.count_nonzero(~is_usual) + 1]],
         "values": narrowed(np.stack([column[examples].astype(np.int64) for column in values], axis=1).ravel()),
     }
     batch = pa.record_batch({name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()})
@@ -63,22 +66,33 @@ class Shard:
 
     def __init__(self, folder: str, width: int, shard: int):
         columns = pa.ipc.open_file(map_file(_path(folder, shard))).get_batch(0).columns
-        self._directory, self._keys, self.codes, values = (column.values.to_numpy() for column in columns)
+        self._directory, self._keys, self._codes, values = (column.values.to_numpy() for column in columns)
         self.values = values.reshape(-1, width)
 
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the hashes are stored, and their value rows. All bisect their buckets in step."""
-        if not len(self._keys):
-            return np.zeros(len(hashes), bool), self.values
-        buckets, wanted = _buckets_of(hashes, len(self._directory) - 1), hashes.astype(self._keys.dtype)
+    def value_counts(self) -> np.ndarray:
+        """How many keys have each row of ``values``."""
+        return np.bincount(self._codes.take(np.arange(len(self._keys)), mode="clip"))
+
+    def _bisect(self, wanted: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+        """Each key's place in its bucket, or -1. All buckets are halved in step."""
         places = self._directory[buckets].astype(np.intp)
         sizes = self._directory[buckets + 1] - places
-        for _ in range(int(sizes.max() - 1).bit_length()):
+        for _ in range(int(sizes.max(initial=1) - 1).bit_length()):
             half = sizes >> 1
             places += half * (self._keys.take(places + half, mode="clip") <= wanted)
             sizes -= half
-        is_stored = (sizes > 0) & (self._keys.take(places, mode="clip") == wanted)
-        return is_stored, self.values[self.codes[places[is_stored]]]
+        return np.where((sizes > 0) & (self._keys.take(places, mode="clip") == wanted), places, -1)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes are stored, and their value rows."""
+        if not len(self._keys):
+            return np.zeros(len(hashes), bool), self.values
+        size = len(self._directory) // 2
+        wanted, buckets = hashes.astype(self._keys.dtype), _buckets_of(hashes, size)
+        places = self._bisect(wanted, buckets)
+        missed = np.flatnonzero(places < 0)
+        places[missed] = self._bisect(wanted[missed], buckets[missed] + size)
+        return places >= 0, self.values[self._codes.take(places[places >= 0], mode="clip")]
 
 
 class HashArrays:

@@ -173,7 +173,7 @@ def _counts_of_counts(spark: SparkSession, model: NGramModel) -> list[list[int]]
         for number in (number for batch in batches for number in batch["id"].to_pylist()):
             order, shard = number % model.order + 1, number // model.order
             stored = Shard(model.table_folder(order), model.width(order), shard)
-            counts, times = stored.values[:, _COUNT].astype(np.int64), np.bincount(stored.codes)
+            counts, times = stored.values[:, _COUNT].astype(np.int64), stored.value_counts()
             yield [order], [counts @ times], *([times[np.minimum(counts, 5) == count].sum()] for count in range(1, 6))
 
     names = ["total", "ones", "twos", "threes", "fours", "more"]
