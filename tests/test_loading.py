@@ -61,6 +61,29 @@ def violations(warehouse):
     return rows_of(verdicts.where("violations > 0"), "column_name", "violations")
 
 
+@pytest.mark.parametrize(
+    ("options", "expected"),
+    [
+        (LoadOptions(min_rows=1), [6, 5, 4, 2, 1]),
+        (LoadOptions(min_rows=3), [6, 5, 4, 3, 2]),
+        (LoadOptions(dedup=False, min_rows=4), [6, 5, 5, 4, 3]),
+        (LoadOptions(sample=False), [6, 5, 4, 4, 3]),
+        (EVERY_ROW, [6, 5, 5, 5, 4]),
+    ],
+)
+def test_each_stage_is_counted_whatever_the_load_keeps(spark, warehouse, options, expected):
+    rows = [
+        feed_row(1),
+        feed_row(2),
+        feed_row(3, product_name="Without a city", city=None),
+        feed_row(4, sales_method=None),
+        feed_row(5, sales_method=None, product_name="Another"),
+        feed_row(6, units_sold="N/A"),
+    ]
+    counts = dict(rows_of(dry_run(frame(spark, FEED, rows), warehouse.dimensions(), options)))
+    assert [counts[stage] for stage in ("read", "valid", "deduplicated", "sampled", "facts")] == expected
+
+
 def test_load_keeps_what_is_stored_and_matches_its_dry_run(spark, odd_data, stocked):
     feed = read_input(spark, odd_data, FEED)
     facts, entries, orphans = rows_of(stocked.read(FACTS)), members(stocked), violations(stocked)

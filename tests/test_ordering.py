@@ -153,3 +153,11 @@ def test_a_hot_group_stays_spread_without_broadcasts_or_adaptive_execution(spark
         ):
             tasks = Counter(task for _, task in result.select("out", F.spark_partition_id()).collect())
             assert tasks.total() == 9000 and max(tasks.values()) < 2900
+
+
+def test_a_large_tie_is_ranked_in_many_tasks(spark):
+    rows = spark.range(0, 9000, 1, 8).withColumn("sales", F.when(F.col("id") % 3 == 0, F.col("id")))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        ranked = rows_of(rank_descending(rows, "sales", "rank", 100).select("id", "rank", F.spark_partition_id()))
+    assert [rank for _, rank, _ in ranked] == [3001 if n % 3 else 3000 - n // 3 for n in range(9000)]
+    assert max(Counter(task for *_, task in ranked).values()) < 2900

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import sort_key
 from tillhouse.operators.cleaning import drop_null_keys
-from tillhouse.operators.joins import lookup, unlisted
-from tillhouse.operators.ordering import number_rows
-from tillhouse.runtime import checkpointed
+from tillhouse.operators.joins import enrich, unlisted
+from tillhouse.operators.ordering import greatest_value, number_rows
+from tillhouse.runtime import staged_with_sums
 from tillhouse.schemas import PRODUCT, Dimension
 
 FEED_ORDER = ("row_seq",)
@@ -22,7 +22,7 @@ FEED_ORDER = ("row_seq",)
 
 def next_id(stored: DataFrame, id_column: str) -> int:
     """One more than the highest stored id; 1 for an empty table."""
-    return (stored.agg(F.max(id_column)).first()[0] or 0) + 1
+    return (greatest_value(stored, id_column) or 0) + 1
 
 
 def assign_surrogate_keys(
@@ -49,7 +49,7 @@ def latest_key_map(entries: DataFrame, dimension: Dimension) -> DataFrame:
 def with_latest_id(entries: DataFrame, dimension: Dimension) -> DataFrame:
     """Add to each entry the ``latest_id`` and ``entry_count`` of its natural key."""
     key_map = latest_key_map(entries, dimension).withColumnRenamed(dimension.id_column, "latest_id")
-    return lookup(entries, key_map, dimension.natural_key).withColumns(
+    return enrich(entries, dimension.id_column, [(key_map, dimension.natural_key)]).withColumns(
         {
             "latest_id": F.coalesce("latest_id", dimension.id_column),
             "entry_count": F.coalesce("entry_count", F.lit(1)),
@@ -99,6 +99,7 @@ class ProductChanges(NamedTuple):
 
     inserted: DataFrame
     repriced: DataFrame
+    repriced_count: int
 
     def applied_to(self, stored: DataFrame) -> DataFrame:
         """The whole dimension afterwards, with each entry's ``outcome``."""
@@ -119,10 +120,11 @@ def product_changes(stored: DataFrame, prices: DataFrame) -> ProductChanges:
     )
     is_unknown = F.col("product_id").isNull()
     offers = prices.drop("last_seen").join(known, "product_name", "left")
-    offers = checkpointed(offers.where(is_unknown | ~F.col("new_price").eqNullSafe(F.col("old_price"))))
+    is_news = is_unknown | ~F.col("new_price").eqNullSafe(F.col("old_price"))
+    offers, counts = staged_with_sums(offers.where(is_news), {"repriced": F.when(~is_unknown, 1)})
     unknown = offers.where(is_unknown).select("product_name", F.col("new_price").alias("price_per_unit"), "first_seen")
     inserted = assign_surrogate_keys(unknown, stored, "product_id", ["first_seen"])
-    return ProductChanges(inserted, offers.where(~is_unknown).select("product_id", "new_price"))
+    return ProductChanges(inserted, offers.where(~is_unknown).select("product_id", "new_price"), counts["repriced"])
 
 
 def upsert_products(stored: DataFrame, prices: DataFrame) -> DataFrame:

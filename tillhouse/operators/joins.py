@@ -85,6 +85,9 @@ def unlisted(rows: DataFrame, listing: DataFrame, keys: Sequence[str], row_id: s
 
     Not an anti join, which Spark would push below an aggregate and so apply to all of its input rows.
     """
-    listed = listing.select(*keys).distinct().withColumn("_is_listed", F.lit(True))
+    listed = listing.select(*keys, F.lit(True).alias("_is_listed"))
+    # A key listed twice repeats only a row that is dropped anyway, which costs little if the list is small.
+    if row_id or not is_small(listing):
+        listed = listed.distinct()
     marked = enrich(rows, row_id, [(listed, keys)]) if row_id else rows.join(listed, list(keys), "left")
     return marked.where(F.col("_is_listed").isNull()).drop("_is_listed")

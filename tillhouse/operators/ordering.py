@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillhouse.operators.joins import lookup
-from tillhouse.runtime import checkpointed
+from tillhouse.operators.joins import HOT_KEY_ROWS, enrich
+from tillhouse.runtime import checkpointed, staged
 
 Order = Sequence[str | Column]
 
@@ -16,6 +16,12 @@ Order = Sequence[str | Column]
 _BLOCK_BITS = 14
 
 
+def greatest_value(rows: DataFrame, column: str) -> int | None:
+    """The greatest value of an integer column, if it has any. One job without a shuffle: each task reports its own."""
+    top = rows.select(column).orderBy(F.desc(column)).first()
+    return top[0] if top else None
+
+
 def _carries(ranged: DataFrame, values: Mapping[str, Column]) -> dict[str, Column]:
     """For each name, the sum of its value over all ranges before the row's own.
 
@@ -73,9 +79,10 @@ def number_by_sequence(rows: DataFrame, sequence: str, name: str, start: int = 1
     return placed.join(offsets, "_block", "left").select(*rows.columns, number.alias(name))
 
 
-def rank_descending(rows: DataFrame, value: str, name: str) -> DataFrame:
+def rank_descending(rows: DataFrame, value: str, name: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Add one plus the number of rows with a greater value. Ties share a rank; null is lowest."""
     levels = running_totals(
         rows.groupBy(value).count(), [F.desc_nulls_last(value)], {"_through": F.col("count")}
     )
-    return lookup(rows, levels.select(value, (F.col("_through") - F.col("count") + 1).alias(name)), [value])
+    ranks = staged(levels.select(value, (F.col("_through") - F.col("count") + 1).alias(name)))
+    return enrich(rows, F.struct(*rows.columns), [(ranks, [value])], hot_rows)

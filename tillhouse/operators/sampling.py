@@ -95,17 +95,19 @@ def top_up(
     seed: int = 1,
     key: str = "row_seq",
     per: Sequence[str] = (),
+    sample_rows: int | None = None,
 ) -> DataFrame:
     """Add random remaining rows, flagged ``is_top_up``, until there are ``min_rows`` or none remain.
 
-    With ``per``, the floor holds for each group of those columns. It is never a cap.
+    With ``per``, the floor holds for each group of those columns. It is never a cap. Otherwise the sample is
+    counted, unless ``sample_rows`` gives its size.
     """
     result = sample.withColumn("is_top_up", F.lit(False))
     if per:
         sizes = sample.groupBy(*per).agg(F.count("*").alias("_sampled"))
         candidates = lookup(_first_draws(remaining, per, min_rows, seed, key), sizes, per)
         extra = candidates.where(F.col("draw_no") + F.coalesce("_sampled", F.lit(0)) <= min_rows)
-    elif (shortfall := min_rows - sample.count()) > 0:
+    elif (shortfall := min_rows - (sample.count() if sample_rows is None else sample_rows)) > 0:
         extra = sample_exact(remaining, shortfall, seed, key)
     else:
         return result

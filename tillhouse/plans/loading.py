@@ -20,7 +20,7 @@ from tillhouse.operators.facts import FACT_KEYS, Dimensions, build_facts, descri
 from tillhouse.operators.integrity import require_valid_keys
 from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.sampling import dedup_keep_first, representative_sample, top_up
-from tillhouse.runtime import checkpointed, concurrently, scratch_scope, spread, staged
+from tillhouse.runtime import checkpointed, concurrently, scratch_scope, spread, staged_with_sums
 from tillhouse.schemas import (
     DIMENSIONS,
     FACTS,
@@ -102,6 +102,8 @@ class PreparedLoad:
         sampled: The rows to load. Products, locations and facts come from these.
         feed_order: The columns that order ``kept``.
         load_order: The columns that order ``sampled``. Facts are numbered along it, and the last price wins.
+        tallies: Tables whose columns sum to the counts of the stages up to ``facts``.
+        malformed_count: How many rows of the feed are malformed.
     """
 
     parsed: DataFrame
@@ -109,6 +111,8 @@ class PreparedLoad:
     sampled: DataFrame
     feed_order: tuple[str, ...]
     load_order: tuple[str, ...]
+    tallies: tuple[DataFrame, ...]
+    malformed_count: int
 
     def rows_for(self, dimension: Dimension) -> DataFrame:
         return self.kept if dimension is RETAILER else self.sampled
@@ -135,11 +139,31 @@ def _refuse_malformed(parsed: DataFrame) -> None:
         )
 
 
+def _feed_tallies() -> dict[str, Column]:
+    """What a parsed row adds to the stages before sampling."""
+    is_valid, feed_rows = F.col("is_valid"), F.col("feed_rows")
+    return {"read": feed_rows, "valid": F.when(is_valid, feed_rows), "deduplicated": F.when(is_valid, 1)}
+
+
+def _sample_tallies(is_sampled: Column) -> dict[str, Column]:
+    return {"sampled": F.when(is_sampled, 1), "facts": F.when(is_sampled & is_complete(FACT_KEYS), 1)}
+
+
+def _tallied(rows: DataFrame, tallies: Mapping[str, Column | int], per: Sequence[str] = ()) -> DataFrame:
+    return rows.select(*per, *[F.lit(value).alias(stage) for stage, value in tallies.items()])
+
+
+def _needs_no_draw(options: LoadOptions) -> Column:
+    """Whether a kept row is sure to be loaded. De-duplication leaves nothing to draw within a stratum."""
+    return is_complete(STRATUM) if options.sample and options.dedup else F.lit(not options.sample)
+
+
 def prepare_load(parsed: DataFrame, options: LoadOptions, per: Sequence[str] = ()) -> PreparedLoad:
     """De-duplicate and sample a parsed feed, reading it once.
 
     With ``per``, each group of those columns is treated as a feed of its own, and the groups as loaded one
-    after the other in their sort order.
+    after the other in their sort order. The rows are counted as they are staged; only counts by group take
+    another, narrow pass.
     """
     if options.dedup:
         # Each malformed row is a group of its own, so it neither displaces a valid row nor gets lost.
@@ -147,21 +171,27 @@ def prepare_load(parsed: DataFrame, options: LoadOptions, per: Sequence[str] = (
         parsed = dedup_keep_first(apart, [*per, *STRATUM, "malformed_row"], count_as="feed_rows")
     else:
         parsed = parsed.withColumn("feed_rows", F.lit(1))
-    parsed = staged(parsed)
-    if options.strict:
+    is_sure = _needs_no_draw(options)
+    row_tallies = _feed_tallies() | _sample_tallies(F.col("is_valid") & is_sure)
+    parsed, totals = staged_with_sums(parsed, row_tallies)
+    tally = _tallied(parsed, row_tallies, per) if per else _tallied(parsed.sparkSession.range(0, 1, 1, 1), totals)
+    malformed_count = totals["read"] - totals["valid"]
+    if options.strict and malformed_count:
         _refuse_malformed(parsed)
 
     kept = valid_rows(parsed).select("row_seq", "source_file", *SALE_COLUMNS)
     feed_order = (*per, "row_seq")
     if not options.sample:
-        return PreparedLoad(parsed, kept, kept, feed_order, feed_order)
+        return PreparedLoad(parsed, kept, kept, feed_order, feed_order, (tally,), malformed_count)
     if options.dedup:
-        # One row is left of each stratum, so there is nothing to draw within it.
-        complete = is_complete(STRATUM)
-        sampled = top_up(kept.where(complete), kept.where(~complete), options.min_rows, options.seed, per=per)
+        sure, others = kept.where(is_sure), kept.where(~is_sure)
+        sampled = top_up(sure, others, options.min_rows, options.seed, per=per, sample_rows=totals["sampled"])
+        drawn = sampled.where("is_top_up")
     else:
-        sampled = representative_sample(kept, STRATUM, options.min_rows, options.seed, per=per)
-    return PreparedLoad(parsed, kept, sampled, feed_order, (*per, "is_top_up", *STRATUM, "row_seq"))
+        sampled = drawn = representative_sample(kept, STRATUM, options.min_rows, options.seed, per=per)
+    tallies = tally, _tallied(drawn, _sample_tallies(F.lit(True)), per)
+    load_order = (*per, "is_top_up", *STRATUM, "row_seq")
+    return PreparedLoad(parsed, kept, sampled, feed_order, load_order, tallies, malformed_count)
 
 
 def prepare_feed(feed: DataFrame, options: LoadOptions) -> PreparedLoad:
@@ -186,7 +216,7 @@ def write_dimensions(
     def upsert() -> DataFrame:
         offered = latest_prices(load.sampled, load.load_order) if prices is None else prices
         changes = product_changes(change.read(PRODUCT), offered)
-        if change.folders(PRODUCT) and not changes.repriced.isEmpty():
+        if change.folders(PRODUCT) and changes.repriced_count:
             change.replace(PRODUCT, changes.applied_to(change.read(PRODUCT)))
         else:
             change.append(PRODUCT, changes.inserted)
@@ -212,7 +242,8 @@ def write_facts(change: Change, numbered_sales: DataFrame) -> DataFrame:
 
 def set_malformed_aside(change: Change, load: PreparedLoad) -> None:
     """Append the load's malformed rows to the quarantine, as they were delivered."""
-    change.append(QUARANTINE, malformed_rows(load.parsed))
+    if load.malformed_count:
+        change.append(QUARANTINE, malformed_rows(load.parsed))
 
 
 def stage_counts(load: PreparedLoad, new_members: Mapping[Dimension, DataFrame]) -> DataFrame:
@@ -220,13 +251,7 @@ def stage_counts(load: PreparedLoad, new_members: Mapping[Dimension, DataFrame])
     each, per = F.lit(1), load.feed_order[:-1]
     brought_by = [F.col("first_seen")[column].alias(column) for column in per]
     tallies = [
-        load.parsed.select(
-            *per,
-            F.col("feed_rows").alias("read"),
-            F.when(F.col("is_valid"), F.col("feed_rows")).alias("valid"),
-            F.when(F.col("is_valid"), each).alias("deduplicated"),
-        ),
-        load.sampled.select(*per, each.alias("sampled"), F.when(is_complete(FACT_KEYS), each).alias("facts")),
+        *load.tallies,
         *[rows.select(*brought_by, each.alias(f"new_{dimension.member}s")) for dimension, rows in new_members.items()],
     ]
     stages = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies)

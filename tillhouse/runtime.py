@@ -4,14 +4,15 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # Spark cuts files into splits of at least the first size. A load gains from tasks down to the second.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
@@ -78,6 +79,17 @@ def staged(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def staged_with_sums(rows: DataFrame, values: Mapping[str, Column]) -> tuple[DataFrame, dict[str, int]]:
+    """``staged``, and the sum of each named value, taken while writing and so without a pass of its own.
+
+    They are observed in the write's last stage, where Spark counts a task once however often it is retried.
+    """
+    observation = Observation()
+    sums = [F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in values.items()]
+    table = staged(rows.observe(observation, *sums))
+    return table, observation.get
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.cleaning import conform_to_schema
+from tillhouse.operators.ordering import greatest_value
 from tillhouse.runtime import scratch_folder
 from tillhouse.schemas import DIMENSIONS, STAR_SCHEMA, Dimension, Table
 from tillhouse.sources.folders import Folder
@@ -130,9 +131,9 @@ class Change(Tables):
         endings = list(map(_ending, folders))
         noted = self._pending["highest"].get(name)
         read_before = endings.index(noted["through"]) + 1 if noted and noted["through"] in endings else 0
-        so_far = F.lit(noted["value"] if read_before else None)
-        unread = _read_folders(self.spark, table, folders[read_before:])
-        value = unread.agg(F.greatest(F.max(column), so_far)).first()[0]
+        so_far = noted["value"] if read_before else None
+        since = greatest_value(_read_folders(self.spark, table, folders[read_before:]), column)
+        value = max({so_far, since} - {None}, default=None)
         self._pending["highest"][name] = {"value": value, "through": endings[-1]}
         return value
 
