@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sales import invoice_day
-from tillhouse.operators.joins import enrich, lookup
+from tillhouse.operators.joins import enrich
 from tillhouse.runtime import checkpointed, staged
 from tillhouse.schemas import FACTS
 from tillhouse.sources.inputs import read_input
@@ -50,9 +50,8 @@ def predict_operating_margin(facts: DataFrame, train_before: date) -> DataFrame:
     for key, shrinkage in _MARGIN_EFFECTS.items():
         unexplained = F.sum(F.col("margins") - F.col("facts") * expected)
         effect = F.rint(unexplained / (F.sum("facts") + shrinkage)).cast("bigint")
-        effects = staged(cells.groupBy(key).agg(effect.alias(f"{key}_effect")))
-        effect_tables.append((effects, [key]))
-        cells = lookup(cells, effects, [key])
+        explained = enrich(cells, F.struct(*_MARGIN_EFFECTS), effect_tables)
+        effect_tables.append((staged(explained.groupBy(key).agg(effect.alias(f"{key}_effect"))), [key]))
         expected += F.coalesce(f"{key}_effect", F.lit(0))
 
     predicted = (expected / _BASIS_POINTS).alias("predicted_margin")

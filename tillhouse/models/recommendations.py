@@ -29,11 +29,11 @@ _REQUESTS_PER_TASK = 1000
 
 def product_ranges(facts: DataFrame, retailers: DataFrame, products: DataFrame) -> DataFrame:
     """How many ``sales`` each retailer has of each product; entries with one natural key count as one."""
-    ranges = facts.groupBy(*_PAIR).agg(F.count("*").alias("sales"))
+    ranges = staged(facts.groupBy(*_PAIR).agg(F.count("*").alias("sales")))
     for dimension, entries in ((RETAILER, retailers), (PRODUCT, products)):
-        latest = with_latest_id(entries, dimension).select(dimension.id_column, "latest_id")
-        ranges = ranges.join(latest, dimension.id_column).withColumn(dimension.id_column, F.col("latest_id"))
-        ranges = ranges.drop("latest_id")
+        latest = staged(with_latest_id(entries, dimension).select(dimension.id_column, "latest_id"))
+        known = enrich(ranges, F.struct(*_PAIR), [(latest, [dimension.id_column])]).dropna(subset=["latest_id"])
+        ranges = known.withColumn(dimension.id_column, F.col("latest_id")).drop("latest_id")
     return ranges.groupBy(*_PAIR).agg(F.sum("sales").alias("sales"))
 
 
@@ -105,9 +105,10 @@ def recommend_products(
         .where(F.col("sales").isNull())
     )
     best_first = Window.partitionBy("retailer_entry_id").orderBy(F.desc("score"), "product_id")
-    chosen = candidates.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= n)
+    chosen = staged(candidates.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= n))
+    # A best seller may be recommended to nearly everyone, whereas a retailer has n rows at most.
     return (
-        chosen.join(products, "product_id")
+        enrich(chosen, "retailer_entry_id", [(products, ["product_id"])])
         .join(retailers, "retailer_entry_id")
         .select("retailer_entry_id", *RETAILER.natural_key, "rank", "product_id", "product_name", "score")
     )

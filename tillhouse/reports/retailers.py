@@ -11,9 +11,9 @@ from tillhouse.functions.parsing import is_blank
 from tillhouse.functions.sales import invoice_day
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.facts import with_places
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import enrich
 from tillhouse.operators.ordering import rank_descending
-from tillhouse.runtime import checkpointed
+from tillhouse.runtime import checkpointed, staged
 from tillhouse.schemas import FACTS, LOCATION, MONEY, RETAILER, Table
 from tillhouse.sources.inputs import read_inputs
 from tillhouse.sources.warehouse import Warehouse
@@ -58,7 +58,7 @@ def retailer_scorecard(facts: DataFrame, retailers: DataFrame) -> DataFrame:
     ]
     by_product = measures.groupBy("retailer_entry_id", "product_id").agg(*totals)
     scores = (
-        by_product.join(retailers, "retailer_entry_id", "left")
+        enrich(by_product, "product_id", [(retailers, ["retailer_entry_id"])])
         .groupBy(*RETAILER.natural_key)
         .agg(F.count_distinct("product_id").alias("product_count"), *totals)
     )
@@ -114,7 +114,7 @@ def _identity_links(retailers: DataFrame) -> DataFrame:
     for key, is_usable in usable.items():
         entries = retailers.where(is_usable).select(key, F.col("retailer_entry_id").alias("right"))
         firsts = entries.groupBy(key).agg(F.min("right").alias("left"))
-        links.append(lookup(entries, firsts, [key]).where(F.col("left") != F.col("right")).drop(key))
+        links.append(enrich(entries, "right", [(firsts, [key])]).where(F.col("left") != F.col("right")).drop(key))
     return reduce(DataFrame.unionByName, links)
 
 
@@ -122,7 +122,7 @@ def identity_groups(facts: DataFrame, retailers: DataFrame) -> DataFrame:
     """Group the entries that a chain of shared business ids or names connects, and total their sales."""
     components = connected_components(_identity_links(retailers)).toDF("retailer_entry_id", "component")
     sales = facts.groupBy("retailer_entry_id").agg(F.sum("total_sales").alias("total_sales"))
-    entries = checkpointed(
+    entries = staged(
         retailers.select("retailer_entry_id")
         .join(components, "retailer_entry_id", "left")
         .join(sales, "retailer_entry_id", "left")
@@ -133,7 +133,7 @@ def identity_groups(facts: DataFrame, retailers: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"),
         F.sum("total_sales").cast(MONEY).alias("group_sales"),
     )
-    return lookup(entries, groups, ["component"]).drop("component", "total_sales")
+    return enrich(entries, "retailer_entry_id", [(groups, ["component"])]).drop("component", "total_sales")
 
 
 def run_retailer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
