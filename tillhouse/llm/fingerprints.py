@@ -100,6 +100,19 @@ class Sketches:
         return stalled, rows[is_sure], digests[is_sure], signs[is_sure]
 
 
+def describe_changes(paragraphs: np.ndarray, rows: np.ndarray, digests: np.ndarray, signs: np.ndarray) -> Columns:
+    """Each row's removed and added digests and its likeness, from what was peeled and its old ``paragraphs``."""
+    digests = digests.view(np.int64)
+
+    def listed(is_wanted: np.ndarray) -> pa.Array:
+        offsets = offsets_of(np.bincount(rows[is_wanted], minlength=len(paragraphs)))
+        return pa.ListArray.from_arrays(offsets, digests[is_wanted][np.lexsort((digests[is_wanted], rows[is_wanted]))])
+
+    removed, added = listed(signs > 0), listed(signs < 0)
+    shared, either = paragraphs - removed.value_lengths().to_numpy(), paragraphs + added.value_lengths().to_numpy()
+    return removed, added, np.divide(shared, either, out=np.ones(len(paragraphs)), where=either > 0)
+
+
 def _reconcile(old: list[set[int]], new: list[set[int]], size: int) -> pa.StructArray:
     """Subtract and peel each pair's sketches, doubling the size for the pairs that stall."""
     fingerprints = Sketches.of(new, size).fingerprints()
@@ -108,18 +121,10 @@ def _reconcile(old: list[set[int]], new: list[set[int]], size: int) -> pa.Struct
         sizes[pending] = size
         before, after = (Sketches.of([version[row] for row in pending], size) for version in (old, new))
         stalled, rows, digests, signs = (before - after).peel()
-        found.append((pending[rows], digests.view(np.int64), signs))
+        found.append((pending[rows], digests, signs))
         pending, size = pending[stalled], 2 * size
-    rows, digests, signs = map(np.concatenate, zip(*found))
-
-    def listed(is_wanted: np.ndarray) -> pa.Array:
-        offsets = offsets_of(np.bincount(rows[is_wanted], minlength=len(old)))
-        return pa.ListArray.from_arrays(offsets, digests[is_wanted][np.lexsort((digests[is_wanted], rows[is_wanted]))])
-
-    removed, added = listed(signs > 0), listed(signs < 0)
     paragraphs = np.array([len(each) for each in old])
-    shared, either = paragraphs - removed.value_lengths().to_numpy(), paragraphs + added.value_lengths().to_numpy()
-    likeness = np.divide(shared, either, out=np.ones(len(old)), where=either > 0)
+    removed, added, likeness = describe_changes(paragraphs, *map(np.concatenate, zip(*found)))
     changes = {"fingerprint": fingerprints, "removed": removed, "added": added, "likeness": likeness, "cells": sizes}
     return pa.record_batch(changes).to_struct_array()
 
