@@ -5,12 +5,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Columns, map_batches
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.groups import with_aggregates
+from tillhouse.operators.joins import enrich
 from tillhouse.runtime import staged
 
 LINKS_PER_TASK = 1_000_000
@@ -34,12 +34,17 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 def smallest_reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each ``node`` of a stored table of (left, right) links, with the smallest node it reaches as ``component``.
 
-    Every task contracts a bounded share of the links to stars. Stars of different tasks are then merged by
-    distributed contraction.
+    Every task contracts a bounded range of the links to stars, so a node has at most one centre per task. Where
+    it has several, it bridges them, and only those bridges go on to distributed contraction.
     """
-    tasks = max(1, math.ceil(links.count() / links_per_task))
-    stars = map_batches(links.select("left", "right").repartition(tasks), "left long, right long", _stars)
-    if tasks == 1:
-        return staged(stars.toDF("node", "component"))
-    merged = with_aggregates(staged(connected_components(stars)), ["component"], {"smallest": F.min("node")})
-    return staged(merged.select("node", F.col("smallest").alias("component")))
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, math.ceil(links.count() / links_per_task))
+    ranges = links.select("left", "right").repartitionByRange(tasks, "left", "right")
+    stars = map_batches(ranges, "node long, centre long", _stars).repartition("node").distinct()
+    stars = staged(stars.withColumn("first", F.min("centre").over(Window.partitionBy("node"))))
+
+    bridges = stars.where("first < centre").select("first", "centre").distinct().toDF("left", "right")
+    merged = staged(connected_components(bridges).toDF("centre", "group"))
+    smallest = staged(merged.groupBy("group").agg(F.min("centre").alias("smallest")))
+    centres = staged(enrich(merged, "centre", [(smallest, ["group"])]))
+    labelled = enrich(stars.where("first = centre"), "node", [(centres, ["centre"])])
+    return staged(labelled.select("node", F.coalesce("smallest", "centre").alias("component")))

@@ -104,7 +104,7 @@ def _components(distinct_sets: DataFrame, texts: DataFrame, similarity: Similari
     apart = _with_components(neighbours, labels, "depth", {"one": "left", "other": "right"}).where("one <> other")
     entries = _with_components(entries, labels, "doc_id", {"component": "doc_id", "leader_component": "leader"})
     further = _confirmed(apart.select("left", "right").union(open_pairs(staged(entries))), texts, similarity)
-    return labels if further.isEmpty() else smallest_reachable(links.union(further))
+    return labels if further.isEmpty() else smallest_reachable(further.union(labels.select("component", "node")))
 
 
 def near_duplicate_groups(
