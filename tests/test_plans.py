@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import fact, final_plan, frame, sample_data, settings
 from tillhouse.marts.daily import daily_sales
@@ -12,6 +13,7 @@ from tillhouse.operators.dimensions import absent_members
 from tillhouse.operators.facts import describe_facts, unseen_inserts
 from tillhouse.operators.ordering import number_by_sequence
 from tillhouse.operators.sampling import dedup_keep_first, sample_exact, sample_per_stratum
+from tillhouse.reports.markets import sales_cube
 from tillhouse.reports.products import top_products
 from tillhouse.schemas import FACTS, INSERTS, LOCATION, PRODUCT, STRATUM
 from tillhouse.sources.csv_files import line_problems, parse_lines, read_csv_lines
@@ -83,3 +85,16 @@ def test_selections_shrink_their_groups_before_the_shuffle(spark, data_dir):
 def test_looking_for_hot_keys_in_numbered_rows_does_not_number_them(spark, data_dir):
     numbered = number_by_sequence(read_feed(spark, data_dir), "row_seq", "n")
     assert "Exchange" not in final_plan(numbered.select("product_name"))
+
+
+def test_the_cube_counts_the_products_of_more_facts_in_more_tasks(spark):
+    def tasks(size):
+        one = frame(spark, FACTS, [fact(1)])
+        facts = one.withColumn("product_id", F.explode(F.sequence(F.lit(1), F.lit(size))))
+        cube = sales_cube(facts.withColumn("product_id", F.col("product_id") % 1000), frame(spark, LOCATION, []))
+        plan = final_plan(cube)
+        assert [(row.fact_count, row.product_count) for row in cube.collect()] == [(size, 1000)] * 8
+        [count] = re.findall(r"hashpartitioning\(product_id#\w+, (\d+)\), REPARTITION_BY_NUM", plan)
+        return int(count)
+
+    assert tasks(1_001_000) >= tasks(1000) + 8

@@ -34,6 +34,9 @@ SALES_CUBE = Table(
 _CUBE_AXES = {"sale_month": "all_months", "region": "all_regions", "sales_method": "all_methods"}
 _CUBE_CELL = (*_CUBE_AXES.values(), *_CUBE_AXES)
 
+# A task that counts products holds up to eight cells for each of its facts.
+_CUBE_FACTS_PER_TASK = 125_000
+
 
 def geography_rollup(facts: DataFrame, locations: DataFrame) -> DataFrame:
     """Sales in total and by region, state and city, each with its share of the level above."""
@@ -62,11 +65,14 @@ def geography_rollup(facts: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
-def _product_counts(facts: DataFrame) -> DataFrame:
+def _product_counts(facts: DataFrame, fact_count: int) -> DataFrame:
     """The exact number of products in each cell of the cube.
 
     A distinct count inside ``cube`` would shuffle eight copies of every product's cells. Here a product's
     cells, of which there are only so many, are brought together first and copied afterwards.
+
+    The number of tasks follows ``fact_count``. Adaptive execution would go by the compressed bytes before the
+    copying, and so give a task far more than it can hold.
     """
     groupings = [
         F.struct(
@@ -75,7 +81,8 @@ def _product_counts(facts: DataFrame) -> DataFrame:
         )
         for summed_over in itertools.product((False, True), repeat=len(_CUBE_AXES))
     ]
-    sold = facts.select("product_id", *_CUBE_AXES).distinct().repartition("product_id")
+    tasks = fact_count // _CUBE_FACTS_PER_TASK + facts.sparkSession.sparkContext.defaultParallelism
+    sold = facts.select("product_id", *_CUBE_AXES).distinct().repartition(tasks, "product_id")
     cells = sold.select("product_id", F.inline(F.array(*groupings))).distinct()
     return cells.groupBy(*_CUBE_CELL).agg(F.count("product_id").alias("product_count"))
 
@@ -88,7 +95,7 @@ def sales_cube(facts: DataFrame, locations: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("fact_count", "total_units_sold", "total_sales", "operating_profit")]
     flags = [(F.grouping(axis) == 1).alias(flag) for axis, flag in _CUBE_AXES.items()]
     totals = placed.groupBy(*_CUBE_AXES).agg(*sums).cube(*_CUBE_AXES).agg(*flags, *sums)
-    return lookup(totals, _product_counts(placed), _CUBE_CELL).select(*SALES_CUBE.columns)
+    return lookup(totals, _product_counts(placed, facts.count()), _CUBE_CELL).select(*SALES_CUBE.columns)
 
 
 def monthly_growth(facts: DataFrame, locations: DataFrame) -> DataFrame:
