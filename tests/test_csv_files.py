@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from tests.support import HEADER, assert_matches_definition, fact, frame, rows_of, sample_data, settings
 from tillhouse.functions.csv_fields import field_value, split_fields
-from tillhouse.plans.csv_loading import load_csv_folder
+from tillhouse.plans.csv_loading import load_csv_folder, write_files
 from tillhouse.plans.export import current_export, export_sales, read_export
 from tillhouse.plans.loading import EVERY_ROW
+from tillhouse.runtime import scratch_folder, scratch_scope
 from tillhouse.schemas import FACTS, LOCATION, PRODUCT, RETAILER, SALE_COLUMNS
 from tillhouse.sources.csv_files import file_verdicts, parse_lines, read_csv_folder, read_csv_lines, read_sales_csv
 from tillhouse.sources.inputs import read_dimensions, read_input
@@ -139,3 +140,29 @@ def test_the_export_folder_loads_each_fact_once_and_a_line_break_costs_no_other(
     assert rows_of(report.facts, "units_sold") == [(n,) for n in range(99)]
     assert rows_of(report.files, "status") == [("broken",), ("ok",), ("ok",), ("ok",)]
     assert "1 fact(s), the first being 99, have a line break" in caplog.text
+
+
+def test_fully_quoted_lines_follow_the_same_rules_as_others(spark, tmp_path):
+    rest = "".join(f',"{value}"' for value in next(csv.reader([RECORD]))[1:]).encode()
+    good = {'"A,b"': "A,b", '""': None, '","': ",", '"a"",""b"': 'a","b', '"é😀"': "é😀", '"\ufffd"': "\ufffd"}
+    broken = [b'"a"b"', b'"a', b' "a"', b'"a","b"', b'"\xc9mile"', b'"\xed\xa0\x80"', b'"\xc0\xa2"']
+    lines = [first + rest for first in [*map(str.encode, good), *broken]]
+    (tmp_path / "a.csv").write_bytes(b"\n".join([HEADER.encode(), *lines, rest[1:]]))
+    contents = read_sales_csv(spark, str(tmp_path))
+    expected = [(n, name, "Online") for n, name in enumerate(good.values(), 2)]
+    assert rows_of(contents.records, "line_no", "retailer_name", "sales_method") == expected
+    assert rows_of(contents.broken_lines, "line_no") == [(n,) for n in range(len(good) + 2, len(lines) + 3)]
+
+
+@pytest.mark.parametrize("last_line, loaded", [(RECORD, "abc"), (RECORD[:30], "ac")], ids=["all good", "one refused"])
+def test_a_full_load_stages_its_parsed_records_once(spark, warehouse, tmp_path, last_line, loaded):
+    (inbox := tmp_path / "inbox").mkdir()
+    for name in "abc":
+        (inbox / f"{name}.csv").write_text("\n".join([HEADER, RECORD, last_line if name == "b" else RECORD]))
+    with scratch_scope(spark), warehouse.change() as change:
+        report = write_files(change, read_csv_folder(spark, str(inbox)), EVERY_ROW)
+        tables = [spark.read.parquet(str(path)) for path in Path(scratch_folder(spark, "any")).parent.iterdir()]
+        assert sum("total_sales" in table.columns for table in tables) == 1
+    places = itertools.product([f"{name}.csv" for name in loaded], (2, 3))
+    expected = [(n, *place) for n, place in enumerate(places, 1)]
+    assert rows_of(report.facts, "transaction_id", "source_file", "row_seq") == expected

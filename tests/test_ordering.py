@@ -47,6 +47,13 @@ def test_rows_are_numbered_without_gaps(spark, records, ranges):
     assert rows_of(number_by_sequence(rows, "id", "n", start=2**40), "id", "n") == expected
 
 
+def test_a_sequence_that_restarts_in_each_group_is_numbered_group_after_group(spark, records, ranges):
+    places = [(group, key) for group in (None, "", "B", "a", "é") for key in sorted(key for key, *_ in records)]
+    rows = frame(spark, TYPES, [(key, group, None) for group, key in reversed(places)])
+    numbered = number_by_sequence(rows, "id", "n", start=7, per=["group"])
+    assert rows_of(numbered, "n", "group", "id") == [(number, *place) for number, place in enumerate(places, 7)]
+
+
 def test_running_totals(spark, records, ranges):
     keys = sorted((key for key, *_ in records), reverse=True)
     totals = running_totals(frame(spark, TYPES, records), [F.desc("id")], {"sum": F.pmod("id", 7)})

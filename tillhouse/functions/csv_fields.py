@@ -21,6 +21,14 @@ def split_fields(line: Column) -> Column:
     )
 
 
+def is_simply_quoted(line: Column) -> Column:
+    """True for a line that quotes every field and has no other quote, so that cutting at the quotes splits it.
+
+    Bytes that are not UTF-8 reach the pattern as U+FFFD. A line with that character is left to ``split_fields``.
+    """
+    return line.rlike(r'\A"[^"\uFFFD]*+(?:","[^"\uFFFD]*+)*+"\z')
+
+
 def field_value(field: Column) -> Column:
     """One of ``split_fields`` with its doubled quotes made single; null if it is empty."""
     return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))

@@ -55,8 +55,8 @@ def with_places(rows: DataFrame, locations: DataFrame, *levels: str) -> DataFram
 def number_sales(sales: DataFrame, order: Sequence[str] = FEED_ORDER, first_id: int = 1) -> DataFrame:
     """The sales with a product and a location, each with a ``transaction_id`` along ``order``, without gaps."""
     loadable = drop_null_keys(sales, FACT_KEYS).drop("price_per_unit")
-    if tuple(order) == FEED_ORDER:
-        return number_by_sequence(loadable, "row_seq", "transaction_id", first_id)
+    if tuple(order) in (FEED_ORDER, ("source_file", *FEED_ORDER)):
+        return number_by_sequence(loadable, "row_seq", "transaction_id", first_id, per=order[:-1])
     return number_rows(loadable, order, "transaction_id", first_id)
 
 

@@ -65,12 +65,14 @@ def running_totals(rows: DataFrame, order: Order, values: Mapping[str, Column])
     return ranged.select(*rows.columns, *totals)
 
 
-def number_by_sequence(rows: DataFrame, sequence: str, name: str, start: int = 1) -> DataFrame:
+def number_by_sequence(rows: DataFrame, sequence: str, name: str, start: int = 1, per: Sequence[str] = ()) -> DataFrame:
     """``number_rows`` for a unique integer column, at the cost of one shuffle and no copy of the rows.
 
     Being unique, the column cuts itself into blocks of bounded size, and only their counts need summing.
+    With ``per``, the column is unique within each group of those columns, and the groups follow in sort order.
     """
-    blocked = rows.withColumn("_block", F.shiftright(sequence, _BLOCK_BITS))
+    block = F.shiftright(sequence, _BLOCK_BITS)
+    blocked = rows.withColumn("_block", F.struct(*per, block.alias(sequence)) if per else block)
     blocks = running_totals(blocked.groupBy("_block").count(), ["_block"], {"_through": F.col("count")})
     # Grouping proves the blocks unique, so a query that does not use the numbers is spared the join.
     offsets = blocks.groupBy("_block").agg(F.max(F.col("_through") - F.col("count")).alias("_before"))

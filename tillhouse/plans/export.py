@@ -9,7 +9,7 @@ import logging
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.formatting import (
@@ -47,6 +47,8 @@ _CSV_FORMAT = {
 # Keeps each file small enough for one task, since a name with a line break makes a file unsplittable.
 _MAX_FILE_RECORDS = 1_000_000
 
+_NAMES = ("retailer_name", "region", "state", "city", "product_name", "sales_method")
+
 
 def as_feed_text(sales: DataFrame) -> DataFrame:
     """Typed sales with their dates and numbers written the way the feed delivers them."""
@@ -62,6 +64,16 @@ def as_feed_text(sales: DataFrame) -> DataFrame:
     )
 
 
+def _spans_lines(rows: DataFrame) -> Column:
+    """True where one of the names among the table's columns has a line break."""
+    names = F.concat_ws("", *[name for name in _NAMES if name in rows.columns])
+    return names.contains("\n") | names.contains("\r")
+
+
+def _has_line_breaks(*tables: DataFrame) -> bool:
+    return not reduce(DataFrame.union, [rows.where(_spans_lines(rows)).select() for rows in tables]).isEmpty()
+
+
 def _write_months(records: DataFrame, folder: str) -> None:
     """Add the records to their months' folders. Rebalancing gives each month as few files as its size needs."""
     writer = records.hint("rebalance", "month").write.partitionBy("month")
@@ -78,8 +90,9 @@ def export_sales(facts: DataFrame, dimensions: Dimensions, folder: str) -> str:
     draft = f"{exports.path}/_draft-{uuid.uuid4().hex}"
 
     month = F.coalesce(format_month(invoice_day()), F.lit("undated"))
-    names = F.concat_ws("", "retailer_name", "region", "state", "city", "product_name", "sales_method")
-    sales, spans_lines = describe_facts(facts, dimensions).withColumn("month", month), names.rlike("[\r\n]")
+    sales = describe_facts(facts, dimensions).withColumn("month", month)
+    # Looking at each table alone first spares a warehouse without line breaks a second join of all its facts.
+    spans_lines = _spans_lines(sales) if _has_line_breaks(facts, *dimensions.values()) else F.lit(False)
     columns = ["transaction_id", *[F.col(column).alias(header) for header, column in CSV_HEADERS.items()], "month"]
 
     _write_months(as_feed_text(sales.where(~spans_lines)).select(columns), draft)

@@ -20,7 +20,7 @@ from tillhouse.operators.facts import FACT_KEYS, Dimensions, build_facts, descri
 from tillhouse.operators.integrity import require_valid_keys
 from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.sampling import dedup_keep_first, representative_sample, top_up
-from tillhouse.runtime import checkpointed, concurrently, scratch_scope, spread, staged_with_sums
+from tillhouse.runtime import checkpointed, concurrently, named_sums, scratch_scope, spread, staged_with_sums
 from tillhouse.schemas import (
     DIMENSIONS,
     FACTS,
@@ -158,12 +158,14 @@ def _needs_no_draw(options: LoadOptions) -> Column:
     return is_complete(STRATUM) if options.sample and options.dedup else F.lit(not options.sample)
 
 
-def prepare_load(parsed: DataFrame, options: LoadOptions, per: Sequence[str] = ()) -> PreparedLoad:
+def prepare_load(
+    parsed: DataFrame, options: LoadOptions, per: Sequence[str] = (), is_staged: bool = False
+) -> PreparedLoad:
     """De-duplicate and sample a parsed feed, reading it once.
 
     With ``per``, each group of those columns is treated as a feed of its own, and the groups as loaded one
     after the other in their sort order. The rows are counted as they are staged; only counts by group take
-    another, narrow pass.
+    another, narrow pass. A feed that ``is_staged`` already is not copied unless de-duplication shrinks it.
     """
     if options.dedup:
         # Each malformed row is a group of its own, so it neither displaces a valid row nor gets lost.
@@ -173,7 +175,10 @@ def prepare_load(parsed: DataFrame, options: LoadOptions, per: Sequence[str] = (
         parsed = parsed.withColumn("feed_rows", F.lit(1))
     is_sure = _needs_no_draw(options)
     row_tallies = _feed_tallies() | _sample_tallies(F.col("is_valid") & is_sure)
-    parsed, totals = staged_with_sums(parsed, row_tallies)
+    if is_staged and not options.dedup:
+        totals = parsed.agg(*named_sums(row_tallies)).first().asDict()
+    else:
+        parsed, totals = staged_with_sums(parsed, row_tallies)
     tally = _tallied(parsed, row_tallies, per) if per else _tallied(parsed.sparkSession.range(0, 1, 1, 1), totals)
     malformed_count = totals["read"] - totals["valid"]
     if options.strict and malformed_count:

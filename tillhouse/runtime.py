@@ -79,14 +79,18 @@ def staged(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def named_sums(values: Mapping[str, Column]) -> list[Column]:
+    """Aggregates: the sum of each value under its name; 0 without any."""
+    return [F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in values.items()]
+
+
 def staged_with_sums(rows: DataFrame, values: Mapping[str, Column]) -> tuple[DataFrame, dict[str, int]]:
     """``staged``, and the sum of each named value, taken while writing and so without a pass of its own.
 
     They are observed in the write's last stage, where Spark counts a task once however often it is retried.
     """
     observation = Observation()
-    sums = [F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in values.items()]
-    table = staged(rows.observe(observation, *sums))
+    table = staged(rows.observe(observation, *named_sums(values)))
     return table, observation.get
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tillhouse.functions.csv_fields import field_value, split_fields
+from tillhouse.functions.csv_fields import field_value, is_simply_quoted, split_fields
 from tillhouse.functions.parsing import parse_identifier
 from tillhouse.operators.cleaning import parse_columns, with_computed_once
 from tillhouse.operators.joins import enrich, unlisted
@@ -37,7 +37,10 @@ class CsvContents(NamedTuple):
 def _name_below(folder: Folder, uri: Column) -> Column:
     path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     depth = len([part for part in folder.path.split("/") if part])
-    return F.regexp_replace(path, rf"\A(?:[^/]+/+){{{depth}}}", "").alias("file_name")
+    decoded = F.regexp_replace(path, rf"\A(?:[^/]+/+){{{depth}}}", "")
+    # This runs for every line, and few paths need decoding.
+    is_plain = uri.startswith(f"{folder.path}/") & ~uri.contains("%") & F.lit(not folder.path.endswith("/"))
+    return F.when(is_plain, F.substr(uri, F.lit(len(folder.path) + 2))).otherwise(decoded).alias("file_name")
 
 
 def scan_csv_folder(reader: DataFrameReader | DataStreamReader, folder: Folder) -> DataFrame:
@@ -113,21 +116,26 @@ def split_lines(lines: DataFrame) -> DataFrame:
     Only records have values.
     """
     laid_out = enrich(lines, "line_no", [(staged(_file_layouts(lines)), ["file_name"])])
+    # Cutting a line at its quotes is the cheaper way, and makes every second piece a field.
+    line, step = F.col("line_text"), F.col("step")
+    stepped = with_computed_once(laid_out, "step", F.when(is_simply_quoted(line), 2).otherwise(1))
+    pieces = F.when(step == 2, F.split(line, '"')).otherwise(split_fields(line))
     line_kind = (
-        F.when(F.col("line_text") == "", "empty")
+        F.when(line == "", "empty")
         .when(F.col("line_no") == F.col("header_line"), "header")
         .when(F.col("positions").isNull(), "unreadable")
-        .when(F.array_size("fields") == F.col("field_count"), "record")
+        .when(F.floor(F.array_size("pieces") / step) == F.col("field_count"), "record")
         .otherwise("broken")
     )
-    classed = with_computed_once(laid_out, "fields", split_fields(F.col("line_text"))).withColumns(
+    classed = with_computed_once(stepped, "pieces", pieces).withColumns(
         {"line_kind": line_kind, "has_good_header": F.col("positions").isNotNull()}
     )
-    # One loop over the positions: thirteen copies of its body would make a method too long for the JIT.
-    picked = F.transform("positions", lambda position: field_value(F.element_at("fields", position)))
-    with_values = with_computed_once(classed, "values", F.when(F.col("line_kind") == "record", picked))
-    values = [F.get("values", index).alias(column) for index, column in enumerate(SALE_COLUMNS)]
-    return with_values.select("file_name", "line_no", "line_kind", "has_good_header", *values)
+    # Spark would interpret a loop over the positions. Spelt out, it takes two steps to stay short enough for the JIT.
+    picked = F.array(*[F.get("pieces", F.get("positions", index) * step - 1) for index in range(len(SALE_COLUMNS))])
+    with_picked = with_computed_once(classed, "picked", F.when(F.col("line_kind") == "record", picked))
+    values = F.struct(*[field_value(F.get("picked", index)).alias(column) for index, column in enumerate(SALE_COLUMNS)])
+    with_values = with_computed_once(with_picked, "values", values)
+    return with_values.select("file_name", "line_no", "line_kind", "has_good_header", "values.*")
 
 
 def read_records(lines: DataFrame) -> CsvContents:
